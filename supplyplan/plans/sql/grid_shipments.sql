@@ -1,0 +1,8 @@
+-- The confirmed and requested cells of all grid issues for the factory, from the current week on.
+WITH cells AS (
+    SELECT * EXCLUDE (cells), unnest(cells, recursive := true) FROM supplier_grid WHERE factory = 'CZ'
+)
+SELECT * EXCLUDE (heading, val), try_cast(heading AS DATE) AS etd, val AS qty
+FROM cells JOIN (VALUES ('confirmed', ': C'), ('requested', ':B')) AS kinds (kind, mark) ON contains(row_tag, mark)
+WHERE regexp_full_match(heading, '\d{4}-\d\d-\d\d') AND etd >= DATE '2024-10-14'
+  AND val <> 0 AND NOT isnan(val)
