@@ -36,7 +36,7 @@ def suggest_rates(export: DataFrame, month: date) -> DataFrame:
         .where(f"abs(rate) < {LARGEST_RATE}")
     )
     model = fit_least_absolute(checkpoint(examples), "rate", UNTRAINED)
-    for name, first_month in {"test_rate": TRAINING_MONTHS + 1, "suggested_rate": TRAINING_MONTHS + 2}.items():
+    for first_month, name in enumerate(("test_rate", "suggested_rate"), start=TRAINING_MONTHS + 1):
         prediction = f"greatest({linear_sql(model)}, 0) AS {name}"
         rows = _with_features(rows, str(first_month)).selectExpr(*rows.columns, prediction)
     return rows.select(

@@ -19,6 +19,7 @@ def demand_profiles(export: DataFrame, horizon: Horizon) -> DataFrame:
     weeks = material_weeks(clean_cells(export, horizon), ["gross_demand"]).where("gross_demand > 0")
     running = "sum(gross_demand) OVER (PARTITION BY codenumber ORDER BY week_start) AS running"
     due = "zeroifnull(try_element_at(totals, nullif(size(filter(days, day -> day <= monday)), 0)))"
+    profile = f"transform(mondays, monday -> {due} / total_demand) AS profile"
     return (
         weeks.selectExpr("*", running)
         .groupBy("codenumber")
@@ -28,7 +29,7 @@ def demand_profiles(export: DataFrame, horizon: Horizon) -> DataFrame:
             F.expr("sort_array(collect_list(running)) AS totals"),
         )
         .withColumn("mondays", date_array(horizon))
-        .selectExpr("codenumber", "total_demand", f"transform(mondays, monday -> {due} / total_demand) AS profile")
+        .selectExpr("codenumber", "total_demand", profile)
     )
 
 
@@ -43,10 +44,12 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5, seed: int = 1) -> D
     if count == 0:
         return profiles.selectExpr("* EXCEPT (profile)", "0 AS cluster_id", "0D AS distance")
     vectors = profiles.withColumn("features", array_to_vector("profile"))
-    laid_out = vectors.repartition(count // PROFILES_PER_TASK + 1, "codenumber").sortWithinPartitions("codenumber")
+    tasks = count // PROFILES_PER_TASK + 1
+    laid_out = vectors.repartition(tasks, "codenumber").sortWithinPartitions("codenumber")
     model = KMeans(k=clusters, seed=seed, maxIter=100, tol=2e-3, predictionCol="cluster_id").fit(laid_out)
     members = model.transform(vectors)
-    centres = members.groupBy("cluster_id").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
+    centre = vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
+    centres = members.groupBy("cluster_id").agg(centre)
     squares = "zip_with(profile, centre, (x, c) -> (x - c) * (x - c))"
     return members.join(F.broadcast(centres), "cluster_id").selectExpr(
         "codenumber",

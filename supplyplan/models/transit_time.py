@@ -23,7 +23,11 @@ SUPPLIER_DOUBT = 0.2
 def predict_transit_days(ledger: DataFrame, monday: date) -> DataFrame:
     """The ``predicted_days`` of confirmed lines from ``monday`` on, learned from those before it."""
     lines = ledger.where("kind = 'confirmed'").selectExpr(
-        "line_id", "supplier", "etd", f"{SIZE_BAND} AS band", "IF(eta >= etd, datediff(eta, etd), NULL) AS known_days"
+        "line_id",
+        "supplier",
+        "etd",
+        f"{SIZE_BAND} AS band",
+        "IF(eta >= etd, datediff(eta, etd), NULL) AS known_days",
     )
     past = checkpoint(
         lines.where(f"etd < DATE'{monday}' AND known_days IS NOT NULL")

@@ -24,13 +24,13 @@ from supplyplan.storage import checkpoint
 OBSERVED = "Attach Rate As Is"
 PLANNED = "Attach Rate Override"
 
-# Systems with this mark in their name are not planned, and a key is as long as a sheet name.
+# Systems with this mark in their name are not planned.
 EXCLUDED_SYSTEM_MARK = " CS"
-SYSTEM_KEY_LENGTH = 31
 
 STATISTICS = {"average": series.mean, "median": series.median, "mode": series.mode}
 WINDOWS = (3, 6)
 HISTORY_MONTHS = max(WINDOWS)
+STATISTIC_COLUMNS = tuple(f"{name}_{months}_mth" for name in STATISTICS for months in WINDOWS)
 
 PAIR_KEYS = ("system_key", "soi")
 ITEM_DETAILS = ("soi_description", "soi_status", "av_comment")
@@ -39,15 +39,19 @@ ITEM_DETAILS = ("soi_description", "soi_status", "av_comment")
 DEVIATION_DECIMALS = 6
 
 
-def system_rows(export: DataFrame) -> DataFrame:
-    """The rows of planned systems, with a ``system_key``. Names with the same key are one system."""
-    key = f"left(replace(system_name, ' ', '_'), {SYSTEM_KEY_LENGTH}) AS system_key"
-    return export.where(f"NOT contains(system_name, '{EXCLUDED_SYSTEM_MARK}')").selectExpr("*", key)
+def system_rows(export: DataFrame, key_length: int | None) -> DataFrame:
+    """The rows of planned systems, with the ``system_key`` that the other functions here expect.
+
+    Names that are equal in their first ``key_length`` characters are one system.
+    """
+    key = F.translate("system_name", " ", "_")
+    planned = export.where(f"NOT contains(system_name, '{EXCLUDED_SYSTEM_MARK}')")
+    return planned.withColumn("system_key", key if key_length is None else F.substring(key, 1, key_length))
 
 
 def clean_rates(export: DataFrame) -> DataFrame:
     """The export as a long table of monthly rates; a blank rate is 0."""
-    cells = _with_month(unpivot_cells(system_rows(export))).where(names_month("month_label"))
+    cells = _with_month(unpivot_cells(export)).where(names_month("month_label"))
     return cells.selectExpr(
         "row_id",
         "cell_no",
@@ -69,11 +73,17 @@ def month_headings(export: DataFrame) -> DataFrame:
 
 
 def require_months(export: DataFrame, month: date) -> None:
-    """Refuse an export that lacks the current month or a month of its history."""
-    held = distinct_dates(month_headings(export), "month_start")
-    missing = [due for due in months_until(month, HISTORY_MONTHS + 1) if due not in held]
-    if missing:
-        raise InputError(f"attach_export lacks months: {', '.join(map(fiscal_month_name, missing))}")
+    """Refuse an export that lacks the current month or a month of its history.
+
+    One row with all the months settles the matter, so a sound export is not read through.
+    """
+    due = months_until(month, HISTORY_MONTHS + 1)
+    has_all = " AND ".join(f"{_place_of(needed)} IS NOT NULL" for needed in due)
+    if _with_labels(export).where(has_all).isEmpty():
+        held = distinct_dates(month_headings(export), "month_start")
+        missing = [fiscal_month_name(needed) for needed in due if needed not in held]
+        if missing:
+            raise InputError(f"attach_export lacks months: {', '.join(missing)}")
 
 
 def measure_rows(export: DataFrame, measure: str, months: Sequence[date]) -> DataFrame:
@@ -81,14 +91,11 @@ def measure_rows(export: DataFrame, measure: str, months: Sequence[date]) -> Dat
 
     A month that is lacking or blank is 0, and of a repeated month the first cell counts.
     """
-    rows = system_rows(export).where(F.col("measure_name") == measure)
-    dated = rows.where(F.exists("cells.heading", lambda heading: names_month(month_label(heading))))
-    held = F.transform(F.transform("cells.heading", month_label), month_of_label)
-    cells = (f"get(cells, int(array_position(held, DATE'{month}')) - 1)" for month in months)
+    is_dated = F.exists("cells.heading", lambda heading: names_month(month_label(heading)))
+    rows = _with_labels(export.where((F.col("measure_name") == measure) & is_dated))
+    cells = (f"element_at(cells, {_place_of(month)})" for month in months)
     rates = ", ".join(f"coalesce(nanvl({cell}.val, 0), 0)" for cell in cells)
-    return dated.withColumn("held", held).selectExpr(
-        "* EXCEPT (cells, held)", f"array({rates}) AS rates"
-    )
+    return rows.selectExpr("* EXCEPT (cells, labels)", f"array({rates}) AS rates")
 
 
 def history_statistics(history: str) -> dict[str, Column]:
@@ -117,18 +124,15 @@ def check_forecast(export: DataFrame, month: date, scope: Sequence[str] = ()) ->
     rows = equi_join(
         rate_history(export, month), planned_rates(export, month, scope), [*scope, *PAIR_KEYS]
     )
-    statistics = (f"{name}_{months}_mth" for name in STATISTICS for months in WINDOWS)
     return rows.select(
-        *scope, "row_id", "override_row_id", *PAIR_KEYS, *ITEM_DETAILS, "actual_ar", *statistics
+        *scope, "row_id", "override_row_id", *PAIR_KEYS, *ITEM_DETAILS, "actual_ar", *STATISTIC_COLUMNS
     )
 
 
 def index_systems(export: DataFrame) -> DataFrame:
     """Systems and their statuses in order of first appearance, with how many names each merges."""
-    systems = (
-        system_rows(export)
-        .groupBy("system_key", "system_status")
-        .agg(F.expr("min(row_id) AS first_row_id"), F.expr("count(DISTINCT system_name) AS source_names"))
+    systems = export.groupBy("system_key", "system_status").agg(
+        F.expr("min(row_id) AS first_row_id"), F.expr("count(DISTINCT system_name) AS source_names")
     )
     return number_rows(systems, [], ["first_row_id"], "list_no").select("list_no", *systems.columns)
 
@@ -191,3 +195,15 @@ def _extreme_rates(rows: DataFrame, count: int) -> DataFrame:
 def _with_month(cells: DataFrame) -> DataFrame:
     labelled = cells.withColumn("month_label", month_label("heading"))
     return labelled.withColumn("month_start", month_of_label("month_label"))
+
+
+def _with_labels(export: DataFrame) -> DataFrame:
+    return export.withColumn("labels", F.transform("cells.heading", month_label))
+
+
+def _place_of(month: date) -> str:
+    """SQL for the first place of a month in ``labels``, where a year below 10 may be padded."""
+    name, year = fiscal_month_name(month).split("-FY")
+    spellings = sorted({f"{name}-FY{year}", f"{name}-FY{year.zfill(2)}"})
+    places = ", ".join(f"nullif(array_position(labels, '{label}'), 0)" for label in spellings)
+    return f"int(least({places}, NULL))"

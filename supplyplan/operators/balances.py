@@ -42,9 +42,9 @@ HEALTHY_STOCK = "Healthy_stock_forecast"
 def group_weeks(
     cells: DataFrame, mapping: DataFrame, measures: Sequence[str], scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Each material's weekly measures under its groups, once for every row of ``mapping``."""
+    """Each material's weekly flows under its groups, once for every row of ``mapping``."""
     groups = mapping.select(*scope, "codenumber", "group_id")
-    totals = material_weeks(cells, measures, scope)
+    totals = material_weeks(cells.where("qty <> 0"), measures, scope)
     return equi_join(totals, groups, [*scope, "codenumber"]).drop("codenumber")
 
 
@@ -105,48 +105,51 @@ def forecast_series(
     return flows.withColumn("balance", running_balance(FORECAST))
 
 
-def project_scenarios(
-    flows: DataFrame, alert: Horizon, scope: Sequence[str] = (), blank: Sequence[str] = ()
-) -> DataFrame:
-    """One row per group, scenario and week, with its ``balance``; null for ``blank`` scenarios.
+def scenario_columns(flows: DataFrame, alert: Horizon, scope: Sequence[str] = ()) -> DataFrame:
+    """Per group and week, a balance and a shortage flag for each scenario, all in one shuffle.
 
-    ``negative_balance`` flags a whole series if it falls below 0 within the alert horizon.
-    The scenarios are computed side by side in one shuffle and only then turned into rows.
+    A flag holds for the whole series: it is set if the balance falls below 0 in the alert horizon.
     """
     keys = [*scope, "group_id"]
-    balances = flows.withColumns(
-        {name: running_balance(scenario, scope) for name, scenario in SCENARIOS.items()}
-    )
+    balances = {name: running_balance(scenario, scope) for name, scenario in SCENARIOS.items()}
     flags = (
         f"any({name} < 0 AND week_start <= DATE'{alert.last_day}')"
         f" OVER (PARTITION BY {', '.join(keys)}) AS {name}_short"
         for name in SCENARIOS
     )
-    series = [f"'{name}', {name}, {name}_short" for name in SCENARIOS]
-    series += [f"'{name}', double(NULL), false" for name in blank]
-    stacked = f"stack({len(series)}, {', '.join(series)}) AS (scenario, balance, negative_balance)"
-    return balances.selectExpr("*", *flags).selectExpr(*keys, "week_start", stacked)
+    return flows.withColumns(balances).selectExpr(*keys, "week_start", *SCENARIOS, *flags)
+
+
+def stack_scenarios(columns: DataFrame, blank: Sequence[str] = ()) -> DataFrame:
+    """``scenario_columns`` as one row per scenario, and one without a balance per ``blank`` one."""
+    computed = {name: f"{name}, {name}_short" for name in SCENARIOS}
+    series = computed | dict.fromkeys(blank, "double(NULL), false")
+    rows = ", ".join(f"'{name}', {values}" for name, values in series.items())
+    return columns.selectExpr(
+        f"* EXCEPT ({', '.join(computed.values())})",
+        f"stack({len(series)}, {rows}) AS (scenario, balance, negative_balance)",
+    )
+
+
+def project_scenarios(
+    export: DataFrame, master: DataFrame, ledger: DataFrame, settings: Settings, count_once: bool = False
+) -> DataFrame:
+    """The ``balance`` and ``negative_balance`` flag per group, computed scenario and week."""
+    flows = weekly_flows(export, master, ledger, settings.horizon, count_once=count_once)
+    return stack_scenarios(scenario_columns(flows, settings.alert_horizon))
 
 
 def project_balances(
-    export: DataFrame,
-    master: DataFrame,
-    ledger: DataFrame,
-    settings: Settings,
-    scope: Sequence[str] = (),
+    export: DataFrame, master: DataFrame, ledger: DataFrame, settings: Settings, scope: Sequence[str] = ()
 ) -> DataFrame:
     """The balance report of one export: five scenarios per group, description and week."""
     flows = weekly_flows(export, master, ledger, settings.horizon, scope=scope)
-    series = project_scenarios(flows, settings.alert_horizon, scope, blank=[HEALTHY_STOCK])
-    return series.join(descriptions(master, scope), [*scope, "group_id"]).select(
-        *scope,
-        "group_id",
-        "group_description",
-        "scenario",
-        "week_start",
-        iso_week_label("week_start").alias("week_label"),
-        "balance",
-        "negative_balance",
+    weeks = scenario_columns(flows, settings.alert_horizon, scope)
+    labelled = weeks.withColumn("week_label", iso_week_label("week_start"))
+    described = equi_join(labelled, descriptions(master, scope), [*scope, "group_id"])
+    series = ["group_id", "group_description", "scenario"]
+    return stack_scenarios(described, blank=[HEALTHY_STOCK]).select(
+        *scope, *series, "week_start", "week_label", "balance", "negative_balance"
     )
 
 
@@ -154,13 +157,8 @@ def project_distinct_balances(
     export: DataFrame, master: DataFrame, ledger: DataFrame, settings: Settings
 ) -> DataFrame:
     """Balances that count each material once per group, and how far the usual ones are off."""
-    usual, once = (
-        project_scenarios(
-            weekly_flows(export, master, ledger, settings.horizon, count_once=count_once),
-            settings.alert_horizon,
-        )
-        for count_once in (False, True)
-    )
+    usual = project_scenarios(export, master, ledger, settings)
+    once = project_scenarios(export, master, ledger, settings, count_once=True)
     keys = ["group_id", "scenario", "week_start"]
     both = once.join(usual.selectExpr(*keys, "balance AS usual_balance"), keys)
     return both.selectExpr(

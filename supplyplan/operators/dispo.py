@@ -73,7 +73,9 @@ def mapped_cells(export: DataFrame, mapping: DataFrame, scope: Sequence[str] = (
 
     Sheet rows are joined before they are unpivoted, so a shuffle moves rows and not cells.
     """
-    return readable_cells(equi_join(clean_rows(export), mapping, [*scope, "codenumber"], "left"))
+    material = [*scope, "codenumber"]
+    cells = readable_cells(equi_join(clean_rows(export), mapping, material, "left"))
+    return cells.select(*scope, *CLEAN_COLUMNS, *(name for name in mapping.columns if name not in material))
 
 
 def rejected_cells(export: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplyplan.operators.dispo import clean_cells, clean_rows
+from supplyplan.operators.dispo import clean_cells, clean_rows, exports_of
 from supplyplan.operators.joins import not_null
 from supplyplan.operators.ordering import latest
 
@@ -40,11 +40,21 @@ ATTRIBUTE_HISTORY = {
 }
 
 
-def plan_entries(exports: DataFrame, load_no: int) -> DataFrame:
-    """The plan that these exports make on their own. ``load_no`` grows from load to load."""
-    cells = not_null(clean_cells(exports), "codenumber", "figure")
-    entries = cells.groupBy(*PLAN_KEYS, "export_date").agg(F.sum("qty").alias("qty"))
-    return newest_plan(entries.selectExpr("*", "array(export_date) AS exports", f"{load_no} AS load_no"))
+def plan_entries(exports: DataFrame, dates: Sequence[date], load_no: int) -> DataFrame:
+    """The plan that the exports of a few dates make on their own; ``load_no`` grows with each load.
+
+    Each export is summed into a column of its own, which takes one hash aggregate for them all.
+    """
+    days = {f"qty_{place}": f"DATE'{day}'" for place, day in enumerate(sorted(dates, reverse=True))}
+    sums = (F.expr(f"sum(qty) FILTER (WHERE export_date = {day}) AS {qty}") for qty, day in days.items())
+    held = ", ".join(f"IF({qty} IS NULL, array(), array({day}))" for qty, day in days.items())
+    return (
+        not_null(clean_cells(exports_of(exports, *dates)), "codenumber", "figure")
+        .groupBy(*PLAN_KEYS)
+        .agg(*sums)
+        .selectExpr(*PLAN_KEYS, f"coalesce({', '.join(days)}) AS qty", f"concat({held}) AS exports")
+        .selectExpr("*", "exports[0] AS export_date", f"{load_no} AS load_no")
+    )
 
 
 def newest_plan(entries: DataFrame) -> DataFrame:
@@ -60,7 +70,8 @@ def newest_plan(entries: DataFrame) -> DataFrame:
 def merge_attributes(history: DataFrame, exports: DataFrame, dates: Sequence[date]) -> DataFrame:
     """The attribute history after the exports of these dates are added to it or replaced in it."""
     sighting = [*ENTITY, "export_date"]
-    rows = not_null(clean_rows(exports), "codenumber").select(*sighting, *ATTRIBUTES, "row_id")
+    loaded = not_null(clean_rows(exports_of(exports, *dates)), "codenumber")
+    rows = loaded.select(*sighting, *ATTRIBUTES, "row_id")
     earlier = history.selectExpr(*ENTITY, *ATTRIBUTES, "explode(exports) AS export_date")
     others = earlier.where(~F.col("export_date").isin(*dates))
     return _versions(latest(rows, sighting, ["row_id"]).drop("row_id").unionByName(others))

@@ -40,3 +40,11 @@ def equi_join(
 def union_all(*tables: DataFrame) -> DataFrame:
     """Stack tables by column name, keeping repeats; a column that a table lacks is null."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows over all partitions, ahead of work that is far larger than their bytes suggest.
+
+    Stating the number keeps adaptive execution from merging the partitions by size.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplyplan.functions.cells import strip_apostrophes
-from supplyplan.operators.joins import equi_join, not_null, union_all
+from supplyplan.operators.joins import equi_join, not_null, spread, union_all
 from supplyplan.operators.master import listed
 
 # Each issue with the master column that is its key and the one that should not vary under it.
@@ -107,7 +107,7 @@ def _match_keys(names: DataFrame, whole: tuple[str, str], shortened: str) -> Dat
     a position. Within a run of equal characters only the first is left out to shorten a name, so
     that two names one edit apart share exactly one key.
     """
-    plain = names.withColumn("plain", _plain_form("component"))
+    plain = spread(names, "component").withColumn("plain", _plain_form("component"))
     starts_run = "place = 1 OR substring(plain, place, 1) <> substring(plain, place - 1, 1)"
     relations = f"""CASE WHEN place = 0 THEN array{whole}
                          WHEN {starts_run} THEN array(string(place), '{shortened}')

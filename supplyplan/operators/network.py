@@ -57,8 +57,9 @@ def reach(short: DataFrame, master: DataFrame) -> DataFrame:
 def fair_shares(demand: DataFrame, master: DataFrame, stock: DataFrame) -> DataFrame:
     """The max-min fair ``fill_rate`` of each sales item, given each group's ``opening_stock``.
 
-    Each pass settles all bottlenecks at once and passes only the unsettled needs on. The group
-    with the lowest level always is a bottleneck, so the passes end.
+    Each pass settles the items of all current bottlenecks at once and hands only the contested
+    needs on. The group with the lowest level always is a bottleneck, so the passes end. An item
+    that no group ever holds back is filled in full.
     """
     wanted = equi_join(largest_usage(master, "group_id"), demand.where("monthly_demand > 0"), ["soi"])
     needs = equi_join(wanted, stock, ["group_id"], "left").selectExpr(
@@ -70,34 +71,41 @@ def fair_shares(demand: DataFrame, master: DataFrame, stock: DataFrame) -> DataF
         "double(NULL) AS fill_rate",
     )
     with scratch_tables(master.sparkSession) as save:
-        passes = [save(needs)]
-        while not passes[-1].where("fill_rate IS NULL").isEmpty():
-            passes.append(save(_settle_bottlenecks(passes[-1])))
-        settled = not_null(union_all(*passes), "fill_rate").groupBy("soi", "monthly_demand")
-        return checkpoint(settled.agg(F.min("fill_rate").alias("fill_rate")))
+        needs = save(needs)
+        passes = [save(_with_levels(needs))]
+        while not (contested := passes[-1].where("fill_rate IS NULL AND level < 1")).isEmpty():
+            passes.append(save(_with_levels(_settle_bottlenecks(contested))))
+        items = union_all(needs, not_null(union_all(*passes), "fill_rate")).groupBy("soi")
+        fill_rate = F.expr("coalesce(min(fill_rate), 1) AS fill_rate")
+        return checkpoint(items.agg(F.max("monthly_demand").alias("monthly_demand"), fill_rate))
 
 
-def _settle_bottlenecks(needs: DataFrame) -> DataFrame:
-    """The open needs with what is left of their group, and a ``fill_rate`` where it is now certain.
+def _with_levels(needs: DataFrame) -> DataFrame:
+    """Give each need its group's remaining ``capacity`` and ``level``.
 
-    A group's level is the rate at which it could serve all its open needs alike. An item is offered
-    the lowest level of its groups. If none of a group's items is offered less elsewhere, the group
-    is their bottleneck, as levels only rise. An offer of 1 cannot be bettered either.
+    The level is the rate at which the group could serve all its unsettled needs alike.
     """
     left = "greatest(max(capacity) - coalesce(sum(need * fill_rate), 0), 0)"
     levels = needs.groupBy("group_id").agg(
         F.expr(f"{left} AS capacity"),
-        F.expr(f"least(try_divide({left}, sum(need) FILTER (WHERE fill_rate IS NULL)), 1) AS level"),
+        F.expr(f"try_divide({left}, sum(need) FILTER (WHERE fill_rate IS NULL)) AS level"),
     )
-    unsettled = equi_join(needs.where("fill_rate IS NULL").drop("capacity", "fill_rate"), levels, ["group_id"])
-    offers = unsettled.groupBy("soi").agg(F.min("level").alias("offer"))
-    offered = equi_join(unsettled, offers, ["soi"])
-    lowest = offered.groupBy("group_id").agg(F.min("offer").alias("lowest_offer"))
-    certain = f"offer = 1 OR lowest_offer >= level * (1 - {RATE_TOLERANCE})"
-    rates = (
-        equi_join(offered, lowest, ["group_id"])
-        .where(certain)
-        .groupBy("soi")
-        .agg(F.min("offer").alias("fill_rate"))
+    return equi_join(needs.select("soi", "group_id", "need", "fill_rate"), levels, ["group_id"])
+
+
+def _settle_bottlenecks(contested: DataFrame) -> DataFrame:
+    """Give a ``fill_rate`` to the items for which it is now certain.
+
+    An item is offered the lowest level of its groups. If none of a group's items is offered less
+    elsewhere, the group is their bottleneck, since levels only rise.
+    """
+    offers = contested.groupBy("soi").agg(F.min("level").alias("offer"))
+    bottlenecks = (
+        equi_join(contested, offers, ["soi"])
+        .groupBy("group_id")
+        .agg(F.expr(f"every(offer >= level * (1 - {RATE_TOLERANCE})) AS binds"))
+        .where("binds")
     )
-    return equi_join(unsettled.drop("level"), rates, ["soi"], "left")
+    held_back = equi_join(contested, bottlenecks, ["group_id"], "left_semi")
+    rates = held_back.groupBy("soi").agg(F.min("level").alias("fill_rate"))
+    return equi_join(contested.drop("fill_rate"), rates, ["soi"], "left")

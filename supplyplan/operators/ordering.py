@@ -50,43 +50,34 @@ def scan_in_order(
     broadcast to two rows per slice. The checkpoint makes both passes see the same slices.
     """
     following = following or {}
-    sliced = checkpoint(
-        rows.repartitionByRange(*keys, *order)
-        .sortWithinPartitions(*keys, *order)
-        .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _place")
+    ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    marks = ("0 AS _all", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row")
+    sliced = checkpoint(ranges.selectExpr("*", *marks))
+    keys = keys or ["_all"]
+    is_cut = sliced.rdd.getNumPartitions() > 1
+    carried = _carried(sliced if is_cut else sliced.limit(0), keys, totals, following)
+    in_slice = f"PARTITION BY _slice, {', '.join(keys)} ORDER BY _row"
+    running = (
+        f"sum({amount}) OVER ({in_slice} ROWS UNBOUNDED PRECEDING) + coalesce(_before_{name}, 0) AS {name}"
+        for name, amount in totals.items()
     )
-    piece = ["_slice", *keys]
-    carried = F.broadcast(_carried(sliced, keys, totals, following))
-    in_piece = f"PARTITION BY {', '.join(piece)} ORDER BY _place"
-    return equi_join(sliced, carried, piece, "left", match_nulls=True).selectExpr(
-        *rows.columns,
-        *(
-            f"sum({amount}) OVER ({in_piece} ROWS UNBOUNDED PRECEDING)"
-            f" + coalesce(_carried_{name}, 0) AS {name}"
-            for name, amount in totals.items()
-        ),
-        *(
-            f"lead({value}, 1, _carried_{name}) OVER ({in_piece}) AS {name}"
-            for name, value in following.items()
-        ),
+    ahead = (
+        f"lead({value}, 1, _after_{name}) OVER ({in_slice}) AS {name}" for name, value in following.items()
     )
+    joined = equi_join(sliced, F.broadcast(carried), ["_slice", *keys], "left", match_nulls=True)
+    return joined.selectExpr(*rows.columns, *running, *ahead)
 
 
 def _carried(
     sliced: DataFrame, keys: Sequence[str], totals: Mapping[str, str], following: Mapping[str, str]
 ) -> DataFrame:
     """For keys that span slices: the totals before each slice and the first values after it."""
-    pieces = sliced.groupBy("_slice", *keys).agg(
-        *(F.expr(f"sum({amount}) AS _carried_{name}") for name, amount in totals.items()),
-        *(F.expr(f"min_by({value}, _place) AS _carried_{name}") for name, value in following.items()),
+    same_key = f"PARTITION BY {', '.join(keys)}"
+    in_order = f"{same_key} ORDER BY _slice"
+    earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    before = (f"sum(sum({amount})) OVER ({earlier}) AS _before_{name}" for name, amount in totals.items())
+    after = (
+        f"lead(min_by({value}, _row)) OVER ({in_order}) AS _after_{name}" for name, value in following.items()
     )
-    same_key = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    before = f"{same_key} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    carried = pieces.selectExpr(
-        "_slice",
-        *keys,
-        f"count(*) OVER ({same_key}) AS _slices",
-        *(f"sum(_carried_{name}) OVER ({before}) AS _carried_{name}" for name in totals),
-        *(f"lead(_carried_{name}) OVER ({same_key} ORDER BY _slice) AS _carried_{name}" for name in following),
-    )
-    return carried.where("_slices > 1").drop("_slices")
+    columns = map(F.expr, (f"count(*) OVER ({same_key}) AS _slices", *before, *after))
+    return sliced.groupBy("_slice", *keys).agg(*columns).where("_slices > 1").drop("_slices")

@@ -13,7 +13,7 @@ from supplyplan.operators.dispo import (
     readable_rows,
     with_figures,
 )
-from supplyplan.operators.joins import equi_join, not_null, union_all
+from supplyplan.operators.joins import equi_join, not_null, spread, union_all
 from supplyplan.operators.master import group_index, listed
 from supplyplan.operators.ordering import number_rows
 from supplyplan.schemas import LEDGER_LINE
@@ -70,9 +70,8 @@ def fill_matrix(bom: DataFrame, tile: int = 256) -> DataFrame:
         .agg(F.expr("map_from_entries(collect_list(struct(column_no, usage_qty))) AS usages"))
     )
     sparse_rows = equi_join(in_every_tile(rows, "column"), usages, row_in_tile, "left")
-    cells = equi_join(
-        sparse_rows, in_every_tile(columns, "row"), ["group_id", "row_tile", "column_tile"]
-    )
+    same_tile = ["group_id", "row_tile", "column_tile"]
+    cells = spread(sparse_rows, *same_tile).join(in_every_tile(columns, "row"), same_tile)
     usage = "coalesce(usages[column_no], 0) AS usage_qty"
     return cells.selectExpr("group_id", "row_no", "column_no", *MATRIX_ROW, *MATRIX_COLUMN, usage)
 

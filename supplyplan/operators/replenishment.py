@@ -169,7 +169,8 @@ def healthy_stock(
                  * sqrt(greatest(coalesce(lead_days / 7, {cover_weeks}), 0))"""
     return (
         series.join(lead_days, "group_id", "left")
-        .withColumns({"demand": F.expr("greatest(gross_demand, 0)"), "week_label": iso_week_label("week_start")})
+        .withColumn("demand", F.expr("greatest(gross_demand, 0)"))
+        .withColumn("week_label", iso_week_label("week_start"))
         .selectExpr(
             "group_id",
             f"'{HEALTHY_STOCK}' AS scenario",

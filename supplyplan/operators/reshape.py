@@ -9,19 +9,6 @@ from pyspark.sql import functions as F
 from supplyplan.operators.joins import union_all
 
 
-def pack_cells(wide: DataFrame, keys: Sequence[str], value_type: str) -> DataFrame:
-    """Fold every column but the keys into ``cells``, as the input tables hold their periods.
-
-    This lets a wide table from any Spark source, such as a CSV export, feed the reports.
-    """
-    cells = (
-        F.struct(F.lit(name).alias("heading"), wide[f"`{name}`"].try_cast(value_type).alias("val"))
-        for name in wide.columns
-        if name not in keys
-    )
-    return wide.select(*(f"`{key}`" for key in keys), F.array(*cells).alias("cells"))
-
-
 def unpivot_cells(rows: DataFrame) -> DataFrame:
     """One row per entry of ``cells``, with its ``cell_no`` from 1, ``heading`` and ``val``."""
     exploded = rows.selectExpr("* EXCEPT (cells)", "posexplode(cells) AS (_index, _cell)")

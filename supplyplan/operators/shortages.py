@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyplan.functions.calendar import date_array, week_start
-from supplyplan.operators.attach_rates import planned_rates
+from supplyplan.operators.attach_rates import PLANNED, clean_rates
 from supplyplan.operators.balances import FORECAST, running_balance, supply_flows
 from supplyplan.operators.dispo import clean_cells, exports_of, material_weeks
 from supplyplan.operators.dos import item_demand
@@ -76,10 +76,10 @@ def demand_at_risk(short: DataFrame, master: DataFrame, forecast: DataFrame) ->
 def exposure(short: DataFrame, master: DataFrame, rates: DataFrame, month: date) -> DataFrame:
     """How much of each system's planned option mix uses a short group."""
     mix = (
-        not_null(planned_rates(rates, month), "soi")
+        not_null(clean_rates(rates), "soi")
+        .where(f"measure_name = '{PLANNED}' AND rate > 0 AND month_start = DATE'{month}'")
         .groupBy("system_key", "soi")
-        .agg(F.max("actual_ar").alias("rate"))
-        .where("rate > 0")
+        .agg(F.max("rate").alias("rate"))
     )
     return (
         equi_join(mix, item_risks(short, master), ["soi"], "left")

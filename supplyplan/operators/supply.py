@@ -24,6 +24,11 @@ def issues_of(grid: DataFrame, *grid_dates: date) -> DataFrame:
     return grid.where(F.col("grid_date").isin(*grid_dates))
 
 
+def source_files(grid: DataFrame) -> DataFrame:
+    """The names of the files that the grid's rows came from."""
+    return grid.select("source_file").distinct()
+
+
 def require_week(issue: DataFrame, monday: date) -> None:
     """Refuse a grid issue that has no column for the current week."""
     if issue.where(f"array_contains(cells.heading, '{monday}')").isEmpty():

@@ -1,11 +1,11 @@
 """The weekly reports for all desks at once, straight from each desk's current workbooks.
 
 The desk is one more key of the same operators, so desks never mix and no job loops over them.
-Every report lists the faulty files and missing inputs it met, and its tables are clustered so that
-one desk can be read alone.
+Every report also lists the faulty files and missing inputs that it met.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,75 +14,71 @@ from supplyplan.plans import reports
 from supplyplan.schemas import LEDGER_LINE, TRACKING
 from supplyplan.session import run_concurrently
 from supplyplan.settings import DEFAULTS, Settings
-from supplyplan.sinks.reports import clustered, publish, publish_tables, write_tables
+from supplyplan.sinks.reports import clustered, publish, write_tables
 from supplyplan.sources.intake import DeskInputs
 from supplyplan.sources.workbooks import grid_cells, read_inbox
-from supplyplan.storage import Folder, output_folder
+from supplyplan.storage import Folder, checkpoint, output_folder
 
 DESK = ("desk_id",)
 
 
+@dataclass(frozen=True)
+class DeskReport:
+    """A weekly report made per desk: the inbox folders it needs and how to fill its own folder."""
+
+    report: reports.Report
+    folders: Sequence[str]
+    write: Callable[[DeskInputs, Folder], None]
+
+    def publish(self, spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings) -> Folder:
+        """Make the report below ``desks/`` unless it is already there, and return its folder."""
+
+        def fill(draft: Folder) -> None:
+            desks = DeskInputs(read_inbox(spark, data_dir), self.folders, settings)
+            run_concurrently(spark, lambda write: write(desks, draft), (self.write, _findings))
+
+        name = self.report.folder_name.format(settings)
+        return publish(output_folder(spark, output_dir) / "desks" / name, fill)
+
+
 def desk_group_balances(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish every desk's balance report from its export, master and ledger workbooks."""
-    desks = DeskInputs(read_inbox(spark, data_dir), ["dispo", "groups", "ledger"], settings)
-    tables = map(desks.table, ("dispo_export", "group_master", "shipment_ledger"))
-    rows = balances.project_balances(*tables, settings, DESK)
-    ordered = clustered(rows, *DESK, "group_id", "group_description", "scenario", "week_start")
-    folder = _folder(spark, output_dir, reports.BALANCES, settings)
-    publish_tables(folder, {"Groups_balances": ordered, **desks.findings()})
-    return folder.read_table("Groups_balances")
+    report = DeskReport(reports.BALANCES, ["dispo", "groups", "ledger"], _balances)
+    return report.publish(spark, data_dir, output_dir, settings).read_table("Groups_balances")
 
 
 def desk_supply_ledger(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish every desk's new shipment ledger from its supplier and master workbooks."""
-    desks = DeskInputs(read_inbox(spark, data_dir), ["grid", "groups"], settings)
-    lines = supply.new_ledger_lines(grid_cells(desks.parts), desks.table("group_master"), settings, DESK)
-    sheets = reports.ledger_sheets(lines.select(*DESK, "source_file", "row_no", *LEDGER_LINE), "supply")
-    ordered = {name: clustered(rows, *DESK, "row_no", "etd") for name, rows in sheets.items()}
-    folder = _folder(spark, output_dir, reports.SUPPLY, settings)
-    publish_tables(folder, {**ordered, "INFO": desks.source_files("grid"), **desks.findings()})
-    return folder.read_table(*sheets).drop(*TRACKING)
+    report = DeskReport(reports.SUPPLY, ["grid", "groups"], _supply)
+    folder = report.publish(spark, data_dir, output_dir, settings)
+    return folder.read_table("supply_confirmed", "supply_requested").drop(*TRACKING)
 
 
 def desk_forecast_check(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish every desk's attach-rate check from its export workbook."""
-    desks = DeskInputs(read_inbox(spark, data_dir), ["rates"], settings)
-    rows = attach_rates.check_forecast(desks.table("attach_export"), settings.month, DESK)
-    named = rows.withColumnsRenamed({"row_id": "row_no", "override_row_id": "override_row_no"})
-    ordered = clustered(named, *DESK, "system_key", "soi", "row_no", "override_row_no")
-    folder = _folder(spark, output_dir, reports.FORECAST_CHECK, settings)
-    publish_tables(folder, {"Forecast_check": ordered, **desks.findings()})
-    return folder.read_table("Forecast_check")
+    report = DeskReport(reports.FORECAST_CHECK, ["rates"], _forecast_check)
+    return report.publish(spark, data_dir, output_dir, settings).read_table("Forecast_check")
 
 
 def desk_dos_groups(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish every desk's five-month group demand from its forecast and master workbooks."""
-    desks = DeskInputs(read_inbox(spark, data_dir), ["forecast", "groups"], settings)
-    forecast, master = desks.table("soi_forecast"), desks.table("group_master")
-    tables = {
-        "DoS_groups": clustered(dos.group_demand(forecast, master, DESK), *DESK, "group_id"),
-        "DoS_SOI": clustered(dos.averages_by_group(forecast, master, DESK), *DESK, "row_id"),
-    }
-    folder = _folder(spark, output_dir, reports.DOS, settings)
-    return publish_tables(folder, tables | desks.findings()).read_table("DoS_groups")
+    report = DeskReport(reports.DOS, ["forecast", "groups"], _dos)
+    return report.publish(spark, data_dir, output_dir, settings).read_table("DoS_groups")
 
 
 def desk_purchase_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write every desk's upload files, one per vendor, from its order template workbook."""
-    desks = DeskInputs(read_inbox(spark, data_dir), ["orders"], settings)
-    coded = orders.with_vendor_codes(desks.table("po_lines"), desks.table("vendor_codes"), DESK)
-    folder = _folder(spark, output_dir, reports.ORDERS, settings)
-    _publish(folder, desks, lambda draft: reports.write_orders(draft, coded, settings, DESK))
+    folder = DeskReport(reports.ORDERS, ["orders"], _orders).publish(spark, data_dir, output_dir, settings)
     return folder.read_table("Orders").withColumnRenamed("row_id", "row_no")
 
 
@@ -90,30 +86,64 @@ def desk_allocation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish every desk's stock and gross demand per component from its export and master."""
-    desks = DeskInputs(read_inbox(spark, data_dir), ["dispo", "groups"], settings)
-    export, master = desks.table("dispo_export"), desks.table("group_master")
-    folder = _folder(spark, output_dir, reports.ALLOCATION, settings)
-    _publish(folder, desks, lambda draft: reports.write_allocation(draft, export, master, settings, DESK))
-    return folder.read_table("Allocation")
+    report = DeskReport(reports.ALLOCATION, ["dispo", "groups"], _allocation)
+    return report.publish(spark, data_dir, output_dir, settings).read_table("Allocation")
 
 
 def desk_group_overview(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish every desk's group overview from its workbooks, and return each desk's index."""
-    desks = DeskInputs(read_inbox(spark, data_dir), ["dispo", "groups", "ledger"], settings)
-    tables = [desks.table(name) for name in ("dispo_export", "group_master", "shipment_ledger")]
-    folder = _folder(spark, output_dir, reports.OVERVIEW, settings)
-    _publish(folder, desks, lambda draft: reports.write_overview(draft, *tables, DESK))
-    return folder.read_table("Groups")
+    report = DeskReport(reports.OVERVIEW, ["dispo", "groups", "ledger"], _overview)
+    return report.publish(spark, data_dir, output_dir, settings).read_table("Groups")
+
+
+def _findings(desks: DeskInputs, draft: Folder) -> None:
+    write_tables(draft, {"Faulty_files": desks.faulty_files, "Missing_inputs": desks.missing_inputs})
+
+
+def _balances(desks: DeskInputs, draft: Folder) -> None:
+    tables = desks.tables("dispo_export", "group_master", "shipment_ledger")
+    rows = balances.project_balances(*tables, desks.settings, DESK)
+    order = [*DESK, "group_id", "group_description", "scenario", "week_start"]
+    draft.write_table("Groups_balances", clustered(rows, *order))
+
+
+def _supply(desks: DeskInputs, draft: Folder) -> None:
+    (master,) = desks.tables("group_master")
+    lines = supply.new_ledger_lines(grid_cells(desks.parts), master, desks.settings, DESK)
+    shown = lines.select(*DESK, "source_file", "row_no", *LEDGER_LINE)
+    ordered = checkpoint(clustered(shown, *DESK, "row_no", "etd"))
+    write_tables(draft, {**reports.ledger_sheets(ordered, "supply"), "INFO": desks.source_files("grid")})
+
+
+def _forecast_check(desks: DeskInputs, draft: Folder) -> None:
+    rates = attach_rates.system_rows(*desks.tables("attach_export"), desks.settings.system_key_length)
+    rows = attach_rates.check_forecast(rates, desks.settings.month, DESK)
+    named = rows.withColumnsRenamed({"row_id": "row_no", "override_row_id": "override_row_no"})
+    order = [*DESK, "system_key", "soi", "row_no", "override_row_no"]
+    draft.write_table("Forecast_check", clustered(named, *order))
+
+
+def _dos(desks: DeskInputs, draft: Folder) -> None:
+    forecast, master = desks.tables("soi_forecast", "group_master")
+    write_tables(
+        draft,
+        {
+            "DoS_groups": clustered(dos.group_demand(forecast, master, DESK), *DESK, "group_id"),
+            "DoS_SOI": clustered(dos.averages_by_group(forecast, master, DESK), *DESK, "row_id"),
+        },
+    )
+
+
+def _orders(desks: DeskInputs, draft: Folder) -> None:
+    coded = orders.with_vendor_codes(*desks.tables("po_lines", "vendor_codes"), DESK)
+    reports.write_orders(draft, checkpoint(coded), desks.settings, DESK)
 
 
-def _folder(
-    spark: SparkSession, output_dir: str | None, report: reports.Report, settings: Settings
-) -> Folder:
-    return output_folder(spark, output_dir) / "desks" / report.folder_name.format(settings)
+def _allocation(desks: DeskInputs, draft: Folder) -> None:
+    reports.write_allocation(draft, *desks.tables("dispo_export", "group_master"), desks.settings, DESK)
 
 
-def _publish(folder: Folder, desks: DeskInputs, write: Callable[[Folder], None]) -> None:
-    steps = (write, lambda draft: write_tables(draft, desks.findings()))
-    publish(folder, lambda draft: run_concurrently(folder.spark, lambda step: step(draft), steps))
+def _overview(desks: DeskInputs, draft: Folder) -> None:
+    reports.write_overview(draft, *desks.tables("dispo_export", "group_master", "shipment_ledger"), DESK)

@@ -57,8 +57,7 @@ def dispo_plan_upsert(
     table = KeyedTable(output_folder(spark, output_dir) / "plan", history.PLAN, history.PLAN_KEYS)
     for dates, loaded in _pending_loads(exports, table, exports_per_load):
         version = table.next_version()
-        entries = history.plan_entries(dispo.exports_of(exports, *dates), version)
-        table.merge(entries, history.newest_plan, version, loaded)
+        table.merge(history.plan_entries(exports, dates, version), history.newest_plan, version, loaded)
     return table.read().selectExpr("* EXCEPT (exports, load_no)", "bigint(size(exports)) AS versions")
 
 
@@ -74,7 +73,7 @@ def material_attribute_history(
     table = KeyedTable(folder, history.ATTRIBUTE_HISTORY, [*history.ENTITY, "version_no"])
     for dates, loaded in _pending_loads(exports, table, exports_per_load):
         # An export shows nearly every material, so the merged history is written in full.
-        merged = history.merge_attributes(table.read(), dispo.exports_of(exports, *dates), dates)
+        merged = history.merge_attributes(table.read(), exports, dates)
         table.replace(merged, table.next_version(), loaded)
     return table.read().drop("exports")
 

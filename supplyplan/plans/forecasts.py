@@ -15,11 +15,14 @@ def attach_rates_clean(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish the attach-rate export as a long table, with the headings that name no month."""
-    rates = Inputs(spark, data_dir).rates
-    unread = attach_rates.month_headings(rates).where("month_start IS NULL").select("heading", "cells")
+    inputs = Inputs(spark, data_dir, settings)
+    headings = attach_rates.month_headings(inputs.rate_export)
+    tables = {
+        "Rates": attach_rates.clean_rates(inputs.rates),
+        "Unread_headings": headings.where("month_start IS NULL").select("heading", "cells"),
+    }
     folder = output_folder(spark, output_dir) / f"Attach_rates_{settings.minute_stamp}"
-    tables = {"Rates": attach_rates.clean_rates(rates), "Unread_headings": unread}
-    return publish_tables(folder, tables).read_table("Rates")
+    return publish_tables(folder, lambda: tables).read_table("Rates")
 
 
 def forecast_check(
@@ -30,19 +33,19 @@ def forecast_check(
     return FORECAST_CHECK.read(folder, "forecast_check")
 
 
-def system_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def system_index(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the systems with their sales status, in order of first appearance."""
-    return attach_rates.index_systems(Inputs(spark, data_dir).rates)
+    return attach_rates.index_systems(Inputs(spark, data_dir, settings).rates)
 
 
 def override_outliers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Pick each system's five planned rates that stray furthest from the last three months."""
-    return attach_rates.largest_deviations(Inputs(spark, data_dir).rates, settings.month)
+    return attach_rates.largest_deviations(Inputs(spark, data_dir, settings).rates, settings.month)
 
 
 def attach_rate_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show per system whether the planned rate or a history statistic has predicted best."""
-    return backtest_predictors(Inputs(spark, data_dir).rates, settings.month)
+    return backtest_predictors(Inputs(spark, data_dir, settings).rates, settings.month)
 
 
 def dos_groups(

@@ -5,6 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from supplyplan.operators.attach_rates import system_rows
 from supplyplan.operators.balances import forecast_series
 from supplyplan.operators.dispo import exports_of
 from supplyplan.operators.reshape import distinct_dates
@@ -26,7 +27,7 @@ class Inputs:
     grids = _table("supplier_grid")
     ledger = _table("shipment_ledger")
     edits = _table("ledger_edits")
-    rates = _table("attach_export")
+    rate_export = _table("attach_export")
     forecast = _table("soi_forecast")
     order_lines = _table("po_lines")
     vendor_codes = _table("vendor_codes")
@@ -50,6 +51,11 @@ class Inputs:
         """This week's issue of the supplier grid."""
         return issues_of(self.grids, self.settings.monday)
 
+    @cached_property
+    def rates(self) -> DataFrame:
+        """The attach-rate rows of the planned systems."""
+        return system_rows(self.rate_export, self.settings.system_key_length)
+
     def series(self, horizon: Horizon) -> DataFrame:
         """Each group's weekly balance under forecast demand and confirmed supply."""
         return forecast_series(self.export, self.master, self.ledger, horizon)

@@ -38,7 +38,7 @@ def ledger_refresh(
     refreshed = ledger.refresh(inputs.ledger, new_lines)
     supply.require_week(inputs.grid, settings.monday)
     folder = output_folder(spark, output_dir) / f"Components_supply_{settings.week_stamp}"
-    return publish_tables(folder, {"Ledger": refreshed}).read_table("Ledger")
+    return publish_tables(folder, lambda: {"Ledger": refreshed}).read_table("Ledger")
 
 
 def ledger_apply_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

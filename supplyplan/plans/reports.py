@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from supplyplan.operators import allocation, attach_rates, balances, dos, orders, overview, supply
-from supplyplan.operators.dispo import CLEAN_COLUMNS, mapped_cells
+from supplyplan.operators.dispo import mapped_cells
 from supplyplan.operators.ledger import label_lines
 from supplyplan.operators.reshape import distinct_dates, pivot_weeks
 from supplyplan.plans.inputs import Inputs
@@ -75,13 +75,12 @@ def write_allocation(
     stock = checkpoint(allocation.component_stock(export, mapping, settings.monday, scope))
     weeks = distinct_dates(demand, "week_start")
     wide = pivot_weeks(demand, [*scope, "component"], "gross_demand", weeks)
-    cells = mapped_cells(export, mapping, scope).select(*scope, *CLEAN_COLUMNS, "component", "group_id")
     write_tables(
         draft,
         {
             "Allocation": allocation.beside_stock(demand, stock, scope),
             "Sheet1": allocation.beside_stock(wide, stock, scope),
-            "Raw_dispoview": cells,
+            "Raw_dispoview": mapped_cells(export, mapping, scope),
             "Raw_groups": master,
         },
     )
@@ -127,19 +126,20 @@ def _supply(inputs: Inputs, draft: Folder) -> None:
     lines = supply.new_ledger_lines(supply.grid_departures(inputs.grid), inputs.master, inputs.settings)
     supply.require_week(inputs.grid, inputs.settings.monday)
     sheets = ledger_sheets(lines.select("row_id", "source_file", *LEDGER_LINE), "supply")
-    write_tables(draft, {**sheets, "INFO": inputs.grid.select("source_file").distinct()})
+    write_tables(draft, {**sheets, "INFO": supply.source_files(inputs.grid)})
 
 
 def _balances(inputs: Inputs, draft: Folder) -> None:
     export, master, ledger = inputs.export, inputs.master, inputs.ledger
-    cells = balances.cells_with_groups(export, master)
+    lines = label_lines(ledger, master)
     write_tables(
         draft,
         {
             "Groups_balances": balances.project_balances(export, master, ledger, inputs.settings),
             "SAP_supply": balances.scheduled_receipts(export, master),
-            "All_data": cells.select(*CLEAN_COLUMNS, "group_id", "group_description"),
-            **ledger_sheets(label_lines(ledger, master), "Supply"),
+            "All_data": balances.cells_with_groups(export, master),
+            **ledger_sheets(lines, "Supply"),
+            "Supply_other": lines.where(f"kind NOT IN {tuple(supply.KIND_MARKS)}"),
             "Groups": master,
         },
     )
@@ -155,7 +155,7 @@ def _allocation(inputs: Inputs, draft: Folder) -> None:
 
 def _forecast_check(inputs: Inputs, draft: Folder) -> None:
     rates, month = inputs.rates, inputs.settings.month
-    attach_rates.require_months(rates, month)
+    attach_rates.require_months(inputs.rate_export, month)
     checked = attach_rates.check_forecast(rates, month)
     write_tables(
         draft,
@@ -194,7 +194,7 @@ BALANCES = Report(
     {
         "group_balances": ["Groups_balances"],
         "scheduled_receipts": ["SAP_supply"],
-        "balance_supply_sheets": ["Supply_confirmed", "Supply_requested"],
+        "balance_supply_sheets": ["Supply_confirmed", "Supply_requested", "Supply_other"],
     },
 )
 OVERVIEW = Report(

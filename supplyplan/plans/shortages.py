@@ -12,8 +12,7 @@ from supplyplan.storage import output_folder
 def shortage_spells(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List every stretch of weeks in which a group is out of stock, with its depth and recovery."""
     inputs = Inputs(spark, data_dir, settings)
-    flows = balances.weekly_flows(inputs.export, inputs.master, inputs.ledger, settings.horizon)
-    scenarios = balances.project_scenarios(flows, settings.alert_horizon)
+    scenarios = balances.project_scenarios(inputs.export, inputs.master, inputs.ledger, settings)
     return shortages.spells(scenarios, settings.horizon)
 
 

@@ -1,14 +1,3 @@
--- uses: current_cells
-WITH counted AS (
-    SELECT * FROM current_cells
-    JOIN (SELECT DISTINCT component, codenumber, group_id FROM group_master) USING (codenumber)
-    WHERE component IS NOT NULL
-), demand AS (
-    SELECT component, week_start, sum(qty)::BIGINT AS gross_demand
-    FROM counted
-    WHERE figure IN ('NetForecast', 'CustOrders RDD')
-    GROUP BY ALL
-), stocks AS (
-    SELECT component, qty AS stock FROM counted WHERE figure = 'Stock' AND week_start = DATE '2024-10-14'
-)
-SELECT component, stock, week_start, gross_demand FROM demand LEFT JOIN stocks USING (component)
+-- uses: gross_demand, opening_stock
+SELECT component, stock, week_start, demand.gross_demand
+FROM gross_demand AS demand LEFT JOIN opening_stock USING (component)

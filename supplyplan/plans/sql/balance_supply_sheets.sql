@@ -1,12 +1,4 @@
-WITH listings AS (
-    SELECT component, group_id, codenumber, group_description, group_status, min(row_id) AS added
-    FROM group_master
-    WHERE group_id IS NOT NULL
-    GROUP BY ALL
-), materials AS (
-    SELECT component, codenumber FROM listings
-    QUALIFY row_number() OVER (PARTITION BY component ORDER BY added DESC) = 1
-)
+-- uses: lookup_codenumber
 SELECT shipment_ledger.*, 'W' || week(etd) || '.' || year(etd) AS etd_week,
        'W' || week(etd) || '.' || isoyear(etd) AS etd_iso_week, codenumber
-FROM shipment_ledger LEFT JOIN materials USING (component)
+FROM shipment_ledger LEFT JOIN lookup_codenumber USING (component)

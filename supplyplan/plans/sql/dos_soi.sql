@@ -1,3 +1,3 @@
--- uses: forecast_averages
+-- uses: forward_mean
 SELECT row_id, group_id, soi, measure_name, average_5mth
-FROM forecast_averages LEFT JOIN (SELECT DISTINCT soi, group_id FROM group_master) USING (soi)
+FROM forward_mean LEFT JOIN (SELECT DISTINCT soi, group_id FROM group_master) USING (soi)

@@ -1,2 +1,5 @@
 -- uses: rate_predictions
-SELECT * EXCLUDE (target, outcome) RENAME (override AS actual_ar) FROM rate_predictions WHERE target = 13
+SELECT row_id, override_row_id, system_key, soi, soi_description, soi_status, av_comment,
+       override AS actual_ar, COLUMNS('_mth$')
+FROM rate_predictions
+WHERE target = 13

@@ -1,7 +1,7 @@
 -- Every group and week, with materials counted once per listing and, separately, just once.
--- uses: current_cells, horizon_weeks, group_listings, group_materials, known_groups
+-- uses: current_cells, horizon_weeks, distinct_dimensions, group_materials, known_groups
 WITH mapping AS (
-    SELECT 'listed' AS counting, group_id, codenumber FROM group_listings
+    SELECT 'listed' AS counting, group_id, codenumber FROM distinct_dimensions
     UNION ALL
     SELECT 'once', group_id, codenumber FROM group_materials
 ), figures AS (

@@ -1,14 +1,5 @@
--- The seven predictions of each pair for the months from April 2024 (7) to October 2024 (13).
--- uses: rate_pairs
-WITH targets AS (
-    SELECT *, observed[target - 3:target - 1] AS last_3, observed[target - 6:target - 1] AS last_6
-    FROM (SELECT *, unnest(range(7, 14)) AS target FROM rate_pairs)
-)
-SELECT * EXCLUDE (observed, planned, last_3, last_6), observed[target] AS outcome, planned[target] AS override,
-       list_reduce(last_3, lambda a, b: a + b) / 3 AS average_3_mth,
-       list_reduce(last_6, lambda a, b: a + b) / 6 AS average_6_mth,
-       list_sort(last_3)[2] AS median_3_mth,
-       (list_sort(last_6)[3] + list_sort(last_6)[4]) / 2 AS median_6_mth,
-       list_min([[-len([y FOR y IN last_3 IF y = x]), x] FOR x IN last_3])[2] AS mode_3_mth,
-       list_min([[-len([y FOR y IN last_6 IF y = x]), x] FOR x IN last_6])[2] AS mode_6_mth
-FROM targets
+-- The statistics beside every planned row of the same system and sales item.
+-- uses: rate_statistics
+SELECT rate_statistics.*, plan.row_id AS override_row_id, plan.rates[target] AS override
+FROM rate_statistics JOIN rate_series AS plan USING (system_key, soi)
+WHERE plan.measure_name = 'Attach Rate Override'

@@ -1,4 +1,4 @@
--- uses: current_cells, group_listings
+-- uses: join_dispo_groups
 SELECT row_id, codenumber, group_id, group_description, week_start AS eta_week, qty
-FROM current_cells LEFT JOIN group_listings USING (codenumber)
+FROM join_dispo_groups
 WHERE figure = 'Supply LP' AND qty <> 0

@@ -1,11 +1,11 @@
--- uses: dispo_clean, group_listings, known_groups
+-- uses: dispo_clean, distinct_dimensions, known_groups
 WITH weeks AS (
     SELECT export_date, n, date_trunc('week', export_date)::DATE + 7 * n::INT AS week_start
     FROM (SELECT DISTINCT export_date FROM dispo_export), range(19) AS offsets (n)
 ), figures AS (
     SELECT export_date, group_id, week_start, sum(qty) FILTER (figure = 'Stock') AS stock,
            sum(qty) FILTER (figure IN ('NetForecast', 'CustOrders RDD')) AS demand
-    FROM dispo_clean JOIN group_listings USING (codenumber)
+    FROM dispo_clean JOIN distinct_dimensions USING (codenumber)
     GROUP BY ALL
 ), supply AS (
     SELECT group_id, date_trunc('week', etd)::DATE AS week_start, sum(qty) AS confirmed

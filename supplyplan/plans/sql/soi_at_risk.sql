@@ -1,4 +1,4 @@
--- uses: short_groups, forecast_averages
+-- uses: short_groups, forward_mean
 WITH risks AS (
     SELECT soi, count(*) AS groups_used, count(first_short_week) AS groups_short,
            min(first_short_week) AS first_short_week,
@@ -7,6 +7,6 @@ WITH risks AS (
     LEFT JOIN short_groups USING (group_id)
     GROUP BY soi
 )
-SELECT *, (SELECT coalesce(sum(average_5mth), 0) FROM forecast_averages WHERE soi = risks.soi) AS monthly_demand
+SELECT *, (SELECT coalesce(sum(average_5mth), 0) FROM forward_mean WHERE soi = risks.soi) AS monthly_demand
 FROM risks
 WHERE groups_short > 0

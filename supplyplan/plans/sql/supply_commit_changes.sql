@@ -1,9 +1,9 @@
--- uses: grid_shipments
+-- uses: horizon_from_week
 WITH sums AS (
     SELECT component, supplier, etd,
            coalesce(sum(qty) FILTER (grid_date = DATE '2024-10-07'), 0) AS previous_qty,
            coalesce(sum(qty) FILTER (grid_date = DATE '2024-10-14'), 0) AS current_qty
-    FROM grid_shipments
+    FROM horizon_from_week
     WHERE kind = 'confirmed' AND component IS NOT NULL AND etd <= DATE '2025-04-21'
     GROUP BY ALL
 )

@@ -1,8 +1,8 @@
--- uses: grid_shipments
+-- uses: horizon_from_week
 WITH sums AS (
     SELECT component, supplier, etd, coalesce(sum(qty) FILTER (kind = 'requested'), 0) AS requested_qty,
            coalesce(sum(qty) FILTER (kind = 'confirmed'), 0) AS confirmed_qty
-    FROM grid_shipments
+    FROM horizon_from_week
     WHERE grid_date = DATE '2024-10-14' AND component IS NOT NULL
     GROUP BY ALL
 )

@@ -4,23 +4,31 @@
 stops a job: it is listed beside the result.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyplan.schemas import LEDGER_LINE
 from supplyplan.settings import DEFAULTS, Settings
 from supplyplan.sinks.reports import publish_tables
 from supplyplan.sources import intake, workbooks
-from supplyplan.storage import checkpoint, output_folder
+from supplyplan.sources.layouts import LAYOUTS, folder_of
+from supplyplan.sources.tables import conform
+from supplyplan.storage import Folder, checkpoint, output_folder
 
 
 def scan_first_sheet(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish the first sheet of every workbook as one table of typed cells."""
-    parts = checkpoint(workbooks.decode_first_sheets(workbooks.read_inbox(spark, data_dir)))
-    unreadable = parts.where("error IS NOT NULL").select(*workbooks.FILE_COLUMNS, "error")
+
+    def tables() -> dict[str, DataFrame]:
+        parts = checkpoint(workbooks.decode_first_sheets(workbooks.read_inbox(spark, data_dir)))
+        unreadable = parts.where("error IS NOT NULL").select(*workbooks.FILE_COLUMNS, "error")
+        return {"Cells": workbooks.typed_cells(parts), "Faulty_files": unreadable}
+
     folder = output_folder(spark, output_dir) / f"First_sheets_{settings.minute_stamp}"
-    tables = {"Cells": workbooks.typed_cells(parts), "Faulty_files": unreadable}
     return publish_tables(folder, tables).read_table("Cells")
 
 
@@ -28,31 +36,82 @@ def scan_ledger_sheets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish the two sheets of every ledger workbook in the ledger's typed columns."""
-    parts = checkpoint(workbooks.decode_layouts(workbooks.read_inbox(spark, data_dir), ["ledger"]))
-    lines = workbooks.ledger_rows(parts).select("file_id", "row_no", "desk_id", *LEDGER_LINE)
-    faulty = intake.faulty_files(intake.assess_files(parts, settings))
+
+    def lines(parts: DataFrame) -> DataFrame:
+        return workbooks.ledger_rows(parts).select("file_id", "row_no", "desk_id", *LEDGER_LINE)
+
     folder = output_folder(spark, output_dir) / f"Ledger_sheets_{settings.minute_stamp}"
-    return publish_tables(folder, {"Lines": lines, "Faulty_files": faulty}).read_table("Lines")
+    return _scan(data_dir, "ledger", lines, folder, settings)
 
 
 def scan_supplier_grid(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish the supplier workbooks, whose headers are dates below banner rows, as a long table."""
-    parts = checkpoint(workbooks.decode_layouts(workbooks.read_inbox(spark, data_dir), ["grid"]))
-    cells = workbooks.grid_cells(parts).drop("desk_id")
-    faulty = intake.faulty_files(intake.assess_files(parts, settings))
     folder = output_folder(spark, output_dir) / f"Supplier_grids_{settings.minute_stamp}"
-    return publish_tables(folder, {"Cells": cells, "Faulty_files": faulty}).read_table("Cells")
+    return _scan(data_dir, "grid", workbooks.grid_cells, folder, settings).drop("desk_id")
+
+
+def scan_named_sheet(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    table: str = "group_master",
+) -> DataFrame:
+    """Publish the sheet that holds a table, by default the master, from every workbook that has one."""
+    folder = output_folder(spark, output_dir) / f"Sheets_{table}_{settings.minute_stamp}"
+    rows = partial(workbooks.sheet_rows, table=table)
+    return _scan(data_dir, folder_of(table), rows, folder, settings)
 
 
 def workbook_layout_check(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Check every workbook's sheets, columns and periods, and pick each desk's current files."""
-    inbox = workbooks.read_inbox(spark, data_dir)
-    assessed = intake.check_inbox(inbox, settings)
-    verdicts = intake.mark_current(assessed).drop("received_at", "missing")
+
+    def tables() -> dict[str, DataFrame]:
+        inbox = workbooks.read_inbox(spark, data_dir)
+        assessed = intake.check_inbox(inbox, settings)
+        verdicts = intake.mark_current(assessed).drop("received_at", "missing")
+        return {"Verdicts": verdicts, "Quarantine": intake.quarantine(inbox, assessed)}
+
     folder = output_folder(spark, output_dir) / f"Workbook_check_{settings.minute_stamp}"
-    tables = {"Verdicts": verdicts, "Quarantine": intake.quarantine(inbox, assessed)}
     return publish_tables(folder, tables).read_table("Verdicts")
+
+
+def land_desk(
+    spark: SparkSession, data_dir: str, output_dir: str, desk_id: int, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Turn one desk's current workbooks into input tables, in a new folder that any job can read.
+
+    A table whose workbook is missing or faulty is empty; the result lists those inbox folders.
+    """
+
+    def tables() -> dict[str, DataFrame]:
+        inbox = workbooks.read_inbox(spark, data_dir).where(f"desk_id = {desk_id:d}")
+        desk = intake.DeskInputs(inbox, list(LAYOUTS), settings, need_all=False)
+        names = {sheet.table for sheets in LAYOUTS.values() for sheet in sheets}
+        landed = {f"{name}.parquet": conform(*desk.tables(name), name) for name in names}
+        return {**landed, "Faulty_files": desk.faulty_files, "Missing_inputs": desk.missing_inputs}
+
+    folder = Folder(spark, output_dir) / f"Desk_{desk_id}_{settings.minute_stamp}"
+    return publish_tables(folder, tables).read_table("Missing_inputs")
+
+
+def _scan(
+    data_dir: str,
+    inbox_folder: str,
+    rows_of: Callable[[DataFrame], DataFrame],
+    folder: Folder,
+    settings: Settings,
+) -> DataFrame:
+    """Publish the rows of all readable workbooks in an inbox folder, and what is wrong with any."""
+
+    def tables() -> dict[str, DataFrame]:
+        inbox = workbooks.read_inbox(folder.spark, data_dir)
+        parts = checkpoint(workbooks.decode_layouts(inbox, [inbox_folder]))
+        faulty = intake.faulty_files(intake.assess_files(parts, settings))
+        return {"Rows": rows_of(parts), "Faulty_files": faulty}
+
+    return publish_tables(folder, tables).read_table("Rows")

@@ -17,6 +17,11 @@ SPARK_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A sheet row unpivots into dozens of cells, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "262144",
+    # The ids of all ledger edits are stream state, which must not have to fit in memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -24,12 +29,7 @@ SPARK_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# On one machine, Hadoop starts a process for every file it creates, and one more for its checksum.
-LOCAL_CONF = {
-    "spark.sql.shuffle.partitions": str(os.cpu_count()),
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork -XX:+UseParallelGC",
-}
+LOCAL_CONF = {"spark.sql.shuffle.partitions": str(os.cpu_count())}
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:

@@ -57,19 +57,34 @@ class OrderSettings:
     strict: bool = False
 
 
+@dataclass(frozen=True)
+class StreamSettings:
+    """How streams take in files.
+
+    A backlog is worked off in batches of about ``batch_bytes``, so that a stop loses little work.
+    A stream ends when it has caught up, unless it is to look for more every ``poll_seconds``.
+    """
+
+    batch_bytes: int = 64 * 2**30
+    poll_seconds: int | None = None
+
+
 @dataclass(frozen=True)
 class Settings:
     """The moment a run plans for, how far it looks ahead and which factory it serves.
 
     ``run_at`` selects the export and the supplier grid of its week and stamps the output.
-    A shortage raises a flag only if it falls within the first ``alert_weeks``.
+    A shortage raises a flag only if it falls within the first ``alert_weeks``. System names are
+    cut to ``system_key_length``, by default that of a sheet name; ``None`` keeps them whole.
     """
 
     run_at: datetime = datetime(2024, 10, 16, 20, 0)
     horizon_weeks: int = 26
     alert_weeks: int = 19
     factory: str = "CZ"
+    system_key_length: int | None = 31
     orders: OrderSettings = OrderSettings()
+    streams: StreamSettings = StreamSettings()
 
     @property
     def today(self) -> date:

@@ -32,9 +32,9 @@ def write_tables(draft: Folder, tables: Mapping[str, DataFrame]) -> dict[str, Da
     return dict(zip(tables, written))
 
 
-def publish_tables(folder: Folder, tables: Mapping[str, DataFrame]) -> Folder:
-    """``publish`` tables that do not depend on one another."""
-    return publish(folder, lambda draft: write_tables(draft, tables))
+def publish_tables(folder: Folder, tables: Callable[[], Mapping[str, DataFrame]]) -> Folder:
+    """``publish`` tables that do not depend on one another, building them only if need be."""
+    return publish(folder, lambda draft: write_tables(draft, tables()))
 
 
 def clustered(rows: DataFrame, *order: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Upload files: one CSV per vendor, with a header and every field in double quotes."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,18 +8,16 @@ from pyspark.sql import functions as F
 from supplyplan.operators.joins import equi_join
 from supplyplan.operators.ordering import number_rows
 from supplyplan.operators.orders import UPLOAD_COLUMNS
+from supplyplan.sinks.text_files import MAX_FILE_BYTES, write_text_files
 from supplyplan.storage import Folder
 
 HEADER = ",".join(f'"{column.upper()}"' for column in UPLOAD_COLUMNS)
 
-# The most lines that one task sorts and writes.
-LINES_PER_PART = 2_000_000
-
 
 def file_name(stamp: str) -> Column:
     """``PO_<vendor>_<stamp>.csv``.
 
-    A name that no file system can be trusted with is simplified, and gets a digest of its true
+    A name that not every file system can hold is simplified, and gets a digest of its true
     spelling so that two vendors never share a file.
     """
     plain = "left(regexp_replace(vendor_name, '[^A-Za-z0-9 .,&_-]', '_'), 120)"
@@ -39,32 +36,17 @@ def write_vendor_files(
     folder: Folder,
     stamp: str,
     scope: Sequence[str] = (),
-    lines_per_part: int = LINES_PER_PART,
+    max_file_bytes: int = MAX_FILE_BYTES,
 ) -> None:
-    """Write upload lines, by ``row_id``, into a new folder with a subfolder per ``scope`` value.
-
-    A vendor with more than ``lines_per_part`` lines is written in parts by several tasks. A file
-    system that can join files without copying them, such as HDFS, makes one file of the parts.
-    Elsewhere the file's name is that of a folder whose parts, in order, are the file.
-    """
-    quoted = (f"""'"' || replace(coalesce(string({name}), ''), '"', '""') || '"'""" for name in UPLOAD_COLUMNS)
-    record = F.expr(f"concat_ws(',', {', '.join(quoted)}) AS record")
-    records = lines.select(*scope, file_name(stamp).alias("file"), "row_id", record)
-    numbered = number_rows(records, [*scope, "file"], ["row_id"], "line_no").selectExpr(
-        "*", f"format_string('%s.%08d', file, (line_no - 1) div {lines_per_part}) AS part"
+    """Write upload lines, by ``row_id``, into a new folder with a subfolder per ``scope`` number."""
+    fields = (f"""replace(coalesce(string({name}), ''), '"', '""')""" for name in UPLOAD_COLUMNS)
+    subfolders = (F.expr(f"'{key}=' || bigint({key})") for key in scope)
+    records = lines.select(
+        F.concat_ws("/", *subfolders, file_name(stamp)).alias("file"),
+        F.col("row_id").alias("place"),
+        F.expr(f"""'"' || concat_ws('","', {", ".join(fields)}) || '"' AS text"""),
     )
-    # A task's cost lies in its number of files, so small partitions must not be merged.
-    tasks = int(folder.spark.conf.get("spark.sql.shuffle.partitions"))
-    with folder.staged() as draft, draft.scratch() as parts:
-        (
-            numbered.repartition(tasks, *scope, "part")
-            .sortWithinPartitions(*scope, "part", "line_no")
-            .selectExpr(*scope, "part", rf"IF(line_no = 1, '{HEADER}\n' || record, record) AS text")
-            .write.partitionBy(*scope, "part")
-            .text(parts.path, lineSep="\n")
-        )
-        for name, paths in _parts_by_file(parts, len(scope)).items():
-            _assemble(paths, draft, name)
+    write_text_files(records, folder, HEADER, max_file_bytes)
 
 
 def read_vendor_files(folder: Folder, index: DataFrame) -> DataFrame:
@@ -74,8 +56,8 @@ def read_vendor_files(folder: Folder, index: DataFrame) -> DataFrame:
     puts a space, a lone quote and a line feed in a row. Splitting there lets many tasks read a file.
     """
     chunks = folder.spark.read.text(folder.path, lineSep=' "\n', recursiveFileLookup=True).selectExpr(
-        r"url_decode(regexp_extract(_metadata.file_path, r'.*/(PO_[^/]*\.csv)', 1)) AS file_name",
-        "struct(_metadata.file_path, _metadata.file_block_start) AS split",
+        r"replace(regexp_extract(_metadata.file_path, r'.*/(PO_[^/]*\.csv)', 1), '%20', ' ') AS file_name",
+        "struct(_metadata.file_name, _metadata.file_block_start) AS split",
         "monotonically_increasing_id() AS place",
         """value || ' "' AS text""",
     )
@@ -83,34 +65,3 @@ def read_vendor_files(folder: Folder, index: DataFrame) -> DataFrame:
     records = chunks.selectExpr("* EXCEPT (text)", f"posexplode({header_apart}) AS (piece, line_text)")
     numbered = number_rows(records, ["file_name"], ["split", "place", "piece"], "line_no")
     return equi_join(numbered, index, ["file_name"]).select("vendor_name", "line_no", "line_text")
-
-
-def _parts_by_file(parts: Folder, depth: int) -> dict[str, list]:
-    """The paths that Spark wrote, in order, under the relative name of the file they make up."""
-    files = defaultdict(list)
-    for written in parts.file_system.globStatus((parts / f"{'*/' * depth}part=*/part-*").hadoop_path):
-        path = written.getPath()
-        *subfolders, part, _ = path.toString().split("/")[-depth - 2 :]
-        files["/".join([*subfolders, part.removeprefix("part=").rpartition(".")[0]])].append(path)
-    return files
-
-
-def _assemble(paths: list, folder: Folder, name: str) -> None:
-    """Give a file's parts its name. Only names change: no content passes through this process."""
-    target = folder / name
-    if len(paths) == 1:
-        target.take(paths[0])
-    elif not folder.file_system.hasPathCapability(folder.hadoop_path, "fs.capability.paths.concat"):
-        _line_up(paths, target)
-    else:
-        with folder.scratch() as pieces:
-            pieces.write_text("whole", "")
-            (pieces / "whole").append_files(_line_up(paths, pieces))
-            target.take((pieces / "whole").hadoop_path)
-
-
-def _line_up(paths: list, folder: Folder) -> list[Folder]:
-    pieces = [folder / f"part-{number:08d}" for number in range(len(paths))]
-    for piece, path in zip(pieces, paths):
-        piece.take(path)
-    return pieces

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from supplyplan.functions.calendar import fiscal_month_name, iso_week_name, month_label
 from supplyplan.operators.attach_rates import HISTORY_MONTHS
-from supplyplan.operators.joins import equi_join
+from supplyplan.operators.joins import equi_join, not_null
+from supplyplan.schemas import TABLES
 from supplyplan.settings import Settings, months_until
 from supplyplan.sources.layouts import LAYOUTS, Sheet
 from supplyplan.sources.workbooks import (
     FILE_COLUMNS,
     decode_layouts,
+    grid_rows,
     header_texts,
     ledger_rows,
     sheet_rows,
@@ -55,8 +57,9 @@ def assess_files(parts: DataFrame, settings: Settings) -> DataFrame:
         .groupBy(*FILE_COLUMNS)
         .agg(
             F.expr(f"{text_array(VERDICTS)}[min(severity)] AS verdict"),
-            F.expr("sort_array(array_distinct(array_compact(flatten(collect_list(gaps[severity]))))) AS missing"),
+            F.expr("flatten(collect_list(gaps[severity])) AS missing"),
         )
+        .withColumn("missing", F.expr("sort_array(array_distinct(array_compact(missing)))"))
     )
 
 
@@ -105,39 +108,48 @@ def mark_current(assessed: DataFrame) -> DataFrame:
 
 
 class DeskInputs:
-    """The current workbooks in some folders, of the desks that have one in each, decoded once."""
-
-    def __init__(self, inbox: DataFrame, folders: Sequence[str], settings: Settings):
-        self._monday = settings.monday
-        parts = checkpoint(decode_layouts(inbox, folders))
-        self._assessed = checkpoint(assess_files(parts, settings))
-        self._current = register_files(self._assessed).where("current_file_id IS NOT NULL")
-        self._expected = inbox.selectExpr("desk_id", f"explode({text_array(folders)}) AS folder").distinct()
-        complete = (
-            self._current.groupBy("desk_id")
-            .agg(F.collect_list("current_file_id").alias("files"))
-            .where(f"size(files) = {len(folders)}")
-        )
-        self.parts = parts.join(complete.selectExpr("explode(files) AS file_id"), "file_id", "left_semi")
+    """Each desk's current workbooks in some inbox folders, decoded once.
 
-    def table(self, name: str) -> DataFrame:
-        """An input table with the ``desk_id`` of each row. Row ids follow the sheets' row numbers."""
-        if name == "shipment_ledger":
-            return ledger_rows(self.parts).selectExpr("*", "2L * row_no + int(kind = 'requested') AS line_id")
-        rows = sheet_rows(self.parts, name).withColumnRenamed("row_no", "row_id")
-        return rows.withColumn("export_date", F.lit(self._monday)) if name == "dispo_export" else rows
+    Unless ``need_all`` is switched off, a desk that lacks one of them is left out altogether.
+    """
+
+    def __init__(self, inbox: DataFrame, folders: Sequence[str], settings: Settings, need_all: bool = True):
+        decoded = checkpoint(decode_layouts(inbox, folders))
+        assessed = checkpoint(assess_files(decoded, settings))
+        held = "count(*) OVER (PARTITION BY desk_id) AS folders_held"
+        current = checkpoint(not_null(register_files(assessed), "current_file_id").selectExpr("*", held))
+        used = current.where(f"folders_held = {len(folders)}") if need_all else current
+        expected = inbox.selectExpr("desk_id", f"explode({text_array(folders)}) AS folder").distinct()
+
+        self.settings = settings
+        self.parts = decoded.join(used.selectExpr("current_file_id AS file_id"), "file_id", "left_semi")
+        self.faulty_files = faulty_files(assessed)
+        self.missing_inputs = expected.join(current, list(REGISTER_KEYS), "left_anti")
+
+    def tables(self, *names: str) -> list[DataFrame]:
+        """Input tables with the ``desk_id`` of each row. Row ids follow the sheets' row numbers."""
+        return [self._table(name).selectExpr("desk_id", *TABLES[name]) for name in names]
 
     def source_files(self, folder: str) -> DataFrame:
         """The name of each desk's current file in a folder."""
         first_parts = self.parts.where(f"folder = '{folder}' AND sheet_no = 0 AND part_no = 0")
         return first_parts.selectExpr("desk_id", "file_name AS source_file")
 
-    def findings(self) -> dict[str, DataFrame]:
-        """The tables that tell which files were faulty and which desks lack an input."""
-        return {
-            "Faulty_files": faulty_files(self._assessed),
-            "Missing_inputs": self._expected.join(self._current, list(REGISTER_KEYS), "left_anti"),
-        }
+    def _table(self, name: str) -> DataFrame:
+        """A table's rows, with what no sheet holds taken from the file and the run."""
+        monday = f"DATE'{self.settings.monday}'"
+        if name == "shipment_ledger":
+            return ledger_rows(self.parts).selectExpr("*", "2L * row_no + int(kind = 'requested') AS line_id")
+        if name == "supplier_grid":
+            return grid_rows(self.parts).selectExpr("*", "row_no AS row_id", f"{monday} AS grid_date")
+        return sheet_rows(self.parts, name).selectExpr(
+            "*",
+            "row_no AS row_id",
+            f"{monday} AS export_date",
+            "received_at AS loaded_at",
+            "received_at AS entered_at",
+            "string(NULL) AS sales_text",
+        )
 
 
 def _gaps(sheet: Sheet, settings: Settings) -> str:

@@ -101,3 +101,8 @@ LAYOUTS = {
         Sheet("vendor_codes", VENDOR_HEADERS, "vendor_code"),
     ),
 }
+
+
+def folder_of(table: str) -> str:
+    """The inbox folder whose workbooks hold a table."""
+    return {sheet.table: folder for folder, sheets in LAYOUTS.items() for sheet in sheets}[table]

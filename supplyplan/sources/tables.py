@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyplan.schemas import TABLES, InputError, ddl
-
-# A backlog is worked off in batches of about this size, so that a stop loses little work.
-MAX_BATCH_BYTES = 64 * 2**30
+from supplyplan.storage import Folder
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
@@ -25,12 +23,17 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return conform(spark.read.parquet(f"{data_dir}/{table}.parquet"), table)
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, table: str, batch_bytes: int) -> DataFrame:
     """Read a table's files as they arrive, under its declared schema.
 
     The columns of the files already there are checked first, since a declared schema would turn
     a missing one into nulls. The braces make the path a pattern, which a single file matches too.
     """
-    read_table(spark, data_dir, table)
-    reader = spark.readStream.schema(ddl(TABLES[table])).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return reader.parquet(f"{data_dir}/{{{table}}}.parquet")
+    location = Folder(spark, f"{data_dir}/{table}.parquet")
+    if not location.exists():
+        raise InputError(f"{location} does not exist")
+    if location.children():
+        read_table(spark, data_dir, table)
+    reader = spark.readStream.schema(ddl(TABLES[table])).option("maxBytesPerTrigger", batch_bytes)
+    # By default Spark would skip a file that is a week older than the newest one it has seen.
+    return reader.option("maxFileAge", "36500d").parquet(f"{data_dir}/{{{table}}}.parquet")

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from supplyplan.operators.joins import not_null
 from supplyplan.schemas import TABLES, TEXT_CELLS
 from supplyplan.sources import xlsx
-from supplyplan.sources.layouts import LAYOUTS, Sheet
+from supplyplan.sources.layouts import LAYOUTS, Sheet, folder_of
 from supplyplan.sources.tables import read_table
 from supplyplan.storage import Folder
 
@@ -128,6 +128,14 @@ def grid_cells(parts: DataFrame) -> DataFrame:
     return not_null(cells, "etd", "qty").where(f"column_no > {sheet.first_column}")
 
 
+def grid_rows(parts: DataFrame) -> DataFrame:
+    """The rows of supplier workbooks that hold any number, with those numbers as ``cells``."""
+    cells = grid_cells(parts)
+    row = [column for column in cells.columns if column not in ("column_no", "etd", "qty")]
+    placed = "struct(column_no, struct(string(etd) AS heading, qty AS val) AS cell)"
+    return cells.groupBy(*row).agg(F.expr(f"sort_array(collect_list({placed})).cell AS cells"))
+
+
 def header_texts(sheet: Sheet) -> str:
     """SQL for a part's header texts from the sheet's first column on."""
     return f"slice(header.text, {sheet.first_column}, size(header))"
@@ -158,9 +166,9 @@ def _decode(inbox: DataFrame, wanted: str) -> DataFrame:
 
 def _located_rows(parts: DataFrame, table: str) -> tuple[Sheet, DataFrame]:
     """A table's layout, and its raw rows with the places of its columns and of its ``periods``."""
-    folder, sheets = next(item for item in LAYOUTS.items() if any(s.table == table for s in item[1]))
-    numbers = [number for number, sheet in enumerate(sheets) if sheet.table == table]
-    sheet = sheets[numbers[0]]
+    folder = folder_of(table)
+    numbers = [number for number, sheet in enumerate(LAYOUTS[folder]) if sheet.table == table]
+    sheet = LAYOUTS[folder][numbers[0]]
     places = (
         f"int(nullif(array_position({header_texts(sheet)}, {header!r}), 0))"
         f" + {sheet.first_column - 2} AS {column}_at"

@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
@@ -25,14 +25,14 @@ class Folder:
         return self.path
 
     @cached_property
-    def hadoop_path(self):
+    def _hadoop_path(self):
         return self._path_class(self.path)
 
     @cached_property
-    def file_system(self):
+    def _file_system(self):
         if self._parent:
-            return self._parent.file_system
-        return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+            return self._parent._file_system
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     @cached_property
     def _path_class(self):
@@ -40,14 +40,22 @@ class Folder:
             return self._parent._path_class
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
 
+    @property
+    def uri(self) -> str:
+        """The full address, with the scheme of the session's default file system if it has none."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
+    def create(self) -> None:
+        self._file_system.mkdirs(self._hadoop_path)
+
     def exists(self) -> bool:
-        return self.file_system.exists(self.hadoop_path)
+        return self._file_system.exists(self._hadoop_path)
 
     def children(self) -> list[str]:
         """The sorted names in the folder, without the hidden ones; none if it does not exist."""
         if not self.exists():
             return []
-        entries = self.file_system.listStatus(self.hadoop_path)
+        entries = self._file_system.listStatus(self._hadoop_path)
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
@@ -61,32 +69,19 @@ class Folder:
         return self.spark.read.schema(rows.schema).parquet((self / name).path)
 
     def read_text(self, name: str) -> str:
-        stream = self.file_system.open((self / name).hadoop_path)
+        stream = self._file_system.open((self / name)._hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        stream = self.file_system.create((self / name).hadoop_path, False)
+        stream = self._file_system.create((self / name)._hadoop_path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
 
-    def take(self, source) -> None:
-        """Rename a Hadoop path on the same file system to this one."""
-        self.file_system.mkdirs(self.hadoop_path.getParent())
-        if not self.file_system.rename(source, self.hadoop_path):
-            raise OSError(f"cannot rename {source} to {self}")
-
-    def append_files(self, files: Sequence["Folder"]) -> None:
-        """Have the file system join files of the same folder onto this empty one."""
-        paths = self.spark.sparkContext._gateway.new_array(self._path_class, len(files))
-        for place, file in enumerate(files):
-            paths[place] = file.hadoop_path
-        self.file_system.concat(self.hadoop_path, paths)
-
     @contextmanager
     def scratch(self) -> Iterator["Folder"]:
         """A new hidden subfolder, removed with whatever it still holds when the block ends."""
@@ -94,7 +89,7 @@ class Folder:
         try:
             yield scratch
         finally:
-            self.file_system.delete(scratch.hadoop_path, True)
+            self._file_system.delete(scratch._hadoop_path, True)
 
     @contextmanager
     def staged(self) -> Iterator["Folder"]:
@@ -102,11 +97,12 @@ class Folder:
 
         Readers see the folder whole or not at all. An existing folder is never replaced.
         """
-        with Folder(self.spark, self.hadoop_path.getParent().toString()).scratch() as draft:
+        with Folder(self.spark, self._hadoop_path.getParent().toString()).scratch() as draft:
             yield draft
             if self.exists():
                 raise FileExistsError(f"{self} was published by another run")
-            self.take(draft.hadoop_path)
+            if not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
+                raise OSError(f"cannot rename {draft} to {self}")
 
 
 def shared_folder(spark: SparkSession) -> Folder:

@@ -15,9 +15,8 @@ from supplyplan.settings import DEFAULTS, Settings
 from supplyplan.sinks.reports import publish
 from supplyplan.sinks.versioned import KeyedTable
 from supplyplan.sources import intake
-from supplyplan.sources.tables import stream_table
 from supplyplan.storage import output_folder
-from supplyplan.streaming.runner import append_batch, catch_up
+from supplyplan.streaming.runner import StreamJob
 
 TOTAL_KEYS = {"export_date": "date", "group_id": "string", "week_start": "date"}
 TOTAL_MEASURES = ("stock", "net_forecast", "orders_cdd", "orders_rdd")
@@ -27,31 +26,33 @@ def stream_workbook_intake(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Check workbooks as they arrive and keep a register of each desk's current files."""
-    job = output_folder(spark, output_dir) / "workbook_intake"
-    register = KeyedTable(job / "register", intake.REGISTER, intake.REGISTER_KEYS)
+    job = StreamJob(output_folder(spark, output_dir) / "workbook_intake", settings.streams)
+    register = KeyedTable(job.folder / "register", intake.REGISTER, intake.REGISTER_KEYS)
 
     def on_batch(files: DataFrame, batch_no: int) -> None:
         assessed = intake.check_inbox(files, settings)
-        append_batch(job / "quarantine", intake.quarantine(files, assessed), batch_no)
+        job.append("quarantine", intake.quarantine(files, assessed), batch_no)
         register.merge(intake.register_files(assessed), intake.merge_registers, batch_no)
 
-    catch_up(stream_table(spark, data_dir, "workbook_inbox"), job, on_batch)
+    job.run(job.read(data_dir, "workbook_inbox"), on_batch)
     return register.read()
 
 
-def stream_group_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_group_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Keep weekly stock, forecast and order totals per group current while exports are loaded."""
-    job = output_folder(spark, output_dir) / "group_totals"
+    job = StreamJob(output_folder(spark, output_dir) / "group_totals", settings.streams)
     columns = TOTAL_KEYS | dict.fromkeys(TOTAL_MEASURES, "bigint")
-    totals = KeyedTable(job / "totals", columns, list(TOTAL_KEYS))
+    totals = KeyedTable(job.folder / "totals", columns, list(TOTAL_KEYS))
     groups = listings(Inputs(spark, data_dir).master)
 
     def on_batch(rows: DataFrame, batch_no: int) -> None:
-        append_batch(job / "quarantine", dispo.rejected_cells(rows), batch_no)
+        job.append("quarantine", dispo.rejected_cells(rows), batch_no)
         materials = dispo.material_weeks(dispo.clean_cells(rows), TOTAL_MEASURES, ["export_date"])
         totals.add(equi_join(materials, groups, ["codenumber"]), batch_no)
 
-    catch_up(stream_table(spark, data_dir, "dispo_export"), job, on_batch)
+    job.run(job.read(data_dir, "dispo_export"), on_batch)
     return totals.read()
 
 
@@ -62,8 +63,8 @@ def stream_purchase_orders(
 
     A batch's files, its record of the lines sent and its quarantine appear in one step.
     """
-    job = output_folder(spark, output_dir) / "order_dispatch"
-    sent = job / "sent"
+    job = StreamJob(output_folder(spark, output_dir) / "order_dispatch", settings.streams)
+    sent = job.folder / "sent"
     vendor_codes = Inputs(spark, data_dir).vendor_codes
 
     def on_batch(lines: DataFrame, batch_no: int) -> None:
@@ -74,6 +75,6 @@ def stream_purchase_orders(
             lambda draft: write_orders(draft, coded, settings, placed_on="entered_at", stamp=stamp),
         )
 
-    catch_up(stream_table(spark, data_dir, "po_lines"), job, on_batch)
+    job.run(job.read(data_dir, "po_lines"), on_batch)
     records = ((sent / batch / "Orders").path for batch in sent.children())
     return spark.read.schema(orders.ORDER_SCHEMA).parquet(*records)

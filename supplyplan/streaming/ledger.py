@@ -15,9 +15,8 @@ from supplyplan.plans.inputs import Inputs
 from supplyplan.plans.ledger import stored_ledger
 from supplyplan.settings import DEFAULTS, Settings
 from supplyplan.sinks.versioned import KeyedTable
-from supplyplan.sources.tables import stream_table
-from supplyplan.storage import Folder, checkpoint, output_folder
-from supplyplan.streaming.runner import append_batch, catch_up
+from supplyplan.storage import checkpoint, output_folder
+from supplyplan.streaming.runner import StreamJob
 
 QUALITY = {
     "edit_date": "date",
@@ -53,40 +52,45 @@ SHORTAGE_STATUS = {
 }
 
 
-def stream_ledger_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_ledger_quality(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Count invalid entries, deletions and late arrivals per supplier and day, each edit once.
 
     A second delivery may come at any time, so the state store keeps every edit's id.
     """
-    job = output_folder(spark, output_dir) / "ledger_quality"
-    counts = KeyedTable(job / "counts", QUALITY, ["edit_date", "supplier"])
+    job = StreamJob(output_folder(spark, output_dir) / "ledger_quality", settings.streams)
+    counts = KeyedTable(job.folder / "counts", QUALITY, ["edit_date", "supplier"])
 
     def on_batch(first_deliveries: DataFrame, batch_no: int) -> None:
         # One full pass, also on a replay, is what commits the batch to the state store.
         new_edits = checkpoint(first_deliveries)
-        append_batch(job / "invalid_edits", edits.invalid_edits(new_edits), batch_no)
+        job.append("invalid_edits", edits.invalid_edits(new_edits), batch_no)
         counts.add(edits.daily_quality(new_edits), batch_no)
 
-    catch_up(stream_table(spark, data_dir, "ledger_edits").dropDuplicates(["edit_id"]), job, on_batch)
+    job.run(job.read(data_dir, "ledger_edits").dropDuplicates(["edit_id"]), on_batch)
     return counts.read()
 
 
-def stream_shipment_tracking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_shipment_tracking(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Pair each shipment's departure with its delivery as edits arrive.
 
     A late edit can move a departure back and so pair it with another delivery. All milestones are
     therefore kept, and the lines that a batch touches are paired afresh.
     """
-    job = output_folder(spark, output_dir) / "shipment_tracking"
-    tracking = KeyedTable(job / "shipments", TRACKING, ["line_id"])
+    job = StreamJob(output_folder(spark, output_dir) / "shipment_tracking", settings.streams)
+    tracking = KeyedTable(job.folder / "shipments", TRACKING, ["line_id"])
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
-        append_batch(job / "milestones", edits.milestones(batch), batch_no)
-        reported = job.read_table("milestones")
+        job.append("milestones", edits.milestones(batch), batch_no)
+        reported = job.folder.read_table("milestones")
         touched = reported.where(f"batch_no = {batch_no}").select("line_id").distinct()
-        tracking.upsert(edits.pair_milestones(equi_join(reported, touched, ["line_id"], "left_semi")), batch_no)
+        paired = edits.pair_milestones(equi_join(reported, touched, ["line_id"], "left_semi"))
+        tracking.upsert(paired, batch_no)
 
-    catch_up(stream_table(spark, data_dir, "ledger_edits"), job, on_batch)
+    job.run(job.read(data_dir, "ledger_edits"), on_batch)
     return tracking.read()
 
 
@@ -94,10 +98,11 @@ def stream_shortage_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep each group's shortage flag current as edits arrive, and log an alert when it flips."""
-    stream = stream_table(spark, data_dir, "ledger_edits")
-    job = output_folder(spark, output_dir) / f"shortage_alerts_{settings.week_stamp}"
+    folder = output_folder(spark, output_dir) / f"shortage_alerts_{settings.week_stamp}"
+    job = StreamJob(folder, settings.streams)
+    stream = job.read(data_dir, "ledger_edits")
     watch = ShortageWatch(job, Inputs(spark, data_dir, settings))
-    catch_up(stream, job, watch.apply)
+    job.run(stream, watch.apply)
     return watch.status.read()
 
 
@@ -108,13 +113,13 @@ class ShortageWatch:
     reads the tables as they stood before it, so a replay comes to the same flags and alerts.
     """
 
-    def __init__(self, job: Folder, inputs: Inputs):
+    def __init__(self, job: StreamJob, inputs: Inputs):
         self.horizon = inputs.settings.alert_horizon
-        self.alerts = job / "alerts"
-        self.baseline = KeyedTable(job / "baseline", BASELINE, ["group_id", "week_start"])
+        self.job = job
+        self.baseline = KeyedTable(job.folder / "baseline", BASELINE, ["group_id", "week_start"])
         self.baseline.replace(inputs.series(self.horizon), version=0)
-        self.ledger = stored_ledger(job, inputs.ledger)
-        self.status = KeyedTable(job / "status", SHORTAGE_STATUS, ["group_id"])
+        self.ledger = stored_ledger(job.folder, inputs.ledger)
+        self.status = KeyedTable(job.folder / "status", SHORTAGE_STATUS, ["group_id"])
         self.status.replace(_flags(self.baseline.read()).selectExpr("*", "is_short AS was_short"), version=0)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
@@ -126,7 +131,7 @@ class ShortageWatch:
         before = self.status.read(before=version).selectExpr("group_id", "was_short", "is_short AS flagged")
         flags = checkpoint(self._project(states.select("group_id").distinct()).join(before, "group_id"))
         flipped = flags.where("is_short <> flagged").drop("was_short", "flagged")
-        append_batch(self.alerts, flipped, batch_no)
+        self.job.append("alerts", flipped, batch_no)
         self.status.upsert(flags.drop("flagged"), version)
 
     def _project(self, groups: DataFrame) -> DataFrame:

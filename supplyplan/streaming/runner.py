@@ -1,29 +1,43 @@
-"""Runs a stream over the files that have arrived so far."""
+"""A stream over the files of one input table, with a folder for its progress and its tables."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from supplyplan.settings import StreamSettings
+from supplyplan.sources.tables import stream_table
 from supplyplan.storage import Folder
 
 
-def catch_up(stream: DataFrame, job: Folder, on_batch: Callable[[DataFrame, int], None]) -> None:
-    """Hand ``on_batch`` everything that is new since the job's last run, then stop.
-
-    Progress is kept in the job's folder. A batch that was cut short comes again with the same rows
-    and number, so ``on_batch`` must write under that number and skip what it has written before.
-    """
-    writer = stream.writeStream.foreachBatch(on_batch).trigger(availableNow=True)
-    query = writer.start(checkpointLocation=(job / "progress").path)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def append_batch(log: Folder, rows: DataFrame, batch_no: int) -> None:
-    """Add a batch's rows to a Parquet table, as its partition ``batch_no``, exactly once."""
-    partition = log / f"batch_no={batch_no}"
-    if not partition.exists():
-        with partition.staged() as draft:
-            rows.write.parquet(draft.path)
+class StreamJob:
+    """A job that picks up, each time it runs, where its last run in the same folder stopped."""
+
+    def __init__(self, folder: Folder, settings: StreamSettings):
+        self.folder = folder
+        self.settings = settings
+
+    def read(self, data_dir: str, table: str) -> DataFrame:
+        """An input table as a stream."""
+        return stream_table(self.folder.spark, data_dir, table, self.settings.batch_bytes)
+
+    def run(self, stream: DataFrame, on_batch: Callable[[DataFrame, int], None]) -> None:
+        """Hand ``on_batch`` the new rows in numbered batches.
+
+        A batch that was cut short comes again with the same rows and number, so ``on_batch`` must
+        write under that number and skip what it has written before.
+        """
+        poll = self.settings.poll_seconds
+        trigger = {"availableNow": True} if poll is None else {"processingTime": f"{poll} seconds"}
+        writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
+        query = writer.start(checkpointLocation=(self.folder / "progress").path)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def append(self, table: str, rows: DataFrame, batch_no: int) -> None:
+        """Add a batch's rows to a Parquet table, as its partition ``batch_no``, exactly once."""
+        partition = self.folder / table / f"batch_no={batch_no}"
+        if not partition.exists():
+            with partition.staged() as draft:
+                rows.write.parquet(draft.path)
