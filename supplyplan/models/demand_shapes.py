@@ -11,7 +11,7 @@ from supplyplan.operators.dispo import clean_cells, material_weeks
 from supplyplan.settings import Horizon
 from supplyplan.storage import checkpoint
 
-PROFILES_PER_TASK = 250_000
+PROFILES_PER_TASK = 50_000
 
 
 def demand_profiles(export: DataFrame, horizon: Horizon) -> DataFrame:

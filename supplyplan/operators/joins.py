@@ -37,6 +37,17 @@ def equi_join(
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows that have one of a batch of keys, nulls matching nulls.
+
+    The batch's key ranges are applied first, which lets the scan skip the files outside them.
+    """
+    lows, highs = keys.agg(*(F.struct(*map(bound, keys.columns)) for bound in (F.min, F.max))).first()
+    for key, low, high in zip(keys.columns, lows, highs):
+        stored = stored.where(F.isnull(key) | F.col(key).between(low, high))
+    return equi_join(stored, keys, keys.columns, "left_semi", match_nulls=True)
+
+
 def union_all(*tables: DataFrame) -> DataFrame:
     """Stack tables by column name, keeping repeats; a column that a table lacks is null."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)

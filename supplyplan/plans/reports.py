@@ -1,5 +1,7 @@
 """The seven weekly reports: what each checks, which tables it holds and what its folder is called."""
 
+import logging
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,8 +18,10 @@ from supplyplan.sinks.reports import clustered, publish, write_tables
 from supplyplan.sinks.vendor_files import file_index, write_vendor_files
 from supplyplan.storage import Folder, checkpoint, output_folder
 
-# How many vendors an error message names; the order line check lists all their lines.
-VENDORS_NAMED = 200
+log = logging.getLogger(__name__)
+
+# How many vendors without a code a message names; a table lists them all.
+VENDORS_NAMED = 10
 
 
 @dataclass(frozen=True)
@@ -100,26 +104,34 @@ def write_orders(
     column and ``stamp`` another mark. A strict run fails instead if any line has no code.
     """
     stamp = stamp or settings.minute_stamp
+    uncoded = orders.uncoded_vendors(coded, scope)
     if settings.orders.strict:
-        _refuse_uncoded(coded)
+        _refuse_uncoded(uncoded, draft.parent)
     lines = orders.upload_lines(coded, settings.orders, placed_on or f"DATE'{settings.today}'", scope)
     written = write_tables(
         draft,
         {
             "Orders": lines,
             "Files": file_index(lines, stamp, scope),
-            "Vendors_without_code": orders.uncoded_vendors(coded, scope),
+            "Vendors_without_code": uncoded,
             "Quarantine": orders.uncoded_lines(coded),
         },
     )
+    if named := _first_names(written["Vendors_without_code"]):
+        log.warning("lines are quarantined for vendors without a code, such as %s", named)
     write_vendor_files(written["Orders"], draft / "uploads", stamp, scope)
 
 
-def _refuse_uncoded(coded: DataFrame) -> None:
-    vendors = orders.uncoded_vendors(coded)
-    named = [row.vendor for row in vendors.orderBy("vendor").take(VENDORS_NAMED)]
-    if named:
-        raise InputError(f"{vendors.count()} vendors have no code: {', '.join(map(repr, named))}")
+def _refuse_uncoded(vendors: DataFrame, output: Folder) -> None:
+    """Stop if there are any such vendors, leaving their full list in the output folder."""
+    if named := _first_names(vendors):
+        table = f"Vendors_without_code_{uuid.uuid4().hex[:8]}"
+        output.write_table(table, vendors)
+        raise InputError(f"vendors have no code: {named}; all are listed in {output / table}")
+
+
+def _first_names(vendors: DataFrame) -> str:
+    return ", ".join(repr(row.vendor) for row in vendors.orderBy("vendor").take(VENDORS_NAMED))
 
 
 def _supply(inputs: Inputs, draft: Folder) -> None:

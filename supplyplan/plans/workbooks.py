@@ -71,10 +71,9 @@ def workbook_layout_check(
     """Check every workbook's sheets, columns and periods, and pick each desk's current files."""
 
     def tables() -> dict[str, DataFrame]:
-        inbox = workbooks.read_inbox(spark, data_dir)
-        assessed = intake.check_inbox(inbox, settings)
-        verdicts = intake.mark_current(assessed).drop("received_at", "missing")
-        return {"Verdicts": verdicts, "Quarantine": intake.quarantine(inbox, assessed)}
+        assessed = intake.check_inbox(workbooks.read_inbox(spark, data_dir), settings)
+        verdicts = intake.mark_current(assessed).drop("received_at", "missing", "file_bytes")
+        return {"Verdicts": verdicts, "Quarantine": intake.faulty_files(assessed)}
 
     folder = output_folder(spark, output_dir) / f"Workbook_check_{settings.minute_stamp}"
     return publish_tables(folder, tables).read_table("Verdicts")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from supplyplan.operators.joins import equi_join, union_all
+from supplyplan.operators.joins import equi_join, rows_with_keys, union_all
 from supplyplan.operators.ordering import latest
 from supplyplan.schemas import ddl
 from supplyplan.session import run_concurrently
@@ -61,8 +61,7 @@ class KeyedTable:
 
     def matching(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """The stored rows that have the key of one of these rows."""
-        keys = rows.select(*self.keys)
-        return equi_join(self.read(before), keys, self.keys, "left_semi", match_nulls=True)
+        return rows_with_keys(self.read(before), rows.select(*self.keys))
 
     def replace(self, rows: DataFrame, version: int, note: Mapping | None = None) -> None:
         """Make these rows the whole table."""

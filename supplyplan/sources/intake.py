@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplyplan.functions.calendar import fiscal_month_name, iso_week_name, month_label
@@ -13,6 +13,7 @@ from supplyplan.settings import Settings, months_until
 from supplyplan.sources.layouts import LAYOUTS, Sheet
 from supplyplan.sources.workbooks import (
     FILE_COLUMNS,
+    decode_headers,
     decode_layouts,
     grid_rows,
     header_texts,
@@ -36,8 +37,8 @@ REGISTER = {
 }
 
 
-def assess_files(parts: DataFrame, settings: Settings) -> DataFrame:
-    """Each decoded file with its ``verdict`` and, unless that is ok, what is ``missing``."""
+def assess_files(parts: DataFrame, settings: Settings, *aggregates: Column) -> DataFrame:
+    """Each decoded file with its ``verdict`` and what is ``missing``, and more ``aggregates``."""
     cases = " ".join(
         f"WHEN folder = '{folder}' AND sheet_no = {number} THEN {_gaps(sheet, settings)}"
         for folder, sheets in LAYOUTS.items()
@@ -48,24 +49,26 @@ def assess_files(parts: DataFrame, settings: Settings) -> DataFrame:
         array(array_except(array(folder), {text_array(LAYOUTS)}), array_compact(array(error))),
         CASE {cases} ELSE array() END,
         array(array(NULL))) AS gaps"""
-    first_gap = "int(array_position(transform(gaps, gap -> size(gap) > 0), true)) - 1 AS severity"
+    first_gap = "int(array_position(transform(gaps, gap -> size(gap) > 0), true)) - 1 AS verdict_no"
     return (
         parts.where("part_no = 0")
         .withColumn("month_labels", F.transform("header.text", month_label))
-        .selectExpr(*FILE_COLUMNS, gaps)
+        .selectExpr("*", gaps)
         .selectExpr("*", first_gap)
         .groupBy(*FILE_COLUMNS)
         .agg(
-            F.expr(f"{text_array(VERDICTS)}[min(severity)] AS verdict"),
-            F.expr("flatten(collect_list(gaps[severity])) AS missing"),
+            F.expr(f"{text_array(VERDICTS)}[min(verdict_no)] AS verdict"),
+            F.expr("flatten(collect_list(gaps[verdict_no])) AS missing"),
+            *aggregates,
         )
         .withColumn("missing", F.expr("sort_array(array_distinct(array_compact(missing)))"))
     )
 
 
 def check_inbox(inbox: DataFrame, settings: Settings) -> DataFrame:
-    """Assess all files of an inbox once, decoding only their headers."""
-    return checkpoint(assess_files(decode_layouts(inbox, rows=False), settings))
+    """Assess all files of an inbox by their headers. Only faulty ones keep their ``file_bytes``."""
+    if_faulty = F.expr(f"first(content) FILTER (WHERE verdict_no < {VERDICTS.index('ok')}) AS file_bytes")
+    return checkpoint(assess_files(decode_headers(inbox), settings, if_faulty))
 
 
 def faulty_files(assessed: DataFrame) -> DataFrame:
@@ -73,11 +76,6 @@ def faulty_files(assessed: DataFrame) -> DataFrame:
     return assessed.where("verdict <> 'ok'")
 
 
-def quarantine(inbox: DataFrame, assessed: DataFrame) -> DataFrame:
-    """The faulty files with their content and what is wrong with them."""
-    return faulty_files(assessed).join(inbox.select("file_id", "file_bytes"), "file_id")
-
-
 def register_files(assessed: DataFrame) -> DataFrame:
     """How many files each desk has handed in and had rejected per folder, and its current one."""
     return merge_registers(

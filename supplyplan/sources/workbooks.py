@@ -56,19 +56,19 @@ def read_xlsx_files(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def decode_layouts(inbox: DataFrame, folders: Sequence[str] = (), rows: bool = True) -> DataFrame:
-    """The parts of the sheets that each file's layout names, for some folders or for all.
+def decode_layouts(inbox: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """The parts of the sheets that the layouts name, for the files in some inbox folders."""
+    return _decode(inbox.where(F.col("folder").isin(*folders)), _wanted_by_layout(with_rows=True))
 
-    Without ``rows`` only the headers are decoded.
-    """
-    cases = " ".join(f"WHEN '{name}' THEN {_wanted(sheets, rows)}" for name, sheets in LAYOUTS.items())
-    files = inbox.where(F.col("folder").isin(*folders)) if folders else inbox
-    return _decode(files, f"CASE folder {cases} END")
+
+def decode_headers(inbox: DataFrame) -> DataFrame:
+    """One part without rows for each sheet that a file's layout names, with the file's ``content``."""
+    return _decode(inbox, _wanted_by_layout(with_rows=False), "file_bytes AS content")
 
 
 def decode_first_sheets(inbox: DataFrame) -> DataFrame:
     """The parts of every file's first sheet, whatever its folder."""
-    return _decode(inbox, _wanted([Sheet("", {})], rows=True))
+    return _decode(inbox, _wanted([Sheet("", {})], with_rows=True))
 
 
 def typed_cells(parts: DataFrame) -> DataFrame:
@@ -146,22 +146,28 @@ def text_array(texts: Iterable[str]) -> str:
     return f"array({', '.join(map(repr, texts))})"
 
 
-def _wanted(sheets: Iterable[Sheet], rows: bool) -> str:
+def _wanted(sheets: Iterable[Sheet], with_rows: bool) -> str:
+    """SQL for the list of sheets that the decoder is to read from a file."""
     entries = (
-        f"struct({sheet.name or ''!r} AS name, {sheet.header_row} AS header_row, {rows} AS with_rows)"
+        f"struct({sheet.name or ''!r} AS name, {sheet.header_row} AS header_row, {with_rows} AS with_rows)"
         for sheet in sheets
     )
     return f"array({', '.join(entries)})"
 
 
-def _decode(inbox: DataFrame, wanted: str) -> DataFrame:
-    files = inbox.selectExpr(*FILE_COLUMNS, "file_bytes", f"{wanted} AS wanted")
+def _wanted_by_layout(with_rows: bool) -> str:
+    cases = (f"WHEN '{folder}' THEN {_wanted(sheets, with_rows)}" for folder, sheets in LAYOUTS.items())
+    return f"CASE folder {' '.join(cases)} END"
+
+
+def _decode(inbox: DataFrame, wanted: str, *also_kept: str) -> DataFrame:
+    files = inbox.selectExpr(*FILE_COLUMNS, *also_kept, "file_bytes", f"{wanted} AS wanted")
     # Decoding costs far more than the zipped size suggests, so even a small inbox uses all cores.
     cores = inbox.sparkSession.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() < cores:
         files = files.repartition(cores, "file_id")
-    fields = files.schema.fields[: len(FILE_COLUMNS)] + from_arrow_schema(xlsx.PART).fields
-    return files.mapInArrow(xlsx.decode, StructType(fields))
+    kept = files.schema.fields[:-2]
+    return files.mapInArrow(xlsx.decode, StructType(kept + from_arrow_schema(xlsx.PART).fields))
 
 
 def _located_rows(parts: DataFrame, table: str) -> tuple[Sheet, DataFrame]:

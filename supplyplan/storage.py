@@ -13,32 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 class Folder:
     """A path on any file system that Spark can write to."""
 
-    def __init__(self, spark: SparkSession, path: object, parent: "Folder | None" = None):
+    def __init__(self, spark: SparkSession, path: object):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._parent = parent
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}", self)
+        return Folder(self.spark, f"{self.path}/{name}")
 
     def __str__(self) -> str:
         return self.path
 
     @cached_property
     def _hadoop_path(self):
-        return self._path_class(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
-        if self._parent:
-            return self._parent._file_system
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    @cached_property
-    def _path_class(self):
-        if self._parent:
-            return self._parent._path_class
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+    @property
+    def parent(self) -> "Folder":
+        return Folder(self.spark, self.path.rpartition("/")[0])
 
     @property
     def uri(self) -> str:
@@ -97,7 +92,7 @@ class Folder:
 
         Readers see the folder whole or not at all. An existing folder is never replaced.
         """
-        with Folder(self.spark, self._hadoop_path.getParent().toString()).scratch() as draft:
+        with self.parent.scratch() as draft:
             yield draft
             if self.exists():
                 raise FileExistsError(f"{self} was published by another run")

@@ -31,7 +31,7 @@ def stream_workbook_intake(
 
     def on_batch(files: DataFrame, batch_no: int) -> None:
         assessed = intake.check_inbox(files, settings)
-        job.append("quarantine", intake.quarantine(files, assessed), batch_no)
+        job.append("quarantine", intake.faulty_files(assessed), batch_no)
         register.merge(intake.register_files(assessed), intake.merge_registers, batch_no)
 
     job.run(job.read(data_dir, "workbook_inbox"), on_batch)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supplyplan.functions.calendar import within
 from supplyplan.operators import balances, edits
-from supplyplan.operators.joins import equi_join
+from supplyplan.operators.joins import equi_join, rows_with_keys
 from supplyplan.operators.reshape import fill_grid
 from supplyplan.operators.shortages import low_points
 from supplyplan.plans.inputs import Inputs
@@ -87,8 +87,7 @@ def stream_shipment_tracking(
         job.append("milestones", edits.milestones(batch), batch_no)
         reported = job.folder.read_table("milestones")
         touched = reported.where(f"batch_no = {batch_no}").select("line_id").distinct()
-        paired = edits.pair_milestones(equi_join(reported, touched, ["line_id"], "left_semi"))
-        tracking.upsert(paired, batch_no)
+        tracking.upsert(edits.pair_milestones(rows_with_keys(reported, touched)), batch_no)
 
     job.run(job.read(data_dir, "ledger_edits"), on_batch)
     return tracking.read()

@@ -57,11 +57,12 @@ def test_coded_lines_go_to_their_vendors_file_once_and_the_others_to_quarantine(
     ]
 
 
-def test_a_strict_run_names_the_vendors_without_a_code_and_writes_nothing(spark, data_dir, tmp_path):
+def test_a_strict_run_lists_the_vendors_without_a_code_and_stops(spark, data_dir, tmp_path):
     strict = replace(SETTINGS, orders=OrderSettings(strict=True))
-    with pytest.raises(InputError, match="2 vendors have no code: 'Lapsed', 'Nobody'"):
+    with pytest.raises(InputError, match="vendors have no code: 'Lapsed', 'Nobody'"):
         purchase_orders(spark, data_dir, tmp_path / "out", strict)
-    assert not (tmp_path / "out").exists()
+    (only_output,) = (tmp_path / "out").iterdir()
+    assert rows(spark.read.parquet(str(only_output)), "vendor") == [("Lapsed",), ("Nobody",)]
 
 
 def test_any_vendor_name_gets_a_file_of_its_own_inside_the_folder(spark, tmp_path):
