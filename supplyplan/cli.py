@@ -19,7 +19,7 @@ from supplyplan.settings import DEFAULTS, OrderSettings, Settings, StreamSetting
 
 # Options that a job gets only if it has a parameter of that name.
 JOB_OPTIONS = {
-    "output_dir": {"required": True, "help": "the folder to publish in; use it again to resume"},
+    "output_dir": {"required": True, "help": "where to publish; the same folder and run time resume a run"},
     "reports": {"nargs": "+", "choices": list(REPORTS), "help": "the reports to run (default: all)"},
     "export_dates": {"nargs": "+", "type": date.fromisoformat, "help": "the exports to load (default: all)"},
     "desk_id": {"required": True, "type": int, "help": "the desk whose workbooks to take"},

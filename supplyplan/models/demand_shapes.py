@@ -37,7 +37,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5, seed: int = 1) -> D
     """Each material's ``cluster_id`` and its ``distance`` to the mean profile of that cluster.
 
     The starting centres are drawn per partition, so the rows are first laid out in a way that
-    depends on nothing but themselves. The same input then gives the same clusters on any cluster.
+    depends on nothing but themselves. The same input then always gives the same clusters.
     """
     profiles = checkpoint(profiles)
     count = profiles.count()
@@ -46,8 +46,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5, seed: int = 1) -> D
     vectors = profiles.withColumn("features", array_to_vector("profile"))
     tasks = count // PROFILES_PER_TASK + 1
     laid_out = vectors.repartition(tasks, "codenumber").sortWithinPartitions("codenumber")
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=2e-3, predictionCol="cluster_id").fit(laid_out)
-    members = model.transform(vectors)
+    # Unlike the block solver, the row solver copes with fewer distinct profiles than clusters.
+    k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=2e-3, solver="row", predictionCol="cluster_id")
+    members = k_means.fit(laid_out).transform(vectors)
     centre = vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
     centres = members.groupBy("cluster_id").agg(centre)
     squares = "zip_with(profile, centre, (x, c) -> (x - c) * (x - c))"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyplan.operators.dispo import clean_cells, material_weeks, opening_stock_cells
-from supplyplan.operators.joins import equi_join, not_null
+from supplyplan.operators.joins import equi_join, fan_out, not_null
 from supplyplan.operators.master import listed
 
 
@@ -39,10 +39,7 @@ def beside_stock(demand: DataFrame, stock: DataFrame, scope: Sequence[str] = ())
     """Repeat a component's demand, long or wide, for each of its stock figures, or once."""
     keys = [*scope, "component"]
     others = [column for column in demand.columns if column not in keys]
-    # An inner join can be split on either side, and it is the stock side that may be hot.
-    stocked = equi_join(demand, stock, keys)
-    unstocked = equi_join(demand, stock.select(*keys).distinct(), keys, "left_anti")
-    return stocked.unionByName(unstocked, allowMissingColumns=True).select(*keys, "stock", *others)
+    return fan_out(demand, stock, keys).select(*keys, "stock", *others)
 
 
 def allocate(

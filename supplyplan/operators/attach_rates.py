@@ -68,8 +68,9 @@ def clean_rates(export: DataFrame) -> DataFrame:
 
 def month_headings(export: DataFrame) -> DataFrame:
     """The export's headings, how many ``cells`` each has, and the month it names, if any."""
-    headings = export.selectExpr("explode(cells.heading) AS heading")
-    return _with_month(headings.groupBy("heading").agg(F.count("*").alias("cells")))
+    header_rows = export.groupBy(F.col("cells.heading").alias("headings")).count()
+    headings = header_rows.selectExpr("explode(headings) AS heading", "count")
+    return _with_month(headings.groupBy("heading").agg(F.sum("count").alias("cells")))
 
 
 def require_months(export: DataFrame, month: date) -> None:

@@ -70,18 +70,18 @@ def weekly_flows(
     master: DataFrame,
     ledger: DataFrame,
     horizon: Horizon,
-    demands: Sequence[str] = ("gross_demand", "orders_cdd", "orders_rdd"),
+    measures: Sequence[str] = ("gross_demand", "orders_cdd", "orders_rdd"),
     scope: Sequence[str] = (),
     count_once: bool = False,
 ) -> DataFrame:
-    """Stock, demand and both kinds of supply for every group and week of the horizon.
+    """Stock, further measures and both kinds of supply for every group and week of the horizon.
 
     A material counts once for each of its listings in a group, or with ``count_once`` just once.
     """
     mapping = listed(master, *scope, "group_id", "codenumber") if count_once else listings(master, scope)
     return fill_grid(
         group_calendar(master, horizon, scope),
-        group_weeks(clean_cells(export, horizon), mapping, ["stock", *demands], scope),
+        group_weeks(clean_cells(export, horizon), mapping, ["stock", *measures], scope),
         supply_flows(ledger.where(within("etd", horizon)), scope),
     )
 

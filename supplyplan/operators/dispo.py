@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from supplyplan.functions.calendar import is_among_weeks, names_week, week_among, week_of_label
 from supplyplan.functions.cells import is_quantity, strip_apostrophes, whole_quantity
-from supplyplan.operators.joins import equi_join, not_null
+from supplyplan.operators.joins import fan_out, not_null
 from supplyplan.operators.reshape import unpivot_cells
 
 # The key figures of the export that the reports use.
@@ -21,6 +21,7 @@ MEASURES = {
     "orders_cdd": ("CustOrders CDD",),
     "orders_rdd": ("CustOrders RDD",),
     "receipts": ("Supply LP",),
+    "safety_stock": ("Safety Stock",),
     "gross_demand": ("NetForecast", "CustOrders RDD"),
 }
 
@@ -74,7 +75,7 @@ def mapped_cells(export: DataFrame, mapping: DataFrame, scope: Sequence[str] = (
     Sheet rows are joined before they are unpivoted, so a shuffle moves rows and not cells.
     """
     material = [*scope, "codenumber"]
-    cells = readable_cells(equi_join(clean_rows(export), mapping, material, "left"))
+    cells = readable_cells(fan_out(clean_rows(export), mapping, material))
     return cells.select(*scope, *CLEAN_COLUMNS, *(name for name in mapping.columns if name not in material))
 
 

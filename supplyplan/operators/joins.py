@@ -20,7 +20,7 @@ def equi_join(
     *,
     match_nulls: bool = False,
 ) -> DataFrame:
-    """An inner, left, semi or anti join whose hot keys Spark can always split over many tasks.
+    """An inner, left, semi or anti join whose hot keys Spark can split over many tasks.
 
     Adaptive execution splits an oversized partition only if both sides come straight out of a
     shuffle. A side that was just aggregated by the join key does not, as its partitioning is
@@ -37,6 +37,18 @@ def equi_join(
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join to a side that may have very many rows for a key.
+
+    Spark can split only the left side of a left join. So the keys without a match are first given
+    a row of nulls on the right, after which an inner join, split on both sides, has the same result.
+    """
+    right = not_null(right, *keys)
+    sides = union_all(left.selectExpr(*keys, "false AS _matched"), right.selectExpr(*keys, "true AS _matched"))
+    unmatched = sides.groupBy(*keys).agg(F.expr("any(_matched) AS _matched")).where("NOT _matched")
+    return equi_join(left, union_all(right, unmatched.drop("_matched")), keys, match_nulls=True)
+
+
 def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The stored rows that have one of a batch of keys, nulls matching nulls.
 

@@ -13,7 +13,7 @@ from supplyplan.operators.dispo import (
     readable_rows,
     with_figures,
 )
-from supplyplan.operators.joins import equi_join, not_null, spread, union_all
+from supplyplan.operators.joins import equi_join, fan_out, not_null, spread, union_all
 from supplyplan.operators.master import group_index, listed
 from supplyplan.operators.ordering import number_rows
 from supplyplan.schemas import LEDGER_LINE
@@ -87,13 +87,12 @@ def figure_lines(export: DataFrame, master: DataFrame, scope: Sequence[str] = ()
     shown = readable_rows(rows).select(*sheet_row, "codenumber", "figure")
     groups = not_null(master, "group_id").select(*scope, "codenumber", "group_id", "group_description")
     lines = number_rows(
-        equi_join(shown, groups.distinct(), [*scope, "codenumber"]),
+        fan_out(shown, groups.distinct(), [*scope, "codenumber"]),
         [*scope, "group_id"],
         ["figure", "codenumber", "row_id", "group_description"],
         "line_no",
-    )
-    numbered = equi_join(rows, lines.drop("codenumber", "figure"), sheet_row, "left")
-    return numbered.select(*scope, *FIGURE_LINE, "cells")
+    ).selectExpr(*sheet_row, "group_id", "group_description", "IF(group_id IS NULL, NULL, line_no) AS line_no")
+    return equi_join(rows, lines, sheet_row).select(*scope, *FIGURE_LINE, "cells")
 
 
 def line_cells(lines: DataFrame) -> DataFrame:
@@ -107,8 +106,7 @@ def group_supply(ledger: DataFrame, master: DataFrame, scope: Sequence[str] = ()
     lines = equi_join(ledger.where("kind = 'confirmed'"), listed(master, *group), group, "left_semi")
     materials = master.select(*scope, "component", "codenumber").distinct()
     shown = [column for column in LEDGER_LINE if column != "kind"]
-    repeated = equi_join(lines, materials, [*scope, "component"], "left")
-    return repeated.select(*scope, "line_id", "codenumber", *shown)
+    return fan_out(lines, materials, [*scope, "component"]).select(*scope, "line_id", "codenumber", *shown)
 
 
 def index_with_counts(

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyplan.functions.calendar import iso_week_label, week_start, within
-from supplyplan.operators.balances import HEALTHY_STOCK, supply_flows
+from supplyplan.operators.balances import FORECAST, HEALTHY_STOCK, running_balance, supply_flows, weekly_flows
 from supplyplan.operators.dispo import lead_times
 from supplyplan.operators.joins import equi_join, not_null, union_all
 from supplyplan.operators.ledger import confirmed_shipments
-from supplyplan.operators.master import listed
+from supplyplan.operators.master import descriptions, listed
 from supplyplan.operators.ordering import scan_in_order
 from supplyplan.settings import Horizon, Settings
 from supplyplan.storage import checkpoint
@@ -153,33 +153,44 @@ def excess(series: DataFrame, master: DataFrame, ledger: DataFrame, horizon: Hor
 
 
 def healthy_stock(
-    series: DataFrame, lead_days: DataFrame, cover_weeks: int = 4, service_factor: float = 1.65
+    export: DataFrame,
+    master: DataFrame,
+    ledger: DataFrame,
+    horizon: Horizon,
+    cover_weeks: int = 4,
+    service_factor: float = 1.65,
 ) -> DataFrame:
-    """The stock each group should hold at the end of each week, beside its projected balance.
-
-    Cover stock meets the demand of the next ``cover_weeks``; weeks past the horizon count at the
-    group's mean. Safety stock is the textbook buffer against uneven demand while an order is
-    under way: ``service_factor`` standard deviations of weekly demand (1.65 for a service level
-    of 95 percent) times the root of the lead time in weeks, or of ``cover_weeks`` without one.
+    """The balance report's fifth scenario: as ``balance``, the stock to hold at the end of each week.
+
+    It is ``cover_stock`` plus ``safety_stock``. Cover meets the demand of the next ``cover_weeks``,
+    weeks past the horizon counting at the group's mean. Safety stock buffers uneven demand while an
+    order is under way: ``service_factor`` standard deviations of weekly demand (1.65 for a service
+    level of 95 percent) times the root of the lead time in weeks, or of ``cover_weeks`` without one.
+    It is never less than the export's own safety stock. ``missing_stock`` is how far the
+    ``projected_balance`` falls short.
     """
     ahead = f"{BY_WEEK} ROWS BETWEEN 1 FOLLOWING AND {cover_weeks} FOLLOWING"
     cover = f"""coalesce(sum(demand) OVER ({ahead}), 0)
                 + ({cover_weeks} - count(*) OVER ({ahead})) * avg(demand) OVER (PARTITION BY group_id)"""
-    safety = f"""{service_factor}D * stddev_pop(demand) OVER (PARTITION BY group_id)
+    buffer = f"""{service_factor}D * stddev_pop(demand) OVER (PARTITION BY group_id)
                  * sqrt(greatest(coalesce(lead_days / 7, {cover_weeks}), 0))"""
-    return (
-        series.join(lead_days, "group_id", "left")
-        .withColumn("demand", F.expr("greatest(gross_demand, 0)"))
+    levels = (
+        weekly_flows(export, master, ledger, horizon, [FORECAST.demand, "safety_stock"])
+        .withColumns({"projected": running_balance(FORECAST), "demand": F.expr("greatest(gross_demand, 0)")})
+        .join(group_lead_times(export, master), "group_id", "left")
+        .withColumn("cover_stock", F.expr(cover))
+        .withColumn("safety_stock", F.greatest("safety_stock", F.expr(buffer)))
         .withColumn("week_label", iso_week_label("week_start"))
-        .selectExpr(
-            "group_id",
-            f"'{HEALTHY_STOCK}' AS scenario",
-            "week_start",
-            "week_label",
-            f"{cover} AS cover_stock",
-            f"{safety} AS safety_stock",
-            "balance AS projected_balance",
-        )
-        .selectExpr("*", "cover_stock + safety_stock AS healthy_stock")
-        .selectExpr("*", "greatest(healthy_stock - projected_balance, 0) AS missing_stock")
+    )
+    return equi_join(levels, descriptions(master), ["group_id"]).selectExpr(
+        "group_id",
+        "group_description",
+        f"'{HEALTHY_STOCK}' AS scenario",
+        "week_start",
+        "week_label",
+        "cover_stock + safety_stock AS balance",
+        "cover_stock",
+        "safety_stock",
+        "projected AS projected_balance",
+        "greatest(cover_stock + safety_stock - projected, 0) AS missing_stock",
     )

@@ -82,5 +82,4 @@ def excess_stock(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def healthy_stock_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fill the balance report's fifth scenario with the stock each group should hold per week."""
     inputs = Inputs(spark, data_dir, settings)
-    lead_days = replenishment.group_lead_times(inputs.export, inputs.master)
-    return replenishment.healthy_stock(inputs.series(settings.horizon), lead_days)
+    return replenishment.healthy_stock(inputs.export, inputs.master, inputs.ledger, settings.horizon)

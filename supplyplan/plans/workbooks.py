@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplyplan.schemas import LEDGER_LINE
+from supplyplan.schemas import LEDGER_LINE, InputError
 from supplyplan.settings import DEFAULTS, Settings
 from supplyplan.sinks.reports import publish_tables
 from supplyplan.sources import intake, workbooks
@@ -89,6 +89,8 @@ def land_desk(
 
     def tables() -> dict[str, DataFrame]:
         inbox = workbooks.read_inbox(spark, data_dir).where(f"desk_id = {desk_id:d}")
+        if inbox.isEmpty():
+            raise InputError(f"desk {desk_id} has no workbooks in {data_dir}")
         desk = intake.DeskInputs(inbox, list(LAYOUTS), settings, need_all=False)
         names = {sheet.table for sheets in LAYOUTS.values() for sheet in sheets}
         landed = {f"{name}.parquet": conform(*desk.tables(name), name) for name in names}

@@ -80,12 +80,14 @@ def _spool_pieces(ordered: DataFrame, spool_uri: str) -> DataFrame:
 
 
 def _join_pieces(targets: DataFrame, folder_uri: str, spool_uri: str, header: bytes) -> None:
-    """Copy each target's pieces together. It is named last, so a repeated task does no harm."""
+    """Copy each target's pieces together. It is named last, so a repeated task can skip it."""
 
     def join(rows: Iterator[Row]) -> None:
         files, folder = FileSystem.from_uri(folder_uri)
         _, spool = FileSystem.from_uri(spool_uri)
         for target, pieces in rows:
+            if files.get_file_info(f"{folder}/{target}").is_file:
+                continue
             unnamed = f"{spool}/{uuid.uuid4().hex}"
             with files.open_output_stream(unnamed) as whole:
                 for piece_no, spooled, start, length in pieces:

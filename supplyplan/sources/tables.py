@@ -20,7 +20,7 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table, checking its columns before any work starts."""
-    return conform(spark.read.parquet(f"{data_dir}/{table}.parquet"), table)
+    return conform(spark.read.parquet(_locate(spark, data_dir, table).path), table)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, batch_bytes: int) -> DataFrame:
@@ -29,11 +29,15 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, batch_bytes: in
     The columns of the files already there are checked first, since a declared schema would turn
     a missing one into nulls. The braces make the path a pattern, which a single file matches too.
     """
-    location = Folder(spark, f"{data_dir}/{table}.parquet")
-    if not location.exists():
-        raise InputError(f"{location} does not exist")
-    if location.children():
+    if _locate(spark, data_dir, table).children():
         read_table(spark, data_dir, table)
     reader = spark.readStream.schema(ddl(TABLES[table])).option("maxBytesPerTrigger", batch_bytes)
     # By default Spark would skip a file that is a week older than the newest one it has seen.
     return reader.option("maxFileAge", "36500d").parquet(f"{data_dir}/{{{table}}}.parquet")
+
+
+def _locate(spark: SparkSession, data_dir: str, table: str) -> Folder:
+    location = Folder(spark, data_dir) / f"{table}.parquet"
+    if not location.exists():
+        raise InputError(f"{location} does not exist")
+    return location

@@ -42,7 +42,10 @@ def read_inbox(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_xlsx_files(spark: SparkSession, location: str) -> DataFrame:
-    """XLSX files as an inbox. They are filed as ``<desk number>/<folder>/<name>``; else in desk 0."""
+    """XLSX files as an inbox. They are filed as ``<desk number>/<folder>/<name>``; else in desk 0.
+
+    Spark's file source passes over files of zero bytes, so those are not even listed as faulty.
+    """
     files = spark.read.load(
         str(location), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS][xX]"
     )

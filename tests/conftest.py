@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": quick_jvm,
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "3",
+            "spark.stage.maxConsecutiveAttempts": "100",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from supplyplan.operators import allocation, balances, replenishment, shortages
 from supplyplan.settings import Settings
@@ -23,6 +24,7 @@ def export(spark):
         ("N1", "CustOrders RDD", 10, 20, 30),
         ("N2", "CustOrders CDD", 5, 0, 25),
         ("N1", "Supply LP", 0, 70, 0),
+        ("N3", "Safety Stock", 5, 5, 0),
         ("N9", "NetForecast", 7, 7, 7),
     ]
     sheet = ((WEEK_1, material, figure, week_cells(*weeks, first=WEEK_1)) for material, figure, *weeks in figures)
@@ -113,11 +115,13 @@ def test_pegging_leaves_no_slivers_of_fractional_shipments(spark, export):
 
 
 def test_healthy_stock_covers_coming_demand_and_its_unevenness(spark, export, ledger):
-    series = balances.forecast_series(export, master(spark), ledger, SETTINGS.horizon)
-    lead_days = spark.sql("SELECT 'G1' AS group_id, 28 AS lead_days")
-    healthy = replenishment.healthy_stock(series, lead_days, cover_weeks=2, service_factor=1.5)
+    four_weeks_lead = export.withColumn("planned_deliv_days", F.lit(28))
+    healthy = replenishment.healthy_stock(
+        four_weeks_lead, master(spark), ledger, SETTINGS.horizon, cover_weeks=2, service_factor=1.5
+    )
     safety = 1.5 * (800 / 3) ** 0.5 * 2
-    targets = [(140, 80), (140, 70), (120, -10)]
-    expected = [(cover + safety, cover + safety - balance) for cover, balance in targets] + [(0, 0)] * 3
-    found = [row[2:] for row in rows(healthy, "group_id week_start healthy_stock missing_stock")]
-    assert found == [pytest.approx(week) for week in expected]
+    covers_and_balances = [(140, 80), (140, 70), (120, -10)]
+    in_demand = [(cover + safety, cover + safety - balance) for cover, balance in covers_and_balances]
+    only_safety_stock = [(5, 5), (5, 5), (0, 0)]
+    found = [row[2:] for row in rows(healthy, "group_id week_start balance missing_stock")]
+    assert found == [pytest.approx(week) for week in in_demand + only_safety_stock]

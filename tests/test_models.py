@@ -6,7 +6,8 @@ import pytest
 
 from supplyplan import definitions
 from supplyplan.catalog import jobs
-from tests.support.compare import database, defined, run_all
+from tests.support.compare import database, defined, rows, run_all
+from tests.support.tables import week_cells, write_tables
 
 MODELS = ("attach_rate_model", "transit_time_model", "demand_correction_model", "demand_shape_clusters")
 
@@ -121,3 +122,11 @@ def test_demand_shapes_are_tight_and_materials_lie_nearest_their_own(predicted,
 
 def test_demand_shapes_do_not_depend_on_row_order_or_partitioning(predicted):
     pd.testing.assert_frame_equal(predicted(MODELS[3]), predicted(MODELS[3], "reordered"))
+
+
+def test_fewer_shapes_than_clusters_each_get_their_own(spark, tmp_path):
+    demands = {"small": (1, 1), "large": (50, 50), "late": (0, 9)}
+    sheet = [{"codenumber": n, "figure": "NetForecast", "cells": week_cells(*demands[n])} for n in demands]
+    result = jobs()["demand_shape_clusters"](spark, write_tables(tmp_path, dispo_export=sheet))
+    clusters = dict(rows(result, "codenumber cluster_id"))
+    assert clusters["small"] == clusters["large"] != clusters["late"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from supplyplan.operators import attach_rates, balances
 from supplyplan.operators.backtest import backtest_predictors
-from supplyplan.operators.joins import equi_join
+from supplyplan.operators.joins import equi_join, fan_out
 from supplyplan.operators.ordering import latest, scan_in_order, top_rows
 from supplyplan.plans.inputs import Inputs
 from supplyplan.settings import DEFAULTS, add_months
@@ -46,6 +46,13 @@ def test_a_hot_key_is_split_even_when_it_joins_an_aggregate(skewed_spark, how):
     assert len(found) == 30_000 and found[found.key == 0].task.nunique() > 3
 
 
+def test_a_left_join_is_split_when_its_right_side_is_hot(skewed_spark):
+    keys = skewed_spark.range(-2, 997).selectExpr("nullif(id, -2) AS key")
+    joined = fan_out(keys, hot_rows(skewed_spark), ["key"])
+    found = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(found) == 30_002 and found.id.isna().sum() == 2 and found[found.key == 0].task.nunique() > 3
+
+
 def test_a_hot_key_is_numbered_by_many_tasks(skewed_spark):
     numbered = scan_in_order(hot_rows(skewed_spark), ["key"], ["id"], {"place": "1"})
     found = numbered.withColumn("task", F.spark_partition_id()).toPandas()

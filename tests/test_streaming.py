@@ -1,5 +1,6 @@
 """Streams end with the same tables however rows are split into batches and wherever they stop."""
 
+import os
 import random
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -11,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from supplyplan.catalog import jobs
 from supplyplan.settings import DEFAULTS, Settings, StreamSettings
 from supplyplan.storage import Folder
-from supplyplan.streaming.ledger import stream_shortage_alerts
+from supplyplan.streaming.ledger import stream_shipment_tracking, stream_shortage_alerts
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_as_defined, defined, rows, run_all
 from tests.support.tables import MORNING, records, week_cells, write_tables
@@ -42,7 +43,10 @@ CRASH_POINTS = (
 def inbox() -> list[dict]:
     good = layout_workbook("groups", [])
     files = [(1, good, 5), (1, good, 5), (1, good, 2), (1, b"", 9), (2, b"", 1), (1, good, 4)]
-    handed_in = ((n, desk, "groups", content, MORNING + timedelta(hours=h)) for n, (desk, content, h) in enumerate(files))
+    handed_in = (
+        (file_id, desk_id, "groups", content, MORNING + timedelta(hours=hours))
+        for file_id, (desk_id, content, hours) in enumerate(files)
+    )
     return records("file_id desk_id folder file_bytes received_at", *handed_in)
 
 
@@ -122,3 +126,13 @@ def test_an_alert_is_raised_whenever_a_flag_flips(spark, tmp_path):
     assert rows(status, "group_id is_short was_short") == [("G1", True, False), ("G2", False, True)]
     alerts = spark.read.parquet(f"{tmp_path}/shortage_alerts_CW42_2024/alerts")
     assert rows(alerts, "batch_no group_id is_short") == [(0, "G1", True), (0, "G2", False)]
+
+
+def test_a_file_far_older_than_those_already_read_is_still_taken(spark, tmp_path):
+    for line_id in (1, 2):
+        known = set(tmp_path.glob("in/*/*"))
+        write_tables(tmp_path / "in", ledger_edits=[{"edit_id": line_id, "line_id": line_id, "status": "Shipped"}])
+        if known:
+            os.utime(*set(tmp_path.glob("in/*/*")) - known, (10**9, 10**9))
+        tracked = stream_shipment_tracking(spark, tmp_path / "in", tmp_path)
+    assert rows(tracked, "line_id") == [(1,), (2,)]
