@@ -20,7 +20,8 @@ def is_quantity(text: Column | str) -> Column:
 def whole_quantity(text: Column | str) -> Column:
     """The value of a cell that ``is_quantity``, cut toward zero; a blank is 0."""
     digits = F.substring_index(F.trim(strip_apostrophes(text)), ".", 1)
-    return F.zeroifnull(digits.try_cast("bigint"))
+    # A cast that fails costs an exception, so empty text is kept away from it.
+    return F.zeroifnull(F.nullif(digits, F.lit("")).try_cast("bigint"))
 
 
 def nan_to_null(number: Column | str) -> Column:

@@ -28,7 +28,7 @@ def suggest_rates(export: DataFrame, month: date) -> DataFrame:
     that makes the suggestion is the one that was tested.
     """
     months = months_until(add_months(month, -1), LOOKBACK_MONTHS + TRAINING_MONTHS + 1)
-    rows = checkpoint(measure_rows(export, OBSERVED, months).select("row_id", "system_key", "soi", "rates"))
+    rows = checkpoint(measure_rows(export, [OBSERVED], months).select("row_id", "system_key", "soi", "rates"))
     training = rows.selectExpr("rates", f"explode(sequence(1, {TRAINING_MONTHS})) AS first_month")
     examples = (
         _with_features(training, "first_month")

@@ -87,13 +87,13 @@ def require_months(export: DataFrame, month: date) -> None:
             raise InputError(f"attach_export lacks months: {', '.join(missing)}")
 
 
-def measure_rows(export: DataFrame, measure: str, months: Sequence[date]) -> DataFrame:
-    """The sheet rows of a measure that name any month, with their ``rates`` in these months.
+def measure_rows(export: DataFrame, measures: Sequence[str], months: Sequence[date]) -> DataFrame:
+    """The sheet rows of some measures that name any month, with their ``rates`` in these months.
 
     A month that is lacking or blank is 0, and of a repeated month the first cell counts.
     """
     is_dated = F.exists("cells.heading", lambda heading: names_month(month_label(heading)))
-    rows = _with_labels(export.where((F.col("measure_name") == measure) & is_dated))
+    rows = _with_labels(export.where(F.col("measure_name").isin(*measures) & is_dated))
     cells = (f"element_at(cells, {_place_of(month)})" for month in months)
     rates = ", ".join(f"coalesce(nanvl({cell}.val, 0), 0)" for cell in cells)
     return rows.selectExpr("* EXCEPT (cells, labels)", f"array({rates}) AS rates")
@@ -110,13 +110,13 @@ def history_statistics(history: str) -> dict[str, Column]:
 
 def rate_history(export: DataFrame, month: date) -> DataFrame:
     """The observed rows with the statistics of the months before ``month``."""
-    rows = measure_rows(export, OBSERVED, months_until(add_months(month, -1), HISTORY_MONTHS))
+    rows = measure_rows(export, [OBSERVED], months_until(add_months(month, -1), HISTORY_MONTHS))
     return rows.withColumns(history_statistics("rates")).drop("rates")
 
 
 def planned_rates(export: DataFrame, month: date, scope: Sequence[str] = ()) -> DataFrame:
     """The planned rows with their rate in ``month``, as ``actual_ar``."""
-    rows = measure_rows(export, PLANNED, [month])
+    rows = measure_rows(export, [PLANNED], [month])
     return rows.selectExpr(*scope, *PAIR_KEYS, "row_id AS override_row_id", "rates[0] AS actual_ar")
 
 

@@ -20,6 +20,7 @@ from supplyplan.operators.attach_rates import (
 from supplyplan.operators.joins import equi_join, not_null, union_all
 from supplyplan.operators.ordering import scan_in_order
 from supplyplan.settings import add_months, months_until
+from supplyplan.storage import checkpoint
 
 # Errors below this are noise of floating-point sums.
 NEGLIGIBLE_ERROR = 1e-12
@@ -27,12 +28,12 @@ NEGLIGIBLE_ERROR = 1e-12
 
 def backtest_predictors(export: DataFrame, month: date, targets: int = 6) -> DataFrame:
     """Each predictor's errors per system over the ``targets`` months before ``month``."""
-    last = add_months(month, -1)
-    export = not_null(export, "soi")
-    observed = measure_rows(export, OBSERVED, months_until(last, HISTORY_MONTHS + targets))
-    planned = measure_rows(export, PLANNED, months_until(last, targets))
-    per_target = f"posexplode(slice(rates, -{targets}, {targets})) AS (target, rate)"
-    observed, planned = (rows.selectExpr(*PAIR_KEYS, "rates", per_target) for rows in (observed, planned))
+    months = months_until(add_months(month, -1), HISTORY_MONTHS + targets)
+    rows = measure_rows(not_null(export, "soi"), [OBSERVED, PLANNED], months)
+    cases = checkpoint(rows.select(*PAIR_KEYS, "measure_name", "rates")).selectExpr(
+        "*", f"posexplode(slice(rates, -{targets}, {targets})) AS (target, rate)"
+    )
+    observed, planned = (cases.where(F.col("measure_name") == measure) for measure in (OBSERVED, PLANNED))
     errors = (
         union_all(_history_errors(observed, planned), _override_errors(observed, planned))
         .groupBy("system_key", "predictor")

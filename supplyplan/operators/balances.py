@@ -27,6 +27,7 @@ class Scenario(NamedTuple):
     demand: str
 
 
+# The computed scenarios of the balance report, under the names that planners know.
 SCENARIOS = {
     "Forecast_confirmed": Scenario("confirmed", "gross_demand"),
     "Forecast_requested": Scenario("requested", "gross_demand"),

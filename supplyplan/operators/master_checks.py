@@ -76,8 +76,9 @@ def suggest_components(grid: DataFrame, master: DataFrame) -> DataFrame:
     )
     wanted = _match_keys(unknown, whole=("same", "longer"), shortened="shorter")
     same = "FILTER (WHERE relation = 'same')"
+    # Spark's size estimate misses that a name has dozens of keys, and might broadcast them.
     return (
-        equi_join(wanted, offers, ["relation", "form"], "left")
+        equi_join(wanted, offers.hint("merge"), ["relation", "form"], "left")
         .groupBy("component")
         .agg(
             F.expr(f"coalesce(min(suggestion) {same}, min(suggestion)) AS suggestion"),
@@ -107,7 +108,7 @@ def _match_keys(names: DataFrame, whole: tuple[str, str], shortened: str) -> Dat
     a position. Within a run of equal characters only the first is left out to shorten a name, so
     that two names one edit apart share exactly one key.
     """
-    plain = spread(names, "component").withColumn("plain", _plain_form("component"))
+    plain = spread(names.withColumn("plain", _plain_form("component")), "plain")
     starts_run = "place = 1 OR substring(plain, place, 1) <> substring(plain, place - 1, 1)"
     relations = f"""CASE WHEN place = 0 THEN array{whole}
                          WHEN {starts_run} THEN array(string(place), '{shortened}')

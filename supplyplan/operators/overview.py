@@ -92,7 +92,8 @@ def figure_lines(export: DataFrame, master: DataFrame, scope: Sequence[str] = ()
         ["figure", "codenumber", "row_id", "group_description"],
         "line_no",
     ).selectExpr(*sheet_row, "group_id", "group_description", "IF(group_id IS NULL, NULL, line_no) AS line_no")
-    return equi_join(rows, lines, sheet_row).select(*scope, *FIGURE_LINE, "cells")
+    # Spark sizes a list of cells as a single cell, and might otherwise broadcast the sheet rows.
+    return equi_join(rows, lines.hint("merge"), sheet_row).select(*scope, *FIGURE_LINE, "cells")
 
 
 def line_cells(lines: DataFrame) -> DataFrame:

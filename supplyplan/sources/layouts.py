@@ -19,6 +19,7 @@ class Sheet:
     first_column: int = 1
 
 
+# The required headers of each kind of sheet, as the workbooks spell them, and their columns.
 DISPO_HEADERS = {
     "SAP - Product Number Print": "codenumber",
     "Figure": "figure",

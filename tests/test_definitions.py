@@ -1,5 +1,8 @@
 """Every job with a SQL definition returns exactly what that says, on clean and on awkward tables."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from supplyplan import definitions
@@ -37,3 +40,8 @@ def test_job_matches_its_definition_on_awkward_tables(on_awkward, name):
     actual, expected = on_awkward[name].result()
     assert expected.num_rows > 0
     assert_same(actual, expected)
+
+
+def test_the_list_of_jobs_in_the_documentation_is_complete():
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", documented, re.MULTILINE)) == sorted(jobs())

@@ -5,12 +5,12 @@ from datetime import timedelta
 import pytest
 
 from supplyplan.plans.exports import dispo_clean, dispo_plan_upsert, material_attribute_history
-from supplyplan.plans.ledger import ledger_apply_edits
-from supplyplan.settings import DEFAULTS
+from supplyplan.plans.ledger import ledger_apply_edits, ledger_refresh
+from supplyplan.settings import DEFAULTS, Settings
 from supplyplan.sinks.versioned import ExportTables, KeyedTable
 from supplyplan.storage import Folder
 from tests.support.awkward import awkward_tables
-from tests.support.compare import assert_as_defined, rows
+from tests.support.compare import assert_as_defined, assert_same, rows
 from tests.support.tables import records, week_cells, write_tables
 
 MONDAY, LAST_MONDAY = DEFAULTS.monday, DEFAULTS.monday - timedelta(weeks=1)
@@ -74,3 +74,10 @@ def test_edits_may_be_applied_newest_first_and_twice(spark, awkward_dir, tmp_pat
         data_dir = write_tables(tmp_path / str(number), shipment_ledger=tables["shipment_ledger"], ledger_edits=portion)
         ledger = ledger_apply_edits(spark, data_dir, tmp_path)
     assert_as_defined(ledger, "ledger_apply_edits", awkward_dir)
+
+
+def test_a_refreshed_ledger_leaves_last_weeks_version_readable(spark, awkward_dir, tmp_path):
+    last_week = Settings(run_at=DEFAULTS.run_at - timedelta(weeks=1))
+    previous = ledger_refresh(spark, awkward_dir, tmp_path, last_week).toArrow()
+    assert_as_defined(ledger_refresh(spark, awkward_dir, tmp_path), "ledger_refresh", awkward_dir)
+    assert_same(spark.read.parquet(f"{tmp_path}/Components_supply_CW41_2024/Ledger").toArrow(), previous)
