@@ -17,19 +17,15 @@ PROFILES_PER_TASK = 50_000
 def demand_profiles(export: DataFrame, horizon: Horizon) -> DataFrame:
     """Each material with demand, and the share of its total that is due by each week."""
     weeks = material_weeks(clean_cells(export, horizon), ["gross_demand"]).where("gross_demand > 0")
-    running = "sum(gross_demand) OVER (PARTITION BY codenumber ORDER BY week_start) AS running"
-    due = "zeroifnull(try_element_at(totals, nullif(size(filter(days, day -> day <= monday)), 0)))"
-    profile = f"transform(mondays, monday -> {due} / total_demand) AS profile"
+    due = "aggregate(weeks, 0L, (total, week) -> total + IF(week.week_start <= monday, week.gross_demand, 0))"
     return (
-        weeks.selectExpr("*", running)
-        .groupBy("codenumber")
+        weeks.groupBy("codenumber")
         .agg(
-            F.expr("max(running) AS total_demand"),
-            F.expr("collect_list(week_start) AS days"),
-            F.expr("sort_array(collect_list(running)) AS totals"),
+            F.expr("sum(gross_demand) AS total_demand"),
+            F.expr("collect_list(struct(week_start, gross_demand)) AS weeks"),
         )
         .withColumn("mondays", date_array(horizon))
-        .selectExpr("codenumber", "total_demand", profile)
+        .selectExpr("codenumber", "total_demand", f"transform(mondays, monday -> {due} / total_demand) AS profile")
     )
 
 

@@ -44,30 +44,33 @@ def assess_files(parts: DataFrame, settings: Settings, *aggregates: Column) -> D
         for folder, sheets in LAYOUTS.items()
         for number, sheet in enumerate(sheets)
     )
-    # What a sheet lacks for each verdict in turn; the last entry stands for a sheet without fault.
-    gaps = f"""concat(
-        array(array_except(array(folder), {text_array(LAYOUTS)}), array_compact(array(error))),
-        CASE {cases} ELSE array() END,
-        array(array(NULL))) AS gaps"""
-    first_gap = "int(array_position(transform(gaps, gap -> size(gap) > 0), true)) - 1 AS verdict_no"
+    verdict = f"""CASE WHEN folder NOT IN {tuple(LAYOUTS)} THEN 'unknown_folder'
+                       WHEN error IS NOT NULL THEN 'unreadable'
+                       WHEN sheet_name IS NULL THEN 'missing_sheet'
+                       WHEN size(gaps.headers) > 0 THEN 'missing_column'
+                       WHEN size(gaps.periods) > 0 THEN 'missing_period'
+                       ELSE 'ok' END AS verdict"""
+    missing = """CASE verdict WHEN 'unknown_folder' THEN array(folder)
+                              WHEN 'unreadable' THEN array(error)
+                              WHEN 'missing_sheet' THEN array(gaps.sheet)
+                              ELSE gaps.headers || gaps.periods END"""
     return (
         parts.where("part_no = 0")
         .withColumn("month_labels", F.transform("header.text", month_label))
-        .selectExpr("*", gaps)
-        .selectExpr("*", first_gap)
+        .selectExpr("*", f"CASE {cases} END AS gaps")
+        .selectExpr("*", verdict)
         .groupBy(*FILE_COLUMNS)
         .agg(
-            F.expr(f"{text_array(VERDICTS)}[min(verdict_no)] AS verdict"),
-            F.expr("flatten(collect_list(gaps[verdict_no])) AS missing"),
+            F.expr(f"min_by(verdict, array_position({text_array(VERDICTS)}, verdict)) AS verdict"),
+            F.expr(f"sort_array(array_distinct(flatten(collect_list({missing})))) AS missing"),
             *aggregates,
         )
-        .withColumn("missing", F.expr("sort_array(array_distinct(array_compact(missing)))"))
     )
 
 
 def check_inbox(inbox: DataFrame, settings: Settings) -> DataFrame:
     """Assess all files of an inbox by their headers. Only faulty ones keep their ``file_bytes``."""
-    if_faulty = F.expr(f"first(content) FILTER (WHERE verdict_no < {VERDICTS.index('ok')}) AS file_bytes")
+    if_faulty = F.expr("first(content) FILTER (WHERE verdict <> 'ok') AS file_bytes")
     return checkpoint(assess_files(decode_headers(inbox), settings, if_faulty))
 
 
@@ -151,7 +154,7 @@ class DeskInputs:
 
 
 def _gaps(sheet: Sheet, settings: Settings) -> str:
-    """SQL for three arrays: the sheet if it is missing, its missing headers, its missing periods."""
+    """SQL for the name that a sheet must have, and the headers and periods that it lacks."""
     months = months_until(settings.month, HISTORY_MONTHS + 1)
     grid_dates = f"CAST(slice(header.day, {sheet.first_column + 1}, size(header)) AS ARRAY<STRING>)"
     periods, found = {
@@ -159,6 +162,6 @@ def _gaps(sheet: Sheet, settings: Settings) -> str:
         "supplier_grid": ([str(settings.monday)], grid_dates),
         "attach_export": (map(fiscal_month_name, months), "month_labels"),
     }.get(sheet.table, ([], "header.text"))
-    return f"""array(IF(sheet_name IS NULL, array({sheet.name or ""!r}), NULL),
-                     array_except({text_array(sheet.headers)}, {header_texts(sheet)}),
-                     array_except({text_array(periods)}, {found}))"""
+    return f"""struct({sheet.name or ""!r} AS sheet,
+                      array_except({text_array(sheet.headers)}, {header_texts(sheet)}) AS headers,
+                      array_except({text_array(periods)}, {found}) AS periods)"""

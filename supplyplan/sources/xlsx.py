@@ -142,7 +142,7 @@ class Workbook:
             if kind == "s":
                 text = self.strings[int(stored)]
             elif kind == "inlineStr":
-                text = _rich_text(cell.find(f"{namespace}is"))
+                text = "".join(map(_rich_text, cell.findall(f"{namespace}is")))
             elif kind == "b":
                 text = stored and str(stored in ("1", "true"))
             else:
@@ -186,8 +186,9 @@ def _date_styles(styles: ElementTree.Element) -> set[str]:
 
 def _rich_text(item: ElementTree.Element) -> str:
     """Plain text or formatted runs put together, without reading aids."""
-    runs = (child if child.tag.endswith("}r") else [child] for child in item)
-    return _unescape("".join(t.text or "" for run in runs for t in run if t.tag.endswith("}t")))
+    namespace = item.tag[: item.tag.find("}") + 1]
+    runs = (item, *item.findall(f"{namespace}r"))
+    return _unescape("".join(run.findtext(f"{namespace}t", "") for run in runs))
 
 
 def _unescape(text: str) -> str:

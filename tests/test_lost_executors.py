@@ -1,6 +1,7 @@
 """Jobs give the same results while Spark keeps losing shuffle files, and keep their state in the shared folder."""
 
 import threading
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -20,7 +21,9 @@ def results(split_spark, awkward_dir):
     finished = threading.Event()
 
     def lose_shuffle_files() -> None:
-        while not finished.wait(0.7):
+        # The pauses grow, so that the jobs get through on a machine of any speed.
+        pauses = count(0.5, 0.05)
+        while not finished.wait(next(pauses)):
             environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
 
     threading.Thread(target=lose_shuffle_files, daemon=True).start()

@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -136,3 +138,21 @@ def test_a_file_far_older_than_those_already_read_is_still_taken(spark, tmp_path
             os.utime(*set(tmp_path.glob("in/*/*")) - known, (10**9, 10**9))
         tracked = stream_shipment_tracking(spark, tmp_path / "in", tmp_path)
     assert rows(tracked, "line_id") == [(1,), (2,)]
+
+
+def test_a_polling_stream_starts_on_an_empty_folder_and_takes_files_as_they_come(spark, tmp_path):
+    (tmp_path / "ledger_edits.parquet").mkdir()
+    write_tables(tmp_path / "outside", ledger_edits=[{"line_id": 1, "status": "Shipped"}])
+    polling = Settings(streams=StreamSettings(poll_seconds=1))
+    with ThreadPoolExecutor() as pool:
+        tracked = pool.submit(stream_shipment_tracking, spark, tmp_path, tmp_path / "out", polling)
+        while not spark.streams.active and not tracked.done():
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            (arrival,) = tmp_path.glob("outside/*/*")
+            arrival.rename(tmp_path / "ledger_edits.parquet" / arrival.name)
+            # The first wait may end with a look at the folder that began before the file came.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            query.stop()
+    assert rows(tracked.result(), "line_id") == [(1,)]
