@@ -3,7 +3,7 @@
 No function depends on the locale or on the session's time zone.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -93,13 +93,13 @@ def week_of_label(label: str) -> Column:
     return F.expr(f"next_day(make_date({year} - 1, 12, 28), 'MON') + 7 * ({week} - 1)")
 
 
-def is_among_weeks(label: str, mondays: Iterable[date]) -> Column:
+def is_among_weeks(label: str, mondays: Sequence[date]) -> Column:
     """Whether a label names one of these weeks."""
     labels = _week_names(mondays)
     return F.expr(f"{label} IN ({labels})" if labels else "false")
 
 
-def week_among(label: str, mondays: Iterable[date]) -> Column:
+def week_among(label: str, mondays: Sequence[date]) -> Column:
     """The Monday of a label that ``is_among_weeks``. Much cheaper than ``week_of_label``."""
     place = f"array_position(array({_week_names(mondays)}), {label})"
     return F.expr(f"get({_date_array(mondays)}, int({place}) - 1)")

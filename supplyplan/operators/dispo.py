@@ -58,7 +58,8 @@ def readable_cells(rows: DataFrame, weeks: Iterable[date] | None = None) -> Data
     if weeks is None:
         is_week, week = names_week("heading"), week_of_label("heading")
     else:
-        is_week, week = is_among_weeks("heading", weeks), week_among("heading", weeks)
+        mondays = list(weeks)
+        is_week, week = is_among_weeks("heading", mondays), week_among("heading", mondays)
     cells = unpivot_cells(rows).where(is_week & is_quantity("val"))
     typed = cells.withColumns({"week_start": week, "qty": whole_quantity("val")})
     return typed.drop("heading", "val")

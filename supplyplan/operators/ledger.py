@@ -1,5 +1,7 @@
 """The shipment ledger that planners annotate by hand: labels, checks and weekly renewal."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -119,6 +121,23 @@ def reconcile_receipts(
     return differing.join(listed(master, "group_id"), "group_id", "left_semi")
 
 
+def expected_arrivals(ledger: DataFrame, monday: date) -> DataFrame:
+    """The confirmed lines that are under way or depart from ``monday`` on, with their ``arrival``.
+
+    Without a plausible ``eta`` a line takes its supplier's mean transit time, or else that of all
+    suppliers. A line that is overdue is expected on ``monday``.
+    """
+    lines = ledger.where("kind = 'confirmed'").selectExpr("*", "IF(eta >= etd, datediff(eta, etd), NULL) AS days")
+    usual_days = F.expr("int(ceil(avg(days))) AS usual_days")
+    overall = lines.agg(usual_days).first()[0] or 0
+    coming = lines.where("NOT isnan(qty) AND etd IS NOT NULL").where(
+        f"status IN {UNDER_WAY} OR etd >= DATE'{monday}' AND status IS DISTINCT FROM 'Delivered'"
+    )
+    arrival = f"greatest(etd + coalesce(days, usual_days, {overall}), DATE'{monday}') AS arrival"
+    timed = equi_join(coming, lines.groupBy("supplier").agg(usual_days), ["supplier"], "left")
+    return timed.selectExpr(*ledger.columns, arrival)
+
+
 def transit_quantiles(ledger: DataFrame) -> DataFrame:
     """Estimated quantiles of the days from departure to arrival, per supplier and overall."""
     lines = ledger.where("kind = 'confirmed' AND eta >= etd")

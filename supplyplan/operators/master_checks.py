@@ -60,26 +60,26 @@ def unmapped(tables: Mapping[str, DataFrame], master: DataFrame) -> DataFrame:
     return equi_join(counts, known, known.columns, "left_anti").drop("target")
 
 
-def suggest_components(grid: DataFrame, master: DataFrame) -> DataFrame:
-    """For each unlisted component of the grid, the master components at most one typo away.
+def suggest_names(typed: DataFrame, known: DataFrame, column: str) -> DataFrame:
+    """For each name in a column that the known names lack, those at most one typo away.
 
     Two names are one edit apart exactly if one is the other less a character, or if both become
     equal when the same position is left out. Those shortened forms serve as join keys, and the
-    master is summed per key first, so no two names are ever compared.
+    known names are summed per key first, so no two names are ever compared.
     """
-    known = listed(master, "component")
-    unknown = listed(grid, "component").join(known, "component", "left_anti")
+    typed, known = (listed(rows, column).toDF("name") for rows in (typed, known))
+    unknown = typed.join(known, "name", "left_anti")
     offers = (
         _match_keys(known, whole=("same", "shorter"), shortened="longer")
         .groupBy("relation", "form")
-        .agg(F.expr("min(component) AS suggestion"), F.expr("count(*) AS candidates"))
+        .agg(F.expr("min(name) AS suggestion"), F.expr("count(*) AS candidates"))
     )
     wanted = _match_keys(unknown, whole=("same", "longer"), shortened="shorter")
     same = "FILTER (WHERE relation = 'same')"
     # Spark's size estimate misses that a name has dozens of keys, and might broadcast them.
     return (
         equi_join(wanted, offers.hint("merge"), ["relation", "form"], "left")
-        .groupBy("component")
+        .groupBy(F.col("name").alias(column))
         .agg(
             F.expr(f"coalesce(min(suggestion) {same}, min(suggestion)) AS suggestion"),
             F.expr("min(int(relation <> 'same')) FILTER (WHERE candidates > 0) AS distance"),
@@ -102,19 +102,19 @@ def _plain_form(name: str) -> Column:
 
 
 def _match_keys(names: DataFrame, whole: tuple[str, str], shortened: str) -> DataFrame:
-    """The ``form`` and ``relation`` under which a component can meet one on the other side.
+    """The ``form`` and ``relation`` under which a name can meet one on the other side.
 
-    A relation says how the master's name differs: it is the same, shorter or longer, or differs at
+    A relation says how the known name differs: it is the same, shorter or longer, or differs at
     a position. Within a run of equal characters only the first is left out to shorten a name, so
     that two names one edit apart share exactly one key.
     """
-    plain = spread(names.withColumn("plain", _plain_form("component")), "plain")
+    plain = spread(names.withColumn("plain", _plain_form("name")), "plain")
     starts_run = "place = 1 OR substring(plain, place, 1) <> substring(plain, place - 1, 1)"
     relations = f"""CASE WHEN place = 0 THEN array{whole}
                          WHEN {starts_run} THEN array(string(place), '{shortened}')
                          ELSE array(string(place)) END"""
     return plain.selectExpr("*", "explode(sequence(0, length(plain))) AS place").selectExpr(
-        "component",
+        "name",
         "IF(place = 0, plain, left(plain, place - 1) || substring(plain, place + 1)) AS form",
         f"explode({relations}) AS relation",
     )

@@ -46,6 +46,33 @@ def propose_orders(series: DataFrame, lead_days: DataFrame, settings: Settings)
     )
 
 
+def order_coverage(series: DataFrame, order_lines: DataFrame, master: DataFrame, horizon: Horizon) -> DataFrame:
+    """For the groups that run short: whether the order lines entered so far would prevent it.
+
+    A line counts for every group that lists its material, in the week it is required, or in the
+    first week if that has passed. ``uncovered_qty`` is what would still have to be ordered.
+    """
+    wanted = order_lines.where(f"order_qty > 0 AND reqd_date <= DATE'{horizon.last_day}'")
+    week = week_start(f"greatest(reqd_date, DATE'{horizon.first}')").alias("week_start")
+    materials = wanted.groupBy(F.col("pr_item").alias("codenumber"), week).agg(F.sum("order_qty").alias("ordered"))
+    ordered = equi_join(materials, listed(master, "codenumber", "group_id"), ["codenumber"])
+    return (
+        union_all(series, ordered)
+        .groupBy("group_id", "week_start")
+        .agg(F.expr("sum(balance) AS balance"), F.expr("coalesce(sum(ordered), 0) AS ordered"))
+        .selectExpr("*", f"balance + sum(ordered) OVER ({BY_WEEK}) AS with_orders")
+        .groupBy("group_id")
+        .agg(
+            F.expr("min(week_start) FILTER (WHERE balance < 0) AS first_short_week"),
+            F.expr("-min(balance) AS needed_qty"),
+            F.expr("sum(ordered) AS ordered_qty"),
+            F.expr("min(week_start) FILTER (WHERE with_orders < 0) AS short_week_with_orders"),
+            F.expr("IF(min(with_orders) < 0, -min(with_orders), 0) AS uncovered_qty"),
+        )
+        .where("needed_qty > 0")
+    )
+
+
 def peg_supply(flows: DataFrame, ledger: DataFrame, horizon: Horizon) -> DataFrame:
     """Serve each week's demand from stock and then from shipments, first come first served.
 

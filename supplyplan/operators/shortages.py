@@ -6,12 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplyplan.functions.calendar import date_array, week_start
+from supplyplan.functions.calendar import date_array, week_start, within
 from supplyplan.operators.attach_rates import PLANNED, clean_rates
-from supplyplan.operators.balances import FORECAST, running_balance, supply_flows
+from supplyplan.operators.balances import FORECAST, Scenario, running_balance, supply_flows, weekly_flows
 from supplyplan.operators.dispo import clean_cells, exports_of, material_weeks
 from supplyplan.operators.dos import item_demand
 from supplyplan.operators.joins import equi_join, not_null
+from supplyplan.operators.ledger import expected_arrivals
 from supplyplan.operators.master import listed, listings
 from supplyplan.operators.reshape import fill_grid
 from supplyplan.settings import Horizon
@@ -93,6 +94,35 @@ def exposure(short: DataFrame, master: DataFrame, rates: DataFrame, month: date)
     )
 
 
+def transit_shortages(
+    export: DataFrame, master: DataFrame, ledger: DataFrame, horizon: Horizon
+) -> DataFrame:
+    """Each group's forecast low points with supply counted when it departs and when it arrives.
+
+    Balances count a shipment in its week of departure, which hides the weeks it spends under way.
+    """
+    flows = weekly_flows(export, master, ledger, horizon, [FORECAST.demand])
+    arrivals = (
+        expected_arrivals(ledger, horizon.first)
+        .where(within("arrival", horizon))
+        .groupBy("group_id", week_start("arrival").alias("week_start"))
+        .agg(F.sum("qty").alias("arriving"))
+    )
+    by_arrival = Scenario(supply="arriving", demand=FORECAST.demand)
+    return (
+        flows.join(arrivals, ["group_id", "week_start"], "left")
+        .fillna({"arriving": 0.0})
+        .withColumns({"balance": running_balance(FORECAST), "on_hand": running_balance(by_arrival)})
+        .groupBy("group_id")
+        .agg(
+            F.expr("min(balance) AS lowest_by_departure"),
+            F.expr("min(week_start) FILTER (WHERE balance < 0) AS short_week_by_departure"),
+            F.expr("min(on_hand) AS lowest_by_arrival"),
+            F.expr("min(week_start) FILTER (WHERE on_hand < 0) AS short_week_by_arrival"),
+        )
+    )
+
+
 def shortage_history(
     exports: DataFrame, master: DataFrame, ledger: DataFrame, dates: Sequence[date], weeks: int
 ) -> DataFrame:

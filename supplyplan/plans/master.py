@@ -23,7 +23,7 @@ def unmapped_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def component_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the master component that a misspelt name in the supplier grid probably means."""
     inputs = Inputs(spark, data_dir)
-    return master_checks.suggest_components(inputs.grids, inputs.master)
+    return master_checks.suggest_names(inputs.grids, inputs.master, "component")
 
 
 def group_families(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyplan.operators import orders
+from supplyplan.operators.master_checks import suggest_names
 from supplyplan.plans.inputs import Inputs
 from supplyplan.plans.reports import ORDERS
 from supplyplan.settings import DEFAULTS, Settings
@@ -31,6 +32,12 @@ def po_line_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.line_problems(inputs.order_lines, inputs.vendor_codes)
 
 
+def vendor_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest the listed vendor that a misspelt name on an order line probably means."""
+    inputs = Inputs(spark, data_dir)
+    return suggest_names(inputs.order_lines, inputs.vendor_codes, "vendor")
+
+
 def po_lead_time_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find order lines wanted sooner than the lead time in force when they were entered."""
     inputs = Inputs(spark, data_dir)

@@ -4,6 +4,7 @@ import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from operator import call
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +14,7 @@ from supplyplan.operators.ledger import label_lines
 from supplyplan.operators.reshape import distinct_dates, pivot_weeks
 from supplyplan.plans.inputs import Inputs
 from supplyplan.schemas import LEDGER_LINE, InputError
+from supplyplan.session import run_concurrently
 from supplyplan.settings import Settings
 from supplyplan.sinks.reports import clustered, publish, write_tables
 from supplyplan.sinks.vendor_files import file_index, write_vendor_files
@@ -75,19 +77,18 @@ def write_allocation(
 ) -> None:
     """Write the allocation in long form and, as ``Sheet1``, with a column per week."""
     mapping = allocation.component_mapping(master, scope)
-    demand = checkpoint(allocation.component_demand(export, mapping, scope))
-    stock = checkpoint(allocation.component_stock(export, mapping, settings.monday, scope))
-    weeks = distinct_dates(demand, "week_start")
-    wide = pivot_weeks(demand, [*scope, "component"], "gross_demand", weeks)
-    write_tables(
-        draft,
-        {
-            "Allocation": allocation.beside_stock(demand, stock, scope),
-            "Sheet1": allocation.beside_stock(wide, stock, scope),
-            "Raw_dispoview": mapped_cells(export, mapping, scope),
-            "Raw_groups": master,
-        },
-    )
+
+    def write_sheets() -> None:
+        demand = checkpoint(allocation.component_demand(export, mapping, scope))
+        stock = checkpoint(allocation.component_stock(export, mapping, settings.monday, scope))
+        wide = pivot_weeks(demand, [*scope, "component"], "gross_demand", distinct_dates(demand, "week_start"))
+        sheets = {"Allocation": demand, "Sheet1": wide}
+        write_tables(draft, {name: allocation.beside_stock(rows, stock, scope) for name, rows in sheets.items()})
+
+    def write_inputs() -> None:
+        write_tables(draft, {"Raw_dispoview": mapped_cells(export, mapping, scope), "Raw_groups": master})
+
+    run_concurrently(draft.spark, call, (write_sheets, write_inputs))
 
 
 def write_orders(

@@ -41,6 +41,12 @@ def system_exposure(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return shortages.exposure(inputs.short_groups(), inputs.master, inputs.rates, settings.month)
 
 
+def shortage_by_arrival(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show how each group's shortage moves when shipments count on arrival instead of departure."""
+    inputs = Inputs(spark, data_dir, settings)
+    return shortages.transit_shortages(inputs.export, inputs.master, inputs.ledger, settings.alert_horizon)
+
+
 def shortage_reach(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Trace how far a shortage can spread to groups that draw on the same materials."""
     inputs = Inputs(spark, data_dir, settings)
@@ -61,6 +67,12 @@ def order_proposals(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return replenishment.propose_orders(inputs.series(settings.horizon), lead_days, settings)
 
 
+def order_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Check whether the order lines entered so far cover each short group, and what is left."""
+    inputs, horizon = Inputs(spark, data_dir, settings), settings.horizon
+    return replenishment.order_coverage(inputs.series(horizon), inputs.order_lines, inputs.master, horizon)
+
+
 def supply_pegging(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Assign stock and shipments to each week's demand, to show which shipments come too late."""
     inputs, horizon = Inputs(spark, data_dir, settings), settings.horizon

@@ -27,13 +27,16 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, batch_bytes: in
     """Read a table's files as they arrive, under its declared schema.
 
     The columns of the files already there are checked first, since a declared schema would turn
-    a missing one into nulls. The braces make the path a pattern, which a single file matches too.
+    a missing one into nulls.
     """
-    if _locate(spark, data_dir, table).children():
+    location = _locate(spark, data_dir, table)
+    if location.children():
         read_table(spark, data_dir, table)
+    # A stream takes a folder or a pattern, so a single file is given as a pattern that matches it.
+    path = f"{data_dir}/{{{table}}}.parquet" if location.is_file() else location.path
     reader = spark.readStream.schema(ddl(TABLES[table])).option("maxBytesPerTrigger", batch_bytes)
     # By default Spark would skip a file that is a week older than the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(f"{data_dir}/{{{table}}}.parquet")
+    return reader.option("maxFileAge", "36500d").parquet(path).select(*TABLES[table])
 
 
 def _locate(spark: SparkSession, data_dir: str, table: str) -> Folder:

@@ -4,6 +4,7 @@ Executors decode each file into parts of a bounded number of rows, and every par
 sheet's header. Finding columns and typing values then need no join and no shuffle.
 """
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark import cloudpickle
@@ -42,18 +43,21 @@ def read_inbox(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_xlsx_files(spark: SparkSession, location: str) -> DataFrame:
-    """XLSX files as an inbox. They are filed as ``<desk number>/<folder>/<name>``; else in desk 0.
+    """XLSX files as an inbox. They are filed as ``<desk>/<folder>/<name>``, or else are desk 0's.
 
-    Spark's file source passes over files of zero bytes, so those are not even listed as faulty.
+    A desk whose folder is not named by a number gets a hash of the name as its id. Spark's file
+    source passes over files of zero bytes, so those are not even listed as faulty.
     """
     files = spark.read.load(
         str(location), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS][xX]"
     )
-    return files.selectExpr(
+    depth = len(re.split("/+", Folder(spark, location).uri))
+    desk = "element_at(steps, -3)"
+    return files.selectExpr("*", "split(path, '/+') AS steps").selectExpr(
         "xxhash64(path) AS file_id",
-        "coalesce(try_cast(try_element_at(split(path, '/'), -3) AS BIGINT), 0) AS desk_id",
-        "element_at(split(path, '/'), -2) AS folder",
-        "element_at(split(path, '/'), -1) AS file_name",
+        f"IF(size(steps) < {depth + 3}, 0, coalesce(try_cast({desk} AS BIGINT), xxhash64({desk}))) AS desk_id",
+        "element_at(steps, -2) AS folder",
+        "element_at(steps, -1) AS file_name",
         "CAST(modificationTime AS TIMESTAMP_NTZ) AS received_at",
         "content AS file_bytes",
     )

@@ -46,6 +46,9 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        return self._file_system.getFileStatus(self._hadoop_path).isFile()
+
     def children(self) -> list[str]:
         """The sorted names in the folder, without the hidden ones; none if it does not exist."""
         if not self.exists():

@@ -2,13 +2,15 @@
 
 import csv
 import io
+import random
 from dataclasses import replace
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 
 from supplyplan.operators import orders
-from supplyplan.plans.orders import purchase_orders
+from supplyplan.plans.orders import purchase_orders, vendor_name_suggestions
 from supplyplan.schemas import InputError
 from supplyplan.settings import DEFAULTS, OrderSettings, Settings
 from supplyplan.sinks.vendor_files import HEADER, file_index, read_vendor_files, write_vendor_files
@@ -89,3 +91,26 @@ def test_a_vendor_that_spans_tasks_keeps_one_header_and_its_order(split_spark, t
 
     read_back = read_vendor_files(folder, file_index(lines, "stamp")).where("vendor_name = 'Hot'")
     assert [parsed(text.encode())[0] for _, text in rows(read_back, "line_no line_text")] == [header, *written]
+
+
+def edit_distance(a: str, b: str) -> int:
+    if not a or not b:
+        return len(a + b)
+    return min(edit_distance(a[1:], b[1:]) + (a[0] != b[0]), edit_distance(a[1:], b) + 1, edit_distance(a, b[1:]) + 1)
+
+
+def test_suggested_vendors_are_those_that_comparing_all_names_finds(spark, tmp_path):
+    names = ["".join(letters) for length in range(4) for letters in product("aAž\N{NO-BREAK SPACE}B", repeat=length)]
+    known = random.Random(6).sample(names, 12)
+    order_lines, codes = (records("vendor", *zip([*listed, None])) for listed in (names * 2, known * 2))
+    plain = {name: name.replace("a", "A").replace("\N{NO-BREAK SPACE}", "") for name in names}
+
+    def suggest(name: str) -> tuple:
+        for distance in (0, 1):
+            near = [other for other in known if edit_distance(plain[name], plain[other]) == distance]
+            if near:
+                return name, min(near), distance, len(near)
+        return name, None, None, 0
+
+    found = vendor_name_suggestions(spark, write_tables(tmp_path, po_lines=order_lines, vendor_codes=codes))
+    assert rows(found) == [suggest(name) for name in sorted(names) if name not in known]

@@ -156,3 +156,11 @@ def test_a_polling_stream_starts_on_an_empty_folder_and_takes_files_as_they_come
             query.processAllAvailable()
             query.stop()
     assert rows(tracked.result(), "line_id") == [(1,)]
+
+
+def test_exports_may_be_stored_in_a_folder_per_date(spark, awkward_dir, tmp_path):
+    exports = spark.read.parquet(f"{awkward_dir}/dispo_export.parquet")
+    exports.write.partitionBy("export_date").parquet(f"{tmp_path}/dispo_export.parquet")
+    write_tables(tmp_path, group_master=awkward_tables(seed=1)["group_master"])
+    for name in ("stream_group_totals", "scheduled_receipts"):
+        assert_as_defined(jobs()[name](spark, tmp_path), name, awkward_dir)

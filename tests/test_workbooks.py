@@ -7,6 +7,7 @@ import pytest
 from supplyplan.plans import workbooks as jobs
 from supplyplan.sources import xlsx
 from supplyplan.sources.layouts import GRID_HEADERS, MASTER_HEADERS
+from supplyplan.sources.workbooks import read_inbox
 from tests.support.compare import rows
 from tests.support.tables import month_cells, write_tables
 from tests.support.workbooks import MAIN, OFFICE, Raw, layout_workbook, workbook
@@ -81,6 +82,14 @@ def test_first_sheets_of_a_folder_of_files_are_read_and_broken_files_reported(sp
     assert rows(faulty, "file_name") == [("cut.xlsx",), ("gap.xlsx",), ("text.xlsx",), ("torn.xlsx",)]
 
 
+def test_files_of_different_desks_never_share_a_desk_id(spark, tmp_path):
+    for desk in ("7", "north", "south", "."):
+        (tmp_path / "2024" / desk / "grid").mkdir(parents=True)
+        (tmp_path / "2024" / desk / "grid" / f"from {desk}.xlsx").write_bytes(workbook({"Tab": []}))
+    desk_ids = dict(rows(read_inbox(spark, tmp_path / "2024").where("folder = 'grid'"), "file_name desk_id"))
+    assert (desk_ids["from 7.xlsx"], desk_ids["from ..xlsx"], len(set(desk_ids.values()))) == (7, 0, 4)
+
+
 def test_a_long_sheet_is_read_whole_across_its_parts(spark, tmp_path):
     count = xlsx.ROWS_PER_BATCH + xlsx.ROWS_PER_PART + 1
     master = layout_workbook("groups", [{"usage_qty": number} for number in range(count)])
