@@ -21,6 +21,14 @@ LINE_STATE = {
     "is_deleted": "boolean",
 }
 
+MILESTONE = {
+    "line_id": "bigint",
+    "edit_id": "bigint",
+    "edited_at": "timestamp_ntz",
+    "status": "string",
+    "supplier": "string",
+}
+
 
 def saved_states(ledger: DataFrame) -> DataFrame:
     """The saved ledger as line states that any edit supersedes."""
@@ -124,9 +132,9 @@ def daily_quality(edits: DataFrame) -> DataFrame:
 
 
 def milestones(edits: DataFrame) -> DataFrame:
-    """The edits that report a departure or a delivery."""
+    """The edits that report a departure or a delivery, each once."""
     reported = edits.where("NOT is_deleted AND status IN ('Shipped', 'Delivered')")
-    return reported.select("line_id", "edit_id", "edited_at", "status", "supplier")
+    return reported.select(*MILESTONE).distinct()
 
 
 def pair_milestones(reported: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ class KeyedTable:
     """A table with one row per key, stored as a full version followed by versions of changes.
 
     An upsert writes only its own rows. Once ``max_changes`` versions of changes have piled up, the
-    next one is written in full, which bounds the work of reading.
+    next one is written in full, which bounds the work of reading. The object sees the versions
+    that were there when it was made, and its own.
     """
 
     def __init__(
@@ -36,18 +37,17 @@ class KeyedTable:
         self.columns = columns
         self.keys = keys
         self.max_changes = max_changes
+        self._versions = folder.children()
 
     def next_version(self) -> int:
         """The number that the next version gets; 0 if the table is new."""
-        names = self.folder.children()
-        return _number(names[-1]) + 1 if names else 0
+        return _next_number(self._versions)
 
     def note(self) -> dict:
         """What the writer of the newest version noted with it."""
-        names = self.folder.children()
-        if not names or not (self.folder / names[-1] / NOTE_FILE).exists():
+        if not self._versions or not (self.folder / self._versions[-1] / NOTE_FILE).exists():
             return {}
-        return json.loads((self.folder / names[-1]).read_text(NOTE_FILE))
+        return json.loads((self.folder / self._versions[-1]).read_text(NOTE_FILE))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were before a version was written."""
@@ -101,7 +101,7 @@ class KeyedTable:
         self.merge(summed(amounts), summed, version)
 
     def _in_effect(self, before: int | None = None) -> list[str]:
-        names = [name for name in self.folder.children() if before is None or _number(name) < before]
+        names = [name for name in self._versions if before is None or _number(name) < before]
         start = max((place for place, name in enumerate(names) if name.endswith("full")), default=0)
         return names[start:]
 
@@ -114,10 +114,12 @@ class KeyedTable:
         return kept.unionByName(changes)
 
     def _write(self, rows: DataFrame, version: int, kind: str, note: Mapping | None) -> None:
-        with (self.folder / f"{_name(version)}-{kind}").staged() as draft:
+        name = f"{_name(version)}-{kind}"
+        with (self.folder / name).staged() as draft:
             rows.selectExpr(*self.columns, f"{version}L AS _version").write.parquet(draft.path)
             if note is not None:
                 draft.write_text(NOTE_FILE, json.dumps(note))
+        self._versions.append(name)
 
 
 class ExportTables:
@@ -131,8 +133,7 @@ class ExportTables:
 
     def load(self, dates: Sequence[date], tables: Mapping[str, DataFrame]) -> None:
         """Store the tables' rows as the whole content of these exports."""
-        names = self.folder.children()
-        with (self.folder / _name(_number(names[-1]) + 1 if names else 0)).staged() as draft:
+        with (self.folder / _name(_next_number(self.folder.children()))).staged() as draft:
 
             def write(name: str) -> None:
                 tables[name].write.partitionBy("export_date").parquet((draft / name).path)
@@ -166,3 +167,7 @@ def _name(version: int) -> str:
 
 def _number(name: str) -> int:
     return int(name[1:].split("-")[0])
+
+
+def _next_number(names: Sequence[str]) -> int:
+    return _number(names[-1]) + 1 if names else 0

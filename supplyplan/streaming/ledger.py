@@ -27,7 +27,7 @@ QUALITY = {
     "invalid_edits": "bigint",
 }
 
-TRACKING = {
+SHIPMENTS = {
     "line_id": "bigint",
     "supplier": "string",
     "shipped_at": "timestamp_ntz",
@@ -81,13 +81,14 @@ def stream_shipment_tracking(
     therefore kept, and the lines that a batch touches are paired afresh.
     """
     job = StreamJob(output_folder(spark, output_dir) / "shipment_tracking", settings.streams)
-    tracking = KeyedTable(job.folder / "shipments", TRACKING, ["line_id"])
+    milestones = KeyedTable(job.folder / "milestones", edits.MILESTONE, ["edit_id"])
+    tracking = KeyedTable(job.folder / "shipments", SHIPMENTS, ["line_id"])
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
-        job.append("milestones", edits.milestones(batch), batch_no)
-        reported = job.folder.read_table("milestones")
-        touched = reported.where(f"batch_no = {batch_no}").select("line_id").distinct()
-        tracking.upsert(edits.pair_milestones(rows_with_keys(reported, touched)), batch_no)
+        reported = checkpoint(edits.milestones(batch))
+        milestones.upsert(reported, batch_no)
+        of_touched_lines = rows_with_keys(milestones.read(), reported.select("line_id").distinct())
+        tracking.upsert(edits.pair_milestones(of_touched_lines), batch_no)
 
     job.run(job.read(data_dir, "ledger_edits"), on_batch)
     return tracking.read()

@@ -36,7 +36,7 @@ CRASH_POINTS = (
     "totals/v0000000001-changes",
     "sent/batch00000001",
     "invalid_edits/batch_no=1",
-    "milestones/batch_no=1",
+    "milestones/v0000000001-changes",
     "ledger/v0000000002-changes",
     "register/v0000000001-changes",
 )
