@@ -55,7 +55,7 @@ def desk_supply_ledger(
     """Publish every desk's new shipment ledger from its supplier and master workbooks."""
     report = DeskReport(reports.SUPPLY, ["grid", "groups"], _supply)
     folder = report.publish(spark, data_dir, output_dir, settings)
-    return folder.read_table("supply_confirmed", "supply_requested").drop(*TRACKING)
+    return folder.read_table(*reports.LEDGER_TABLES).drop(*TRACKING)
 
 
 def desk_forecast_check(
@@ -113,8 +113,8 @@ def _supply(desks: DeskInputs, draft: Folder) -> None:
     (master,) = desks.tables("group_master")
     lines = supply.new_ledger_lines(grid_cells(desks.parts), master, desks.settings, DESK)
     shown = lines.select(*DESK, "source_file", "row_no", *LEDGER_LINE)
-    ordered = checkpoint(clustered(shown, *DESK, "row_no", "etd"))
-    write_tables(draft, {**reports.ledger_sheets(ordered, "supply"), "INFO": desks.source_files("grid")})
+    sheets = clustered(reports.by_kind(shown, reports.LEDGER_TABLES), "table", *DESK, "row_no", "etd")
+    write_tables(draft, {reports.LEDGER_TABLES: sheets, "INFO": desks.source_files("grid")})
 
 
 def _forecast_check(desks: DeskInputs, draft: Folder) -> None:

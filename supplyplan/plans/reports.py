@@ -25,6 +25,10 @@ log = logging.getLogger(__name__)
 # How many vendors without a code a message names; a table lists them all.
 VENDORS_NAMED = 10
 
+# The tables for each kind of line in a new ledger and in the balance report.
+LEDGER_TABLES = ("supply_confirmed", "supply_requested")
+SUPPLY_TABLES = ("Supply_confirmed", "Supply_requested", "Supply_other")
+
 
 @dataclass(frozen=True)
 class Report:
@@ -47,9 +51,10 @@ class Report:
         return folder.read_table(*self.results[result])
 
 
-def ledger_sheets(lines: DataFrame, prefix: str) -> dict[str, DataFrame]:
-    """Ledger lines as one table per kind."""
-    return {f"{prefix}_{kind}": lines.where(f"kind = '{kind}'") for kind in supply.KIND_MARKS}
+def by_kind(lines: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """Ledger lines with their ``table``: the first if confirmed, the second if requested, else the last."""
+    cases = f"WHEN 'confirmed' THEN '{tables[0]}' WHEN 'requested' THEN '{tables[1]}' ELSE '{tables[-1]}'"
+    return lines.selectExpr("*", f"CASE kind {cases} END AS `table`")
 
 
 def write_overview(
@@ -68,7 +73,7 @@ def write_overview(
             "Supply": clustered(shipments, *group, "line_id", "codenumber"),
         },
     )
-    counted = dict(zip(("bom_rows", "dispo_rows", "supply_rows"), written.values()))
+    counted = {"bom_rows": written["Bom"], "dispo_rows": written["Dispo_data"], "supply_rows": written["Supply"]}
     draft.write_table("Groups", overview.index_with_counts(master, counted, scope))
 
 
@@ -138,21 +143,19 @@ def _first_names(vendors: DataFrame) -> str:
 def _supply(inputs: Inputs, draft: Folder) -> None:
     lines = supply.new_ledger_lines(supply.grid_departures(inputs.grid), inputs.master, inputs.settings)
     supply.require_week(inputs.grid, inputs.settings.monday)
-    sheets = ledger_sheets(lines.select("row_id", "source_file", *LEDGER_LINE), "supply")
-    write_tables(draft, {**sheets, "INFO": supply.source_files(inputs.grid)})
+    sheets = by_kind(lines.select("row_id", "source_file", *LEDGER_LINE), LEDGER_TABLES)
+    write_tables(draft, {LEDGER_TABLES: sheets, "INFO": supply.source_files(inputs.grid)})
 
 
 def _balances(inputs: Inputs, draft: Folder) -> None:
     export, master, ledger = inputs.export, inputs.master, inputs.ledger
-    lines = label_lines(ledger, master)
     write_tables(
         draft,
         {
             "Groups_balances": balances.project_balances(export, master, ledger, inputs.settings),
             "SAP_supply": balances.scheduled_receipts(export, master),
             "All_data": balances.cells_with_groups(export, master),
-            **ledger_sheets(lines, "Supply"),
-            "Supply_other": lines.where(f"kind NOT IN {tuple(supply.KIND_MARKS)}"),
+            SUPPLY_TABLES: by_kind(label_lines(ledger, master), SUPPLY_TABLES),
             "Groups": master,
         },
     )
@@ -196,18 +199,14 @@ def _orders(inputs: Inputs, draft: Folder) -> None:
     write_orders(draft, coded, inputs.settings)
 
 
-SUPPLY = Report(
-    "new_Components_supply_{0.week_stamp}",
-    _supply,
-    {"supply_ledger": ["supply_confirmed", "supply_requested"]},
-)
+SUPPLY = Report("new_Components_supply_{0.week_stamp}", _supply, {"supply_ledger": LEDGER_TABLES})
 BALANCES = Report(
     "Report_groups_dispoview_{0.minute_stamp}",
     _balances,
     {
         "group_balances": ["Groups_balances"],
         "scheduled_receipts": ["SAP_supply"],
-        "balance_supply_sheets": ["Supply_confirmed", "Supply_requested", "Supply_other"],
+        "balance_supply_sheets": SUPPLY_TABLES,
     },
 )
 OVERVIEW = Report(

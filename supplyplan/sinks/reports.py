@@ -26,10 +26,21 @@ def publish(folder: Folder, write: Callable[[Folder], object]) -> Folder:
     return folder
 
 
-def write_tables(draft: Folder, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write tables side by side and return each as read back."""
-    written = run_concurrently(draft.spark, lambda name: draft.write_table(name, tables[name]), tables)
-    return dict(zip(tables, written))
+def write_tables(draft: Folder, tables: Mapping[str | tuple[str, ...], DataFrame]) -> dict[str, DataFrame]:
+    """Write tables side by side and return the single ones as read back.
+
+    Rows given under several names are split among them, as by ``Folder.write_split``.
+    """
+    written = {}
+
+    def write(name: str | tuple[str, ...]) -> None:
+        if isinstance(name, tuple):
+            draft.write_split(name, tables[name])
+        else:
+            written[name] = draft.write_table(name, tables[name])
+
+    run_concurrently(draft.spark, write, tables)
+    return written
 
 
 def publish_tables(folder: Folder, tables: Callable[[], Mapping[str, DataFrame]]) -> Folder:

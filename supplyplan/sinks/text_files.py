@@ -5,6 +5,7 @@ grows with the number of files. Tasks reach the folder through ``pyarrow.fs`` in
 """
 
 import io
+import logging
 import posixpath
 import uuid
 from collections.abc import Iterator
@@ -12,13 +13,16 @@ from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from supplyplan.operators.joins import spread
+from supplyplan.operators.joins import spread, union_all
+from supplyplan.sinks.reports import clustered
 from supplyplan.storage import Folder
 
+log = logging.getLogger(__name__)
+
 # The most that one task copies into a single file.
 MAX_FILE_BYTES = 4 * 2**30
 BUFFER_BYTES = 8 * 2**20
@@ -31,14 +35,27 @@ def write_text_files(
 
     The lines are cut into even ranges, so a large file is sorted and rendered by many tasks, and
     only finished bytes are put together. A file beyond ``max_file_bytes`` is not put together: its
-    name is that of a folder whose parts, in order, are the file.
+    name is that of a folder whose parts, in order, are the file. On a file system that PyArrow
+    cannot reach, every file is left as such a folder, named ``file=<name>``.
     """
-    with folder.staged() as draft, draft.scratch() as spool:
+    with folder.staged() as draft:
+        draft.create()
+        if _is_reachable(draft):
+            _write_named(lines, draft, header, max_file_bytes)
+        else:
+            log.warning("PyArrow cannot reach %s, so each file is left as a folder of parts", folder)
+            headers = lines.select("file", F.lit(header).alias("text")).distinct()
+            parts = clustered(union_all(headers, lines), "file", "place").select("file", "text")
+            parts.write.mode("append").partitionBy("file").text(draft.path, lineSep="\n")
+
+
+def _write_named(lines: DataFrame, folder: Folder, header: str, max_file_bytes: int) -> None:
+    with folder.scratch() as spool:
         spool.create()
-        ordered = lines.repartitionByRange("file", "place").sortWithinPartitions("file", "place")
-        pieces = _spool_pieces(ordered.select("file", "place", "text"), _arrow_uri(spool))
+        ordered = clustered(lines, "file", "place").select("file", "place", "text")
         targets = (
-            pieces.selectExpr(
+            _spool_pieces(ordered, _arrow_uri(spool))
+            .selectExpr(
                 "*",
                 "row_number() OVER (PARTITION BY file ORDER BY place) AS piece_no",
                 f"sum(length) OVER (PARTITION BY file) <= {max_file_bytes} AS is_whole",
@@ -48,7 +65,7 @@ def write_text_files(
             .groupBy("target")
             .agg(F.expr("sort_array(collect_list(struct(piece_no, spooled, start, length))) AS pieces"))
         )
-        _join_pieces(targets, _arrow_uri(draft), _arrow_uri(spool), f"{header}\n".encode())
+        _join_pieces(targets, _arrow_uri(folder), _arrow_uri(spool), f"{header}\n".encode())
 
 
 def _arrow_uri(folder: Folder) -> str:
@@ -56,6 +73,15 @@ def _arrow_uri(folder: Folder) -> str:
     return f"{'s3' if scheme == 's3a' else scheme}:{rest}"
 
 
+def _is_reachable(folder: Folder) -> bool:
+    """Whether PyArrow sees a folder that Spark has made."""
+    try:
+        files, path = FileSystem.from_uri(_arrow_uri(folder))
+        return files.get_file_info(path).type == FileType.Directory
+    except (pa.ArrowException, OSError):
+        return False
+
+
 def _spool_pieces(ordered: DataFrame, spool_uri: str) -> DataFrame:
     """Have each task write its lines to one spool file, and list where each file's piece lies.
 

@@ -56,7 +56,7 @@ def read_vendor_files(folder: Folder, index: DataFrame) -> DataFrame:
     puts a space, a lone quote and a line feed in a row. Splitting there lets many tasks read a file.
     """
     chunks = folder.spark.read.text(folder.path, lineSep=' "\n', recursiveFileLookup=True).selectExpr(
-        r"replace(regexp_extract(_metadata.file_path, r'.*/(PO_[^/]*\.csv)', 1), '%20', ' ') AS file_name",
+        r"replace(regexp_extract(_metadata.file_path, r'.*[/=](PO_[^/]*\.csv)', 1), '%20', ' ') AS file_name",
         "struct(_metadata.file_name, _metadata.file_block_start) AS split",
         "monotonically_increasing_id() AS place",
         """value || ' "' AS text""",

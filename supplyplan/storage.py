@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 
@@ -66,6 +66,16 @@ class Folder:
         rows.write.parquet((self / name).path)
         return self.spark.read.schema(rows.schema).parquet((self / name).path)
 
+    def write_split(self, names: Sequence[str], rows: DataFrame) -> None:
+        """Write several new Parquet tables in one pass; each row's column ``table`` names its own."""
+        with self.scratch() as parts:
+            rows.write.partitionBy("table").parquet(parts.path)
+            for name in names:
+                if (parts / f"table={name}").exists():
+                    (parts / f"table={name}")._rename_to(self / name)
+                else:
+                    self.write_table(name, rows.drop("table").limit(0))
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open((self / name)._hadoop_path)
         try:
@@ -97,10 +107,13 @@ class Folder:
         """
         with self.parent.scratch() as draft:
             yield draft
-            if self.exists():
-                raise FileExistsError(f"{self} was published by another run")
-            if not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
-                raise OSError(f"cannot rename {draft} to {self}")
+            draft._rename_to(self)
+
+    def _rename_to(self, target: "Folder") -> None:
+        if target.exists():
+            raise FileExistsError(f"{target} was written by another run")
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"cannot rename {self} to {target}")
 
 
 def shared_folder(spark: SparkSession) -> Folder:

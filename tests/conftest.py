@@ -35,6 +35,7 @@ def split_spark(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.crossJoin.enabled", "false")
     session.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
     return session
 

@@ -1,6 +1,7 @@
 """Builds XLSX files for the tests."""
 
 import io
+import re
 import zipfile
 from datetime import date
 from xml.sax.saxutils import escape, quoteattr
@@ -30,7 +31,7 @@ def workbook(sheets: dict[str, list[list]], replace: dict[str, str | None] | Non
     custom = dict(enumerate(CUSTOM_FORMATS, start=164))
     formats = "".join(f'<numFmt numFmtId="{n}" formatCode={quoteattr(code)}/>' for n, code in custom.items())
     styles = "".join(f'<xf numFmtId="{n}"/>' for n in (0, 14, *custom))
-    shared = "".join(f"<si><t>{escape(text).replace(chr(13), '_x000D_')}</t></si>" for text in strings)
+    shared = "".join(f"<si><t>{_stored(text)}</t></si>" for text in strings)
     members |= {
         "_rels/.rels": _links([("book", "officeDocument", "xl/workbook.xml")]),
         "xl/_rels/workbook.xml.rels": _links(links),
@@ -61,6 +62,12 @@ def layout_workbook(folder: str, *sheet_rows: list[dict], periods: list = ()) ->
     return workbook({sheet.name or "Export": table_sheet(sheet, rows, periods) for sheet, rows in sheets})
 
 
+def _stored(text: str) -> str:
+    """Text as a workbook holds it: what XML cannot carry, or looks like its stand-in, as ``_xHHHH_``."""
+    unsafe = r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9a-fA-F]{4})"
+    return escape(re.sub(unsafe, lambda found: f"_x{ord(found[0]):04X}_", text))
+
+
 def _part(tag: str, content: str) -> str:
     return f'<{tag} xmlns="{MAIN}">{content}</{tag}>'
 

@@ -10,12 +10,12 @@ from itertools import product
 import pytest
 
 from supplyplan.operators import orders
-from supplyplan.plans.orders import purchase_orders, vendor_name_suggestions
+from supplyplan.plans.orders import purchase_orders, vendor_file_lines, vendor_name_suggestions
 from supplyplan.schemas import InputError
 from supplyplan.settings import DEFAULTS, OrderSettings, Settings
 from supplyplan.sinks.vendor_files import HEADER, file_index, read_vendor_files, write_vendor_files
 from supplyplan.storage import Folder
-from tests.support.compare import rows
+from tests.support.compare import assert_as_defined, rows
 from tests.support.tables import frame, records, write_tables
 
 SETTINGS = Settings(run_at=datetime(2024, 1, 10, 9, 5), orders=OrderSettings(*"abcdef"))
@@ -114,3 +114,9 @@ def test_suggested_vendors_are_those_that_comparing_all_names_finds(spark, tmp_p
 
     found = vendor_name_suggestions(spark, write_tables(tmp_path, po_lines=order_lines, vendor_codes=codes))
     assert rows(found) == [suggest(name) for name in sorted(names) if name not in known]
+
+
+def test_uploads_are_whole_on_a_file_system_that_only_spark_can_reach(split_spark, awkward_dir, tmp_path):
+    split_spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.orders.link./out", tmp_path.as_uri())
+    lines = vendor_file_lines(split_spark, awkward_dir, "viewfs://orders/out")
+    assert_as_defined(lines, "vendor_file_lines", awkward_dir)

@@ -1,11 +1,16 @@
 """Calendars, grids, attach rates, forecasts and bills of materials, on cases worked out by hand."""
 
+import re
 from datetime import date, datetime
+from decimal import Decimal
+from itertools import product
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from supplyplan.functions import calendar
+from supplyplan.functions.cells import is_quantity, whole_quantity
 from supplyplan.operators import attach_rates, dos, overview, supply
 from supplyplan.settings import Horizon, Settings
 from tests.support.compare import rows
@@ -45,6 +50,18 @@ def test_a_horizon_must_start_on_a_monday():
         Horizon(date(2024, 10, 15), 4)
 
 
+def test_every_short_text_is_read_as_a_quantity_exactly_when_it_is_one(spark):
+    texts = ["".join(letters) for length in range(6) for letters in product("07'-+. ,", repeat=length)]
+    texts += ["9" * 12, "9" * 13, "-999'999'999'999.999", "1\n", "1\N{NO-BREAK SPACE}"]
+    expected = {}
+    for text in texts:
+        number = text.replace("'", "").strip(" ") or "0"
+        if re.fullmatch(r"[+-]?[0-9]{1,12}(\.[0-9]+)?", number):
+            expected[text] = int(Decimal(number))
+    readable = spark.createDataFrame(pa.table({"val": texts})).where(is_quantity("val"))
+    assert dict(readable.select("val", whole_quantity("val")).collect()) == expected
+
+
 def test_only_marked_rows_of_the_factory_and_listed_components_become_ledger_lines(spark):
     def weeks(*values):
         return list(zip(["2024-01-01", "2024-01-08", "2024-01-15"], values))

@@ -65,6 +65,19 @@ def test_each_report_has_its_folder_and_tables(resumed):
     assert {folder.name: " ".join(names_in(folder)) for folder in resumed[0].iterdir()} == PUBLISHED
 
 
+@pytest.mark.parametrize(
+    "table, kind",
+    [
+        ("new_Components_supply_CW42_2024/supply_confirmed", "confirmed"),
+        ("new_Components_supply_CW42_2024/supply_requested", "requested"),
+        ("Report_groups_dispoview_16102024_2000/Supply_requested", "requested"),
+        ("Report_groups_dispoview_16102024_2000/Supply_other", "outlook"),
+    ],
+)
+def test_each_ledger_table_holds_one_kind(resumed, table, kind):
+    assert pq.read_table(resumed[0] / table)["kind"].unique().to_pylist() == [kind]
+
+
 def test_the_wide_allocation_sheet_holds_the_long_rows_in_time_order(resumed, awkward_dir):
     sheet = pq.read_table(resumed[0] / "EMS_forecast_16102024" / "Sheet1")
     weeks = [name[1:].split("_") for name in sheet.column_names[2:]]

@@ -3,6 +3,8 @@
 from datetime import date, datetime
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from supplyplan.plans import workbooks as jobs
 from supplyplan.sources import xlsx
@@ -45,6 +47,23 @@ def test_cell_values(cell, expected):
     assert (row_no, cells) == (2, [None, expected, (None, 1.0, None)])
 
 
+TEXTS = st.text(min_size=1) | st.sampled_from(["_x000D_", "_x005F_x0041_", "_xD83D_"])
+VALUES = st.none() | TEXTS | st.dates() | st.floats(allow_nan=False, allow_infinity=False)
+
+
+@settings(deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
+@given(st.lists(st.lists(VALUES, max_size=30), max_size=4))
+def test_any_sheet_survives_being_written_and_read(sheet):
+    read = {
+        (row_no, column_no): next(value for value in cell if value is not None)
+        for row_no, cells in xlsx.Workbook(workbook({"Tab": sheet})).rows("Tab")
+        for column_no, cell in enumerate(cells, start=1)
+        if cell
+    }
+    written = {(r, c): value for r, row in enumerate(sheet, start=1) for c, value in enumerate(row, start=1)}
+    assert read == {place: value for place, value in written.items() if value is not None}
+
+
 def test_cells_without_addresses_follow_one_another_and_days_may_count_from_1904():
     book = f"""<workbook xmlns="{MAIN}" xmlns:r="{OFFICE}"><workbookPr date1904="1"/>
                <sheets><sheet name="Tab" r:id="tab1"/></sheets></workbook>"""
