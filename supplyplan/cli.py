@@ -14,7 +14,7 @@ from supplyplan.catalog import jobs
 from supplyplan.plans.reports import REPORTS
 from supplyplan.plans.weekly_run import ReportsFailed
 from supplyplan.schemas import InputError
-from supplyplan.session import build_session
+from supplyplan.session import build_session, fit_shuffles
 from supplyplan.settings import DEFAULTS, OrderSettings, Settings, StreamSettings
 
 # Options that a job gets only if it has a parameter of that name.
@@ -36,8 +36,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     given = {name: getattr(options, name, None) for name in JOB_OPTIONS} | {"settings": _settings(options)}
     accepted = inspect.signature(job).parameters
     keywords = {name: value for name, value in given.items() if name in accepted and value is not None}
+    spark = build_session(options.master)
+    fit_shuffles(spark, options.data_dir)
     try:
-        _deliver(job(build_session(options.master), options.data_dir, **keywords), options)
+        _deliver(job(spark, options.data_dir, **keywords), options)
     except (InputError, ReportsFailed) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1

@@ -12,6 +12,7 @@ from supplyplan.settings import Horizon
 from supplyplan.storage import checkpoint
 
 PROFILES_PER_TASK = 50_000
+MIN_TASKS = 8
 
 
 def demand_profiles(export: DataFrame, horizon: Horizon) -> DataFrame:
@@ -40,7 +41,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5, seed: int = 1) -> D
     if count == 0:
         return profiles.selectExpr("* EXCEPT (profile)", "0 AS cluster_id", "0D AS distance")
     vectors = profiles.withColumn("features", array_to_vector("profile"))
-    tasks = count // PROFILES_PER_TASK + 1
+    tasks = max(count // PROFILES_PER_TASK, MIN_TASKS)
     laid_out = vectors.repartition(tasks, "codenumber").sortWithinPartitions("codenumber")
     # Unlike the block solver, the row solver copes with fewer distinct profiles than clusters.
     k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=2e-3, solver="row", predictionCol="cluster_id")

@@ -80,7 +80,10 @@ def backlog(export: DataFrame, horizon: Horizon) -> DataFrame:
 
 
 def plan_changes(exports: DataFrame, dates: Sequence[date], weeks: int) -> DataFrame:
-    """How each material's gross demand moved between consecutive exports of ``weeks`` weeks."""
+    """How each material's gross demand moved between consecutive exports of ``weeks`` weeks.
+
+    ``dates`` are those of the exports, in order.
+    """
     demand = material_weeks(clean_cells(exports), ["gross_demand"], ["export_date"])
     # A row is the current side of its own export's comparison and the previous side of the next.
     sides = """stack(2, export_date, get(dates, place - 2), 0L, gross_demand,
@@ -108,7 +111,10 @@ def plan_changes(exports: DataFrame, dates: Sequence[date], weeks: int) -> DataF
 
 
 def accuracy_by_lag(exports: DataFrame, master: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """Per group and lag: demand as planned weeks ahead against demand shown when the week came."""
+    """Per group and lag: demand as planned weeks ahead against demand shown when the week came.
+
+    ``dates`` are those of the exports. How many ``pairs`` of them have a lag is the same for all groups.
+    """
     cells = clean_cells(exports, [day for day in dates if day.weekday() == 0])
     demand = material_weeks(cells.where("export_date <= week_start"), ["gross_demand"], ["export_date"])
     weeks = (

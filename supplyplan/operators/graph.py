@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyplan.operators.joins import equi_join, union_all
+from supplyplan.operators.ordering import number_rows
 from supplyplan.storage import checkpoint, scratch_tables
 
 EDGES_PER_BLOCK = 500_000
@@ -38,13 +39,12 @@ def nearest_sources(
 ) -> DataFrame:
     """Each ``node`` that a source node reaches, its ``distance`` and the first nearest ``source``.
 
-    Edges are cut into blocks in the order of their components, so that only a component that is
-    large or lies on a cut takes more than one pass: a pass spreads distances within each block,
-    and the next starts from the improved nodes that lie in several blocks.
+    A pass spreads distances within blocks of edges, and the next starts from the improved nodes
+    that lie in several blocks. Only a component larger than a block takes more than one pass.
     """
     with scratch_tables(edges.sparkSession) as save:
         edges = save(edges)
-        blocks = save(_cut_into_blocks(edges, edges.count() // edges_per_block + 1))
+        blocks = save(_cut_into_blocks(edges, edges_per_block))
         homes = blocks.selectExpr("block", "explode(array(a, b)) AS node").distinct()
         shared = homes.groupBy("node").count().where("count > 1")
         best = frontier = save(sources.selectExpr("node", "0 AS distance", "node AS source"))
@@ -103,11 +103,14 @@ def _merge_within_batches(links: DataFrame) -> DataFrame:
     return links.sortWithinPartitions("root").mapInPandas(merge, "node string, root string")
 
 
-def _cut_into_blocks(edges: DataFrame, count: int) -> DataFrame:
+def _cut_into_blocks(edges: DataFrame, edges_per_block: int) -> DataFrame:
+    """Deal whole components out to blocks; the surplus of a large one gets blocks of its own."""
+    count = max(edges.count() // edges_per_block + 1, edges.sparkSession.sparkContext.defaultParallelism)
     roots = connected_components(edges).withColumnRenamed("node", "a")
-    placed = equi_join(edges, roots, ["a"], "left")
-    cut = placed.repartitionByRange(count, F.coalesce("root", "a"), "a", "b")
-    return cut.selectExpr("spark_partition_id() AS block", "a", "b")
+    rooted = equi_join(edges, roots, ["a"], "left").withColumn("root", F.coalesce("root", "a"))
+    piece = f"(place - 1) div {edges_per_block}"
+    block = f"IF({piece} = 0, pmod(xxhash64(root), {count}), xxhash64(root, {piece})) AS block"
+    return number_rows(rooted, ["root"], ["a", "b"], "place").selectExpr(block, "a", "b")
 
 
 def _spread_within_blocks(blocks: DataFrame, seeds: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from supplyplan.storage import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -15,7 +17,8 @@ SPARK_CONF = {
     # Joins on a hot key rely on adaptive execution to split its partition.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A sheet row unpivots into dozens of cells, so even small files are worth splitting.
+    # A sheet row unpivots into dozens of cells, so files and hot keys are worth splitting early.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.files.openCostInBytes": "262144",
     # A task sees few exports, so it can write them side by side without sorting its cells first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
@@ -35,6 +38,10 @@ SPARK_CONF = {
 
 LOCAL_CONF = {"spark.sql.shuffle.partitions": str(os.cpu_count())}
 
+# The largest shuffles are about twice the size of the data folder.
+INPUT_BYTES_PER_PARTITION = 64 * 2**20
+MAX_SHUFFLE_PARTITIONS = 200_000
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's settings; ``conf`` adds to them or overrides them."""
@@ -43,6 +50,16 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def fit_shuffles(spark: SparkSession, data_dir: str) -> None:
+    """Raise the session's number of shuffle partitions to what the size of a data folder calls for.
+
+    Adaptive execution merges partitions that turn out small, but it cannot add any.
+    """
+    needed = min(Folder(spark, data_dir).size() // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+    if needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set("spark.sql.shuffle.partitions", needed)
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -17,7 +17,7 @@ from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from supplyplan.operators.joins import spread, union_all
+from supplyplan.operators.joins import union_all
 from supplyplan.sinks.reports import clustered
 from supplyplan.storage import Folder
 
@@ -61,7 +61,7 @@ def _write_named(lines: DataFrame, folder: Folder, header: str, max_file_bytes:
                 f"sum(length) OVER (PARTITION BY file) <= {max_file_bytes} AS is_whole",
             )
             .withColumn("target", F.expr("IF(is_whole, file, format_string('%s/part-%08d', file, piece_no))"))
-            .transform(spread, "target")
+            .repartition(folder.spark.sparkContext.defaultParallelism, "target")
             .groupBy("target")
             .agg(F.expr("sort_array(collect_list(struct(piece_no, spooled, start, length))) AS pieces"))
         )

@@ -49,6 +49,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._file_system.getFileStatus(self._hadoop_path).isFile()
 
+    def size(self) -> int:
+        """The bytes of all files below the folder; 0 if it does not exist."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength() if self.exists() else 0
+
     def children(self) -> list[str]:
         """The sorted names in the folder, without the hidden ones; none if it does not exist."""
         if not self.exists():

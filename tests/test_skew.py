@@ -12,7 +12,9 @@ from supplyplan.operators.backtest import backtest_predictors
 from supplyplan.operators.joins import equi_join, fan_out
 from supplyplan.operators.ordering import latest, scan_in_order, top_rows
 from supplyplan.plans.inputs import Inputs
+from supplyplan.session import fit_shuffles
 from supplyplan.settings import DEFAULTS, add_months
+from supplyplan.storage import Folder
 from tests.support.compare import rows
 from tests.support.tables import frame, month_cells, records
 
@@ -110,3 +112,10 @@ def test_the_balance_plan_prunes_its_scans_and_stays_in_the_jvm(spark, sample_da
     plan = capsys.readouterr().out
     assert "EqualTo(export_date,2024-10-14)" in plan and "GreaterThanOrEqual(etd,2024-10-14)" in plan
     assert not re.search("comment_text|vendor_name|Python|Cartesian|NestedLoop|SinglePartition", plan)
+
+
+@pytest.mark.parametrize("size, partitions", [(10**6, 40), (2**40, 16_384), (10**14, 200_000)])
+def test_shuffles_grow_with_the_data(skewed_spark, monkeypatch, size, partitions):
+    monkeypatch.setattr(Folder, "size", lambda folder: size)
+    fit_shuffles(skewed_spark, "/data")
+    assert int(skewed_spark.conf.get("spark.sql.shuffle.partitions")) == partitions
