@@ -112,7 +112,10 @@ def _join_pieces(targets: DataFrame, folder_uri: str, spool_uri: str, header: by
         files, folder = FileSystem.from_uri(folder_uri)
         _, spool = FileSystem.from_uri(spool_uri)
         for target, pieces in rows:
-            if files.get_file_info(f"{folder}/{target}").is_file:
+            found = files.get_file_info(f"{folder}/{target}")
+            if found.is_file:
+                if found.size != sum(piece.length + len(header) * (piece.piece_no == 1) for piece in pieces):
+                    raise FileExistsError(f"this file system cannot tell {target} from another file's name")
                 continue
             unnamed = f"{spool}/{uuid.uuid4().hex}"
             with files.open_output_stream(unnamed) as whole:
