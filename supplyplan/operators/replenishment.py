@@ -18,8 +18,10 @@ from supplyplan.storage import checkpoint
 
 BY_WEEK = "PARTITION BY group_id ORDER BY week_start"
 
-# Pegging subtracts running totals from one another, where doubles would leave slivers.
-EXACT_QUANTITY = "DECIMAL(30, 10)"
+# Pegging subtracts running totals from one another, where doubles would leave slivers. It sums with
+# a spare decimal place, since Spark gives one up when it adds totals of full precision.
+EXACT_QUANTITY = "DECIMAL(29, 9)"
+EXACT_SUMMAND = "DECIMAL(30, 10)"
 
 
 def group_lead_times(export: DataFrame, master: DataFrame) -> DataFrame:
@@ -104,7 +106,7 @@ def peg_supply(flows: DataFrame, ledger: DataFrame, horizon: Horizon) -> DataFra
         union_all(shipments, others).withColumn("qty", F.col("qty").cast(EXACT_QUANTITY)),
         ["group_id"],
         ["turn", "etd", "line_id"],
-        totals={"source_end": "qty"},
+        totals={"source_end": f"CAST(qty AS {EXACT_SUMMAND})"},
     ).withColumn("source_end", F.col("source_end").cast(EXACT_QUANTITY))
     overlap = "least(source_end, demand_end) - greatest(source_end - qty, demand_start)"
     late = F.greatest(F.datediff(week_start("etd"), "demand_week") / 7, F.lit(0)).cast("int")

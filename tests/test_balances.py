@@ -114,6 +114,15 @@ def test_pegging_leaves_no_slivers_of_fractional_shipments(spark, export):
     ]
 
 
+def test_a_shipment_with_many_decimals_does_not_leak_into_a_week_already_served(spark, export):
+    quantities = [("G1", WEEK_1, 20), ("G1", WEEK_2, 1 / 3)]
+    lines = frame(spark, "shipment_ledger", records("group_id etd qty", *quantities))
+    little_stock = export.where("NOT (codenumber = 'N1' AND figure = 'Stock')")
+    series = balances.forecast_series(little_stock, master(spark), lines, SETTINGS.horizon)
+    pegs = replenishment.peg_supply(series, lines, SETTINGS.horizon).where("line_id = 2")
+    assert rows(pegs, "demand_week qty") == [(WEEK_2, pytest.approx(1 / 3))]
+
+
 def test_healthy_stock_covers_coming_demand_and_its_unevenness(spark, export, ledger):
     four_weeks_lead = export.withColumn("planned_deliv_days", F.lit(28))
     healthy = replenishment.healthy_stock(
