@@ -134,7 +134,7 @@ def shortage_history(
     keys = ["export_date", "group_id"]
     every_export = F.explode(date_array(dates)).alias("export_date")
     in_horizon = F.datediff("week_start", week_start("export_date")).between(0, 7 * weeks - 1)
-    cells = clean_cells(exports_of(exports, *dates)).where(in_horizon)
+    cells = clean_cells(exports_of(exports, *dates)).where("qty <> 0").where(in_horizon)
     figures = equi_join(
         material_weeks(cells, ["stock", FORECAST.demand], ["export_date"]),
         listings(master).select("codenumber", "group_id"),

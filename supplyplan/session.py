@@ -13,7 +13,19 @@ from supplyplan.storage import Folder
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SPARK_CONF = {
+# Settings that can only be made when the session starts.
+START_CONF = {
+    # Reports share many stages, and the default cache forgets their compiled code within one run.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+# Settings that apply unless the cluster or the caller makes them otherwise.
+TUNING = {
     # Joins on a hot key rely on adaptive execution to split its partition.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -26,17 +38,10 @@ SPARK_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Reports share many stages, and the default cache forgets their compiled code within one run.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
-LOCAL_CONF = {"spark.sql.shuffle.partitions": str(os.cpu_count())}
+LOCAL_TUNING = {"spark.sql.shuffle.partitions": str(os.cpu_count())}
 
 # The largest shuffles are about twice the size of the data folder.
 INPUT_BYTES_PER_PARTITION = 64 * 2**20
@@ -45,9 +50,14 @@ MAX_SHUFFLE_PARTITIONS = 200_000
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's settings; ``conf`` adds to them or overrides them."""
-    local = LOCAL_CONF if master and master.startswith("local") else {}
-    builder = SparkSession.builder.appName("supplyplan").config(map={**SPARK_CONF, **local, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("supplyplan").config(map={**START_CONF, **(conf or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    given = spark.sparkContext.getConf()
+    local = LOCAL_TUNING if spark.sparkContext.master.startswith("local") else {}
+    for key, value in (TUNING | local).items():
+        if not given.contains(key) and key not in (conf or {}):
+            spark.conf.set(key, value)
+    return spark
 
 
 def fit_shuffles(spark: SparkSession, data_dir: str) -> None:
