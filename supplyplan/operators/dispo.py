@@ -112,8 +112,8 @@ def material_weeks(
 ) -> DataFrame:
     """The measures per material and week.
 
-    Reports start from this sum, so that a material bought under very many contracts is down to
-    one row per week before it is shuffled or joined.
+    Reports start from this sum, so that a material bought under very many frame contracts is
+    down to one row per week before it is shuffled or joined.
     """
     keys = [*scope, "codenumber", "week_start"]
     return total_measures(not_null(cells, "codenumber"), keys, measures)

@@ -140,6 +140,12 @@ def _first_names(vendors: DataFrame) -> str:
     return ", ".join(repr(row.vendor) for row in vendors.orderBy("vendor").take(VENDORS_NAMED))
 
 
+def _current_export(inputs: Inputs) -> DataFrame:
+    if inputs.export.isEmpty():
+        log.warning("there is no export of %s, so all stock and demand count as 0", inputs.settings.monday)
+    return inputs.export
+
+
 def _supply(inputs: Inputs, draft: Folder) -> None:
     lines = supply.new_ledger_lines(supply.grid_departures(inputs.grid), inputs.master, inputs.settings)
     supply.require_week(inputs.grid, inputs.settings.monday)
@@ -148,7 +154,7 @@ def _supply(inputs: Inputs, draft: Folder) -> None:
 
 
 def _balances(inputs: Inputs, draft: Folder) -> None:
-    export, master, ledger = inputs.export, inputs.master, inputs.ledger
+    export, master, ledger = _current_export(inputs), inputs.master, inputs.ledger
     write_tables(
         draft,
         {
@@ -162,11 +168,11 @@ def _balances(inputs: Inputs, draft: Folder) -> None:
 
 
 def _overview(inputs: Inputs, draft: Folder) -> None:
-    write_overview(draft, inputs.export, inputs.master, inputs.ledger)
+    write_overview(draft, _current_export(inputs), inputs.master, inputs.ledger)
 
 
 def _allocation(inputs: Inputs, draft: Folder) -> None:
-    write_allocation(draft, inputs.export, inputs.master, inputs.settings)
+    write_allocation(draft, _current_export(inputs), inputs.master, inputs.settings)
 
 
 def _forecast_check(inputs: Inputs, draft: Folder) -> None:

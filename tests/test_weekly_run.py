@@ -1,5 +1,6 @@
 """Publishing the weekly reports: their tables, their input checks, failures and restarts."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ from supplyplan import cli
 from supplyplan.catalog import jobs
 from supplyplan.plans.weekly_run import ReportsFailed, weekly_planning_run
 from supplyplan.schemas import InputError
+from supplyplan.settings import Settings
 from supplyplan.sinks.reports import publish_tables
 from supplyplan.storage import Folder
 from tests.support.awkward import awkward_tables
@@ -139,6 +141,11 @@ def test_the_command_line_names_a_missing_period(spark, awkward_dir, tmp_path, c
     assert names_in(tmp_path) == []
 
 
+def test_a_week_without_an_export_is_pointed_out(spark, awkward_dir, caplog):
+    jobs()["allocation"](spark, awkward_dir, settings=Settings(run_at=datetime(2025, 2, 12)))
+    assert "there is no export of 2025-02-10" in caplog.text
+
+
 def test_the_command_line_runs_chosen_reports_and_saves_the_result(spark, awkward_dir, tmp_path):
     options = f"--output-dir {tmp_path}/out --run-at 2024-10-17T06:30 --save {tmp_path}/result --format csv"
     assert cli.main(["weekly_planning_run", awkward_dir, *options.split(), "--reports", "dos"]) == 0
