@@ -1,4 +1,4 @@
-"""Connected components and nearest sources in undirected graphs with text nodes ``a`` and ``b``.
+"""Connected components and nearest sources in undirected graphs with edges from ``a`` to ``b``.
 
 Both run in passes of joins and aggregates until nothing changes, however long the chains are.
 Within a pass each task also follows the chains in its own bounded share of the edges to their
@@ -17,6 +17,8 @@ from supplyplan.operators.joins import equi_join, union_all
 from supplyplan.operators.ordering import number_rows
 from supplyplan.storage import checkpoint, scratch_tables
 
+Node = str | int
+
 EDGES_PER_BLOCK = 500_000
 
 
@@ -84,9 +86,9 @@ def _merge_within_batches(links: DataFrame) -> DataFrame:
     """Replace each Arrow batch of links by stars that connect the same nodes."""
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parents: dict[str, str] = {}
+        parents: dict[Node, Node] = {}
 
-        def find(node: str) -> str:
+        def find(node: Node) -> Node:
             while node in parents:
                 parents[node] = parents.get(parents[node], parents[node])
                 node = parents[node]
@@ -100,7 +102,7 @@ def _merge_within_batches(links: DataFrame) -> DataFrame:
                     parents[high] = low
             yield pd.DataFrame([(node, find(node)) for node in parents], columns=["node", "root"])
 
-    return links.sortWithinPartitions("root").mapInPandas(merge, "node string, root string")
+    return links.sortWithinPartitions("root").mapInPandas(merge, links.schema)
 
 
 def _cut_into_blocks(edges: DataFrame, edges_per_block: int) -> DataFrame:

@@ -1,12 +1,13 @@
 """Row numbers, running totals and last rows for groups too large for one task."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyplan.operators.joins import equi_join
-from supplyplan.storage import checkpoint
+from supplyplan.storage import checkpoint, measured
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -28,8 +29,24 @@ def top_rows(
 def number_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
-    """Number each key's rows, or with no keys all rows, from 1 without gaps."""
-    return scan_in_order(rows, keys, order, totals={name: "1"})
+    """Number each key's rows, or with no keys all rows, from 1 without gaps.
+
+    The rows are sorted into even slices, so a hot key spans many. A row's place among all is its
+    place in its slice plus the sizes of the earlier slices, of which the driver gets one number
+    each. With keys, the place of the key's first row is taken off. The rows stay in their slices
+    and order unless there are too many keys to broadcast.
+    """
+    sliced = _sorted_slices(rows, [*keys, *order])
+    slices = sorted(sliced.groupBy("_slice").agg(F.count("*"), F.min("_row")).collect())
+    befores = accumulate((size for _, size, _ in slices), initial=0)
+    shifts = {number: before - first for (number, _, first), before in zip(slices, befores)}
+    listed = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
+    placed = sliced.withColumn("_place", F.expr(f"_row + array({listed})[_slice]"))
+    if not keys:
+        return placed.selectExpr(*rows.columns, f"_place + 1 AS {name}")
+    firsts = measured(placed.groupBy(*keys).agg(F.min("_place").alias("_first")))
+    joined = equi_join(placed, firsts, keys, "left", match_nulls=True)
+    return joined.selectExpr(*rows.columns, f"_place - _first + 1 AS {name}")
 
 
 def scan_in_order(
@@ -50,12 +67,9 @@ def scan_in_order(
     broadcast to two rows per slice. The checkpoint makes both passes see the same slices.
     """
     following = following or {}
-    ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    marks = ("0 AS _all", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row")
-    sliced = checkpoint(ranges.selectExpr("*", *marks))
+    sliced = _sorted_slices(rows.withColumn("_all", F.lit(0)), [*keys, *order])
     keys = keys or ["_all"]
-    is_cut = sliced.rdd.getNumPartitions() > 1
-    carried = _carried(sliced if is_cut else sliced.limit(0), keys, totals, following)
+    carried = _carried(sliced, keys, totals, following)
     in_slice = f"PARTITION BY _slice, {', '.join(keys)} ORDER BY _row"
     running = (
         f"sum({amount}) OVER ({in_slice} ROWS UNBOUNDED PRECEDING) + coalesce(_before_{name}, 0) AS {name}"
@@ -68,6 +82,12 @@ def scan_in_order(
     return joined.selectExpr(*rows.columns, *running, *ahead)
 
 
+def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The rows in even, sorted ranges, with their ``_slice`` and a ``_row`` that counts up within it."""
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return checkpoint(ranges.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row"))
+
+
 def _carried(
     sliced: DataFrame, keys: Sequence[str], totals: Mapping[str, str], following: Mapping[str, str]
 ) -> DataFrame:

@@ -1,7 +1,5 @@
 """Folders on the cluster's shared file system, and lineage cuts that survive a lost executor."""
 
-import re
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -65,9 +63,9 @@ class Folder:
         """The rows of one Parquet table in the folder, or of several with the same columns."""
         return self.spark.read.parquet(*((self / name).path for name in names))
 
-    def write_table(self, name: str, rows: DataFrame) -> DataFrame:
+    def write_table(self, name: str, rows: DataFrame, **options: object) -> DataFrame:
         """Write a new Parquet table and return its rows as read from there."""
-        rows.write.parquet((self / name).path)
+        rows.write.options(**options).parquet((self / name).path)
         return self.spark.read.schema(rows.schema).parquet((self / name).path)
 
     def write_split(self, names: Sequence[str], rows: DataFrame) -> None:
@@ -123,15 +121,15 @@ class Folder:
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a session that runs on a single machine may fall back to a temporary folder.
+    Only a session that runs on a single machine may leave it unset, and then uses its warehouse.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     path = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if path is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="supplyplan-")
+        path = f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
     if in_use is None:
         context.setCheckpointDir(path)
     return Folder(spark, path)
@@ -159,3 +157,9 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
     """
     with shared_folder(spark).scratch() as scratch:
         yield lambda rows: scratch.write_table(uuid.uuid4().hex, rows)
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """A checkpoint that is planned with its true size, so a join broadcasts it exactly when it is small."""
+    with scratch_tables(rows.sparkSession) as save:
+        return checkpoint(save(rows))
