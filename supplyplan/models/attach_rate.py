@@ -1,5 +1,6 @@
 """Next month's attach rate, learned as a blend of robust summaries of the months before."""
 
+import sys
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -7,15 +8,12 @@ from pyspark.sql import functions as F
 
 from supplyplan.functions.series import mean, median
 from supplyplan.models.regression import fit_least_absolute, linear_sql
-from supplyplan.operators.attach_rates import HISTORY_MONTHS, OBSERVED, measure_rows
+from supplyplan.operators.attach_rates import HISTORY_MONTHS, OBSERVED, measure_rows, month_headings
+from supplyplan.operators.reshape import distinct_dates
 from supplyplan.settings import add_months, months_until
 from supplyplan.storage import checkpoint
 
 LOOKBACK_MONTHS = 8
-TRAINING_MONTHS = 3
-
-# Anything above this is no rate, not even one typed as a percentage.
-LARGEST_RATE = 1e6
 
 # The features with the weights that learning starts from.
 UNTRAINED = {"level": 1.0, "last_known": 0.0, "recent": 0.0, "long_run": 0.0, "still_selling": 0.0}
@@ -24,20 +22,22 @@ UNTRAINED = {"level": 1.0, "last_known": 0.0, "recent": 0.0, "long_run": 0.0, "s
 def suggest_rates(export: DataFrame, month: date) -> DataFrame:
     """For each observed row, the rate suggested for ``month`` and a test on the month before.
 
-    One model is learned from all rows and from months before the test month only, so the model
-    that makes the suggestion is the one that was tested.
+    One model is learned from all rows and from every month of the export that lies after its first
+    and before the test month, so the model that makes the suggestion is the one that was tested.
     """
-    months = months_until(add_months(month, -1), LOOKBACK_MONTHS + TRAINING_MONTHS + 1)
+    test_month = add_months(month, -1)
+    targets = [held for held in distinct_dates(month_headings(export), "month_start")[1:] if held < test_month]
+    months = sorted({needed for last in (*targets, test_month) for needed in months_until(last, LOOKBACK_MONTHS + 1)})
     rows = checkpoint(measure_rows(export, [OBSERVED], months).select("row_id", "system_key", "soi", "rates"))
-    training = rows.selectExpr("rates", f"explode(sequence(1, {TRAINING_MONTHS})) AS first_month")
+    first_months = F.lit([months.index(target) - LOOKBACK_MONTHS + 1 for target in targets]).cast("array<int>")
     examples = (
-        _with_features(training, "first_month")
+        _with_features(rows.select("rates", F.explode(first_months).alias("first_month")), "first_month")
         .selectExpr(*UNTRAINED, f"element_at(rates, first_month + {LOOKBACK_MONTHS}) AS rate")
-        .where(f"abs(rate) < {LARGEST_RATE}")
+        .where("abs(rate) < double('inf')")
     )
     model = fit_least_absolute(checkpoint(examples), "rate", UNTRAINED)
-    for first_month, name in enumerate(("test_rate", "suggested_rate"), start=TRAINING_MONTHS + 1):
-        prediction = f"greatest({linear_sql(model)}, 0) AS {name}"
+    for first_month, name in enumerate(("test_rate", "suggested_rate"), start=len(months) - LOOKBACK_MONTHS):
+        prediction = f"least(greatest({linear_sql(model)}, 0), {sys.float_info.max}D) AS {name}"
         rows = _with_features(rows, str(first_month)).selectExpr(*rows.columns, prediction)
     return rows.select(
         "row_id",
@@ -58,7 +58,7 @@ def _with_features(rows: DataFrame, first_month: str) -> DataFrame:
     """
     return (
         rows.selectExpr("*", f"reverse(slice(rates, {first_month}, {LOOKBACK_MONTHS})) AS history")
-        .selectExpr("*", f"filter(history, x -> x > 0 AND x < {LARGEST_RATE}) AS known")
+        .selectExpr("*", "filter(history, x -> x > 0 AND x < double('inf')) AS known")
         .withColumn("level", F.zeroifnull(median("slice(known, 1, 5)")))
         .selectExpr("*", "transform(known, x -> least(greatest(x, level / 2), level * 2)) AS tamed")
         .withColumns(

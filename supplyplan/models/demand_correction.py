@@ -1,7 +1,8 @@
 """Next week's gross demand, corrected for how each material's plan has tended to miss.
 
-A material's miss is the logarithm of actual over planned demand. Its median miss is blended with
-that of all materials, by a weight that is learned as in credibility theory: the more materials
+A material's miss is the logarithm of actual over planned demand, each plus one unit. Every past week
+counts, however far off, and the median keeps typing slips from mattering. It is blended with the
+miss of all materials, by a weight that is learned as in credibility theory: the more materials
 differ from one another and the less one varies from week to week, the more its own record counts.
 """
 
@@ -16,9 +17,6 @@ from supplyplan.operators.dispo import clean_cells, material_weeks
 from supplyplan.operators.joins import not_null
 from supplyplan.storage import checkpoint
 
-# A plan that is off by more than this factor was mistyped or left blank, and teaches nothing.
-LARGEST_MISS = 2.5
-
 
 def correct_demand(exports: DataFrame, dates: Sequence[date], monday: date) -> DataFrame:
     """Last week's plan for the week of ``monday``, its correction and the demand that came.
@@ -27,7 +25,7 @@ def correct_demand(exports: DataFrame, dates: Sequence[date], monday: date) -> D
     """
     weeks = sorted({day for day in dates if day < monday and day.weekday() == 0} | {monday})
     cells = clean_cells(exports, weeks).where("week_start IN (export_date, export_date + 7)")
-    telling = f"week_start < DATE'{monday}' AND abs(ln(actual) - ln(planned)) < ln({LARGEST_MISS})"
+    is_past = f"week_start < DATE'{monday}' AND actual IS NOT NULL AND planned IS NOT NULL"
     this_week = f"FILTER (WHERE week_start = DATE'{monday}')"
     materials = checkpoint(
         material_weeks(cells, ["gross_demand"], ["export_date"])
@@ -37,19 +35,18 @@ def correct_demand(exports: DataFrame, dates: Sequence[date], monday: date) -> D
             F.expr("sum(gross_demand) FILTER (WHERE export_date < week_start) AS planned"),
             F.expr("sum(gross_demand) FILTER (WHERE export_date = week_start) AS actual"),
         )
-        .selectExpr("*", f"IF({telling}, ln(actual) - ln(planned), NULL) AS miss")
+        .selectExpr("*", f"IF({is_past}, log1p(greatest(actual, 0)) - log1p(greatest(planned, 0)), NULL) AS miss")
         .groupBy("codenumber")
         .agg(
             F.expr(f"sum(planned) {this_week} AS planned_qty"),
             F.expr(f"sum(actual) {this_week} AS actual_qty"),
             F.expr("count(miss) AS weeks"),
             F.expr("median(miss) AS miss"),
-            F.expr("var_samp(miss) AS noise"),
+            F.expr("stddev_samp(miss) AS noise"),
         )
     )
-    learned = materials.selectExpr("avg(miss)", "try_divide(avg(noise), var_pop(miss))").first()
+    learned = materials.selectExpr("avg(miss)", "try_divide(pow(avg(noise), 2), var_pop(miss))").first()
     common, doubt = (round(value or 0.0, COEFFICIENT_DECIMALS) for value in learned)
     miss = f"{common}D + zeroifnull(try_divide(weeks * (miss - {common}D), weeks + {doubt}D))"
-    return not_null(materials, "planned_qty").selectExpr(
-        "codenumber", "planned_qty", "actual_qty", f"greatest(planned_qty, 0) * exp({miss}) AS predicted_qty"
-    )
+    predicted = f"greatest((greatest(planned_qty, 0) + 1) * exp({miss}) - 1, 0) AS predicted_qty"
+    return not_null(materials, "planned_qty").selectExpr("codenumber", "planned_qty", "actual_qty", predicted)

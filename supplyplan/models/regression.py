@@ -23,7 +23,8 @@ def fit_least_absolute(
     """Improve the coefficients in ``start`` by iteratively reweighted least squares.
 
     Each pass is one aggregate over all examples that returns the normal equations, whose size
-    depends only on the number of features. What the examples leave open stays as it was.
+    depends only on the number of features. What the examples leave open stays as it was, and so
+    does everything if their products overflow.
     """
     coefficients = dict(start)
     products = ", ".join(
@@ -36,6 +37,8 @@ def fit_least_absolute(
             .selectExpr(f"array({products})")
             .first()[0]
         )
+        if not np.isfinite(sums).all():
+            break
         equations = np.reshape(sums, (len(start), len(start) + 1))
         steps = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-9)[0]
         coefficients = {

@@ -4,6 +4,7 @@ The two effects are fitted in turn as medians (a median polish), so wrongly ente
 matter. Fitting runs on counts per supplier, size and duration, to which any ledger reduces.
 """
 
+import sys
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from supplyplan.operators.joins import equi_join
 from supplyplan.storage import checkpoint
 
-# Quantities fall into four bands per power of ten, up to a billion; band -1 is for no quantity.
-SIZE_BAND = "IF(qty >= 1 AND NOT isnan(qty), int(4 * log10(least(qty, 1e9))), -1)"
+# Quantities fall into four bands per power of ten, which makes at most 1,234; band -1 is for no quantity.
+SIZE_BAND = f"IF(qty >= 1 AND NOT isnan(qty), int(4 * log10(least(qty, {sys.float_info.max}D))), -1)"
 
 # An effect learned from n lines is trusted with the weight n / (n + this).
 BAND_DOUBT = 2.0

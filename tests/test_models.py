@@ -1,13 +1,19 @@
 """Learned models beat their baselines on held-out data, see nothing of it, and cope with odd rows."""
 
+from datetime import timedelta
+from unittest.mock import patch
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from supplyplan import definitions
 from supplyplan.catalog import jobs
+from supplyplan.models import attach_rate
+from supplyplan.operators.attach_rates import OBSERVED
+from supplyplan.settings import DEFAULTS, add_months
 from tests.support.compare import database, defined, rows, run_all
-from tests.support.tables import week_cells, write_tables
+from tests.support.tables import month_cells, records, week_cells, write_tables
 
 MODELS = ("attach_rate_model", "transit_time_model", "demand_correction_model", "demand_shape_clusters")
 
@@ -64,6 +70,26 @@ def test_corrected_demand_beats_the_plan(predicted):
     assert error(demand, demand.predicted_qty, "actual_qty") <= 0.9 * error(demand, demand.planned_qty, "actual_qty")
 
 
+def test_demand_that_is_always_three_times_the_plan_is_learned(spark, tmp_path):
+    mondays = [DEFAULTS.monday - timedelta(weeks=ago) for ago in range(4)]
+    sheet = [
+        (monday, f"N{plan}", "NetForecast", week_cells(3 * plan, plan, first=monday))
+        for monday in mondays
+        for plan in range(10, 410)
+    ]
+    data_dir = write_tables(tmp_path, dispo_export=records("export_date codenumber figure cells", *sheet))
+    demand = jobs()["demand_correction_model"](spark, data_dir).toPandas()
+    assert error(demand, demand.predicted_qty, "actual_qty") < 0.01 * error(demand, demand.planned_qty, "actual_qty")
+
+
+def test_old_months_and_huge_rates_teach_the_rate_model(spark, tmp_path):
+    cells = month_cells(add_months(DEFAULTS.month, -30), *[1e7] * 30)
+    export = records("system_name soi measure_name cells", ("Box", "S1", OBSERVED, cells))
+    with patch.object(attach_rate, "fit_least_absolute", wraps=attach_rate.fit_least_absolute) as fit:
+        suggested = jobs()["attach_rate_model"](spark, write_tables(tmp_path, attach_export=export))
+    assert fit.call_args.args[0].count() == 28 and rows(suggested, "test_rate suggested_rate") == [(1e7, 1e7)]
+
+
 @pytest.mark.parametrize("model, column", list(zip(MODELS, ["test_rate", "predicted_days", "predicted_qty"])))
 def test_predictions_depend_neither_on_held_out_values_nor_on_partitioning(predicted, model, column):
     assert not predicted(model).equals(predicted(model, "tampered"))
