@@ -1,6 +1,6 @@
 """Connected components and nearest sources in undirected graphs with edges from ``a`` to ``b``.
 
-Both run in passes of joins and aggregates until nothing changes, however long the chains are.
+Both run in passes of joins and aggregates, each of which shortens all chains by a fixed share.
 Within a pass each task also follows the chains in its own bounded share of the edges to their
 end, which saves most of the passes. A node's edges may be spread over any number of tasks.
 """
@@ -10,17 +10,19 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplyplan.operators.joins import equi_join, union_all
-from supplyplan.operators.ordering import number_rows
 from supplyplan.storage import checkpoint, scratch_tables
 
 Node = str | int
 
 EDGES_PER_BLOCK = 500_000
 
+# Bypassing a node with this many edges adds at most two to the graph.
+BYPASSED_DEGREE = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with the smallest node it is connected to as ``root``; roots have no row.
@@ -41,27 +43,43 @@ def nearest_sources(
 ) -> DataFrame:
     """Each ``node`` that a source node reaches, its ``distance`` and the first nearest ``source``.
 
-    A pass spreads distances within blocks of edges, and the next starts from the improved nodes
-    that lie in several blocks. Only a component larger than a block takes more than one pass.
+    A pass spreads distances within blocks of edges, and is the last if no node that lies in several
+    blocks came nearer. Otherwise it bypasses about a third of the nodes of every chain with longer
+    edges. So a chain takes passes logarithmic in its length, and its component soon fits one block.
+    In the end the bypassed nodes take their distances from their neighbours, last ones first.
     """
     with scratch_tables(edges.sparkSession) as save:
-        edges = save(edges)
-        blocks = save(_cut_into_blocks(edges, edges_per_block))
-        homes = blocks.selectExpr("block", "explode(array(a, b)) AS node").distinct()
-        shared = homes.groupBy("node").count().where("count > 1")
-        best = frontier = save(sources.selectExpr("node", "0 AS distance", "node AS source"))
-        while not frontier.isEmpty():
-            found = _spread_within_blocks(blocks, equi_join(homes, frontier, ["node"]))
-            offers = union_all(
-                best.selectExpr("*", "false AS improved"), found.selectExpr("*", "true AS improved")
-            )
-            nearest = F.expr("min(struct(distance, source, improved)) AS nearest")
-            merged = save(offers.groupBy("node").agg(nearest).select("node", "nearest.*"))
-            best = merged.drop("improved")
-            frontier = merged.where("improved").drop("improved").join(shared, "node", "left_semi")
+        edges = save(edges.where("a <> b"))
+        edges = save(with_components(edges).withColumn("length", F.lit(1)))
+        best = save(sources.selectExpr("node", "0 AS distance", "node AS source"))
+        bypassed = []
+        while True:
+            blocks = save(_cut_into_blocks(edges, edges_per_block))
+            homes = blocks.selectExpr("block", "explode(array(a, b)) AS node").distinct()
+            merged = save(_nearest(best, _spread_within_blocks(blocks, equi_join(homes, best, ["node"]))))
+            best, shared = merged.drop("improved"), homes.groupBy("node").count().where("count > 1")
+            if merged.where("improved").join(shared, "node", "left_semi").isEmpty():
+                break
+            bypassed.append(save(_arcs_to_bypass(edges)))
+            best = save(_nearest(best, _along(bypassed[-1], best, "node", "other")).drop("improved"))
+            edges = save(_bypass(edges, bypassed[-1]))
+        for arcs in reversed(bypassed):
+            best = save(_nearest(best, _along(arcs, best, "other", "node")).drop("improved"))
         return checkpoint(best)
 
 
+def with_components(edges: DataFrame) -> DataFrame:
+    """Stored edges, with all their columns and the ``root`` of their component."""
+    roots = connected_components(edges).withColumnRenamed("node", "a")
+    return equi_join(edges, roots, ["a"], "left").withColumn("root", F.coalesce("root", "a"))
+
+
+def block_of(rows: DataFrame, piece: str, rows_per_block: int) -> Column:
+    """The ``block`` for a piece of a component: first pieces share blocks, and each further one has its own."""
+    count = max(rows.count() // rows_per_block + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    return F.expr(f"IF({piece} = 0, pmod(xxhash64(root), {count}), xxhash64(root, {piece})) AS block")
+
+
 def _is_settled(links: DataFrame) -> bool:
     """Whether no node has two roots, counting a node that is a root as its own."""
     roots = links.selectExpr("explode(array(node, root)) AS node", "root")
@@ -106,13 +124,46 @@ def _merge_within_batches(links: DataFrame) -> DataFrame:
 
 
 def _cut_into_blocks(edges: DataFrame, edges_per_block: int) -> DataFrame:
-    """Deal whole components out to blocks; the surplus of a large one gets blocks of its own."""
-    count = max(edges.count() // edges_per_block + 1, edges.sparkSession.sparkContext.defaultParallelism)
-    roots = connected_components(edges).withColumnRenamed("node", "a")
-    rooted = equi_join(edges, roots, ["a"], "left").withColumn("root", F.coalesce("root", "a"))
-    piece = f"(place - 1) div {edges_per_block}"
-    block = f"IF({piece} = 0, pmod(xxhash64(root), {count}), xxhash64(root, {piece})) AS block"
-    return number_rows(rooted, ["root"], ["a", "b"], "place").selectExpr(block, "a", "b")
+    """Cut each component into as few even pieces as fit into blocks."""
+    pieces = edges.groupBy("root").agg(F.expr(f"ceil(count(*) / {edges_per_block}) AS pieces"))
+    block = block_of(edges, "pmod(xxhash64(a, b), pieces)", edges_per_block)
+    return equi_join(edges, pieces, ["root"]).select(block, "a", "b", "length")
+
+
+def _nearest(known: DataFrame, offered: DataFrame) -> DataFrame:
+    """Each node's nearest source, and whether an offer has ``improved`` on what was known."""
+    both = union_all(known.selectExpr("*", "false AS improved"), offered.selectExpr("*", "true AS improved"))
+    nearest = F.expr("min(struct(distance, source, improved)) AS nearest")
+    return both.groupBy("node").agg(nearest).select("node", "nearest.*")
+
+
+def _along(arcs: DataFrame, best: DataFrame, start: str, end: str) -> DataFrame:
+    """The distances that one end of each arc offers the other."""
+    steps = equi_join(arcs.selectExpr(f"{start} AS node", f"{end} AS reached", "length"), best, ["node"])
+    return steps.selectExpr("reached AS node", "distance + length AS distance", "source")
+
+
+def _arcs_to_bypass(edges: DataFrame) -> DataFrame:
+    """The arcs from each ``node`` with few edges whose hash is below those of all such neighbours.
+
+    No two of these nodes are adjacent. The hash takes in a node's neighbours, so it is drawn anew as they change.
+    """
+    arcs = edges.selectExpr("root", "length", "stack(2, a, b, b, a) AS (node, other)")
+    nodes = arcs.groupBy("node").agg(F.count("*").alias("degree"), F.expr("bit_xor(xxhash64(node, other)) AS draw"))
+    thin = nodes.where(f"degree <= {BYPASSED_DEGREE}").selectExpr("node", "struct(draw, node) AS draw")
+    rivals = equi_join(equi_join(arcs, thin, ["node"]), thin.toDF("other", "rival"), ["other"], "left")
+    wins = "every(rival IS NULL OR draw < rival) OVER (PARTITION BY node) AS wins"
+    return rivals.selectExpr(*arcs.columns, wins).where("wins").drop("wins")
+
+
+def _bypass(edges: DataFrame, arcs: DataFrame) -> DataFrame:
+    """The edges without the arcs' nodes, whose few neighbours are joined directly instead."""
+    for end in ("a", "b"):
+        edges = equi_join(edges, arcs.selectExpr(f"node AS {end}"), [end], "left_anti")
+    turns = arcs.join(arcs.selectExpr("node", "other AS b", "length AS onward"), "node").where("other < b")
+    both = union_all(edges, turns.selectExpr("root", "other AS a", "b", "length + onward AS length"))
+    ends = (F.expr("least(a, b) AS a"), F.expr("greatest(a, b) AS b"))
+    return both.groupBy("root", *ends).agg(F.min("length").alias("length"))
 
 
 def _spread_within_blocks(blocks: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -120,17 +171,17 @@ def _spread_within_blocks(blocks: DataFrame, seeds: DataFrame) -> DataFrame:
 
     def spread(edges: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
         neighbours = defaultdict(list)
-        for a, b in zip(edges["a"], edges["b"]):
-            neighbours[a].append(b)
-            neighbours[b].append(a)
+        for a, b, length in zip(edges["a"], edges["b"], edges["length"]):
+            neighbours[a].append((b, length))
+            neighbours[b].append((a, length))
         queue = sorted(zip(start["distance"], start["source"], start["node"]))
         reached = []
         while queue:
             distance, source, node = heapq.heappop(queue)
             if node in neighbours:
                 reached.append((node, distance, source))
-                for neighbour in neighbours.pop(node):
-                    heapq.heappush(queue, (distance + 1, source, neighbour))
+                for neighbour, length in neighbours.pop(node):
+                    heapq.heappush(queue, (distance + length, source, neighbour))
         return pd.DataFrame(reached, columns=["node", "distance", "source"])
 
     seeds = seeds.withColumnRenamed("block", "seeded_block")

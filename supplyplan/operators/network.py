@@ -1,16 +1,12 @@
-"""Groups that are tied together, because they share materials or serve the same sales items."""
+"""Groups that are tied together because they share materials."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyplan.operators.graph import connected_components, nearest_sources
-from supplyplan.operators.joins import equi_join, not_null, union_all
-from supplyplan.operators.master import largest_usage, listed
+from supplyplan.operators.joins import equi_join
+from supplyplan.operators.master import listed
 from supplyplan.operators.reshape import fill_grid
-from supplyplan.storage import checkpoint, scratch_tables
-
-# Fill rates this close, relative to their size, are the same rate summed in another order.
-RATE_TOLERANCE = 1e-12
 
 
 def families(master: DataFrame) -> DataFrame:
@@ -52,60 +48,3 @@ def reach(short: DataFrame, master: DataFrame) -> DataFrame:
         "int(distance div 2) AS hops",
         "substring(source, 2) AS source_group",
     )
-
-
-def fair_shares(demand: DataFrame, master: DataFrame, stock: DataFrame) -> DataFrame:
-    """The max-min fair ``fill_rate`` of each sales item, given each group's ``opening_stock``.
-
-    Each pass settles the items of all current bottlenecks at once and hands only the contested
-    needs on. The group with the lowest level always is a bottleneck, so the passes end. An item
-    that no group ever holds back is filled in full.
-    """
-    wanted = equi_join(largest_usage(master, "group_id"), demand.where("monthly_demand > 0"), ["soi"])
-    needs = equi_join(wanted, stock, ["group_id"], "left").selectExpr(
-        "soi",
-        "group_id",
-        "monthly_demand",
-        "monthly_demand * usage_qty AS need",
-        "double(greatest(opening_stock, 0)) AS capacity",
-        "double(NULL) AS fill_rate",
-    )
-    with scratch_tables(master.sparkSession) as save:
-        needs = save(needs)
-        passes = [save(_with_levels(needs))]
-        while not (contested := passes[-1].where("fill_rate IS NULL AND level < 1")).isEmpty():
-            passes.append(save(_with_levels(_settle_bottlenecks(contested))))
-        items = union_all(needs, not_null(union_all(*passes), "fill_rate")).groupBy("soi")
-        fill_rate = F.expr("coalesce(min(fill_rate), 1) AS fill_rate")
-        return checkpoint(items.agg(F.max("monthly_demand").alias("monthly_demand"), fill_rate))
-
-
-def _with_levels(needs: DataFrame) -> DataFrame:
-    """Give each need its group's remaining ``capacity`` and ``level``.
-
-    The level is the rate at which the group could serve all its unsettled needs alike.
-    """
-    left = "greatest(max(capacity) - coalesce(sum(need * fill_rate), 0), 0)"
-    levels = needs.groupBy("group_id").agg(
-        F.expr(f"{left} AS capacity"),
-        F.expr(f"try_divide({left}, sum(need) FILTER (WHERE fill_rate IS NULL)) AS level"),
-    )
-    return equi_join(needs.select("soi", "group_id", "need", "fill_rate"), levels, ["group_id"])
-
-
-def _settle_bottlenecks(contested: DataFrame) -> DataFrame:
-    """Give a ``fill_rate`` to the items for which it is now certain.
-
-    An item is offered the lowest level of its groups. If none of a group's items is offered less
-    elsewhere, the group is their bottleneck, since levels only rise.
-    """
-    offers = contested.groupBy("soi").agg(F.min("level").alias("offer"))
-    bottlenecks = (
-        equi_join(contested, offers, ["soi"])
-        .groupBy("group_id")
-        .agg(F.expr(f"every(offer >= level * (1 - {RATE_TOLERANCE})) AS binds"))
-        .where("binds")
-    )
-    held_back = equi_join(contested, bottlenecks, ["group_id"], "left_semi")
-    rates = held_back.groupBy("soi").agg(F.min("level").alias("fill_rate"))
-    return equi_join(contested.drop("fill_rate"), rates, ["soi"], "left")

@@ -48,20 +48,28 @@ def propose_orders(series: DataFrame, lead_days: DataFrame, settings: Settings)
     )
 
 
-def order_coverage(series: DataFrame, order_lines: DataFrame, master: DataFrame, horizon: Horizon) -> DataFrame:
-    """For the groups that run short: whether the order lines entered so far would prevent it.
+def order_coverage(series: DataFrame, coded_lines: DataFrame, master: DataFrame, horizon: Horizon) -> DataFrame:
+    """For the groups that run short: whether the order lines that can be sent would prevent it.
 
     A line counts for every group that lists its material, in the week it is required, or in the
-    first week if that has passed. ``uncovered_qty`` is what would still have to be ordered.
+    first week if that has passed. ``uncovered_qty`` is what would still have to be ordered. Lines
+    without a ``vendor_code`` cover nothing and add up to ``held_up_qty``. ``shared_qty`` is the part
+    of ``ordered_qty`` that other groups count on as well.
     """
-    wanted = order_lines.where(f"order_qty > 0 AND reqd_date <= DATE'{horizon.last_day}'")
+    wanted = coded_lines.where(f"order_qty > 0 AND reqd_date <= DATE'{horizon.last_day}'")
     week = week_start(f"greatest(reqd_date, DATE'{horizon.first}')").alias("week_start")
-    materials = wanted.groupBy(F.col("pr_item").alias("codenumber"), week).agg(F.sum("order_qty").alias("ordered"))
-    ordered = equi_join(materials, listed(master, "codenumber", "group_id"), ["codenumber"])
+    materials = wanted.groupBy(F.col("pr_item").alias("codenumber"), week).agg(
+        F.expr("sum(order_qty) FILTER (WHERE vendor_code IS NOT NULL) AS ordered"),
+        F.expr("sum(order_qty) FILTER (WHERE vendor_code IS NULL) AS held_up"),
+    )
+    groups = listed(master, "codenumber", "group_id")
+    counted = equi_join(materials, groups.groupBy("codenumber").count(), ["codenumber"])
+    ordered = equi_join(counted.selectExpr("*", "IF(count > 1, ordered, 0) AS shared"), groups, ["codenumber"])
+    weekly = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("balance", "ordered", "held_up", "shared"))
     return (
         union_all(series, ordered)
         .groupBy("group_id", "week_start")
-        .agg(F.expr("sum(balance) AS balance"), F.expr("coalesce(sum(ordered), 0) AS ordered"))
+        .agg(*weekly)
         .selectExpr("*", f"balance + sum(ordered) OVER ({BY_WEEK}) AS with_orders")
         .groupBy("group_id")
         .agg(
@@ -70,6 +78,8 @@ def order_coverage(series: DataFrame, order_lines: DataFrame, master: DataFrame,
             F.expr("sum(ordered) AS ordered_qty"),
             F.expr("min(week_start) FILTER (WHERE with_orders < 0) AS short_week_with_orders"),
             F.expr("IF(min(with_orders) < 0, -min(with_orders), 0) AS uncovered_qty"),
+            F.expr("sum(held_up) AS held_up_qty"),
+            F.expr("sum(shared) AS shared_qty"),
         )
         .where("needed_qty > 0")
     )

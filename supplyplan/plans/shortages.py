@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplyplan.operators import balances, dos, network, replenishment, shortages
+from supplyplan.operators import balances, dos, network, orders, rationing, replenishment, shortages
 from supplyplan.plans.inputs import Inputs
 from supplyplan.settings import DEFAULTS, Settings
 from supplyplan.sinks.versioned import ExportTables
@@ -57,7 +57,7 @@ def soi_fair_share(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """Share scarce opening stock fairly among sales items that each need several groups."""
     inputs = Inputs(spark, data_dir, settings)
     stock = dos.group_stock(inputs.export, inputs.master, settings.monday)
-    return network.fair_shares(dos.item_demand(inputs.forecast), inputs.master, stock)
+    return rationing.fair_shares(dos.item_demand(inputs.forecast), inputs.master, stock)
 
 
 def order_proposals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -70,7 +70,8 @@ def order_proposals(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def order_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Check whether the order lines entered so far cover each short group, and what is left."""
     inputs, horizon = Inputs(spark, data_dir, settings), settings.horizon
-    return replenishment.order_coverage(inputs.series(horizon), inputs.order_lines, inputs.master, horizon)
+    coded = orders.with_vendor_codes(inputs.order_lines, inputs.vendor_codes)
+    return replenishment.order_coverage(inputs.series(horizon), coded, inputs.master, horizon)
 
 
 def supply_pegging(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -2,13 +2,16 @@
 
 import random
 from fractions import Fraction
+from unittest.mock import patch
 
 import pytest
 
 from supplyplan import definitions
+from supplyplan.operators import graph, rationing
 from supplyplan.operators.graph import connected_components, nearest_sources
 from supplyplan.plans.shortages import soi_fair_share
 from tests.support.compare import database, rows
+from tests.support.tables import frame, records
 
 
 def shuffled_names(count: int, seed: int) -> list[str]:
@@ -53,6 +56,44 @@ def test_the_nearest_source_is_found_across_blocks(spark, edges_per_block):
     assert rows(found) == sorted(nearest.values())
 
 
+@pytest.mark.parametrize("edges_per_block, most_passes", [(graph.EDGES_PER_BLOCK, 1), (250, 6)])
+def test_a_chain_of_a_thousand_links_is_searched_in_few_passes(spark, edges_per_block, most_passes):
+    chain = shuffled_names(1001, seed=4)
+    edges = spark.createDataFrame(list(zip(chain, chain[1:])), "a string, b string").coalesce(1)
+    with patch.object(graph, "_spread_within_blocks", wraps=graph._spread_within_blocks) as passes:
+        found = nearest_sources(edges, spark.sql(f"SELECT '{chain[0]}' AS node"), edges_per_block)
+    assert rows(found) == sorted((node, hops, chain[0]) for hops, node in enumerate(chain))
+    assert passes.call_count <= most_passes
+
+
+def shares_and_passes(spark, needs: list[tuple], needs_per_block: int) -> tuple[dict, int]:
+    """Fill rates from rows of sales item, group, need and the group's capacity."""
+    master = frame(spark, "group_master", records("soi group_id usage_qty", *(need[:3] for need in needs)))
+    stock = spark.createDataFrame(list({(need[1], need[3]) for need in needs}), "group_id string, opening_stock long")
+    demand = master.selectExpr("soi", "1D AS monthly_demand").distinct()
+    with patch.object(rationing, "_follow_chains", wraps=rationing._follow_chains) as passes:
+        shares = rationing.fair_shares(demand, master, stock.coalesce(1), needs_per_block)
+    return dict(rows(shares, "soi fill_rate")), passes.call_count
+
+
+@pytest.mark.parametrize("needs_per_block, most_passes", [(rationing.NEEDS_PER_BLOCK, 1), (500, 5)])
+def test_a_chain_of_a_thousand_bottlenecks_is_settled_in_few_passes(spark, needs_per_block, most_passes):
+    items, groups = shuffled_names(1000, seed=5), shuffled_names(1001, seed=6)
+    needs = [(soi, groups[i + step], 2000, 2 * (i + step) + 1) for i, soi in enumerate(items) for step in (0, 1)]
+    shares, passes = shares_and_passes(spark, needs, needs_per_block)
+    assert shares == pytest.approx({soi: (i + 1) / 2000 for i, soi in enumerate(items)}, abs=1e-9)
+    assert passes <= most_passes
+
+
+def test_groups_cut_by_blocks_and_one_that_all_need_share_fairly(spark):
+    rng = random.Random(7)
+    capacities = {f"g{number}": rng.randint(0, 25) for number in range(20)} | {"all": 95}
+    wanted = ((f"s{item}", group) for item in range(50) for group in {"all", *rng.sample(sorted(capacities), 2)})
+    needs = [(soi, group, rng.randint(1, 9), capacities[group]) for soi, group in sorted(wanted)]
+    expected = {soi: float(rate) for soi, rate in progressive_filling(needs).items()}
+    assert shares_and_passes(spark, needs, needs_per_block=40)[0] == pytest.approx(expected, abs=1e-9)
+
+
 def progressive_filling(needs: list[tuple]) -> dict[str, Fraction]:
     """Raise all rates alike, and stop the items of one group at a time as it runs dry."""
     rates = {}
