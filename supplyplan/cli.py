@@ -23,6 +23,7 @@ JOB_OPTIONS = {
     "reports": {"nargs": "+", "choices": list(REPORTS), "help": "the reports to run (default: all)"},
     "export_dates": {"nargs": "+", "type": date.fromisoformat, "help": "the exports to load (default: all)"},
     "desk_id": {"required": True, "type": int, "help": "the desk whose workbooks to take"},
+    "group_id": {"required": True, "help": "the group to show"},
     "table": {"help": "the input table whose sheet to read"},
 }
 
@@ -59,6 +60,10 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--horizon-weeks", type=int, default=DEFAULTS.horizon_weeks)
     run.add_argument("--alert-weeks", type=int, default=DEFAULTS.alert_weeks)
     run.add_argument("--factory", default=DEFAULTS.factory)
+    run.add_argument(
+        "--first-export-week", type=date.fromisoformat, help="take the export's columns as weeks from this one"
+    )
+    run.add_argument("--allow-missing-export", action="store_true", help="count it as 0 instead of stopping")
     run.add_argument("--poll-seconds", type=int, help="keep a stream running and look for files this often")
 
     orders = common.add_argument_group("purchase orders")
@@ -87,6 +92,8 @@ def _settings(options: argparse.Namespace) -> Settings:
         horizon_weeks=options.horizon_weeks,
         alert_weeks=options.alert_weeks,
         factory=options.factory,
+        first_export_week=options.first_export_week,
+        require_export=not options.allow_missing_export,
         orders=OrderSettings(**{field.name: getattr(options, field.name) for field in fields(OrderSettings)}),
         streams=StreamSettings(poll_seconds=options.poll_seconds),
     )

@@ -39,7 +39,11 @@ def date_array(days: Iterable[date]) -> Column:
 
 def iso_week_label(day: str) -> Column:
     """``W<ISO week>.<ISO year>``, which names every week once: 2024-12-30 is ``W1.2025``."""
-    return F.expr(f"concat('W', weekofyear({day}), '.', extract(YEAROFWEEK FROM {day}))")
+    return F.expr(iso_week_label_sql(day))
+
+
+def iso_week_label_sql(day: str) -> str:
+    return f"concat('W', weekofyear({day}), '.', extract(YEAROFWEEK FROM {day}))"
 
 
 def iso_week_name(day: date) -> str:

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplyplan.operators.dispo import clean_cells, material_weeks, opening_stock_cells
+from supplyplan.operators.dispo import MEASURES, clean_cells, mapped_cells, material_weeks, total_measures, with_figures
 from supplyplan.operators.joins import equi_join, fan_out, not_null
 from supplyplan.operators.master import listed
 
@@ -16,23 +16,20 @@ def component_mapping(master: DataFrame, scope: Sequence[str] = ()) -> DataFrame
     return master.select(*scope, "codenumber", "component", "group_id").distinct()
 
 
-def component_demand(export: DataFrame, mapping: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """``gross_demand`` per component and week. A material counts once per row of ``mapping``."""
-    demand = material_weeks(clean_cells(export), ["gross_demand"], scope)
-    return (
-        equi_join(demand, not_null(mapping, "component"), [*scope, "codenumber"])
-        .groupBy(*scope, "component", "week_start")
-        .agg(F.sum("gross_demand").alias("gross_demand"))
-    )
+def component_cells(export: DataFrame, master: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The export's clean cells, once for every component and group that their material is paired with."""
+    return mapped_cells(export, component_mapping(master, scope), scope)
+
+
+def component_demand(cells: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """``gross_demand`` per component and week of ``component_cells``."""
+    return total_measures(not_null(cells, "component"), [*scope, "component", "week_start"], ["gross_demand"])
 
 
-def component_stock(
-    export: DataFrame, mapping: DataFrame, monday: date, scope: Sequence[str] = ()
-) -> DataFrame:
-    """Every opening ``stock`` figure of a component, not summed, once per row of ``mapping``."""
-    stock = opening_stock_cells(export, monday)
-    mapped = equi_join(stock, not_null(mapping, "component"), [*scope, "codenumber"])
-    return mapped.selectExpr(*scope, "component", "qty AS stock")
+def component_stock(cells: DataFrame, monday: date, scope: Sequence[str] = ()) -> DataFrame:
+    """Every opening ``stock`` figure among ``component_cells``, not summed."""
+    stock = with_figures(not_null(cells, "component"), MEASURES["stock"]).where(F.col("week_start") == monday)
+    return stock.selectExpr(*scope, "component", "qty AS stock")
 
 
 def beside_stock(demand: DataFrame, stock: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -42,15 +39,6 @@ def beside_stock(demand: DataFrame, stock: DataFrame, scope: Sequence[str] = ())
     return fan_out(demand, stock, keys).select(*keys, "stock", *others)
 
 
-def allocate(
-    export: DataFrame, master: DataFrame, monday: date, scope: Sequence[str] = ()
-) -> DataFrame:
-    """The allocation report: each stock figure of a component beside its full weekly demand."""
-    mapping = component_mapping(master, scope)
-    demand = component_demand(export, mapping, scope)
-    return beside_stock(demand, component_stock(export, mapping, monday, scope), scope)
-
-
 def allocate_pooled(export: DataFrame, master: DataFrame, monday: date) -> DataFrame:
     """One stock figure and one demand series per component, counting each material once."""
     totals = material_weeks(clean_cells(export), ["stock", "gross_demand"])

@@ -13,7 +13,7 @@ from supplyplan.functions.calendar import (
     month_of_label,
     names_month,
 )
-from supplyplan.operators.joins import equi_join, not_null, union_all
+from supplyplan.operators.joins import equi_join, not_null, pair_rows, union_all
 from supplyplan.operators.ordering import number_rows, top_rows
 from supplyplan.operators.reshape import distinct_dates, unpivot_cells
 from supplyplan.schemas import InputError
@@ -49,10 +49,11 @@ def system_rows(export: DataFrame, key_length: int | None) -> DataFrame:
     return planned.withColumn("system_key", key if key_length is None else F.substring(key, 1, key_length))
 
 
-def clean_rates(export: DataFrame) -> DataFrame:
+def clean_rates(export: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The export as a long table of monthly rates; a blank rate is 0."""
     cells = _with_month(unpivot_cells(export)).where(names_month("month_label"))
     return cells.selectExpr(
+        *scope,
         "row_id",
         "cell_no",
         "system_key",
@@ -122,20 +123,18 @@ def planned_rates(export: DataFrame, month: date, scope: Sequence[str] = ()) ->
 
 def check_forecast(export: DataFrame, month: date, scope: Sequence[str] = ()) -> DataFrame:
     """Each planned rate beside the statistics of each observed row of its system and sales item."""
-    rows = equi_join(
-        rate_history(export, month), planned_rates(export, month, scope), [*scope, *PAIR_KEYS]
-    )
+    rows = pair_rows(rate_history(export, month), planned_rates(export, month, scope), [*scope, *PAIR_KEYS])
     return rows.select(
         *scope, "row_id", "override_row_id", *PAIR_KEYS, *ITEM_DETAILS, "actual_ar", *STATISTIC_COLUMNS
     )
 
 
-def index_systems(export: DataFrame) -> DataFrame:
+def index_systems(export: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Systems and their statuses in order of first appearance, with how many names each merges."""
-    systems = export.groupBy("system_key", "system_status").agg(
+    systems = export.groupBy(*scope, "system_key", "system_status").agg(
         F.expr("min(row_id) AS first_row_id"), F.expr("count(DISTINCT system_name) AS source_names")
     )
-    return number_rows(systems, [], ["first_row_id"], "list_no").select("list_no", *systems.columns)
+    return number_rows(systems, scope, ["first_row_id"], "list_no").select("list_no", *systems.columns)
 
 
 def largest_deviations(export: DataFrame, month: date, count: int = 5) -> DataFrame:

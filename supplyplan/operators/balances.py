@@ -12,6 +12,7 @@ from supplyplan.operators.dispo import (
     clean_cells,
     mapped_cells,
     material_weeks,
+    total_measures,
     with_figures,
 )
 from supplyplan.operators.joins import equi_join
@@ -35,6 +36,7 @@ SCENARIOS = {
     "Orders_RDD_confirmed": Scenario("confirmed", "orders_rdd"),
 }
 FORECAST = SCENARIOS["Forecast_confirmed"]
+DEMANDS = ("gross_demand", "orders_cdd", "orders_rdd")
 
 # The report's fifth scenario is a target rather than a projection, and is left blank here.
 HEALTHY_STOCK = "Healthy_stock_forecast"
@@ -71,7 +73,7 @@ def weekly_flows(
     master: DataFrame,
     ledger: DataFrame,
     horizon: Horizon,
-    measures: Sequence[str] = ("gross_demand", "orders_cdd", "orders_rdd"),
+    measures: Sequence[str] = DEMANDS,
     scope: Sequence[str] = (),
     count_once: bool = False,
 ) -> DataFrame:
@@ -87,6 +89,18 @@ def weekly_flows(
     )
 
 
+def flows_of_cells(
+    cells: DataFrame, master: DataFrame, ledger: DataFrame, horizon: Horizon, scope: Sequence[str] = ()
+) -> DataFrame:
+    """``weekly_flows`` from stored ``cells_with_groups``, which need no more parsing or joining."""
+    counted = cells.where("qty <> 0 AND group_id IS NOT NULL").where(within("week_start", horizon))
+    return fill_grid(
+        group_calendar(master, horizon, scope),
+        total_measures(counted, [*scope, "group_id", "week_start"], ["stock", *DEMANDS]),
+        supply_flows(ledger.where(within("etd", horizon)), scope),
+    )
+
+
 def running_balance(scenario: Scenario, scope: Sequence[str] = ()) -> Column:
     """The balance over ``weekly_flows``, in which a group has exactly one row per week."""
     so_far = (
@@ -140,11 +154,13 @@ def project_scenarios(
     return stack_scenarios(scenario_columns(flows, settings.alert_horizon))
 
 
-def project_balances(
-    export: DataFrame, master: DataFrame, ledger: DataFrame, settings: Settings, scope: Sequence[str] = ()
-) -> DataFrame:
-    """The balance report of one export: five scenarios per group, description and week."""
-    flows = weekly_flows(export, master, ledger, settings.horizon, scope=scope)
+def project_balances(export: DataFrame, master: DataFrame, ledger: DataFrame, settings: Settings) -> DataFrame:
+    """The balance report of one export."""
+    return report_balances(weekly_flows(export, master, ledger, settings.horizon), master, settings)
+
+
+def report_balances(flows: DataFrame, master: DataFrame, settings: Settings, scope: Sequence[str] = ()) -> DataFrame:
+    """The balances that weekly flows come to: five scenarios per group, description and week."""
     weeks = scenario_columns(flows, settings.alert_horizon, scope)
     labelled = weeks.withColumn("week_label", iso_week_label("week_start"))
     described = equi_join(labelled, descriptions(master, scope), [*scope, "group_id"])
@@ -167,22 +183,53 @@ def project_distinct_balances(
     )
 
 
-def widen_balances(balances: DataFrame, horizon: Horizon) -> DataFrame:
+def change_causes(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """How far opening stock, supply and demand each moved a group's balance between two weeks' series.
+
+    ``current`` starts a week after ``previous``. The opening effect is its stock less what the
+    earlier series had left by then, and the three effects add up to the change in balance.
+    """
+    earlier = previous.selectExpr(
+        "group_id",
+        "week_start",
+        "balance AS previous_balance",
+        "first(balance) OVER (PARTITION BY group_id ORDER BY week_start) AS expected_stock",
+        "confirmed AS previous_supply",
+        "gross_demand AS previous_demand",
+    )
+    so_far = "OVER (PARTITION BY group_id ORDER BY week_start)"
+    return current.join(earlier, ["group_id", "week_start"]).selectExpr(
+        "group_id",
+        "week_start",
+        "previous_balance",
+        f"first(stock) {so_far} - expected_stock AS opening_effect",
+        f"sum(confirmed - previous_supply) {so_far} AS supply_effect",
+        f"double(sum(previous_demand - gross_demand) {so_far}) AS demand_effect",
+        "balance AS current_balance",
+        "balance < 0 AND previous_balance >= 0 AS newly_short",
+    )
+
+
+def widen_balances(balances: DataFrame, horizon: Horizon, scope: Sequence[str] = ()) -> DataFrame:
     """The balance report with a column per week and an empty one for planners' comments."""
-    keys = ["group_id", "group_description", "scenario", "comments", "negative_balance"]
+    keys = [*scope, "group_id", "group_description", "scenario", "comments", "negative_balance"]
     commented = balances.selectExpr("*", "string(NULL) AS comments")
     return pivot_weeks(commented, keys, "balance", horizon)
 
 
-def cells_with_groups(export: DataFrame, master: DataFrame) -> DataFrame:
+def cells_with_groups(export: DataFrame, master: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The export's clean cells once per listing of their material; unlisted ones have no group."""
-    groups = listings(master).select("codenumber", "group_id", "group_description")
-    return mapped_cells(export, groups)
+    groups = listings(master, scope).select(*scope, "codenumber", "group_id", "group_description")
+    return mapped_cells(export, groups, scope)
 
 
 def scheduled_receipts(export: DataFrame, master: DataFrame) -> DataFrame:
     """The receipts other than 0 that the planning system expects, with their groups."""
-    receipts = with_figures(cells_with_groups(export, master), MEASURES["receipts"])
-    return receipts.where("qty <> 0").selectExpr(
-        "row_id", "codenumber", "group_id", "group_description", "week_start AS eta_week", "qty"
-    )
+    return receipts_of_cells(cells_with_groups(export, master))
+
+
+def receipts_of_cells(cells: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """``scheduled_receipts`` from ``cells_with_groups``."""
+    receipts = with_figures(cells, MEASURES["receipts"]).where("qty <> 0")
+    shown = ["row_id", "codenumber", "group_id", "group_description", "week_start AS eta_week", "qty"]
+    return receipts.selectExpr(*scope, *shown)

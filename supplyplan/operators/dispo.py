@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplyplan.functions.calendar import is_among_weeks, names_week, week_among, week_of_label
+from supplyplan.functions.calendar import is_among_weeks, iso_week_label_sql, names_week, week_among, week_of_label
 from supplyplan.functions.cells import is_quantity, strip_apostrophes, whole_quantity
 from supplyplan.operators.joins import fan_out, not_null
 from supplyplan.operators.reshape import unpivot_cells
@@ -34,6 +34,13 @@ def exports_of(exports: DataFrame, *export_dates: date) -> DataFrame:
     return exports.where(F.col("export_date").isin(*export_dates))
 
 
+def weeks_by_position(export: DataFrame, first_week: date) -> DataFrame:
+    """The export with its cells headed as consecutive weeks from ``first_week``, whatever they were called."""
+    heading = iso_week_label_sql(f"DATE'{first_week}' + 7 * place")
+    cells = f"transform(cells, (cell, place) -> struct({heading} AS heading, cell.val AS val))"
+    return export.withColumn("cells", F.expr(cells))
+
+
 def drop_blank_rows(export: DataFrame) -> DataFrame:
     """Leave out the sheet rows that have neither a key nor any value."""
     return export.where("coalesce(codenumber, figure, array_max(cells.val)) IS NOT NULL")
@@ -41,8 +48,7 @@ def drop_blank_rows(export: DataFrame) -> DataFrame:
 
 def clean_rows(export: DataFrame) -> DataFrame:
     """The sheet rows that are not blank, without apostrophes in their keys."""
-    keys = {key: strip_apostrophes(key) for key in ("codenumber", "figure")}
-    return drop_blank_rows(export).withColumns(keys)
+    return _clean_keys(drop_blank_rows(export))
 
 
 def readable_rows(rows: DataFrame) -> DataFrame:
@@ -73,19 +79,20 @@ def clean_cells(export: DataFrame, weeks: Iterable[date] | None = None) -> DataF
 def mapped_cells(export: DataFrame, mapping: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The clean cells once for each row of ``mapping`` with their material, or once with nulls.
 
-    Sheet rows are joined before they are unpivoted, so a shuffle moves rows and not cells.
+    Sheet rows are joined before they are unpivoted, so a shuffle moves rows and not cells. Blank
+    rows are dropped after the join, so that its look for unlisted materials reads one column only.
     """
     material = [*scope, "codenumber"]
-    cells = readable_cells(fan_out(clean_rows(export), mapping, material))
+    cells = readable_cells(drop_blank_rows(fan_out(_clean_keys(export), mapping, material)))
     return cells.select(*scope, *CLEAN_COLUMNS, *(name for name in mapping.columns if name not in material))
 
 
-def rejected_cells(export: DataFrame) -> DataFrame:
+def rejected_cells(export: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The cells that ``clean_cells`` cannot read, as they were typed, each with its ``reason``."""
     is_week = F.coalesce(names_week("heading"), F.lit(False))
     reason = F.when(is_week, "bad_quantity").otherwise("bad_heading")
     unreadable = unpivot_cells(drop_blank_rows(export)).where(~(is_week & is_quantity("val")))
-    return unreadable.select(*CELL_KEYS, "heading", "val", reason.alias("reason"))
+    return unreadable.select(*scope, *CELL_KEYS, "heading", "val", reason.alias("reason"))
 
 
 def with_figures(rows: DataFrame, figures: Sequence[str]) -> DataFrame:
@@ -131,5 +138,9 @@ def lead_times(export: DataFrame) -> DataFrame:
     return known.groupBy("codenumber", "export_date").agg(longest)
 
 
+def _clean_keys(export: DataFrame) -> DataFrame:
+    return export.withColumns({key: strip_apostrophes(key) for key in ("codenumber", "figure")})
+
+
 def _is_figure(figures: Sequence[str]) -> str:
     return f"figure IN ({', '.join(map(repr, figures))})"

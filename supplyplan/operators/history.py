@@ -19,10 +19,7 @@ PLAN = {
     "codenumber": "string",
     "figure": "string",
     "week_start": "date",
-    "qty": "bigint",
-    "export_date": "date",
-    "exports": "array<date>",
-    "load_no": "int",
+    "quantities": "array<struct<export_date: date, qty: bigint>>",
 }
 
 ENTITY = ("codenumber", "frame_contract")
@@ -40,31 +37,38 @@ ATTRIBUTE_HISTORY = {
 }
 
 
-def plan_entries(exports: DataFrame, dates: Sequence[date], load_no: int) -> DataFrame:
-    """The plan that the exports of a few dates make on their own; ``load_no`` grows with each load.
+def plan_entries(exports: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """The ``quantities`` that the exports of a few dates hold for each key.
 
     Each export is summed into a column of its own, which takes one hash aggregate for them all.
     """
-    days = {f"qty_{place}": f"DATE'{day}'" for place, day in enumerate(sorted(dates, reverse=True))}
+    days = {f"qty_{place}": f"DATE'{day}'" for place, day in enumerate(dates)}
     sums = (F.expr(f"sum(qty) FILTER (WHERE export_date = {day}) AS {qty}") for qty, day in days.items())
-    held = ", ".join(f"IF({qty} IS NULL, array(), array({day}))" for qty, day in days.items())
+    entries = ", ".join(f"struct({day} AS export_date, {qty} AS qty)" for qty, day in days.items())
     return (
         not_null(clean_cells(exports_of(exports, *dates)), "codenumber", "figure")
         .groupBy(*PLAN_KEYS)
         .agg(*sums)
-        .selectExpr(*PLAN_KEYS, f"coalesce({', '.join(days)}) AS qty", f"concat({held}) AS exports")
-        .selectExpr("*", "exports[0] AS export_date", f"{load_no} AS load_no")
+        .selectExpr(*PLAN_KEYS, f"filter(array({entries}), entry -> entry.qty IS NOT NULL) AS quantities")
     )
 
 
-def newest_plan(entries: DataFrame) -> DataFrame:
-    """One entry per key: the newest export's quantity, from its newest load."""
-    return entries.groupBy(*PLAN_KEYS).agg(
-        F.expr("max_by(qty, struct(export_date, load_no)) AS qty"),
-        F.expr("max(export_date) AS export_date"),
-        F.expr("array_distinct(flatten(collect_list(exports))) AS exports"),
-        F.expr("max(load_no) AS load_no"),
-    )
+def keys_of_exports(entries: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """The keys of the entries that hold a quantity from one of these exports."""
+    return entries.where(F.exists("quantities", lambda entry: entry.export_date.isin(*dates))).select(*PLAN_KEYS)
+
+
+def replace_exports(stored: DataFrame, loaded: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Stored entries without what these exports said before, merged with what they say now."""
+    others = stored.withColumn("quantities", F.filter("quantities", lambda entry: ~entry.export_date.isin(*dates)))
+    merged = F.expr("flatten(collect_list(quantities)) AS quantities")
+    return others.unionByName(loaded).groupBy(*PLAN_KEYS).agg(merged)
+
+
+def rolling_plan(entries: DataFrame) -> DataFrame:
+    """Each key's quantity in the newest export that has it, and in how many ``versions`` it came."""
+    held = entries.where("size(quantities) > 0").selectExpr("*", "array_max(quantities) AS newest")
+    return held.selectExpr(*PLAN_KEYS, "newest.qty", "newest.export_date", "bigint(size(quantities)) AS versions")
 
 
 def merge_attributes(history: DataFrame, exports: DataFrame, dates: Sequence[date]) -> DataFrame:

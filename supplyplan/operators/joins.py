@@ -6,6 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from supplyplan.storage import measured
+
+# A key's pairs are made in tiles of about this many rows of either side.
+TILE_ROWS = 512
+
 
 def not_null(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows with a value in all the columns. Unlike ``dropna``, this reaches the file scan."""
@@ -49,15 +54,37 @@ def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
     return equi_join(left, union_all(right, unmatched.drop("_matched")), keys, match_nulls=True)
 
 
-def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The stored rows that have one of a batch of keys, nulls matching nulls.
+def pair_rows(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join in which a key may have many rows on both sides.
 
-    The batch's key ranges are applied first, which lets the scan skip the files outside them.
+    Adaptive execution goes by input bytes, so it leaves a small key with millions of pairs in one
+    task. Here the keys are counted first. Both sides of a key with more pairs than a tile holds are
+    cut into parts by a hash of the row, and each two parts meet in a task of their own.
     """
-    lows, highs = keys.agg(*(F.struct(*map(bound, keys.columns)) for bound in (F.min, F.max))).first()
-    for key, low, high in zip(keys.columns, lows, highs):
-        stored = stored.where(F.isnull(key) | F.col(key).between(low, high))
-    return equi_join(stored, keys, keys.columns, "left_semi", match_nulls=True)
+    sides = union_all(left.selectExpr(*keys, "1 AS _left"), right.selectExpr(*keys, "1 AS _right"))
+    counts = not_null(sides, *keys).groupBy(*keys).agg(F.count("_left").alias("l"), F.count("_right").alias("r"))
+    pairs = TILE_ROWS**2
+    tiled = measured(
+        counts.where(f"double(l) * r > {pairs}").selectExpr(
+            *keys,
+            f"ceil(l / greatest({TILE_ROWS}, {pairs} / r)) AS _left_parts",
+            f"ceil(r / greatest({TILE_ROWS}, {pairs} / l)) AS _right_parts",
+        )
+    )
+    if tiled.isEmpty():
+        return equi_join(left, right, keys, how)
+
+    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return equi_join(rows, tiled, keys).selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64({', '.join(rows.columns)}), _{own}_parts) AS _{own}_part",
+            f"explode(sequence(0, _{other}_parts - 1)) AS _{other}_part",
+        )
+
+    tile = [*keys, "_left_part", "_right_part"]
+    large = spread(in_tiles(left, "left", "right"), *tile).join(in_tiles(right, "right", "left"), tile)
+    small = equi_join(*(equi_join(rows, tiled, keys, "left_anti") for rows in (left, right)), keys, how)
+    return small.unionByName(large.select(*small.columns))
 
 
 def union_all(*tables: DataFrame) -> DataFrame:

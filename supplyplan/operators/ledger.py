@@ -1,5 +1,6 @@
 """The shipment ledger that planners annotate by hand: labels, checks and weekly renewal."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -33,10 +34,10 @@ def confirmed_shipments(ledger: DataFrame) -> DataFrame:
     return ledger.where("kind = 'confirmed' AND qty > 0 AND NOT isnan(qty)")
 
 
-def label_lines(ledger: DataFrame, master: DataFrame) -> DataFrame:
+def label_lines(ledger: DataFrame, master: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Every line with the labels of its week of departure and one material of its component."""
     labels = {"etd_week": week_label("etd"), "etd_iso_week": iso_week_label("etd")}
-    return equi_join(ledger.withColumns(labels), material_of_component(master), ["component"], "left")
+    return equi_join(ledger.withColumns(labels), material_of_component(master, scope), [*scope, "component"], "left")
 
 
 def is_invalid(field: str) -> Column:
@@ -122,20 +123,19 @@ def reconcile_receipts(
 
 
 def expected_arrivals(ledger: DataFrame, monday: date) -> DataFrame:
-    """The confirmed lines that are under way or depart from ``monday`` on, with their ``arrival``.
+    """The undelivered confirmed lines that arrive from ``monday`` on, with their ``arrival``.
 
     Without a plausible ``eta`` a line takes its supplier's mean transit time, or else that of all
-    suppliers. A line that is overdue is expected on ``monday``.
+    suppliers. A line that is overdue but marked as under way is expected on ``monday``.
     """
     lines = ledger.where("kind = 'confirmed'").selectExpr("*", "IF(eta >= etd, datediff(eta, etd), NULL) AS days")
     usual_days = F.expr("int(ceil(avg(days))) AS usual_days")
     overall = lines.agg(usual_days).first()[0] or 0
-    coming = lines.where("NOT isnan(qty) AND etd IS NOT NULL").where(
-        f"status IN {UNDER_WAY} OR etd >= DATE'{monday}' AND status IS DISTINCT FROM 'Delivered'"
-    )
-    arrival = f"greatest(etd + coalesce(days, usual_days, {overall}), DATE'{monday}') AS arrival"
-    timed = equi_join(coming, lines.groupBy("supplier").agg(usual_days), ["supplier"], "left")
-    return timed.selectExpr(*ledger.columns, arrival)
+    undelivered = lines.where("NOT isnan(qty) AND etd IS NOT NULL AND status IS DISTINCT FROM 'Delivered'")
+    timed = equi_join(undelivered, lines.groupBy("supplier").agg(usual_days), ["supplier"], "left")
+    due = f"etd + coalesce(days, usual_days, {overall})"
+    coming = timed.where(f"{due} >= DATE'{monday}' OR status IN {UNDER_WAY}")
+    return coming.selectExpr(*ledger.columns, f"greatest({due}, DATE'{monday}') AS arrival")
 
 
 def transit_quantiles(ledger: DataFrame) -> DataFrame:

@@ -30,11 +30,11 @@ def descriptions(master: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return not_null(master, "group_id").select(*scope, "group_id", "group_description").distinct()
 
 
-def material_of_component(master: DataFrame) -> DataFrame:
+def material_of_component(master: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One ``codenumber`` per component: that of the listing that was added last."""
     rows = not_null(master, "group_id", "component")
-    added = rows.groupBy(*LISTING).agg(F.min("row_id").alias("added"))
-    last = latest(added.select("component", "codenumber", "added"), ["component"], ["added"])
+    added = rows.groupBy(*scope, *LISTING).agg(F.min("row_id").alias("added"))
+    last = latest(added.select(*scope, "component", "codenumber", "added"), [*scope, "component"], ["added"])
     return last.drop("added")
 
 

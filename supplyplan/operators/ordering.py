@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyplan.operators.joins import equi_join
-from supplyplan.storage import checkpoint, measured
+from supplyplan.storage import checkpoint
+
+BROADCAST_BYTES = 32 * 2**20
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -33,8 +35,8 @@ def number_rows(
 
     The rows are sorted into even slices, so a hot key spans many. A row's place among all is its
     place in its slice plus the sizes of the earlier slices, of which the driver gets one number
-    each. With keys, the place of the key's first row is taken off. The rows stay in their slices
-    and order unless there are too many keys to broadcast.
+    each. With keys, the place of the key's first row is taken off. The result is in those sorted
+    slices, at the cost of further shuffles only if the keys are too many to broadcast.
     """
     sliced = _sorted_slices(rows, [*keys, *order])
     slices = sorted(sliced.groupBy("_slice").agg(F.count("*"), F.min("_row")).collect())
@@ -44,8 +46,11 @@ def number_rows(
     placed = sliced.withColumn("_place", F.expr(f"_row + array({listed})[_slice]"))
     if not keys:
         return placed.selectExpr(*rows.columns, f"_place + 1 AS {name}")
-    firsts = measured(placed.groupBy(*keys).agg(F.min("_place").alias("_first")))
-    joined = equi_join(placed, firsts, keys, "left", match_nulls=True)
+    firsts = checkpoint(placed.groupBy(*keys).agg(F.min("_place").alias("_first")))
+    are_few = firsts.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= BROADCAST_BYTES
+    joined = equi_join(placed, F.broadcast(firsts) if are_few else firsts, keys, "left", match_nulls=True)
+    if not are_few:
+        joined = joined.repartitionById(max(shifts) + 1, "_slice").sortWithinPartitions("_row")
     return joined.selectExpr(*rows.columns, f"_place - _first + 1 AS {name}")
 
 
@@ -61,15 +66,16 @@ def scan_in_order(
     ``totals`` maps new columns to SQL expressions, never null, that are summed up to and including
     the row. ``following`` maps new columns to expressions taken from the key's next row.
 
-    The rows are cut into even ranges of keys and order, so a hot key spans many slices, and the
-    window runs within each slice. What a key carries into a slice from its other slices is added
+    The rows are cut into even ranges of keys and order, so a hot key spans many slices, and each
+    slice's window gets a task. What a key carries into a slice from its other slices is added
     afterwards. Only the first and last key of a slice can carry anything, which bounds the
     broadcast to two rows per slice. The checkpoint makes both passes see the same slices.
     """
     following = following or {}
     sliced = _sorted_slices(rows.withColumn("_all", F.lit(0)), [*keys, *order])
     keys = keys or ["_all"]
-    carried = _carried(sliced, keys, totals, following)
+    slices = max(sliced.rdd.getNumPartitions(), 1)
+    carried = _carried(sliced if slices > 1 else sliced.limit(0), keys, totals, following)
     in_slice = f"PARTITION BY _slice, {', '.join(keys)} ORDER BY _row"
     running = (
         f"sum({amount}) OVER ({in_slice} ROWS UNBOUNDED PRECEDING) + coalesce(_before_{name}, 0) AS {name}"
@@ -79,7 +85,7 @@ def scan_in_order(
         f"lead({value}, 1, _after_{name}) OVER ({in_slice}) AS {name}" for name, value in following.items()
     )
     joined = equi_join(sliced, F.broadcast(carried), ["_slice", *keys], "left", match_nulls=True)
-    return joined.selectExpr(*rows.columns, *running, *ahead)
+    return joined.repartitionById(slices, "_slice").selectExpr(*rows.columns, *running, *ahead)
 
 
 def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

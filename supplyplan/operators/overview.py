@@ -13,7 +13,7 @@ from supplyplan.operators.dispo import (
     readable_rows,
     with_figures,
 )
-from supplyplan.operators.joins import equi_join, fan_out, not_null, spread, union_all
+from supplyplan.operators.joins import equi_join, fan_out, not_null, pair_rows, spread, union_all
 from supplyplan.operators.master import group_index, listed
 from supplyplan.operators.ordering import number_rows
 from supplyplan.schemas import LEDGER_LINE
@@ -79,21 +79,20 @@ def fill_matrix(bom: DataFrame, tile: int = 256) -> DataFrame:
 def figure_lines(export: DataFrame, master: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The sheet rows of the key figures once per group and description, with their ``line_no``.
 
-    Only the keys of the rows are sorted and numbered; their cells join them afterwards. Rows of
-    unlisted materials are kept, without a group or a number.
+    The export is read once, and one range sort both numbers the rows and lays them out by group.
+    Rows of unlisted materials are kept, without a group or a number.
     """
-    rows = with_figures(clean_rows(export), KEY_FIGURES)
-    sheet_row = [*scope, "row_id"]
-    shown = readable_rows(rows).select(*sheet_row, "codenumber", "figure")
+    rows = readable_rows(with_figures(clean_rows(export), KEY_FIGURES))
+    shown = checkpoint(rows.select(*scope, "row_id", "codenumber", "figure", "cells"))
     groups = not_null(master, "group_id").select(*scope, "codenumber", "group_id", "group_description")
     lines = number_rows(
         fan_out(shown, groups.distinct(), [*scope, "codenumber"]),
         [*scope, "group_id"],
         ["figure", "codenumber", "row_id", "group_description"],
         "line_no",
-    ).selectExpr(*sheet_row, "group_id", "group_description", "IF(group_id IS NULL, NULL, line_no) AS line_no")
-    # Spark sizes a list of cells as a single cell, and might otherwise broadcast the sheet rows.
-    return equi_join(rows, lines.hint("merge"), sheet_row).select(*scope, *FIGURE_LINE, "cells")
+    )
+    numbered = lines.withColumn("line_no", F.expr("IF(group_id IS NULL, NULL, line_no)"))
+    return numbered.select(*scope, *FIGURE_LINE, "cells")
 
 
 def line_cells(lines: DataFrame) -> DataFrame:
@@ -107,7 +106,7 @@ def group_supply(ledger: DataFrame, master: DataFrame, scope: Sequence[str] = ()
     lines = equi_join(ledger.where("kind = 'confirmed'"), listed(master, *group), group, "left_semi")
     materials = master.select(*scope, "component", "codenumber").distinct()
     shown = [column for column in LEDGER_LINE if column != "kind"]
-    return fan_out(lines, materials, [*scope, "component"]).select(*scope, "line_id", "codenumber", *shown)
+    return pair_rows(lines, materials, [*scope, "component"], "left").select(*scope, "line_id", "codenumber", *shown)
 
 
 def index_with_counts(

@@ -42,6 +42,13 @@ def pivot_weeks(
     return rows.groupBy(*keys).agg(by_week).selectExpr(*keys, *columns)
 
 
+def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The distinct rows that two tables hold a different number of times, nulls being equal."""
+    both = union_all(before.selectExpr("*", "1 AS rows_before"), after.selectExpr("*", "1 AS rows_after"))
+    counts = (F.count(name).alias(name) for name in ("rows_before", "rows_after"))
+    return both.groupBy(*after.columns).agg(*counts).where("rows_before <> rows_after")
+
+
 def distinct_dates(rows: DataFrame, column: str) -> list[date]:
     """The dates in a column, in order. The calendar bounds their number, whatever the rows."""
     return rows.selectExpr(f"sort_array(collect_set({column}))").first()[0]

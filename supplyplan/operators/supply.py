@@ -24,9 +24,9 @@ def issues_of(grid: DataFrame, *grid_dates: date) -> DataFrame:
     return grid.where(F.col("grid_date").isin(*grid_dates))
 
 
-def source_files(grid: DataFrame) -> DataFrame:
+def source_files(grid: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The names of the files that the grid's rows came from."""
-    return grid.select("source_file").distinct()
+    return grid.select(*scope, "source_file").distinct()
 
 
 def require_week(issue: DataFrame, monday: date) -> None:

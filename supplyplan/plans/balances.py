@@ -1,8 +1,11 @@
 """Jobs on projected stock: will a group or a component have enough, week by week?"""
 
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from supplyplan.operators import balances
+from supplyplan.operators import balances, supply
 from supplyplan.operators.allocation import allocate_pooled
 from supplyplan.operators.ledger import label_lines
 from supplyplan.plans.inputs import Inputs
@@ -43,6 +46,23 @@ def group_balances_distinct(spark: SparkSession, data_dir: str, settings: Settin
     return balances.project_distinct_balances(inputs.export, inputs.master, inputs.ledger, settings)
 
 
+def balance_change_causes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Split the change in each group's projected balance since last week into stock, supply and demand.
+
+    Either week's projection takes its supply from that week's supplier grid.
+    """
+
+    def projection(weeks_ago: int) -> DataFrame:
+        then = replace(settings, run_at=settings.run_at - timedelta(weeks=weeks_ago))
+        if settings.first_export_week is not None:
+            then = replace(then, first_export_week=settings.first_export_week - timedelta(weeks=weeks_ago))
+        inputs = Inputs(spark, data_dir, then)
+        ledger = supply.new_ledger_lines(supply.grid_departures(inputs.grid), inputs.master, then)
+        return balances.forecast_series(inputs.export, inputs.master, ledger, then.horizon)
+
+    return balances.change_causes(projection(weeks_ago=1), projection(weeks_ago=0))
+
+
 def allocation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -1,84 +1,115 @@
 """The weekly reports for all desks at once, straight from each desk's current workbooks.
 
-The desk is one more key of the same operators, so desks never mix and no job loops over them.
-Every report also lists the faulty files and missing inputs that it met.
+The desk is one more key of the same reports, so desks never mix and no job loops over them. Each
+report holds all its usual tables, and also lists the faulty files, missing inputs and unreadable
+export cells that it met.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from supplyplan.operators import attach_rates, balances, dos, orders, supply
-from supplyplan.plans import reports
+from supplyplan.operators.dispo import rejected_cells
+from supplyplan.operators.joins import equi_join, union_all
+from supplyplan.plans.inputs import Inputs
+from supplyplan.plans.reports import LEDGER_TABLES, REPORTS
+from supplyplan.plans.weekly_run import check_report_names, publish_each
 from supplyplan.schemas import LEDGER_LINE, TRACKING
 from supplyplan.session import run_concurrently
 from supplyplan.settings import DEFAULTS, Settings
-from supplyplan.sinks.reports import clustered, publish, write_tables
-from supplyplan.sources.intake import DeskInputs
-from supplyplan.sources.workbooks import grid_cells, read_inbox
-from supplyplan.storage import Folder, checkpoint, output_folder
+from supplyplan.sinks.reports import origin_of, publish, write_tables
+from supplyplan.sources.intake import CurrentFiles, DeskTables
+from supplyplan.sources.layouts import folder_of
+from supplyplan.sources.workbooks import read_inbox
+from supplyplan.storage import Folder, output_folder
 
-DESK = ("desk_id",)
+# What a desk's reports deliver besides their usual results, with the tables that hold it.
+FURTHER_RESULTS = {
+    "balances": {"All_data": ["All_data"], "Groups": ["Groups"], "dispo_rejects": ["Unreadable_cells"]},
+    "forecast_check": {"attach_rates_clean": ["All_forecast"]},
+    "dos": {"Raw_forecast": ["Raw_forecast"]},
+}
 
 
-@dataclass(frozen=True)
-class DeskReport:
-    """A weekly report made per desk: the inbox folders it needs and how to fill its own folder."""
+class DeskInputs(Inputs):
+    """The input tables of all desks. A workbook's periods are checked before it becomes current."""
 
-    report: reports.Report
-    folders: Sequence[str]
-    write: Callable[[DeskInputs, Folder], None]
+    scope = ("desk_id",)
+    checks_periods = False
 
-    def publish(self, spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings) -> Folder:
-        """Make the report below ``desks/`` unless it is already there, and return its folder."""
+    def __init__(self, spark: SparkSession, data_dir: str, tables: DeskTables):
+        super().__init__(spark, data_dir, tables.settings)
+        self.tables = tables
 
-        def fill(draft: Folder) -> None:
-            desks = DeskInputs(read_inbox(spark, data_dir), self.folders, settings)
-            run_concurrently(spark, lambda write: write(desks, draft), (self.write, _findings))
+    def read(self, table: str) -> DataFrame:
+        return self.tables.read(table)
 
-        name = self.report.folder_name.format(settings)
-        return publish(output_folder(spark, output_dir) / "desks" / name, fill)
+
+def desk_planning_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    reports: Sequence[str] = tuple(REPORTS),
+) -> DataFrame:
+    """Publish the weekly reports of every desk from its workbooks, and count each desk's rows in them.
+
+    A desk that lacks a usable workbook for a report has the status ``missing_input`` there.
+    """
+    desks = read_inbox(spark, data_dir).select("desk_id").distinct()
+    entries = []
+    for report, folder in _publish(spark, data_dir, output_dir, settings, reports).items():
+        results = {**REPORTS[report].results, **FURTHER_RESULTS.get(report, {})}
+        keys = ["desk_id", f"'{report}' AS report"]
+        every_table = f"explode(array({', '.join(map(repr, results))})) AS table_name"
+        entries.append(desks.selectExpr(*keys, every_table))
+        entries.append(folder.read_table("Missing_inputs").selectExpr(*keys, every_table, "1 AS missing"))
+        for result, tables in results.items():
+            entries.append(folder.read_table(*tables).selectExpr(*keys, f"'{result}' AS table_name", "1 AS found"))
+    by_table = union_all(*entries).groupBy("desk_id", "table_name", "report")
+    return by_table.agg(
+        F.expr("IF(count(missing) > 0, 'missing_input', 'published') AS status"),
+        F.expr("IF(count(missing) > 0, NULL, count(found)) AS row_count"),
+    )
 
 
 def desk_group_balances(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish every desk's balance report from its export, master and ledger workbooks."""
-    report = DeskReport(reports.BALANCES, ["dispo", "groups", "ledger"], _balances)
-    return report.publish(spark, data_dir, output_dir, settings).read_table("Groups_balances")
+    return _publish_one(spark, data_dir, output_dir, settings, "balances").read_table("Groups_balances")
 
 
 def desk_supply_ledger(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish every desk's new shipment ledger from its supplier and master workbooks."""
-    report = DeskReport(reports.SUPPLY, ["grid", "groups"], _supply)
-    folder = report.publish(spark, data_dir, output_dir, settings)
-    return folder.read_table(*reports.LEDGER_TABLES).drop(*TRACKING)
+    lines = _publish_one(spark, data_dir, output_dir, settings, "supply").read_table(*LEDGER_TABLES)
+    return lines.selectExpr("desk_id", "source_file", "row_id AS row_no", *LEDGER_LINE).drop(*TRACKING)
 
 
 def desk_forecast_check(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish every desk's attach-rate check from its export workbook."""
-    report = DeskReport(reports.FORECAST_CHECK, ["rates"], _forecast_check)
-    return report.publish(spark, data_dir, output_dir, settings).read_table("Forecast_check")
+    checked = _publish_one(spark, data_dir, output_dir, settings, "forecast_check").read_table("Forecast_check")
+    return checked.withColumnsRenamed({"row_id": "row_no", "override_row_id": "override_row_no"})
 
 
 def desk_dos_groups(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish every desk's five-month group demand from its forecast and master workbooks."""
-    report = DeskReport(reports.DOS, ["forecast", "groups"], _dos)
-    return report.publish(spark, data_dir, output_dir, settings).read_table("DoS_groups")
+    return _publish_one(spark, data_dir, output_dir, settings, "dos").read_table("DoS_groups")
 
 
 def desk_purchase_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write every desk's upload files, one per vendor, from its order template workbook."""
-    folder = DeskReport(reports.ORDERS, ["orders"], _orders).publish(spark, data_dir, output_dir, settings)
+    folder = _publish_one(spark, data_dir, output_dir, settings, "orders")
     return folder.read_table("Orders").withColumnRenamed("row_id", "row_no")
 
 
@@ -86,64 +117,46 @@ def desk_allocation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish every desk's stock and gross demand per component from its export and master."""
-    report = DeskReport(reports.ALLOCATION, ["dispo", "groups"], _allocation)
-    return report.publish(spark, data_dir, output_dir, settings).read_table("Allocation")
+    return _publish_one(spark, data_dir, output_dir, settings, "allocation").read_table("Allocation")
 
 
 def desk_group_overview(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish every desk's group overview from its workbooks, and return each desk's index."""
-    report = DeskReport(reports.OVERVIEW, ["dispo", "groups", "ledger"], _overview)
-    return report.publish(spark, data_dir, output_dir, settings).read_table("Groups")
-
-
-def _findings(desks: DeskInputs, draft: Folder) -> None:
-    write_tables(draft, {"Faulty_files": desks.faulty_files, "Missing_inputs": desks.missing_inputs})
+    return _publish_one(spark, data_dir, output_dir, settings, "overview").read_table("Groups")
 
 
-def _balances(desks: DeskInputs, draft: Folder) -> None:
-    tables = desks.tables("dispo_export", "group_master", "shipment_ledger")
-    rows = balances.project_balances(*tables, desks.settings, DESK)
-    order = [*DESK, "group_id", "group_description", "scenario", "week_start"]
-    draft.write_table("Groups_balances", clustered(rows, *order))
+def _publish_one(spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings, name: str) -> Folder:
+    files = _current_files(spark, data_dir, settings, [name])
+    return _publish_report(name, files, data_dir, output_folder(spark, output_dir))
 
 
-def _supply(desks: DeskInputs, draft: Folder) -> None:
-    (master,) = desks.tables("group_master")
-    lines = supply.new_ledger_lines(grid_cells(desks.parts), master, desks.settings, DESK)
-    shown = lines.select(*DESK, "source_file", "row_no", *LEDGER_LINE)
-    sheets = clustered(reports.by_kind(shown, reports.LEDGER_TABLES), "table", *DESK, "row_no", "etd")
-    write_tables(draft, {reports.LEDGER_TABLES: sheets, "INFO": desks.source_files("grid")})
-
-
-def _forecast_check(desks: DeskInputs, draft: Folder) -> None:
-    rates = attach_rates.system_rows(*desks.tables("attach_export"), desks.settings.system_key_length)
-    rows = attach_rates.check_forecast(rates, desks.settings.month, DESK)
-    named = rows.withColumnsRenamed({"row_id": "row_no", "override_row_id": "override_row_no"})
-    order = [*DESK, "system_key", "soi", "row_no", "override_row_no"]
-    draft.write_table("Forecast_check", clustered(named, *order))
-
-
-def _dos(desks: DeskInputs, draft: Folder) -> None:
-    forecast, master = desks.tables("soi_forecast", "group_master")
-    write_tables(
-        draft,
-        {
-            "DoS_groups": clustered(dos.group_demand(forecast, master, DESK), *DESK, "group_id"),
-            "DoS_SOI": clustered(dos.averages_by_group(forecast, master, DESK), *DESK, "row_id"),
-        },
-    )
+def _publish(
+    spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings, names: Sequence[str]
+) -> dict[str, Folder]:
+    check_report_names(names)
+    files, output = _current_files(spark, data_dir, settings, names), output_folder(spark, output_dir)
+    return publish_each(spark, names, lambda name: _publish_report(name, files, data_dir, output))
 
 
-def _orders(desks: DeskInputs, draft: Folder) -> None:
-    coded = orders.with_vendor_codes(*desks.tables("po_lines", "vendor_codes"), DESK)
-    reports.write_orders(draft, checkpoint(coded), desks.settings, DESK)
+def _current_files(spark: SparkSession, data_dir: str, settings: Settings, names: Sequence[str]) -> CurrentFiles:
+    folders = {folder_of(table) for name in names for table in REPORTS[name].reads}
+    return CurrentFiles(read_inbox(spark, data_dir), sorted(folders), settings)
 
 
-def _allocation(desks: DeskInputs, draft: Folder) -> None:
-    reports.write_allocation(draft, *desks.tables("dispo_export", "group_master"), desks.settings, DESK)
+def _publish_report(name: str, files: CurrentFiles, data_dir: str, output: Folder) -> Folder:
+    """Make a report below ``desks/`` unless it is up to date, and return its folder."""
+    report, spark = REPORTS[name], output.spark
 
+    def write(draft: Folder) -> None:
+        tables = DeskTables(files, sorted(set(map(folder_of, report.reads))))
+        inputs = DeskInputs(spark, data_dir, tables)
+        findings = {"Faulty_files": tables.faulty_files, "Missing_inputs": tables.missing_inputs}
+        if "dispo_export" in report.reads:
+            unreadable = rejected_cells(inputs.export, inputs.scope)
+            findings["Unreadable_cells"] = equi_join(unreadable, tables.source_files("dispo"), inputs.scope)
+        writers = (lambda: report.write(inputs, draft), lambda: write_tables(draft, findings, inputs.scope))
+        run_concurrently(spark, call, writers)
 
-def _overview(desks: DeskInputs, draft: Folder) -> None:
-    reports.write_overview(draft, *desks.tables("dispo_export", "group_master", "shipment_ledger"), DESK)
+    return publish(report.folder(output / "desks", files.settings), write, origin_of(files.settings, files.revision))

@@ -11,7 +11,7 @@ from supplyplan.operators import dispo, history
 from supplyplan.operators.demand import profile_exports
 from supplyplan.plans.inputs import Inputs
 from supplyplan.sinks.versioned import ExportTables, KeyedTable
-from supplyplan.storage import output_folder
+from supplyplan.storage import checkpoint, output_folder
 
 # How many exports are merged in one version, and so the most that a stop can undo.
 EXPORTS_PER_LOAD = 8
@@ -52,13 +52,22 @@ def dispo_plan_upsert(
     output_dir: str | None = None,
     exports_per_load: int = EXPORTS_PER_LOAD,
 ) -> DataFrame:
-    """Keep one rolling plan, in which each export overwrites its weeks and past weeks remain."""
+    """Keep one rolling plan, in which each export overwrites its weeks and past weeks remain.
+
+    An export that is delivered anew also takes back the cells that it no longer has.
+    """
     exports = Inputs(spark, data_dir).exports
     table = KeyedTable(output_folder(spark, output_dir) / "plan", history.PLAN, history.PLAN_KEYS)
     for dates, loaded in _pending_loads(exports, table, exports_per_load):
-        version = table.next_version()
-        table.merge(history.plan_entries(exports, dates, version), history.newest_plan, version, loaded)
-    return table.read().selectExpr("* EXCEPT (exports, load_no)", "bigint(size(exports)) AS versions")
+        entries = history.plan_entries(exports, dates)
+        if table.next_version() > 0:
+            entries = checkpoint(entries)
+            touched = entries.select(*history.PLAN_KEYS)
+            if table.note().keys() & set(map(str, dates)):
+                touched = touched.union(history.keys_of_exports(table.read(), dates))
+            entries = history.replace_exports(table.matching(touched), entries, dates)
+        table.upsert(entries, table.next_version(), loaded)
+    return history.rolling_plan(table.read())
 
 
 def material_attribute_history(
@@ -83,10 +92,10 @@ def _pending_loads(
 ) -> Iterator[tuple[Sequence[date], dict]]:
     """Portions of the exports that a table lacks, each with the record of what it then holds.
 
-    An export is recorded with its number of rows and its last load time, so one that has gained
-    late rows or was delivered anew is merged again.
+    An export is recorded with its number of rows and a digest of them, so one that has gained late
+    rows or was corrected is merged again.
     """
-    mark = F.expr("concat(count(*), ' rows until ', max(loaded_at))")
+    mark = F.expr("concat(count(*), ' rows with digest ', bit_xor(xxhash64(*)))")
     found = dict(exports.groupBy("export_date").agg(mark).collect())
     loaded = table.note()
     pending = sorted(day for day in found if loaded.get(str(day)) != found[day])

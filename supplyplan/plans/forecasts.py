@@ -22,7 +22,7 @@ def attach_rates_clean(
         "Unread_headings": headings.where("month_start IS NULL").select("heading", "cells"),
     }
     folder = output_folder(spark, output_dir) / f"Attach_rates_{settings.minute_stamp}"
-    return publish_tables(folder, lambda: tables).read_table("Rates")
+    return publish_tables(folder, lambda: tables, inputs.origin("attach_export")).read_table("Rates")
 
 
 def forecast_check(

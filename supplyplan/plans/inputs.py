@@ -1,27 +1,35 @@
 """The tables of one run, each opened and checked when a job first asks for it."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplyplan.operators.attach_rates import system_rows
+from supplyplan.operators.attach_rates import require_months, system_rows
 from supplyplan.operators.balances import forecast_series
-from supplyplan.operators.dispo import exports_of
+from supplyplan.operators.dispo import exports_of, weeks_by_position
 from supplyplan.operators.reshape import distinct_dates
 from supplyplan.operators.shortages import short_groups
-from supplyplan.operators.supply import issues_of
+from supplyplan.operators.supply import issues_of, require_week
+from supplyplan.schemas import InputError
 from supplyplan.settings import DEFAULTS, Horizon, Settings
+from supplyplan.sinks.reports import origin_of
 from supplyplan.sources.tables import read_table
+from supplyplan.storage import Folder
 
 
 def _table(name: str) -> cached_property:
-    return cached_property(lambda inputs: read_table(inputs.spark, inputs.data_dir, name))
+    return cached_property(lambda inputs: inputs.read(name))
 
 
 class Inputs:
     """The input tables in a folder, and the parts of them that belong to the run's week."""
 
+    # Extra key columns of all tables, within which rows must stay apart.
+    scope: Sequence[str] = ()
+    checks_periods = True
+
     exports = _table("dispo_export")
     master = _table("group_master")
     grids = _table("supplier_grid")
@@ -37,10 +45,21 @@ class Inputs:
         self.data_dir = data_dir
         self.settings = settings
 
+    def read(self, table: str) -> DataFrame:
+        return read_table(self.spark, self.data_dir, table)
+
+    def origin(self, *tables: str) -> str:
+        """What a report of this run that reads these tables is made from."""
+        folder = Folder(self.spark, self.data_dir)
+        return origin_of(self.settings, *((folder / f"{table}.parquet").revision() for table in tables))
+
     @cached_property
     def export(self) -> DataFrame:
         """This week's planning export."""
-        return exports_of(self.exports, self.settings.monday)
+        export, first_week = exports_of(self.exports, self.settings.monday), self.settings.first_export_week
+        if self.checks_periods and self.settings.require_export and export.isEmpty():
+            raise InputError(f"dispo_export lacks the current week: {self.settings.monday}")
+        return export if first_week is None else weeks_by_position(export, first_week)
 
     @cached_property
     def export_dates(self) -> list[date]:
@@ -56,6 +75,14 @@ class Inputs:
         """The attach-rate rows of the planned systems."""
         return system_rows(self.rate_export, self.settings.system_key_length)
 
+    def require_grid_week(self) -> None:
+        if self.checks_periods:
+            require_week(self.grid, self.settings.monday)
+
+    def require_rate_months(self) -> None:
+        if self.checks_periods:
+            require_months(self.rate_export, self.settings.month)
+
     def series(self, horizon: Horizon) -> DataFrame:
         """Each group's weekly balance under forecast demand and confirmed supply."""
         return forecast_series(self.export, self.master, self.ledger, horizon)

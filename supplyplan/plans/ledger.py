@@ -11,9 +11,9 @@ from supplyplan.sinks.versioned import KeyedTable
 from supplyplan.storage import Folder, output_folder
 
 
-def stored_ledger(output: Folder, saved: DataFrame) -> KeyedTable:
+def stored_ledger(folder: Folder, saved: DataFrame) -> KeyedTable:
     """The table of line states that edits are merged into, started from the saved ledger."""
-    table = KeyedTable(output / "ledger", edits.LINE_STATE, ["line_id"])
+    table = KeyedTable(folder, edits.LINE_STATE, ["line_id"])
     table.replace(edits.saved_states(saved), version=0)
     return table
 
@@ -36,19 +36,22 @@ def ledger_refresh(
     inputs = Inputs(spark, data_dir, settings)
     new_lines = supply.new_ledger_lines(supply.grid_departures(inputs.grid), inputs.master, settings)
     refreshed = ledger.refresh(inputs.ledger, new_lines)
-    supply.require_week(inputs.grid, settings.monday)
+    inputs.require_grid_week()
     folder = output_folder(spark, output_dir) / f"Components_supply_{settings.week_stamp}"
-    return publish_tables(folder, lambda: {"Ledger": refreshed}).read_table("Ledger")
+    origin = inputs.origin("supplier_grid", "group_master", "shipment_ledger")
+    return publish_tables(folder, lambda: {"Ledger": refreshed}, origin).read_table("Ledger")
 
 
 def ledger_apply_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the planners' edits, new lines and deletions into the stored ledger.
 
-    The log may be applied in any portions, in any order and repeatedly.
+    The log may be applied in any portions, in any order and repeatedly. Each saved ledger has a
+    stored table of its own, named by a digest of its lines, so a newer one starts afresh.
     """
     inputs = Inputs(spark, data_dir)
     changes = edits.edited_states(inputs.edits)
-    table = stored_ledger(output_folder(spark, output_dir), inputs.ledger)
+    digest = inputs.ledger.selectExpr("hex(coalesce(bit_xor(xxhash64(to_json(struct(*)))), 0))").first()[0]
+    table = stored_ledger(output_folder(spark, output_dir) / f"ledger_{digest}", inputs.ledger)
     table.merge(changes, edits.newest_states, table.next_version())
     return edits.live_lines(table.read())
 

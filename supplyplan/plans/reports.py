@@ -1,4 +1,7 @@
-"""The seven weekly reports: what each checks, which tables it holds and what its folder is called."""
+"""The seven weekly reports: what each checks, which tables it holds and what its folder is called.
+
+A report parses the export into one table, and makes its other tables from that one as written.
+"""
 
 import logging
 import uuid
@@ -8,15 +11,14 @@ from operator import call
 
 from pyspark.sql import DataFrame
 
-from supplyplan.operators import allocation, attach_rates, balances, dos, orders, overview, supply
-from supplyplan.operators.dispo import mapped_cells
+from supplyplan.operators import allocation, attach_rates, balances, dos, orders, overview, sheets, supply
 from supplyplan.operators.ledger import label_lines
 from supplyplan.operators.reshape import distinct_dates, pivot_weeks
 from supplyplan.plans.inputs import Inputs
 from supplyplan.schemas import LEDGER_LINE, InputError
 from supplyplan.session import run_concurrently
 from supplyplan.settings import Settings
-from supplyplan.sinks.reports import clustered, publish, write_tables
+from supplyplan.sinks.reports import Tables, clustered, publish, write_tables
 from supplyplan.sinks.vendor_files import file_index, write_vendor_files
 from supplyplan.storage import Folder, checkpoint, output_folder
 
@@ -32,70 +34,29 @@ SUPPLY_TABLES = ("Supply_confirmed", "Supply_requested", "Supply_other")
 
 @dataclass(frozen=True)
 class Report:
-    """A report: its folder's name as a template over the settings, and how to fill the folder.
+    """A report: its folder's name as a template over the settings, its input tables and how to fill it.
 
     ``results`` names what the report delivers, each with the tables that hold its rows.
     """
 
     folder_name: str
+    reads: Sequence[str]
     write: Callable[[Inputs, Folder], None]
     results: Mapping[str, Sequence[str]]
 
+    def folder(self, output: Folder, settings: Settings) -> Folder:
+        return output / self.folder_name.format(settings)
+
     def publish(self, inputs: Inputs, output_dir: str | None = None) -> Folder:
-        """Make the report unless it is already there, and return its folder."""
-        folder = output_folder(inputs.spark, output_dir) / self.folder_name.format(inputs.settings)
-        return publish(folder, lambda draft: self.write(inputs, draft))
+        """Make the report unless it is up to date, and return its folder."""
+        folder = self.folder(output_folder(inputs.spark, output_dir), inputs.settings)
+        return publish(folder, lambda draft: self.write(inputs, draft), inputs.origin(*self.reads))
 
     def read(self, folder: Folder, result: str) -> DataFrame:
         """One of the results of a published report."""
         return folder.read_table(*self.results[result])
 
 
-def by_kind(lines: DataFrame, tables: Sequence[str]) -> DataFrame:
-    """Ledger lines with their ``table``: the first if confirmed, the second if requested, else the last."""
-    cases = f"WHEN 'confirmed' THEN '{tables[0]}' WHEN 'requested' THEN '{tables[1]}' ELSE '{tables[-1]}'"
-    return lines.selectExpr("*", f"CASE kind {cases} END AS `table`")
-
-
-def write_overview(
-    draft: Folder, export: DataFrame, master: DataFrame, ledger: DataFrame, scope: Sequence[str] = ()
-) -> None:
-    """Write the groups' tables, each clustered by group, and then the index that counts their rows."""
-    group = [*scope, "group_id"]
-    bom = overview.bill_of_materials(master, scope)
-    lines = overview.figure_lines(export, master, scope)
-    shipments = overview.group_supply(ledger, master, scope)
-    written = write_tables(
-        draft,
-        {
-            "Bom": clustered(bom, *group, *overview.MATRIX_ROW, *overview.MATRIX_COLUMN),
-            "Dispo_data": overview.line_cells(clustered(lines, *group, "line_no", "row_id")),
-            "Supply": clustered(shipments, *group, "line_id", "codenumber"),
-        },
-    )
-    counted = {"bom_rows": written["Bom"], "dispo_rows": written["Dispo_data"], "supply_rows": written["Supply"]}
-    draft.write_table("Groups", overview.index_with_counts(master, counted, scope))
-
-
-def write_allocation(
-    draft: Folder, export: DataFrame, master: DataFrame, settings: Settings, scope: Sequence[str] = ()
-) -> None:
-    """Write the allocation in long form and, as ``Sheet1``, with a column per week."""
-    mapping = allocation.component_mapping(master, scope)
-
-    def write_sheets() -> None:
-        demand = checkpoint(allocation.component_demand(export, mapping, scope))
-        stock = checkpoint(allocation.component_stock(export, mapping, settings.monday, scope))
-        wide = pivot_weeks(demand, [*scope, "component"], "gross_demand", distinct_dates(demand, "week_start"))
-        sheets = {"Allocation": demand, "Sheet1": wide}
-        write_tables(draft, {name: allocation.beside_stock(rows, stock, scope) for name, rows in sheets.items()})
-
-    def write_inputs() -> None:
-        write_tables(draft, {"Raw_dispoview": mapped_cells(export, mapping, scope), "Raw_groups": master})
-
-    run_concurrently(draft.spark, call, (write_sheets, write_inputs))
-
-
 def write_orders(
     draft: Folder,
     coded: DataFrame,
@@ -109,7 +70,7 @@ def write_orders(
     Orders are placed on the run's day and stamped with its time, unless ``placed_on`` names a
     column and ``stamp`` another mark. A strict run fails instead if any line has no code.
     """
-    stamp = stamp or settings.minute_stamp
+    coded, stamp = checkpoint(coded), stamp or settings.minute_stamp
     uncoded = orders.uncoded_vendors(coded, scope)
     if settings.orders.strict:
         _refuse_uncoded(uncoded, draft.parent)
@@ -122,6 +83,7 @@ def write_orders(
             "Vendors_without_code": uncoded,
             "Quarantine": orders.uncoded_lines(coded),
         },
+        scope,
     )
     if named := _first_names(written["Vendors_without_code"]):
         log.warning("lines are quarantined for vendors without a code, such as %s", named)
@@ -140,74 +102,126 @@ def _first_names(vendors: DataFrame) -> str:
     return ", ".join(repr(row.vendor) for row in vendors.orderBy("vendor").take(VENDORS_NAMED))
 
 
-def _current_export(inputs: Inputs) -> DataFrame:
-    if inputs.export.isEmpty():
-        log.warning("there is no export of %s, so all stock and demand count as 0", inputs.settings.monday)
-    return inputs.export
+def _by_kind(lines: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """Ledger lines with their ``table``: the first if confirmed, the second if requested, else the last."""
+    cases = f"WHEN 'confirmed' THEN '{tables[0]}' WHEN 'requested' THEN '{tables[1]}' ELSE '{tables[-1]}'"
+    return lines.selectExpr("*", f"CASE kind {cases} END AS `table`")
+
+
+def _write_from_cells(
+    inputs: Inputs, draft: Folder, name: str, cells: DataFrame, derived: Callable[[DataFrame], Tables], others: Tables
+) -> None:
+    """Write the export's cells and then the tables derived from them, and meanwhile the others."""
+
+    def write_cells_first() -> None:
+        written = write_tables(draft, {name: cells}, inputs.scope)[name]
+        if written.isEmpty():
+            log.warning("there is no export of %s, so all stock and demand count as 0", inputs.settings.monday)
+        write_tables(draft, derived(written), inputs.scope)
+
+    run_concurrently(draft.spark, call, (write_cells_first, lambda: write_tables(draft, others, inputs.scope)))
 
 
 def _supply(inputs: Inputs, draft: Folder) -> None:
-    lines = supply.new_ledger_lines(supply.grid_departures(inputs.grid), inputs.master, inputs.settings)
-    supply.require_week(inputs.grid, inputs.settings.monday)
-    sheets = by_kind(lines.select("row_id", "source_file", *LEDGER_LINE), LEDGER_TABLES)
-    write_tables(draft, {LEDGER_TABLES: sheets, "INFO": supply.source_files(inputs.grid)})
+    scope = inputs.scope
+    lines = supply.new_ledger_lines(supply.grid_departures(inputs.grid), inputs.master, inputs.settings, scope)
+    inputs.require_grid_week()
+    ledger = _by_kind(lines.select(*scope, "row_id", "source_file", *LEDGER_LINE), LEDGER_TABLES)
+    write_tables(draft, {LEDGER_TABLES: ledger, "INFO": supply.source_files(inputs.grid, scope)}, scope)
 
 
 def _balances(inputs: Inputs, draft: Folder) -> None:
-    export, master, ledger = _current_export(inputs), inputs.master, inputs.ledger
-    write_tables(
-        draft,
-        {
-            "Groups_balances": balances.project_balances(export, master, ledger, inputs.settings),
-            "SAP_supply": balances.scheduled_receipts(export, master),
-            "All_data": balances.cells_with_groups(export, master),
-            SUPPLY_TABLES: by_kind(label_lines(ledger, master), SUPPLY_TABLES),
-            "Groups": master,
-        },
-    )
+    master, ledger, settings, scope = inputs.master, inputs.ledger, inputs.settings, inputs.scope
+
+    def derived(cells: DataFrame) -> Tables:
+        flows = checkpoint(balances.flows_of_cells(cells, master, ledger, settings.horizon, scope))
+        report = balances.report_balances(flows, master, settings, scope)
+        return {
+            "Groups_balances": report,
+            "Groups_balances_wide": balances.widen_balances(report, settings.horizon, scope),
+            "SAP_supply": balances.receipts_of_cells(cells, scope),
+        }
+
+    others = {SUPPLY_TABLES: _by_kind(label_lines(ledger, master, scope), SUPPLY_TABLES), "Groups": master}
+    cells = balances.cells_with_groups(inputs.export, master, scope)
+    _write_from_cells(inputs, draft, "All_data", cells, derived, others)
 
 
 def _overview(inputs: Inputs, draft: Folder) -> None:
-    write_overview(draft, _current_export(inputs), inputs.master, inputs.ledger)
+    """Write the groups' tables, each clustered by group, and then the index that counts their rows."""
+    export, master, ledger, scope = inputs.export, inputs.master, inputs.ledger, inputs.scope
+    group = [*scope, "group_id"]
+
+    def write_bom() -> DataFrame:
+        bom = overview.bill_of_materials(master, scope)
+        return draft.write_table("Bom", clustered(bom, *group, *overview.MATRIX_ROW, *overview.MATRIX_COLUMN))
+
+    def write_figures() -> DataFrame:
+        lines = overview.figure_lines(export, master, scope).sortWithinPartitions(*group, "line_no")
+        return draft.write_table("Dispo_data", overview.line_cells(lines))
+
+    def write_supply() -> DataFrame:
+        shipments = overview.group_supply(ledger, master, scope)
+        return draft.write_table("Supply", clustered(shipments, *group, "line_id", "codenumber"))
+
+    written = run_concurrently(draft.spark, call, (write_bom, write_figures, write_supply))
+    counted = dict(zip(("bom_rows", "dispo_rows", "supply_rows"), written))
+    write_tables(draft, {"Groups": overview.index_with_counts(master, counted, scope)}, scope)
 
 
 def _allocation(inputs: Inputs, draft: Folder) -> None:
-    write_allocation(draft, _current_export(inputs), inputs.master, inputs.settings)
+    scope = inputs.scope
+
+    def derived(cells: DataFrame) -> Tables:
+        demand = checkpoint(allocation.component_demand(cells, scope))
+        stock = allocation.component_stock(cells, inputs.settings.monday, scope)
+        wide = pivot_weeks(demand, [*scope, "component"], "gross_demand", distinct_dates(demand, "week_start"))
+        forms = {"Allocation": demand, "Sheet1": wide}
+        return {name: allocation.beside_stock(rows, stock, scope) for name, rows in forms.items()}
+
+    cells = allocation.component_cells(inputs.export, inputs.master, scope)
+    _write_from_cells(inputs, draft, "Raw_dispoview", cells, derived, {"Raw_groups": inputs.master})
 
 
 def _forecast_check(inputs: Inputs, draft: Folder) -> None:
-    rates, month = inputs.rates, inputs.settings.month
-    attach_rates.require_months(inputs.rate_export, month)
-    checked = attach_rates.check_forecast(rates, month)
-    write_tables(
-        draft,
-        {
-            "Forecast_check": clustered(checked, "system_key", "soi", "row_id", "override_row_id"),
-            "Systems": attach_rates.index_systems(rates),
-            "All_forecast": attach_rates.clean_rates(rates),
-        },
-    )
+    rates, scope = inputs.rates, inputs.scope
+    inputs.require_rate_months()
+
+    def write_check() -> None:
+        checked = attach_rates.check_forecast(rates, inputs.settings.month, scope)
+        order = [*scope, "system_key", "soi", "row_id", "override_row_id"]
+        draft.write_table("Forecast_check", clustered(checked, *order))
+
+    def write_lists() -> None:
+        systems = attach_rates.index_systems(rates, scope)
+        write_tables(draft, {"Systems": systems, "All_forecast": attach_rates.clean_rates(rates, scope)}, scope)
+
+    run_concurrently(draft.spark, call, (write_check, write_lists))
 
 
 def _dos(inputs: Inputs, draft: Folder) -> None:
-    write_tables(
-        draft,
-        {
-            "DoS_groups": dos.group_demand(inputs.forecast, inputs.master),
-            "DoS_SOI": dos.averages_by_group(inputs.forecast, inputs.master),
-            "Raw_forecast": inputs.forecast,
-        },
-    )
+    """Desks may head their months differently, so their rows keep the months as a list."""
+    forecast, master, scope = inputs.forecast, inputs.master, inputs.scope
+    averages = dos.averages_by_group(forecast, master, scope)
+    tables = {
+        "DoS_groups": dos.group_demand(forecast, master, scope),
+        "DoS_SOI": averages if scope else sheets.widen_months(averages, forecast),
+        "Raw_forecast": forecast,
+    }
+    write_tables(draft, tables, scope)
 
 
 def _orders(inputs: Inputs, draft: Folder) -> None:
-    coded = orders.with_vendor_codes(inputs.order_lines, inputs.vendor_codes)
-    write_orders(draft, coded, inputs.settings)
+    coded = orders.with_vendor_codes(inputs.order_lines, inputs.vendor_codes, inputs.scope)
+    write_orders(draft, coded, inputs.settings, inputs.scope)
 
 
-SUPPLY = Report("new_Components_supply_{0.week_stamp}", _supply, {"supply_ledger": LEDGER_TABLES})
+SUPPLY = Report(
+    "new_Components_supply_{0.week_stamp}", ["supplier_grid", "group_master"], _supply, {"supply_ledger": LEDGER_TABLES}
+)
 BALANCES = Report(
     "Report_groups_dispoview_{0.minute_stamp}",
+    ["dispo_export", "group_master", "shipment_ledger"],
     _balances,
     {
         "group_balances": ["Groups_balances"],
@@ -217,6 +231,7 @@ BALANCES = Report(
 )
 OVERVIEW = Report(
     "Report_groups_overview_{0.minute_stamp}",
+    ["dispo_export", "group_master", "shipment_ledger"],
     _overview,
     {
         "group_overview": ["Groups"],
@@ -225,16 +240,24 @@ OVERVIEW = Report(
         "overview_supply": ["Supply"],
     },
 )
-ALLOCATION = Report("EMS_forecast_{0.day_stamp}", _allocation, {"allocation": ["Allocation"]})
+ALLOCATION = Report(
+    "EMS_forecast_{0.day_stamp}", ["dispo_export", "group_master"], _allocation, {"allocation": ["Allocation"]}
+)
 FORECAST_CHECK = Report(
     "Report_forecast_check_{0.minute_stamp}",
+    ["attach_export"],
     _forecast_check,
     {"forecast_check": ["Forecast_check"], "system_index": ["Systems"]},
 )
 DOS = Report(
-    "Report_DoS_{0.minute_stamp}", _dos, {"dos_soi": ["DoS_SOI"], "dos_groups": ["DoS_groups"]}
+    "Report_DoS_{0.minute_stamp}",
+    ["soi_forecast", "group_master"],
+    _dos,
+    {"dos_soi": ["DoS_SOI"], "dos_groups": ["DoS_groups"]},
+)
+ORDERS = Report(
+    "Purchase_orders_{0.minute_stamp}", ["po_lines", "vendor_codes"], _orders, {"purchase_orders": ["Orders"]}
 )
-ORDERS = Report("Purchase_orders_{0.minute_stamp}", _orders, {"purchase_orders": ["Orders"]})
 
 REPORTS = {
     "supply": SUPPLY,

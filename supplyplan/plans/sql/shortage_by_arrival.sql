@@ -10,7 +10,7 @@ WITH transits AS (
            ))::INT AS arrival
     FROM shipment_ledger AS line
     WHERE kind = 'confirmed' AND NOT isnan(qty) AND status IS DISTINCT FROM 'Delivered'
-      AND (etd >= DATE '2024-10-14' OR status IN ('Shipped', 'Open_WH'))
+      AND (arrival >= DATE '2024-10-14' OR status IN ('Shipped', 'Open_WH'))
 ), weeks AS (
     SELECT *, sum(IF(week_no = 1, stock, 0) - gross_demand) OVER (PARTITION BY group_id ORDER BY week_no) + (
         SELECT coalesce(sum(qty), 0) FROM coming WHERE group_id = series.group_id AND arrival < week_start + 7

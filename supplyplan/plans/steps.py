@@ -5,7 +5,7 @@ Each comes from the very operator that its report uses.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplyplan.operators import allocation, attach_rates, balances, dispo, dos, master, orders, supply
+from supplyplan.operators import allocation, attach_rates, balances, dos, master, orders, supply
 from supplyplan.plans.inputs import Inputs
 from supplyplan.settings import DEFAULTS, Settings
 
@@ -67,20 +67,17 @@ def negative_balance_flag(spark: SparkSession, data_dir: str, settings: Settings
 def join_dispo_components(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show every cell of this week's export under each component and group that it counts for."""
     inputs = Inputs(spark, data_dir, settings)
-    return dispo.mapped_cells(inputs.export, allocation.component_mapping(inputs.master))
+    return allocation.component_cells(inputs.export, inputs.master)
 
 
 def opening_stock(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show each component's opening stock figures one by one."""
-    inputs = Inputs(spark, data_dir, settings)
-    mapping = allocation.component_mapping(inputs.master)
-    return allocation.component_stock(inputs.export, mapping, settings.monday)
+    return allocation.component_stock(join_dispo_components(spark, data_dir, settings), settings.monday)
 
 
 def gross_demand(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show each component's gross weekly demand once, before its stock figures repeat it."""
-    inputs = Inputs(spark, data_dir, settings)
-    return allocation.component_demand(inputs.export, allocation.component_mapping(inputs.master))
+    return allocation.component_demand(join_dispo_components(spark, data_dir, settings))
 
 
 def forward_mean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,18 @@
-"""One entry point for any or all of the weekly reports."""
+"""Entry points for any or all of the weekly reports, and for remaking two of them."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyplan.operators.joins import union_all
+from supplyplan.operators.reshape import changed_rows
 from supplyplan.plans.inputs import Inputs
-from supplyplan.plans.reports import REPORTS
+from supplyplan.plans.reports import ALLOCATION, REPORTS, SUPPLY
 from supplyplan.session import run_concurrently
 from supplyplan.settings import DEFAULTS, Settings
-from supplyplan.storage import output_folder
+from supplyplan.sinks.reports import superseded
+from supplyplan.storage import Folder, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -33,34 +35,65 @@ def weekly_planning_run(
     """Publish the weekly reports side by side and count the rows of each published result.
 
     Each report checks its inputs and appears whole or not at all. Running again with the same
-    output folder and run time skips the finished reports and redoes the others.
+    output folder, run time and input skips the finished reports and redoes the others.
+    """
+    check_report_names(reports)
+    inputs, output = Inputs(spark, data_dir, settings), output_folder(spark, output_dir)
+    published = publish_each(spark, reports, lambda name: REPORTS[name].publish(inputs, output.path))
+    counts = (
+        folder.read_table(*tables).selectExpr(
+            f"'{result}' AS table_name",
+            f"'{name}' AS report",
+            f"'{settings.minute_stamp}' AS run_stamp",
+            "count(*) AS row_count",
+        )
+        for name, folder in published.items()
+        for result, tables in REPORTS[name].results.items()
+    )
+    return union_all(*counts)
+
+
+def remake_reports(spark: SparkSession, data_dir: str, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Publish this week's ledger and today's allocation anew, and list the rows that changed.
+
+    Each is compared with the edition that it replaced, so running this again gives the same list.
     """
-    unknown = sorted(set(reports) - set(REPORTS))
-    if unknown or not reports:
-        raise ValueError(f"reports must be among {', '.join(REPORTS)}, not {unknown}")
     inputs = Inputs(spark, data_dir, settings)
-    output = output_folder(spark, output_dir)
-    errors = {}
+    published = publish_each(spark, ["supply", "allocation"], lambda name: REPORTS[name].publish(inputs, output_dir))
+
+    def shipments(folder: Folder) -> DataFrame:
+        shown = ["group_id", "component", "supplier", "etd AS plan_date", "bigint(NULL) AS stock", "qty"]
+        return SUPPLY.read(folder, "supply_ledger").selectExpr("'supply_' || kind AS table_name", *shown)
+
+    def demand(folder: Folder) -> DataFrame:
+        shown = ["component", "week_start AS plan_date", "stock", "double(gross_demand) AS qty"]
+        return ALLOCATION.read(folder, "allocation").selectExpr("'allocation' AS table_name", *shown)
+
+    def changes(rows_of: Callable[[Folder], DataFrame], folder: Folder) -> DataFrame:
+        replaced, after = superseded(folder), rows_of(folder)
+        return changed_rows(rows_of(replaced) if replaced else after.limit(0), after)
 
-    def run(name: str) -> list[DataFrame]:
-        report = REPORTS[name]
+    return union_all(changes(shipments, published["supply"]), changes(demand, published["allocation"]))
+
+
+def check_report_names(names: Sequence[str]) -> None:
+    unknown = sorted(set(names) - set(REPORTS))
+    if unknown or not names:
+        raise ValueError(f"reports must be among {', '.join(REPORTS)}, not {unknown}")
+
+
+def publish_each(spark: SparkSession, names: Sequence[str], publish: Callable[[str], Folder]) -> dict[str, Folder]:
+    """Publish reports side by side and return their folders. One that fails leaves the others to finish."""
+    folders, errors = {}, {}
+
+    def attempt(name: str) -> None:
         try:
-            folder = report.publish(inputs, output.path)
+            folders[name] = publish(name)
         except Exception as error:
             log.exception("report %s failed", name)
             errors[name] = error
-            return []
-        return [
-            report.read(folder, result).selectExpr(
-                f"'{result}' AS table_name",
-                f"'{name}' AS report",
-                f"'{settings.minute_stamp}' AS run_stamp",
-                "count(*) AS row_count",
-            )
-            for result in report.results
-        ]
-
-    counts = run_concurrently(spark, run, dict.fromkeys(reports))
+
+    run_concurrently(spark, attempt, dict.fromkeys(names))
     if errors:
         raise ReportsFailed(errors)
-    return union_all(*(count for report in counts for count in report))
+    return folders

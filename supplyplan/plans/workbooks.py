@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supplyplan.schemas import LEDGER_LINE, InputError
 from supplyplan.settings import DEFAULTS, Settings
-from supplyplan.sinks.reports import publish_tables
+from supplyplan.sinks.reports import Tables, origin_of, publish_tables
 from supplyplan.sources import intake, workbooks
 from supplyplan.sources.layouts import LAYOUTS, folder_of
 from supplyplan.sources.tables import conform
@@ -23,13 +23,13 @@ def scan_first_sheet(
 ) -> DataFrame:
     """Publish the first sheet of every workbook as one table of typed cells."""
 
-    def tables() -> dict[str, DataFrame]:
-        parts = checkpoint(workbooks.decode_first_sheets(workbooks.read_inbox(spark, data_dir)))
+    def tables(inbox: DataFrame) -> Tables:
+        parts = checkpoint(workbooks.decode_first_sheets(inbox))
         unreadable = parts.where("error IS NOT NULL").select(*workbooks.FILE_COLUMNS, "error")
         return {"Cells": workbooks.typed_cells(parts), "Faulty_files": unreadable}
 
     folder = output_folder(spark, output_dir) / f"First_sheets_{settings.minute_stamp}"
-    return publish_tables(folder, tables).read_table("Cells")
+    return _publish(data_dir, folder, tables, settings).read_table("Cells")
 
 
 def scan_ledger_sheets(
@@ -70,13 +70,13 @@ def workbook_layout_check(
 ) -> DataFrame:
     """Check every workbook's sheets, columns and periods, and pick each desk's current files."""
 
-    def tables() -> dict[str, DataFrame]:
-        assessed = intake.check_inbox(workbooks.read_inbox(spark, data_dir), settings)
+    def tables(inbox: DataFrame) -> Tables:
+        assessed = intake.check_inbox(inbox, settings)
         verdicts = intake.mark_current(assessed).drop("received_at", "missing", "file_bytes")
         return {"Verdicts": verdicts, "Quarantine": intake.faulty_files(assessed)}
 
     folder = output_folder(spark, output_dir) / f"Workbook_check_{settings.minute_stamp}"
-    return publish_tables(folder, tables).read_table("Verdicts")
+    return _publish(data_dir, folder, tables, settings).read_table("Verdicts")
 
 
 def land_desk(
@@ -87,17 +87,17 @@ def land_desk(
     A table whose workbook is missing or faulty is empty; the result lists those inbox folders.
     """
 
-    def tables() -> dict[str, DataFrame]:
-        inbox = workbooks.read_inbox(spark, data_dir).where(f"desk_id = {desk_id:d}")
-        if inbox.isEmpty():
+    def tables(inbox: DataFrame) -> Tables:
+        own = inbox.where(f"desk_id = {desk_id:d}")
+        if own.isEmpty():
             raise InputError(f"desk {desk_id} has no workbooks in {data_dir}")
-        desk = intake.DeskInputs(inbox, list(LAYOUTS), settings, need_all=False)
+        desk = intake.DeskTables(intake.CurrentFiles(own, list(LAYOUTS), settings), list(LAYOUTS), need_all=False)
         names = {sheet.table for sheets in LAYOUTS.values() for sheet in sheets}
-        landed = {f"{name}.parquet": conform(*desk.tables(name), name) for name in names}
+        landed = {f"{name}.parquet": conform(desk.read(name), name) for name in names}
         return {**landed, "Faulty_files": desk.faulty_files, "Missing_inputs": desk.missing_inputs}
 
     folder = Folder(spark, output_dir) / f"Desk_{desk_id}_{settings.minute_stamp}"
-    return publish_tables(folder, tables).read_table("Missing_inputs")
+    return _publish(data_dir, folder, tables, settings).read_table("Missing_inputs")
 
 
 def _scan(
@@ -109,10 +109,15 @@ def _scan(
 ) -> DataFrame:
     """Publish the rows of all readable workbooks in an inbox folder, and what is wrong with any."""
 
-    def tables() -> dict[str, DataFrame]:
-        inbox = workbooks.read_inbox(folder.spark, data_dir)
+    def tables(inbox: DataFrame) -> Tables:
         parts = checkpoint(workbooks.decode_layouts(inbox, [inbox_folder]))
         faulty = intake.faulty_files(intake.assess_files(parts, settings))
         return {"Rows": rows_of(parts), "Faulty_files": faulty}
 
-    return publish_tables(folder, tables).read_table("Rows")
+    return _publish(data_dir, folder, tables, settings).read_table("Rows")
+
+
+def _publish(data_dir: str, folder: Folder, tables: Callable[[DataFrame], Tables], settings: Settings) -> Folder:
+    """Publish tables made from the inbox, unless they are up to date."""
+    inbox = workbooks.read_inbox(folder.spark, data_dir)
+    return publish_tables(folder, lambda: tables(inbox), origin_of(settings, workbooks.inbox_revision(inbox)))

@@ -76,6 +76,9 @@ class Settings:
     ``run_at`` selects the export and the supplier grid of its week and stamps the output.
     A shortage raises a flag only if it falls within the first ``alert_weeks``. System names are
     cut to ``system_key_length``, by default that of a sheet name; ``None`` keeps them whole.
+
+    With ``first_export_week``, the export's period columns are taken as consecutive weeks from that
+    one, whatever their headings. A missing export counts as 0, unless ``require_export`` is set.
     """
 
     run_at: datetime = datetime(2024, 10, 16, 20, 0)
@@ -83,6 +86,8 @@ class Settings:
     alert_weeks: int = 19
     factory: str = "CZ"
     system_key_length: int | None = 31
+    first_export_week: date | None = None
+    require_export: bool = False
     orders: OrderSettings = OrderSettings()
     streams: StreamSettings = StreamSettings()
 

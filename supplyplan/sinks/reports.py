@@ -1,51 +1,73 @@
-"""Reports: folders of named Parquet tables that are published whole and only once."""
+"""Reports: folders of named Parquet tables that are published whole, once for each run."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from supplyplan.session import run_concurrently
+from supplyplan.settings import Settings
 from supplyplan.storage import Folder
 
 log = logging.getLogger(__name__)
 
+ORIGIN_FILE = "_origin.txt"
+SUPERSEDED = "_superseded"
 
-def publish(folder: Folder, write: Callable[[Folder], object]) -> Folder:
-    """Have ``write`` fill a draft that then becomes ``folder``, unless that is already there.
+Tables = Mapping[str | tuple[str, ...], DataFrame]
 
-    A folder that exists is complete, so a run that is repeated after a stop skips what is finished
-    and redoes the rest.
+
+def origin_of(settings: Settings, *revisions: str) -> str:
+    """What a report is made from: the run time, the other settings and the state of its input files."""
+    return "\n".join([repr(settings), *revisions])
+
+
+def publish(folder: Folder, write: Callable[[Folder], object], origin: str) -> Folder:
+    """Have ``write`` fill a draft that then becomes ``folder``, unless that was made from the same origin.
+
+    So a run that is repeated after a stop skips what is finished, while a later run or corrected
+    input makes the report anew. The report that it replaces is kept below ``_superseded``.
     """
-    if folder.exists():
-        log.warning("%s is already published and stays as it is", folder)
+    if (folder / ORIGIN_FILE).exists() and folder.read_text(ORIGIN_FILE) == origin:
+        log.info("%s is up to date", folder)
         return folder
-    with folder.staged() as draft:
+    last = superseded(folder)
+    aside = _archive(folder) / f"{int(last.name) + 1 if last else 0:06d}"
+    with folder.staged(aside if folder.exists() else None) as draft:
         write(draft)
+        draft.write_text(ORIGIN_FILE, origin)
     log.info("published %s", folder)
     return folder
 
 
-def write_tables(draft: Folder, tables: Mapping[str | tuple[str, ...], DataFrame]) -> dict[str, DataFrame]:
+def superseded(folder: Folder) -> Folder | None:
+    """The report that a published one has replaced, if any."""
+    archive = _archive(folder)
+    return archive / editions[-1] if (editions := archive.children()) else None
+
+
+def write_tables(draft: Folder, tables: Tables, scope: Sequence[str] = ()) -> dict[str, DataFrame]:
     """Write tables side by side and return the single ones as read back.
 
-    Rows given under several names are split among them, as by ``Folder.write_split``.
+    Rows given under several names are split among them, as by ``Folder.write_split``. Files are
+    sorted by ``scope``, so that a filter on it skips the others' pages.
     """
     written = {}
 
     def write(name: str | tuple[str, ...]) -> None:
+        rows = tables[name]
         if isinstance(name, tuple):
-            draft.write_split(name, tables[name])
+            draft.write_split(name, rows.sortWithinPartitions("table", *scope) if scope else rows)
         else:
-            written[name] = draft.write_table(name, tables[name])
+            written[name] = draft.write_table(name, rows.sortWithinPartitions(*scope) if scope else rows)
 
     run_concurrently(draft.spark, write, tables)
     return written
 
 
-def publish_tables(folder: Folder, tables: Callable[[], Mapping[str, DataFrame]]) -> Folder:
+def publish_tables(folder: Folder, tables: Callable[[], Tables], origin: str) -> Folder:
     """``publish`` tables that do not depend on one another, building them only if need be."""
-    return publish(folder, lambda draft: write_tables(draft, tables()))
+    return publish(folder, lambda draft: write_tables(draft, tables()), origin)
 
 
 def clustered(rows: DataFrame, *order: str) -> DataFrame:
@@ -55,3 +77,7 @@ def clustered(rows: DataFrame, *order: str) -> DataFrame:
     statistics. Unlike a folder per key, this gives neither millions of tiny files nor one huge one.
     """
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def _archive(folder: Folder) -> Folder:
+    return folder.parent / SUPERSEDED / folder.name

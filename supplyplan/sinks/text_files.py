@@ -4,128 +4,84 @@ Spark's own writers name their files themselves, and renaming them afterwards is
 grows with the number of files. Tasks reach the folder through ``pyarrow.fs`` instead.
 """
 
-import io
-import logging
 import posixpath
 import uuid
 from collections.abc import Iterator
-from itertools import chain, groupby
-from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from supplyplan.operators.joins import union_all
 from supplyplan.sinks.reports import clustered
 from supplyplan.storage import Folder
 
-log = logging.getLogger(__name__)
-
-# The most that one task copies into a single file.
-MAX_FILE_BYTES = 4 * 2**30
 BUFFER_BYTES = 8 * 2**20
 
 
-def write_text_files(
-    lines: DataFrame, folder: Folder, header: str, max_file_bytes: int = MAX_FILE_BYTES
-) -> None:
+def write_text_files(lines: DataFrame, folder: Folder, header: str) -> None:
     """Write each row's ``text`` to its ``file`` in a new folder, after a header and by ``place``.
 
-    The lines are cut into even ranges, so a large file is sorted and rendered by many tasks, and
-    only finished bytes are put together. A file beyond ``max_file_bytes`` is not put together: its
-    name is that of a folder whose parts, in order, are the file. On a file system that PyArrow
-    cannot reach, every file is left as such a folder, named ``file=<name>``.
+    Every file is one regular file, whatever its size. Spark sorts and renders the lines in even
+    ranges, and only finished bytes are put together. On a file system that tasks cannot write to
+    in this way, an ``OSError`` is raised and the folder does not appear.
     """
-    with folder.staged() as draft:
-        draft.create()
-        if _is_reachable(draft):
-            _write_named(lines, draft, header, max_file_bytes)
-        else:
-            log.warning("PyArrow cannot reach %s, so each file is left as a folder of parts", folder)
-            headers = lines.select("file", F.lit(header).alias("text")).distinct()
-            parts = clustered(union_all(headers, lines), "file", "place").select("file", "text")
-            parts.write.mode("append").partitionBy("file").text(draft.path, lineSep="\n")
-
-
-def _write_named(lines: DataFrame, folder: Folder, header: str, max_file_bytes: int) -> None:
-    with folder.scratch() as spool:
+    records = clustered(lines, "file", "place").selectExpr("file", "bigint(place) AS place", r"text || '\n' AS text")
+    with folder.staged() as draft, draft.scratch() as spool:
         spool.create()
-        ordered = clustered(lines, "file", "place").select("file", "place", "text")
-        targets = (
-            _spool_pieces(ordered, _arrow_uri(spool))
-            .selectExpr(
-                "*",
-                "row_number() OVER (PARTITION BY file ORDER BY place) AS piece_no",
-                f"sum(length) OVER (PARTITION BY file) <= {max_file_bytes} AS is_whole",
-            )
-            .withColumn("target", F.expr("IF(is_whole, file, format_string('%s/part-%08d', file, piece_no))"))
-            .repartition(folder.spark.sparkContext.defaultParallelism, "target")
-            .groupBy("target")
-            .agg(F.expr("sort_array(collect_list(struct(piece_no, spooled, start, length))) AS pieces"))
+        files = (
+            _spool_pieces(records, spool.task_uri())
+            .repartition(folder.spark.sparkContext.defaultParallelism, "file")
+            .groupBy("file")
+            .agg(F.expr("sort_array(collect_list(struct(place, spooled, start, length))) AS pieces"))
         )
-        _join_pieces(targets, _arrow_uri(folder), _arrow_uri(spool), f"{header}\n".encode())
-
-
-def _arrow_uri(folder: Folder) -> str:
-    scheme, rest = folder.uri.split(":", 1)
-    return f"{'s3' if scheme == 's3a' else scheme}:{rest}"
-
-
-def _is_reachable(folder: Folder) -> bool:
-    """Whether PyArrow sees a folder that Spark has made."""
-    try:
-        files, path = FileSystem.from_uri(_arrow_uri(folder))
-        return files.get_file_info(path).type == FileType.Directory
-    except (pa.ArrowException, OSError):
-        return False
+        _join_pieces(files, draft.task_uri(), spool.task_uri(), f"{header}\n".encode())
 
 
-def _spool_pieces(ordered: DataFrame, spool_uri: str) -> DataFrame:
-    """Have each task write its lines to one spool file, and list where each file's piece lies.
+def _spool_pieces(records: DataFrame, spool_uri: str) -> DataFrame:
+    """Have each task write its batches' text buffers to one spool file, and list where each file's pieces lie.
 
     Every attempt of a task has a spool file of its own, and only a successful one is listed.
     """
 
     def spool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, folder = FileSystem.from_uri(spool_uri)
-        name, pieces, start = uuid.uuid4().hex, [], 0
-        lines = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
-        with io.BufferedWriter(files.open_output_stream(f"{folder}/{name}"), BUFFER_BYTES) as spooled:
-            for file, own in groupby(lines, itemgetter(0)):
-                length = 0
-                for _, place, text in own:
-                    length += spooled.write(f"{text}\n".encode())
-                pieces.append(dict(file=file, place=place, spooled=name, start=start, length=length))
-                start += length
-        if pieces:
-            yield pa.RecordBatch.from_pylist(pieces)
+        file_system, folder = FileSystem.from_uri(spool_uri)
+        name = uuid.uuid4().hex
+        with file_system.open_output_stream(f"{folder}/{name}") as spooled:
+            for batch in batches:
+                files = pc.run_end_encode(batch["file"])
+                firsts = np.append(0, files.run_ends.to_numpy()[:-1])
+                lengths = np.add.reduceat(pc.binary_length(batch["text"]).to_numpy(), firsts, dtype=np.int64)
+                starts = spooled.tell() + np.cumsum(lengths) - lengths
+                spooled.write(pa.concat_arrays([batch["text"]]).buffers()[2][: lengths.sum()])
+                columns = [files.values, batch["place"].take(firsts), pa.repeat(name, len(firsts)), starts, lengths]
+                yield pa.record_batch(columns, ["file", "place", "spooled", "start", "length"])
 
-    return ordered.mapInArrow(spool, "file string, place long, spooled string, start long, length long")
+    return records.mapInArrow(spool, "file string, place long, spooled string, start long, length long")
 
 
-def _join_pieces(targets: DataFrame, folder_uri: str, spool_uri: str, header: bytes) -> None:
-    """Copy each target's pieces together. It is named last, so a repeated task can skip it."""
+def _join_pieces(files: DataFrame, folder_uri: str, spool_uri: str, header: bytes) -> None:
+    """Copy each file's pieces together. It is named last, so a repeated task can skip it."""
 
     def join(rows: Iterator[Row]) -> None:
-        files, folder = FileSystem.from_uri(folder_uri)
+        file_system, folder = FileSystem.from_uri(folder_uri)
         _, spool = FileSystem.from_uri(spool_uri)
-        for target, pieces in rows:
-            found = files.get_file_info(f"{folder}/{target}")
+        for file, pieces in rows:
+            found = file_system.get_file_info(f"{folder}/{file}")
             if found.is_file:
-                if found.size != sum(piece.length + len(header) * (piece.piece_no == 1) for piece in pieces):
-                    raise FileExistsError(f"this file system cannot tell {target} from another file's name")
+                if found.size != len(header) + sum(piece.length for piece in pieces):
+                    raise FileExistsError(f"this file system cannot tell {file} from another file's name")
                 continue
             unnamed = f"{spool}/{uuid.uuid4().hex}"
-            with files.open_output_stream(unnamed) as whole:
-                for piece_no, spooled, start, length in pieces:
-                    if piece_no == 1:
-                        whole.write(header)
-                    with files.open_input_file(f"{spool}/{spooled}") as source:
+            with file_system.open_output_stream(unnamed) as whole:
+                whole.write(header)
+                for _, spooled, start, length in pieces:
+                    with file_system.open_input_file(f"{spool}/{spooled}") as source:
                         for done in range(0, length, BUFFER_BYTES):
                             whole.write(source.read_at(min(BUFFER_BYTES, length - done), start + done))
-            files.create_dir(posixpath.dirname(f"{folder}/{target}"))
-            files.move(unnamed, f"{folder}/{target}")
+            file_system.create_dir(posixpath.dirname(f"{folder}/{file}"))
+            file_system.move(unnamed, f"{folder}/{file}")
 
-    targets.foreachPartition(join)
+    files.foreachPartition(join)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from supplyplan.operators.joins import equi_join
 from supplyplan.operators.ordering import number_rows
 from supplyplan.operators.orders import UPLOAD_COLUMNS
-from supplyplan.sinks.text_files import MAX_FILE_BYTES, write_text_files
+from supplyplan.sinks.text_files import write_text_files
 from supplyplan.storage import Folder
 
 HEADER = ",".join(f'"{column.upper()}"' for column in UPLOAD_COLUMNS)
@@ -31,13 +31,7 @@ def file_index(lines: DataFrame, stamp: str, scope: Sequence[str] = ()) -> DataF
     return files.withColumn("file_name", file_name(stamp))
 
 
-def write_vendor_files(
-    lines: DataFrame,
-    folder: Folder,
-    stamp: str,
-    scope: Sequence[str] = (),
-    max_file_bytes: int = MAX_FILE_BYTES,
-) -> None:
+def write_vendor_files(lines: DataFrame, folder: Folder, stamp: str, scope: Sequence[str] = ()) -> None:
     """Write upload lines, by ``row_id``, into a new folder with a subfolder per ``scope`` number."""
     fields = (f"""replace(coalesce(string({name}), ''), '"', '""')""" for name in UPLOAD_COLUMNS)
     subfolders = (F.expr(f"'{key}=' || bigint({key})") for key in scope)
@@ -46,7 +40,7 @@ def write_vendor_files(
         F.col("row_id").alias("place"),
         F.expr(f"""'"' || concat_ws('","', {", ".join(fields)}) || '"' AS text"""),
     )
-    write_text_files(records, folder, HEADER, max_file_bytes)
+    write_text_files(records, folder, HEADER)
 
 
 def read_vendor_files(folder: Folder, index: DataFrame) -> DataFrame:
@@ -56,8 +50,8 @@ def read_vendor_files(folder: Folder, index: DataFrame) -> DataFrame:
     puts a space, a lone quote and a line feed in a row. Splitting there lets many tasks read a file.
     """
     chunks = folder.spark.read.text(folder.path, lineSep=' "\n', recursiveFileLookup=True).selectExpr(
-        r"replace(regexp_extract(_metadata.file_path, r'.*[/=](PO_[^/]*\.csv)', 1), '%20', ' ') AS file_name",
-        "struct(_metadata.file_name, _metadata.file_block_start) AS split",
+        "replace(_metadata.file_name, '%20', ' ') AS file_name",
+        "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS place",
         """value || ' "' AS text""",
     )

@@ -9,11 +9,11 @@ import json
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from supplyplan.operators.joins import equi_join, rows_with_keys, union_all
+from supplyplan.operators.joins import equi_join, union_all
 from supplyplan.operators.ordering import latest
 from supplyplan.schemas import ddl
 from supplyplan.session import run_concurrently
@@ -21,13 +21,18 @@ from supplyplan.storage import Folder, checkpoint
 
 NOTE_FILE = "_note.json"
 
+# Rows are sorted by a hash bucket of their first key, in small row groups, so that a lookup skips the others.
+BUCKETS = 4096
+BUCKETED_FILES = {"parquet.block.size": 8 * 2**20, "parquet.page.row.count.limit": 2000}
+
 
 class KeyedTable:
     """A table with one row per key, stored as a full version followed by versions of changes.
 
-    An upsert writes only its own rows. Once ``max_changes`` versions of changes have piled up, the
-    next one is written in full, which bounds the work of reading. The object sees the versions
-    that were there when it was made, and its own.
+    An upsert writes only its own rows, and a lookup reads only the buckets of its keys. Once
+    ``max_changes`` versions of changes have piled up, the next one takes them all in, which bounds
+    the work of reading. The whole table is rewritten only when the changes have grown to a quarter
+    of it. The object sees the versions that were there when it was made, and its own.
     """
 
     def __init__(
@@ -51,17 +56,15 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were before a version was written."""
-        names = self._in_effect(before)
-        if len(names) < 2:
-            return self._scan(names).drop("_version")
-        changes = self._scan(names[1:])
-        if len(names) > 2:
-            changes = latest(changes, self.keys, ["_version"])
-        return self._overlay(self._scan(names[:1]), changes).drop("_version")
+        return self._rows(self._in_effect(before), "true")
 
     def matching(self, rows: DataFrame, before: int | None = None) -> DataFrame:
-        """The stored rows that have the key of one of these rows."""
-        return rows_with_keys(self.read(before), rows.select(*self.keys))
+        """The stored rows that agree with one of these rows in the keys that those have, the first among them."""
+        keys = [key for key in self.keys if key in rows.columns]
+        buckets = rows.agg(F.collect_set(self._bucket())).first()[0]
+        touched = "true" if len(buckets) > BUCKETS / 2 else f"_bucket IN ({', '.join(map(str, buckets or [-1]))})"
+        stored = self._rows(self._in_effect(before), touched)
+        return equi_join(stored, rows.select(*keys), keys, "left_semi", match_nulls=True)
 
     def replace(self, rows: DataFrame, version: int, note: Mapping | None = None) -> None:
         """Make these rows the whole table."""
@@ -72,10 +75,13 @@ class KeyedTable:
         """Add these rows, one per key, in place of the stored rows with their keys."""
         if version < self.next_version():
             return
-        if len(self._in_effect()) > self.max_changes:
-            self._write(self._overlay(self.read(), checkpoint(rows)), version, "full", note)
-        else:
+        names = self._in_effect()
+        if len(names) <= self.max_changes:
             self._write(rows, version, "changes", note)
+            return
+        base, *changes = ((self.folder / name).size() for name in names)
+        kind, absorbed = ("full", names) if 4 * sum(changes) >= base else ("merged", names[1:])
+        self._write(self._overlay(self._rows(absorbed, "true"), checkpoint(rows)), version, kind, note)
 
     def merge(
         self,
@@ -103,11 +109,24 @@ class KeyedTable:
     def _in_effect(self, before: int | None = None) -> list[str]:
         names = [name for name in self._versions if before is None or _number(name) < before]
         start = max((place for place, name in enumerate(names) if name.endswith("full")), default=0)
-        return names[start:]
+        merged = max((place for place, name in enumerate(names) if name.endswith("merged")), default=0)
+        return names[start : start + 1] + names[max(start + 1, merged) :]
+
+    def _bucket(self) -> Column:
+        first = self.keys[0]
+        return F.pmod(F.xxhash64(F.col(first).cast(self.columns[first])), F.lit(BUCKETS)).cast("int")
 
-    def _scan(self, names: Sequence[str]) -> DataFrame:
-        reader = self.folder.spark.read.schema(f"{ddl(self.columns)}, _version bigint")
-        return reader.parquet(*((self.folder / name).path for name in names))
+    def _rows(self, names: Sequence[str], condition: str) -> DataFrame:
+        """The rows that consecutive versions come to, read only where the condition on ``_bucket`` holds."""
+
+        def scan(some: Sequence[str]) -> DataFrame:
+            reader = self.folder.spark.read.schema(f"{ddl(self.columns)}, _version bigint, _bucket int")
+            return reader.parquet(*((self.folder / name).path for name in some)).where(condition).drop("_bucket")
+
+        if len(names) < 2:
+            return scan(names).drop("_version")
+        changes = scan(names[1:]) if len(names) == 2 else latest(scan(names[1:]), self.keys, ["_version"])
+        return self._overlay(scan(names[:1]), changes).drop("_version")
 
     def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         kept = equi_join(stored, changes.select(*self.keys), self.keys, "left_anti", match_nulls=True)
@@ -115,8 +134,9 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, version: int, kind: str, note: Mapping | None) -> None:
         name = f"{_name(version)}-{kind}"
+        marked = rows.selectExpr(*self.columns, f"{version}L AS _version").withColumn("_bucket", self._bucket())
         with (self.folder / name).staged() as draft:
-            rows.selectExpr(*self.columns, f"{version}L AS _version").write.parquet(draft.path)
+            marked.sortWithinPartitions("_bucket").write.options(**BUCKETED_FILES).parquet(draft.path)
             if note is not None:
                 draft.write_text(NOTE_FILE, json.dumps(note))
         self._versions.append(name)

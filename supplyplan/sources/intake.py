@@ -17,11 +17,12 @@ from supplyplan.sources.workbooks import (
     decode_layouts,
     grid_rows,
     header_texts,
+    inbox_revision,
     ledger_rows,
     sheet_rows,
     text_array,
 )
-from supplyplan.storage import checkpoint
+from supplyplan.storage import checkpoint, measured
 
 # A file gets the first verdict that applies to any of its sheets.
 VERDICTS = ("unknown_folder", "unreadable", "missing_sheet", "missing_column", "missing_period", "ok")
@@ -71,7 +72,7 @@ def assess_files(parts: DataFrame, settings: Settings, *aggregates: Column) -> D
 def check_inbox(inbox: DataFrame, settings: Settings) -> DataFrame:
     """Assess all files of an inbox by their headers. Only faulty ones keep their ``file_bytes``."""
     if_faulty = F.expr("first(content) FILTER (WHERE verdict <> 'ok') AS file_bytes")
-    return checkpoint(assess_files(decode_headers(inbox), settings, if_faulty))
+    return checkpoint(assess_files(decode_headers(inbox, "file_bytes AS content"), settings, if_faulty))
 
 
 def faulty_files(assessed: DataFrame) -> DataFrame:
@@ -108,33 +109,46 @@ def mark_current(assessed: DataFrame) -> DataFrame:
     return equi_join(assessed, current, ["file_id"], "left").fillna({"is_current": False})
 
 
-class DeskInputs:
-    """Each desk's current workbooks in some inbox folders, decoded once.
+class CurrentFiles:
+    """Each desk's current workbook in some inbox folders.
 
-    Unless ``need_all`` is switched off, a desk that lacks one of them is left out altogether.
+    All files are judged by their headers, and the rows of the current ones alone are decoded.
     """
 
-    def __init__(self, inbox: DataFrame, folders: Sequence[str], settings: Settings, need_all: bool = True):
-        decoded = checkpoint(decode_layouts(inbox, folders))
-        assessed = checkpoint(assess_files(decoded, settings))
-        held = "count(*) OVER (PARTITION BY desk_id) AS folders_held"
-        current = checkpoint(not_null(register_files(assessed), "current_file_id").selectExpr("*", held))
-        used = current.where(f"folders_held = {len(folders)}") if need_all else current
-        expected = inbox.selectExpr("desk_id", f"explode({text_array(folders)}) AS folder").distinct()
-
+    def __init__(self, inbox: DataFrame, folders: Sequence[str], settings: Settings):
+        handed_in = inbox.where(F.col("folder").isin(*folders))
         self.settings = settings
-        self.parts = decoded.join(used.selectExpr("current_file_id AS file_id"), "file_id", "left_semi")
-        self.faulty_files = faulty_files(assessed)
-        self.missing_inputs = expected.join(current, list(REGISTER_KEYS), "left_anti")
+        self.revision = inbox_revision(inbox)
+        self.desks = inbox.select("desk_id").distinct()
+        self.assessed = checkpoint(assess_files(decode_headers(handed_in), settings))
+        register = not_null(register_files(self.assessed), "current_file_id")
+        self.current = measured(register.selectExpr(*REGISTER_KEYS, "current_file_id AS file_id"))
+        self.parts = checkpoint(decode_layouts(handed_in.join(self.current, "file_id", "left_semi"), folders))
+
+
+class DeskTables:
+    """The tables in the current files of some of their folders.
+
+    Unless ``need_all`` is switched off, a desk that lacks one of these folders is left out altogether.
+    """
+
+    def __init__(self, files: CurrentFiles, folders: Sequence[str], need_all: bool = True):
+        wanted = F.col("folder").isin(*folders)
+        expected = files.desks.selectExpr("desk_id", f"explode({text_array(folders)}) AS folder")
+        self.settings = files.settings
+        self.faulty_files = faulty_files(files.assessed.where(wanted))
+        self.missing_inputs = measured(expected.join(files.current, list(REGISTER_KEYS), "left_anti"))
+        parts = files.parts.where(wanted)
+        self.parts = parts.join(self.missing_inputs, "desk_id", "left_anti") if need_all else parts
 
-    def tables(self, *names: str) -> list[DataFrame]:
-        """Input tables with the ``desk_id`` of each row. Row ids follow the sheets' row numbers."""
-        return [self._table(name).selectExpr("desk_id", *TABLES[name]) for name in names]
+    def read(self, name: str) -> DataFrame:
+        """An input table with the ``desk_id`` of each row. Row ids follow the sheets' row numbers."""
+        return self._table(name).selectExpr("desk_id", *TABLES[name])
 
     def source_files(self, folder: str) -> DataFrame:
-        """The name of each desk's current file in a folder."""
+        """The id and name of each desk's current file in a folder."""
         first_parts = self.parts.where(f"folder = '{folder}' AND sheet_no = 0 AND part_no = 0")
-        return first_parts.selectExpr("desk_id", "file_name AS source_file")
+        return first_parts.select("desk_id", "file_id", "file_name")
 
     def _table(self, name: str) -> DataFrame:
         """A table's rows, with what no sheet holds taken from the file and the run."""
@@ -158,7 +172,7 @@ def _gaps(sheet: Sheet, settings: Settings) -> str:
     months = months_until(settings.month, HISTORY_MONTHS + 1)
     grid_dates = f"CAST(slice(header.day, {sheet.first_column + 1}, size(header)) AS ARRAY<STRING>)"
     periods, found = {
-        "dispo_export": ([iso_week_name(settings.monday)], "header.text"),
+        "dispo_export": ([] if settings.first_export_week else [iso_week_name(settings.monday)], "header.text"),
         "supplier_grid": ([str(settings.monday)], grid_dates),
         "attach_export": (map(fiscal_month_name, months), "month_labels"),
     }.get(sheet.table, ([], "header.text"))

@@ -5,10 +5,12 @@ sheet's header. Finding columns and typing values then need no join and no shuff
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,6 +36,11 @@ CELL_AS = {
     "date": "{0}.day",
 }
 
+# A truth value is no key of a supplier grid.
+GRID_CELL_AS = {"string": f"IF({{0}}.is_truth, NULL, {CELL_AS['string']})"}
+
+LISTING = pa.schema({"path": pa.string(), "is_file": pa.bool_(), "size": pa.int64(), "mtime_ns": pa.int64()})
+
 
 def read_inbox(spark: SparkSession, location: str) -> DataFrame:
     """The table ``workbook_inbox`` of a folder or, if it has none, the XLSX files below it."""
@@ -45,32 +52,36 @@ def read_inbox(spark: SparkSession, location: str) -> DataFrame:
 def read_xlsx_files(spark: SparkSession, location: str) -> DataFrame:
     """XLSX files as an inbox. They are filed as ``<desk>/<folder>/<name>``, or else are desk 0's.
 
-    A desk whose folder is not named by a number gets a hash of the name as its id. Spark's file
-    source passes over files of zero bytes, so those are not even listed as faulty.
+    A desk whose folder is not named by a number gets a hash of the name as its id.
     """
-    files = spark.read.load(
-        str(location), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS][xX]"
-    )
-    depth = len(re.split("/+", Folder(spark, location).uri))
+    root = Folder(spark, location)
+    files = spark.read.load(root.path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS][xX]")
+    found = files.select(_steps_from(root.uri), "modificationTime", "content").union(_empty_files(root))
     desk = "element_at(steps, -3)"
-    return files.selectExpr("*", "split(path, '/+') AS steps").selectExpr(
-        "xxhash64(path) AS file_id",
-        f"IF(size(steps) < {depth + 3}, 0, coalesce(try_cast({desk} AS BIGINT), xxhash64({desk}))) AS desk_id",
-        "element_at(steps, -2) AS folder",
+    return found.selectExpr(
+        "xxhash64(steps) AS file_id",
+        f"IF(size(steps) < 4, 0, coalesce(try_cast({desk} AS BIGINT), xxhash64({desk}))) AS desk_id",
+        "try_element_at(steps, -2) AS folder",
         "element_at(steps, -1) AS file_name",
         "CAST(modificationTime AS TIMESTAMP_NTZ) AS received_at",
         "content AS file_bytes",
     )
 
 
+def inbox_revision(inbox: DataFrame) -> str:
+    """A mark that changes when a file is handed in, replaced or withdrawn. No file is read for it."""
+    count, digest = inbox.agg(F.count("*"), F.bit_xor(F.xxhash64(*FILE_COLUMNS))).first()
+    return f"{count} workbooks with digest {digest}"
+
+
 def decode_layouts(inbox: DataFrame, folders: Sequence[str]) -> DataFrame:
     """The parts of the sheets that the layouts name, for the files in some inbox folders."""
     return _decode(inbox.where(F.col("folder").isin(*folders)), _wanted_by_layout(with_rows=True))
 
 
-def decode_headers(inbox: DataFrame) -> DataFrame:
-    """One part without rows for each sheet that a file's layout names, with the file's ``content``."""
-    return _decode(inbox, _wanted_by_layout(with_rows=False), "file_bytes AS content")
+def decode_headers(inbox: DataFrame, *also_kept: str) -> DataFrame:
+    """One part without rows for each sheet that a file's layout names, with more columns if asked."""
+    return _decode(inbox, _wanted_by_layout(with_rows=False), *also_kept)
 
 
 def decode_first_sheets(inbox: DataFrame) -> DataFrame:
@@ -119,8 +130,8 @@ def ledger_rows(parts: DataFrame) -> DataFrame:
 def grid_cells(parts: DataFrame) -> DataFrame:
     """The numbers under the date headers of supplier workbooks, as ``etd`` and ``qty``."""
     sheet, rows = _located_rows(parts, "supplier_grid")
-    component = CELL_AS["string"].format(f"get(cells, {sheet.first_column - 1})")
-    keyed = rows.selectExpr("*", f"{component} AS component", *_typed_columns(sheet))
+    component = GRID_CELL_AS["string"].format(f"get(cells, {sheet.first_column - 1})")
+    keyed = rows.selectExpr("*", f"{component} AS component", *_typed_columns(sheet, GRID_CELL_AS))
     cells = keyed.selectExpr("*", "posexplode(cells.number) AS (place, qty)").selectExpr(
         "desk_id",
         "file_id",
@@ -153,6 +164,34 @@ def text_array(texts: Iterable[str]) -> str:
     return f"array({', '.join(map(repr, texts))})"
 
 
+def _steps_from(root: str) -> Column:
+    """The names in each ``path`` from the root's own on."""
+    return F.expr(f"slice(split(path, '/+'), {len(re.split('/+', root))}, length(path)) AS steps")
+
+
+def _empty_files(root: Folder) -> DataFrame:
+    """The XLSX files of zero bytes, which Spark's file source passes over. Tasks list a desk's folder each."""
+    uri = root.task_uri()
+
+    def listing(entries: DataFrame, recursive: bool) -> DataFrame:
+        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, _ = FileSystem.from_uri(uri)
+            for batch in batches:
+                yield batch.filter(batch["is_file"])
+                for folder in (entry["path"] for entry in batch.to_pylist() if not entry["is_file"]):
+                    inside = file_system.get_file_info(FileSelector(folder, recursive=recursive))
+                    yield pa.record_batch([[getattr(one, name) for one in inside] for name in LISTING.names], LISTING)
+
+        return entries.mapInArrow(expand, from_arrow_schema(LISTING))
+
+    _, path = FileSystem.from_uri(uri)
+    start = root.spark.createDataFrame(pa.Table.from_pylist([{"path": path, "is_file": root.is_file()}], LISTING))
+    desks = listing(start, recursive=False).repartition(root.spark.sparkContext.defaultParallelism, "path")
+    empty = listing(desks, recursive=True).where("is_file AND size = 0 AND path ILIKE '%.xlsx'")
+    files = empty.select(_steps_from(path), F.expr("timestamp_millis(mtime_ns div 1000000)"), F.lit(b""))
+    return files.where("NOT exists(slice(steps, 2, size(steps)), name -> left(name, 1) IN ('_', '.'))")
+
+
 def _wanted(sheets: Iterable[Sheet], with_rows: bool) -> str:
     """SQL for the list of sheets that the decoder is to read from a file."""
     entries = (
@@ -193,8 +232,8 @@ def _located_rows(parts: DataFrame, table: str) -> tuple[Sheet, DataFrame]:
     return sheet, own.selectExpr("*", *places, periods).selectExpr("* EXCEPT (rows)", "inline(rows)")
 
 
-def _typed_columns(sheet: Sheet) -> list[str]:
+def _typed_columns(sheet: Sheet, cell_as: Mapping[str, str] = CELL_AS) -> list[str]:
     return [
-        CELL_AS[TABLES[sheet.table][column]].format(f"get(cells, {column}_at)") + f" AS {column}"
+        cell_as[TABLES[sheet.table][column]].format(f"get(cells, {column}_at)") + f" AS {column}"
         for column in sheet.headers.values()
     ]

@@ -24,9 +24,9 @@ MAX_COLUMNS = 16_384
 # The built-in number formats that show a day.
 DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 55), 57, 58}
 
-# A cell is text, a number or a day; None stands for a blank or an error.
-Cell = tuple[str | None, float | None, date | None]
-CELLS = pa.list_(pa.struct({"text": pa.string(), "number": pa.float64(), "day": pa.date32()}))
+# A cell is text, a number or a day; None stands for a blank or an error. A truth value is text with a mark.
+Cell = tuple[str | None, float | None, date | None, bool]
+CELLS = pa.list_(pa.struct({"text": pa.string(), "number": pa.float64(), "day": pa.date32(), "is_truth": pa.bool_()}))
 PART = pa.schema(
     {
         "sheet_no": pa.int32(),
@@ -138,7 +138,7 @@ class Workbook:
             if kind == "n":
                 return self._number(float(stored), cell.get("s", "0"))
             if kind == "d":
-                return None, None, date.fromisoformat(stored[:10])
+                return None, None, date.fromisoformat(stored[:10]), False
             if kind == "s":
                 text = self.strings[int(stored)]
             elif kind == "inlineStr":
@@ -149,15 +149,15 @@ class Workbook:
                 text = _unescape(stored) if kind == "str" else None
         except (TypeError, ValueError, IndexError):
             return None
-        return (text, None, None) if text else None
+        return (text, None, None, kind == "b") if text else None
 
     def _number(self, number: float, style: str) -> Cell | None:
         if not math.isfinite(number):
             return None
         if style in self.date_styles:
             with suppress(OverflowError):
-                return None, None, self.day_zero + timedelta(days=math.floor(number))
-        return None, number, None
+                return None, None, self.day_zero + timedelta(days=math.floor(number)), False
+        return None, number, None, False
 
     def _xml(self, member: str) -> ElementTree.Element:
         return ElementTree.fromstring(self.archive.read(member))

@@ -2,9 +2,11 @@
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import cached_property
 
+from pyarrow import ArrowException
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -33,11 +35,27 @@ class Folder:
     def parent(self) -> "Folder":
         return Folder(self.spark, self.path.rpartition("/")[0])
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     @property
     def uri(self) -> str:
         """The full address, with the scheme of the session's default file system if it has none."""
         return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
 
+    def task_uri(self) -> str:
+        """The address at which tasks reach this existing folder with ``pyarrow.fs``, past any mount table."""
+        scheme, rest = self._file_system.resolvePath(self._hadoop_path).toUri().toASCIIString().split(":", 1)
+        uri = f"{'s3' if scheme == 's3a' else scheme}:{rest}"
+        try:
+            file_system, path = FileSystem.from_uri(uri)
+        except ArrowException as error:
+            raise OSError(f"PyArrow has no file system for {self}") from error
+        if file_system.get_file_info(path).type == FileType.NotFound:
+            raise OSError(f"PyArrow does not see {self}")
+        return uri
+
     def create(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
@@ -51,6 +69,11 @@ class Folder:
         """The bytes of all files below the folder; 0 if it does not exist."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength() if self.exists() else 0
 
+    def revision(self) -> str:
+        """A mark that changes when the file, or the files in the folder, are added to or replaced."""
+        changed = self._file_system.getFileStatus(self._hadoop_path).getModificationTime() if self.exists() else 0
+        return f"{self.name}: {self.size()} bytes, changed at {changed}"
+
     def children(self) -> list[str]:
         """The sorted names in the folder, without the hidden ones; none if it does not exist."""
         if not self.exists():
@@ -102,14 +125,20 @@ class Folder:
             self._file_system.delete(scratch._hadoop_path, True)
 
     @contextmanager
-    def staged(self) -> Iterator["Folder"]:
+    def staged(self, aside: "Folder | None" = None) -> Iterator["Folder"]:
         """A draft to fill, which becomes this folder in one rename if the block succeeds.
 
-        Readers see the folder whole or not at all. An existing folder is never replaced.
+        Readers see the folder whole or not at all. An existing folder is never removed. It is an
+        error, unless ``aside`` says where to move it once the draft is complete.
         """
-        with self.parent.scratch() as draft:
+        with self.parent.scratch() as draft, ExitStack() as undo:
             yield draft
+            if aside is not None:
+                aside.parent.create()
+                self._rename_to(aside)
+                undo.callback(aside._rename_to, self)
             draft._rename_to(self)
+            undo.pop_all()
 
     def _rename_to(self, target: "Folder") -> None:
         if target.exists():

@@ -73,8 +73,9 @@ def stream_purchase_orders(
         publish(
             sent / stamp,
             lambda draft: write_orders(draft, coded, settings, placed_on="entered_at", stamp=stamp),
+            origin=stamp,
         )
 
     job.run(job.read(data_dir, "po_lines"), on_batch)
-    records = ((sent / batch / "Orders").path for batch in sent.children())
+    records = [(sent / "batch*" / "Orders").path] if (sent / f"batch{0:08d}").exists() else []
     return spark.read.schema(orders.ORDER_SCHEMA).parquet(*records)

@@ -5,10 +5,11 @@ and in any order; the stored tables end up the same.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from supplyplan.functions.calendar import within
 from supplyplan.operators import balances, edits
-from supplyplan.operators.joins import equi_join, rows_with_keys
+from supplyplan.operators.joins import union_all
 from supplyplan.operators.reshape import fill_grid
 from supplyplan.operators.shortages import low_points
 from supplyplan.plans.inputs import Inputs
@@ -43,6 +44,9 @@ BASELINE = {
     "balance": "double",
 }
 
+# What each line supplies to each group that it is or was in; null once it no longer does.
+GROUP_SUPPLY = {"group_id": "string", "line_id": "bigint", "week_start": "date", "confirmed": "double"}
+
 SHORTAGE_STATUS = {
     "group_id": "string",
     "lowest_balance": "double",
@@ -81,13 +85,13 @@ def stream_shipment_tracking(
     therefore kept, and the lines that a batch touches are paired afresh.
     """
     job = StreamJob(output_folder(spark, output_dir) / "shipment_tracking", settings.streams)
-    milestones = KeyedTable(job.folder / "milestones", edits.MILESTONE, ["edit_id"])
+    milestones = KeyedTable(job.folder / "milestones", edits.MILESTONE, ["line_id", "edit_id"])
     tracking = KeyedTable(job.folder / "shipments", SHIPMENTS, ["line_id"])
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
         reported = checkpoint(edits.milestones(batch))
         milestones.upsert(reported, batch_no)
-        of_touched_lines = rows_with_keys(milestones.read(), reported.select("line_id").distinct())
+        of_touched_lines = milestones.matching(reported.select("line_id").distinct())
         tracking.upsert(edits.pair_milestones(of_touched_lines), batch_no)
 
     job.run(job.read(data_dir, "ledger_edits"), on_batch)
@@ -110,7 +114,8 @@ class ShortageWatch:
     """The stored ledger and shortage flags of one planning week.
 
     Version 0 of each table is the state before any edit, and batch n writes version n + 1. A batch
-    reads the tables as they stood before it, so a replay comes to the same flags and alerts.
+    reads the tables as they stood before it, so a replay comes to the same flags and alerts. It
+    looks up only its own lines and their groups, for which supply is also stored by group.
     """
 
     def __init__(self, job: StreamJob, inputs: Inputs):
@@ -118,7 +123,9 @@ class ShortageWatch:
         self.job = job
         self.baseline = KeyedTable(job.folder / "baseline", BASELINE, ["group_id", "week_start"])
         self.baseline.replace(inputs.series(self.horizon), version=0)
-        self.ledger = stored_ledger(job.folder, inputs.ledger)
+        self.ledger = stored_ledger(job.folder / "ledger", inputs.ledger)
+        self.supply = KeyedTable(job.folder / "supply", GROUP_SUPPLY, ["group_id", "line_id"])
+        self.supply.replace(self._supply_of(inputs.ledger), version=0)
         self.status = KeyedTable(job.folder / "status", SHORTAGE_STATUS, ["group_id"])
         self.status.replace(_flags(self.baseline.read()).selectExpr("*", "is_short AS was_short"), version=0)
 
@@ -127,17 +134,26 @@ class ShortageWatch:
         version = batch_no + 1
         changes = checkpoint(edits.edited_states(batch))
         states = checkpoint(changes.unionByName(self.ledger.matching(changes, before=version)))
-        self.ledger.upsert(edits.newest_states(states), version)
-        before = self.status.read(before=version).selectExpr("group_id", "was_short", "is_short AS flagged")
-        flags = checkpoint(self._project(states.select("group_id").distinct()).join(before, "group_id"))
+        newest = checkpoint(edits.newest_states(states))
+        self.ledger.upsert(newest, version)
+        places = union_all(states.select("group_id", "line_id"), self._supply_of(edits.live_lines(newest)))
+        supplied = (F.max(name).alias(name) for name in ("week_start", "confirmed"))
+        self.supply.upsert(places.groupBy("group_id", "line_id").agg(*supplied), version)
+
+        groups = checkpoint(states.select("group_id").distinct())
+        before = self.status.matching(groups, before=version).selectExpr("group_id", "was_short", "is_short AS flagged")
+        flags = checkpoint(self._project(groups).join(before, "group_id"))
         flipped = flags.where("is_short <> flagged").drop("was_short", "flagged")
         self.job.append("alerts", flipped, batch_no)
         self.status.upsert(flags.drop("flagged"), version)
 
+    def _supply_of(self, lines: DataFrame) -> DataFrame:
+        flows = balances.supply_flows(lines.where(within("etd", self.horizon)), ["line_id"])
+        return flows.where("confirmed IS NOT NULL").select(*GROUP_SUPPLY)
+
     def _project(self, groups: DataFrame) -> DataFrame:
-        weeks = equi_join(self.baseline.read().drop("balance"), groups, ["group_id"], "left_semi")
-        lines = edits.live_lines(self.ledger.read()).where(within("etd", self.horizon))
-        supply = equi_join(balances.supply_flows(lines), groups, ["group_id"], "left_semi")
+        weeks = self.baseline.matching(groups).drop("balance")
+        supply = self.supply.matching(groups).drop("line_id")
         flows = fill_grid(weeks.select("group_id", "week_start"), weeks, supply)
         return _flags(flows.withColumn("balance", balances.running_balance(balances.FORECAST)))
 

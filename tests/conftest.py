@@ -43,6 +43,8 @@ def split_spark(spark):
 @pytest.fixture(scope="session")
 def sample_data():
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

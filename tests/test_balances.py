@@ -5,10 +5,11 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from supplyplan.catalog import jobs
 from supplyplan.operators import allocation, balances, replenishment, shortages
 from supplyplan.settings import Settings
 from tests.support.compare import rows
-from tests.support.tables import frame, records, week_cells
+from tests.support.tables import frame, records, week_cells, write_tables
 
 SETTINGS = Settings(run_at=datetime(2024, 1, 3), horizon_weeks=3)
 WEEK_1, WEEK_2, WEEK_3 = SETTINGS.horizon
@@ -78,10 +79,12 @@ def test_scheduled_receipts_are_the_supply_cells_other_than_zero(spark, export):
     assert rows(receipts, "codenumber group_id eta_week qty") == [("N1", "G1", WEEK_2, 70)]
 
 
-def test_allocation_repeats_demand_per_stock_figure_unless_pooled(spark, export):
+def test_allocation_repeats_demand_per_stock_figure_unless_pooled(spark, export, tmp_path):
     shared = master(spark, [("G1", "C1", "N1"), ("G1", "C1", "N2")])
     demand = [(WEEK_1, 40), (WEEK_2, 60), (WEEK_3, 80)]
-    assert rows(allocation.allocate(export, shared, WEEK_1)) == [
+    export.withColumn("export_date", F.lit(WEEK_1)).write.parquet(f"{tmp_path}/dispo_export.parquet")
+    shared.write.parquet(f"{tmp_path}/group_master.parquet")
+    assert rows(jobs()["allocation"](spark, tmp_path, settings=SETTINGS)) == [
         ("C1", stock, *week) for stock in (20, 100) for week in demand
     ]
     pooled = allocation.allocate_pooled(export, shared, WEEK_1)
@@ -134,3 +137,49 @@ def test_healthy_stock_covers_coming_demand_and_its_unevenness(spark, export, le
     only_safety_stock = [(5, 5), (5, 5), (0, 0)]
     found = [row[2:] for row in rows(healthy, "group_id week_start balance missing_stock")]
     assert found == [pytest.approx(week) for week in in_demand + only_safety_stock]
+
+
+def short_in_week_3(folder, groups: list[str], **tables: list[dict]) -> str:
+    """A data folder in which some groups share a material without stock, of which week 3 needs 50."""
+    demand = (WEEK_1, "N1", "NetForecast", week_cells(0, 0, 50, first=WEEK_1))
+    export = records("export_date codenumber figure cells", demand)
+    listings = records("group_id codenumber", *((group, "N1") for group in groups))
+    return write_tables(folder, dispo_export=export, group_master=listings, **tables)
+
+
+def test_a_shipment_in_transit_counts_on_arrival_whatever_its_status(spark, tmp_path):
+    left = date(2023, 12, 18)
+    lines = records(
+        "group_id qty etd eta status",
+        ("Blank", 100, left, WEEK_2, None),
+        ("Delivered", 100, left, WEEK_2, "Delivered"),
+        ("Forgotten", 100, left, left, None),
+        ("Overdue", 100, left, left, "Shipped"),
+    )
+    data_dir = short_in_week_3(tmp_path, [line["group_id"] for line in lines], shipment_ledger=lines)
+    lowest = dict(rows(jobs()["shortage_by_arrival"](spark, data_dir, SETTINGS), "group_id lowest_by_arrival"))
+    assert lowest == {"Blank": 0, "Delivered": -50, "Forgotten": -50, "Overdue": 50}
+
+
+def test_quarantined_order_lines_cover_nothing_and_shared_ones_are_marked(spark, tmp_path):
+    entered = [(vendor, "N1", WEEK_2, qty) for vendor, qty in (("Acme", 20), (None, 500), ("Nobody", 7))]
+    data_dir = short_in_week_3(
+        tmp_path,
+        ["G1", "G2"],
+        shipment_ledger=[],
+        po_lines=records("vendor pr_item reqd_date order_qty", *entered),
+        vendor_codes=records("vendor vendor_code", ("Acme", "1")),
+    )
+    coverage = jobs()["order_coverage"](spark, data_dir, SETTINGS)
+    assert rows(coverage, "ordered_qty uncovered_qty held_up_qty shared_qty") == [(20, 30, 507, 20)] * 2
+
+
+def test_one_groups_bill_of_materials_has_a_column_per_material(spark, tmp_path):
+    listed = [("G1", "S1", "N1", 2), ("G1", "S2", "N2", 3), ("G2", "S1", "N3", 4)]
+    statuses = {"soi_status": "New", "component_status": "EOL"}
+    data_dir = write_tables(
+        tmp_path, group_master=[row | statuses for row in records("group_id soi codenumber usage_qty", *listed)]
+    )
+    sheet = jobs()["group_bom_sheet"](spark, data_dir, "G1")
+    assert sheet.columns == ["soi_status", "soi", "EOL/N1", "EOL/N2"]
+    assert sheet.collect() == [("New", "S1", 2, 0), ("New", "S2", 0, 3)]

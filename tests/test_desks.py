@@ -7,13 +7,15 @@ import pytest
 
 from supplyplan.catalog import jobs
 from supplyplan.plans.workbooks import land_desk
-from supplyplan.settings import DEFAULTS
+from supplyplan.settings import DEFAULTS, Settings
+from supplyplan.sources.intake import CurrentFiles
+from supplyplan.sources.workbooks import read_inbox
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same, defined, rows, run_all
 from tests.support.tables import month_cells, week_cells, write_tables
 from tests.support.workbooks import layout_workbook
 
-REPORTS = [name.removeprefix("desk_") for name in jobs() if name.startswith("desk_")]
+REPORTS = [name.removeprefix("desk_") for name in jobs() if name.startswith("desk_") and "run" not in name]
 
 PERIODS = {
     "dispo_export": [heading for heading, _ in week_cells(*[0] * 25)] + ["Total"],
@@ -35,7 +37,7 @@ def sheet_tables(seed: int) -> dict[str, list[dict]]:
             row["source_file"] = "grid.xlsx"
             if name in PERIODS:
                 values = [cell and cell[1] for cell in row["cells"] or ()] + [None] * len(PERIODS[name])
-                row["cells"] = list(zip(map(str, PERIODS[name]), values))
+                row["cells"] = list(zip(map(str, PERIODS[name]), (None if val == "" else val for val in values)))
     return tables
 
 
@@ -71,12 +73,13 @@ def desks(spark, tmp_path_factory):
         *handed_in(3, {"groups": books[1]["groups"]}, hour=9),
     ]
     write_tables(root, workbook_inbox=inbox)
-    return root, run_all(lambda name: jobs()[f"desk_{name}"](spark, root, root).toArrow(), REPORTS)
+    summary = rows(jobs()["desk_planning_run"](spark, root, root))
+    return root, run_all(lambda name: jobs()[f"desk_{name}"](spark, root, root).toArrow(), REPORTS), summary
 
 
 @pytest.mark.parametrize("report", REPORTS)
 def test_each_desk_gets_the_report_of_its_own_current_files(desks, report):
-    root, results = desks
+    root, results, _ = desks
     result = results[report].result()
     assert set(result["desk_id"].to_pylist()) == {1, 2}
     for desk_id in (1, 2):
@@ -86,6 +89,40 @@ def test_each_desk_gets_the_report_of_its_own_current_files(desks, report):
         assert_same(own, shown.rename_columns(own.column_names).cast(own.schema))
 
 
+def test_the_run_counts_every_table_of_every_desk(desks):
+    root, _, summary = desks
+    assert len(summary) == 3 * 19 and {row[3:] for row in summary if row[0] == 3} == {("missing_input", None)}
+    for desk_id, table, _, status, count in (row for row in summary if row[0] < 3):
+        if sheet := {"Groups": "group_master", "Raw_forecast": "soi_forecast"}.get(table):
+            expected = len(sheet_tables(seed=desk_id)[sheet])
+        else:
+            expected = defined(table.replace("All_data", "join_dispo_groups"), root / str(desk_id)).num_rows
+        assert (table, status, count) == (table, "published", expected)
+
+
+def test_unreadable_cells_are_listed_with_their_file_row_and_heading(spark, desks):
+    listed = spark.read.parquet(f"{desks[0]}/desks/Report_groups_dispoview_16102024_2000/Unreadable_cells")
+    own = listed.where("desk_id = 2 AND file_name = 'dispo.xlsx'").drop("desk_id", "file_id", "file_name").toArrow()
+    expected = defined("dispo_rejects", desks[0] / "2")
+    assert_same(own.cast(expected.schema), expected)
+
+
+def test_only_current_files_are_decoded(spark, desks):
+    files = CurrentFiles(read_inbox(spark, desks[0]), ["groups"], DEFAULTS)
+    assert (files.assessed.count(), files.parts.select("file_id").distinct().count()) == (5, 3)
+
+
+def test_a_corrected_hand_in_with_other_headings_remakes_the_report(spark, tmp_path):
+    master = layout_workbook("groups", [{"component": "C1", "codenumber": "N1"}])
+    for hour in (8, 9):
+        row = {"codenumber": "N1", "figure": "NetForecast", "cells": [("KW 42", hour)]}
+        books = {"groups": master, "dispo": layout_workbook("dispo", [row], periods=["KW 42"])}
+        files = [{**file, "file_id": 10 * hour + n} for n, file in enumerate(handed_in(1, books, hour))]
+        data_dir = write_tables(tmp_path / "in", workbook_inbox=files)
+        report = jobs()["desk_allocation"](spark, data_dir, tmp_path, Settings(first_export_week=DEFAULTS.monday))
+        assert rows(report, "week_start gross_demand") == [(DEFAULTS.monday, hour)]
+
+
 def test_faulty_files_and_missing_inputs_are_listed(spark, desks):
     folder = f"{desks[0]}/desks/Report_DoS_16102024_2000"
     assert rows(spark.read.parquet(f"{folder}/Missing_inputs")) == [(3, "forecast")]

@@ -8,7 +8,8 @@ from tests.support.compare import run_all
 from tests.support.tables import write_tables
 
 NEED_A_PERIOD = {"supply_ledger", "ledger_refresh", "forecast_check", "weekly_planning_run"}
-NAMES = [name for name in jobs() if name not in {*NEED_A_PERIOD, "land_desk"}]
+NEED_AN_ARGUMENT = {"land_desk", "group_bom_sheet", "remake_reports"}
+NAMES = [name for name in jobs() if name not in {*NEED_A_PERIOD, *NEED_AN_ARGUMENT, "planner_sheets"}]
 
 
 @pytest.fixture(scope="module")
@@ -20,3 +21,8 @@ def results(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", NAMES)
 def test_job_returns_no_rows(results, name):
     assert results[name].result() == []
+
+
+def test_empty_sheets_have_only_the_week_columns(spark, tmp_path):
+    profile = jobs()["planner_sheets"](spark, write_tables(tmp_path, **dict.fromkeys(TABLES, []))).collect()
+    assert [(row.sheet_name, row.row_count, row.column_total) for row in profile] == [("Groups_balances", 0, 0)] * 26

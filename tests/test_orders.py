@@ -6,8 +6,10 @@ import random
 from dataclasses import replace
 from datetime import date, datetime
 from itertools import product
+from unittest.mock import Mock
 
 import pytest
+from pyarrow import ArrowInvalid
 
 from supplyplan.operators import orders
 from supplyplan.plans.orders import purchase_orders, vendor_file_lines, vendor_name_suggestions
@@ -77,15 +79,16 @@ def test_any_vendor_name_gets_a_file_of_its_own_inside_the_folder(spark, tmp_pat
     assert len(list((tmp_path / "uploads").iterdir())) == len(vendors)
 
 
-@pytest.mark.parametrize("max_file_bytes", [10**6, 1000])
-def test_a_vendor_that_spans_tasks_keeps_one_header_and_its_order(split_spark, tmp_path, max_file_bytes):
+def test_a_vendor_that_spans_tasks_gets_one_file_with_one_header(split_spark, tmp_path):
+    session = split_spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     entered = [{"vendor": "Hot" if n else "Cold", "requestor": f'" "\n{n}', "order_qty": n} for n in range(90)]
-    lines, folder = upload_lines(split_spark, entered), Folder(split_spark, tmp_path / "uploads")
-    write_vendor_files(lines, folder, "stamp", max_file_bytes=max_file_bytes)
+    lines, folder = upload_lines(session, entered), Folder(session, tmp_path / "uploads")
+    write_vendor_files(lines, folder, "stamp")
 
     hot = tmp_path / "uploads" / "PO_Hot_stamp.csv"
-    parts = sorted(hot.iterdir()) if max_file_bytes == 1000 else [hot]
-    header, *written = parsed(b"".join(part.read_bytes() for part in parts))
+    header, *written = parsed(hot.read_bytes())
     assert header[0] == "CCN" and [record[4] for record in written] == [e["requestor"] for e in entered[1:]]
     assert (tmp_path / "uploads" / "PO_Cold_stamp.csv").is_file()
 
@@ -116,7 +119,17 @@ def test_suggested_vendors_are_those_that_comparing_all_names_finds(spark, tmp_p
     assert rows(found) == [suggest(name) for name in sorted(names) if name not in known]
 
 
-def test_uploads_are_whole_on_a_file_system_that_only_spark_can_reach(split_spark, awkward_dir, tmp_path):
+def test_uploads_have_the_same_names_behind_a_mount_table(split_spark, awkward_dir, tmp_path):
     split_spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.orders.link./out", tmp_path.as_uri())
     lines = vendor_file_lines(split_spark, awkward_dir, "viewfs://orders/out")
     assert_as_defined(lines, "vendor_file_lines", awkward_dir)
+    (report,) = tmp_path.iterdir()
+    named = rows(split_spark.read.parquet(f"{report}/Files"), "file_name")
+    assert sorted((file.name,) for file in (report / "uploads").iterdir() if file.is_file()) == named
+
+
+def test_nothing_is_published_where_tasks_cannot_name_files(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("supplyplan.storage.FileSystem", Mock(**{"from_uri.side_effect": ArrowInvalid()}))
+    with pytest.raises(OSError, match="no file system"):
+        purchase_orders(spark, data_dir, tmp_path / "out", SETTINGS)
+    assert list((tmp_path / "out").iterdir()) == []

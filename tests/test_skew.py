@@ -7,10 +7,10 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from supplyplan.operators import attach_rates, balances
+from supplyplan.operators import attach_rates, balances, overview
 from supplyplan.operators.backtest import backtest_predictors
-from supplyplan.operators.joins import equi_join, fan_out
-from supplyplan.operators.ordering import latest, scan_in_order, top_rows
+from supplyplan.operators.joins import equi_join, fan_out, pair_rows
+from supplyplan.operators.ordering import latest, number_rows, scan_in_order, top_rows
 from supplyplan.plans.inputs import Inputs
 from supplyplan.session import fit_shuffles
 from supplyplan.settings import DEFAULTS, add_months
@@ -55,6 +55,49 @@ def test_a_left_join_is_split_when_its_right_side_is_hot(skewed_spark):
     assert len(found) == 30_002 and found.id.isna().sum() == 2 and found[found.key == 0].task.nunique() > 3
 
 
+def largest_share_of_a_task(result, expected_rows: int) -> float:
+    counts = [count for _, count in result.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(counts) == expected_rows
+    return max(counts) / expected_rows
+
+
+def test_a_small_key_with_millions_of_pairs_is_spread_at_the_default_thresholds(split_spark):
+    session = split_spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "40")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def copies(table: str, sheet: list[dict], column: str, ids: str):
+        return frame(session, table, sheet).withColumn(column, F.expr(f"explode({ids})"))
+
+    cells = month_cells(add_months(DEFAULTS.month, -6), *[0.5] * 7)
+    measures = (("Box", "S1", measure, cells) for measure in (attach_rates.OBSERVED, attach_rates.PLANNED))
+    sheet = records("system_name soi measure_name cells", *measures)
+    rates = attach_rates.system_rows(copies("attach_export", sheet, "row_id", "sequence(row_id, 6000, 2)"), 31)
+    assert largest_share_of_a_task(attach_rates.check_forecast(rates, DEFAULTS.month), 9_000_000) < 0.15
+
+    listing = [{"group_id": "G1", "component": "C1"}]
+    ledger = copies("shipment_ledger", listing, "line_id", "sequence(1, 50000)")
+    master = copies("group_master", listing, "codenumber", "CAST(sequence(1, 200) AS ARRAY<STRING>)")
+    assert largest_share_of_a_task(overview.group_supply(ledger, master), 10_000_000) < 0.15
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_tiled_pairs_are_those_of_a_plain_join(split_spark, monkeypatch, how):
+    monkeypatch.setattr("supplyplan.operators.joins.TILE_ROWS", 4)
+    left = split_spark.range(60).selectExpr("nullif(id % 2 * id % 7, 3) AS key", "id % 25 AS a")
+    right = split_spark.range(30).selectExpr("nullif(id % 2 * id % 6, 3) AS key", "id AS b")
+    assert rows(pair_rows(left, right, ["key"], how)) == rows(left.join(right, "key", how))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [10**6, 0])
+def test_numbered_rows_stay_in_their_even_slices(skewed_spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("supplyplan.operators.ordering.BROADCAST_BYTES", broadcast_bytes)
+    numbered = number_rows(hot_rows(skewed_spark), ["key"], ["id"], "place")
+    found = numbered.toPandas()
+    assert found.equals(found.sort_values(["key", "id"])) and (found.place == found.groupby("key").cumcount() + 1).all()
+    assert largest_share_of_a_task(numbered, 30_000) < 0.1
+
+
 def test_a_hot_key_is_numbered_by_many_tasks(skewed_spark):
     numbered = scan_in_order(hot_rows(skewed_spark), ["key"], ["id"], {"place": "1"})
     found = numbered.withColumn("task", F.spark_partition_id()).toPandas()

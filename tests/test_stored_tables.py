@@ -81,3 +81,47 @@ def test_a_refreshed_ledger_leaves_last_weeks_version_readable(spark, awkward_di
     previous = ledger_refresh(spark, awkward_dir, tmp_path, last_week).toArrow()
     assert_as_defined(ledger_refresh(spark, awkward_dir, tmp_path), "ledger_refresh", awkward_dir)
     assert_same(spark.read.parquet(f"{tmp_path}/Components_supply_CW41_2024/Ledger").toArrow(), previous)
+
+
+def test_edits_are_applied_to_the_newest_saved_ledger(spark, tmp_path):
+    edit = records("line_id qty", (2, 8.0))
+    for name, lines in (("old", [(1, 1.0)]), ("new", [(1, 5.0), (2, 7.0)])):
+        data_dir = write_tables(tmp_path / name, shipment_ledger=records("line_id qty", *lines), ledger_edits=edit)
+        ledger = ledger_apply_edits(spark, data_dir, tmp_path / "out")
+    assert rows(ledger, "line_id qty") == [(1, 5.0), (2, 8.0)]
+
+
+def test_a_redelivered_export_takes_back_the_cells_that_it_no_longer_has(spark, tmp_path):
+    earlier = (LAST_MONDAY, "N2", "Stock", week_cells(1))
+    first = [earlier, (MONDAY, "TYPO", "Stock", week_cells(2)), (MONDAY, "N2", "Stock", week_cells(3))]
+    for name, delivered in (("first", first), ("second", [earlier, (MONDAY, "N1", "Stock", week_cells(2))])):
+        export = records("export_date codenumber figure cells", *delivered)
+        plan = dispo_plan_upsert(spark, write_tables(tmp_path / name, dispo_export=export), tmp_path / "out")
+    assert rows(plan, "codenumber qty export_date versions") == [("N1", 2, MONDAY, 1), ("N2", 1, LAST_MONDAY, 1)]
+
+
+def test_an_export_corrected_in_place_is_loaded_again(spark, tmp_path):
+    for codenumber in ("TYPO", "N1"):
+        export = records("codenumber figure cells", (codenumber, "Stock", week_cells(2)))
+        plan = dispo_plan_upsert(spark, write_tables(tmp_path / codenumber, dispo_export=export), tmp_path / "out")
+    assert rows(plan, "codenumber") == [("N1",)]
+
+
+def test_small_changes_neither_read_nor_rewrite_a_large_table(split_spark, tmp_path):
+    session = split_spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    table = KeyedTable(Folder(session, tmp_path), {"key": "string", "amount": "bigint"}, ["key"], max_changes=2)
+    table.replace(session.range(400_000, numPartitions=2).selectExpr("'k' || id AS key", "id AS amount"), 0)
+    for version in range(1, 7):
+        table.add(amounts(session, f"('k{version % 3}', 10)"), version)
+
+    found = table.matching(amounts(session, "('k1', 0), ('k99999', 0)"))
+    assert rows(found) == [("k1", 21), ("k99999", 99999)]
+    leaves = session._jvm.scala.jdk.javaapi.CollectionConverters.asJava(
+        found._jdf.queryExecution().executedPlan().collectLeaves()
+    )
+    scans = [leaf for leaf in leaves if leaf.nodeName().startswith("Scan parquet")]
+    assert 0 < sum(scan.metrics().apply("numOutputRows").value() for scan in scans) < 40_000
+    kinds = [name.partition("-")[2] for name in table.folder.children()]
+    assert kinds == ["full", "changes", "changes", "merged", "changes", "merged", "changes"]
+    assert rows(table.matching(amounts(session, "('k1', 0)"), before=4)) == [("k1", 11)]

@@ -59,8 +59,8 @@ def streamed(spark, tmp_path_factory):
     staged = Folder.staged
 
     @contextmanager
-    def crashing(folder):
-        with staged(folder) as draft:
+    def crashing(folder, *aside):
+        with staged(folder, *aside) as draft:
             yield draft
         if folder.path.endswith(CRASH_POINTS):
             raise RuntimeError("power cut")

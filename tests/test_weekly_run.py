@@ -10,17 +10,17 @@ from supplyplan import cli
 from supplyplan.catalog import jobs
 from supplyplan.plans.weekly_run import ReportsFailed, weekly_planning_run
 from supplyplan.schemas import InputError
-from supplyplan.settings import Settings
-from supplyplan.sinks.reports import publish_tables
+from supplyplan.settings import DEFAULTS, Settings
+from supplyplan.sinks.reports import publish_tables, superseded
 from supplyplan.storage import Folder
 from tests.support.awkward import awkward_tables
-from tests.support.compare import assert_as_defined, assert_same, database, defined
-from tests.support.tables import write_tables
+from tests.support.compare import assert_as_defined, assert_same, database, defined, rows
+from tests.support.tables import records, week_cells, write_tables
 
 PUBLISHED = {
     "new_Components_supply_CW42_2024": "INFO supply_confirmed supply_requested",
     "Report_groups_dispoview_16102024_2000": (
-        "All_data Groups Groups_balances SAP_supply Supply_confirmed Supply_other Supply_requested"
+        "All_data Groups Groups_balances Groups_balances_wide SAP_supply Supply_confirmed Supply_other Supply_requested"
     ),
     "Report_groups_overview_16102024_2000": "Bom Dispo_data Groups Supply",
     "EMS_forecast_16102024": "Allocation Raw_dispoview Raw_groups Sheet1",
@@ -40,15 +40,18 @@ def names_in(folder: Path) -> list[str]:
 
 
 @pytest.fixture(scope="module")
-def resumed(split_spark, awkward_dir, tmp_path_factory):
+def resumed(split_spark, tmp_path_factory):
     """A run in which one report lacks a column, and a second one after the input was put right."""
     output = tmp_path_factory.mktemp("published")
-    broken = write_tables(tmp_path_factory.mktemp("broken"), **awkward_tables(seed=1))
-    drop_column(broken, "soi_forecast", "soi")
+    data_dir = write_tables(tmp_path_factory.mktemp("mended"), **awkward_tables(seed=1))
+    (forecast,) = Path(data_dir, "soi_forecast.parquet").iterdir()
+    whole = forecast.read_bytes()
+    drop_column(data_dir, "soi_forecast", "soi")
     with pytest.raises(ReportsFailed) as failure:
-        weekly_planning_run(split_spark, broken, output)
+        weekly_planning_run(split_spark, data_dir, output)
     first_files = set(output.rglob("*"))
-    return output, failure.value, first_files, weekly_planning_run(split_spark, awkward_dir, output)
+    forecast.write_bytes(whole)
+    return output, failure.value, first_files, weekly_planning_run(split_spark, data_dir, output)
 
 
 def test_a_failing_report_gives_its_error_and_leaves_the_others_to_finish(resumed):
@@ -64,7 +67,8 @@ def test_a_restart_adds_only_the_unfinished_report(resumed, awkward_dir):
 
 
 def test_each_report_has_its_folder_and_tables(resumed):
-    assert {folder.name: " ".join(names_in(folder)) for folder in resumed[0].iterdir()} == PUBLISHED
+    tables = {folder.name: sorted(table.name for table in folder.glob("*/")) for folder in resumed[0].iterdir()}
+    assert tables == {name: listed.split() for name, listed in PUBLISHED.items()}
 
 
 @pytest.mark.parametrize(
@@ -133,6 +137,7 @@ def test_a_missing_column_is_named_before_anything_is_written(spark, tmp_path, j
         ("supply_ledger", "supplier_grid lacks the current week: 2025-02-10"),
         ("ledger_refresh", "supplier_grid lacks the current week: 2025-02-10"),
         ("forecast_check", "attach_export lacks months: Jan-FY24, Feb-FY24"),
+        ("allocation", "dispo_export lacks the current week: 2025-02-10"),
     ],
 )
 def test_the_command_line_names_a_missing_period(spark, awkward_dir, tmp_path, capsys, job, message):
@@ -156,5 +161,58 @@ def test_the_command_line_runs_chosen_reports_and_saves_the_result(spark, awkwar
 def test_a_report_that_fails_while_writing_leaves_nothing_behind(spark, tmp_path):
     tables = {"Good": spark.range(3), "Bad": spark.range(3).selectExpr("int(raise_error('disk full')) AS x")}
     with pytest.raises(Exception, match="disk full"):
-        publish_tables(Folder(spark, tmp_path / "Report"), lambda: tables)
+        publish_tables(Folder(spark, tmp_path / "Report"), lambda: tables, "first")
     assert names_in(tmp_path) == []
+
+
+def test_a_remake_that_fails_at_its_last_step_leaves_the_old_report(spark, tmp_path, monkeypatch):
+    folder, rename = Folder(spark, tmp_path / "Report"), Folder._rename_to
+    publish_tables(folder, lambda: {"Rows": spark.range(1)}, "first")
+
+    def rename_all_but_drafts(source, target):
+        if source.name.startswith("_draft"):
+            raise OSError("power cut")
+        rename(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Folder, "_rename_to", rename_all_but_drafts)
+        publish_tables(folder, lambda: {"Rows": spark.range(2)}, "second")
+    assert folder.read_table("Rows").count() == 1 and superseded(folder) is None
+
+    publish_tables(folder, lambda: {"Rows": spark.range(2)}, "second")
+    assert [edition.read_table("Rows").count() for edition in (superseded(folder), folder)] == [1, 2]
+
+
+def test_a_later_run_takes_in_a_corrected_grid_and_a_late_export(spark, tmp_path):
+    def data_dir(name: str, qty: float, export: list[dict]) -> str:
+        return write_tables(
+            tmp_path / name,
+            supplier_grid=records("component factory row_tag cells", ("C1", "CZ", "Commit: C", [("2024-10-14", qty)])),
+            group_master=records("group_id component codenumber", ("G1", "C1", "N1")),
+            dispo_export=export,
+            shipment_ledger=[],
+        )
+
+    late = records("codenumber figure cells", ("N1", "NetForecast", week_cells(5)))
+    stale, corrected, output = data_dir("stale", 10, []), data_dir("corrected", 99, late), tmp_path / "out"
+    for job in ("remake_reports", "ledger_refresh"):
+        jobs()[job](spark, stale, output, Settings(run_at=datetime(2024, 10, 16, 7)))
+
+    for _ in range(2):
+        assert rows(jobs()["remake_reports"](spark, corrected, output), "table_name qty rows_before rows_after") == [
+            ("allocation", 5, 0, 1),
+            ("supply_confirmed", 10, 1, 0),
+            ("supply_confirmed", 99, 0, 1),
+        ]
+    for job in ("supply_ledger", "ledger_refresh", "allocation"):
+        assert_as_defined(jobs()[job](spark, corrected, output), job, corrected)
+
+
+def test_period_columns_can_be_taken_by_position(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        dispo_export=records("codenumber figure cells", ("N1", "NetForecast", [("KW 42", "5"), (None, "7")])),
+        group_master=records("component codenumber", ("C1", "N1")),
+    )
+    demand = jobs()["gross_demand"](spark, data_dir, Settings(first_export_week=DEFAULTS.monday))
+    assert rows(demand, "week_start gross_demand") == list(zip(DEFAULTS.horizon, (5, 7)))

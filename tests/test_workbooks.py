@@ -44,7 +44,7 @@ SHEET = "xl/worksheets/sheet1.xml"
 )
 def test_cell_values(cell, expected):
     ((row_no, cells),) = xlsx.Workbook(workbook({"Tab": [[], [None, cell, 1]]})).rows("Tab")
-    assert (row_no, cells) == (2, [None, expected, (None, 1.0, None)])
+    assert (row_no, cells) == (2, [None, expected and (*expected, cell is False), (None, 1.0, None, False)])
 
 
 TEXTS = st.text(min_size=1) | st.sampled_from(["_x000D_", "_x005F_x0041_", "_xD83D_"])
@@ -70,7 +70,7 @@ def test_cells_without_addresses_follow_one_another_and_days_may_count_from_1904
     sheet = f"""<worksheet xmlns="{MAIN}"><sheetData>
                 <row r="4"/><row><c/><c s="1"><v>1</v></c></row></sheetData></worksheet>"""
     content = workbook({"Tab": []}, {"xl/workbook.xml": book, SHEET: sheet})
-    assert list(xlsx.Workbook(content).rows("Tab")) == [(5, [None, (None, None, date(1904, 1, 2))])]
+    assert list(xlsx.Workbook(content).rows("Tab")) == [(5, [None, (None, None, date(1904, 1, 2), False)])]
 
 
 def test_first_sheets_of_a_folder_of_files_are_read_and_broken_files_reported(spark, tmp_path):
@@ -83,6 +83,9 @@ def test_first_sheets_of_a_folder_of_files_are_read_and_broken_files_reported(sp
         "text.xlsx": b"Name;Far",
         "torn.xlsx": workbook({"First": [[], [1]], "Second": []}, {SHEET: "<worksheet><sheetData>"}),
         "gap.xlsx": workbook({"First": [[], [1]], "Second": []}, {SHEET: None}),
+        "empty.xlsx": b"",
+        "7/orders/also empty.XLSX": b"",
+        "7/orders/empty.txt": b"",
         "notes.txt": b"not a workbook",
     }
     for name, content in files.items():
@@ -98,7 +101,10 @@ def test_first_sheets_of_a_folder_of_files_are_read_and_broken_files_reported(sp
         (3, 30, "good.xlsx", "First", "Far", None, 1.5, None),
     ]
     faulty = spark.read.parquet(f"{tmp_path}/First_sheets_16102024_2000/Faulty_files")
-    assert rows(faulty, "file_name") == [("cut.xlsx",), ("gap.xlsx",), ("text.xlsx",), ("torn.xlsx",)]
+    assert rows(faulty, "desk_id folder file_name") == [
+        *((0, "in", f"{name}.xlsx") for name in ("cut", "empty", "gap", "text", "torn")),
+        (7, "orders", "also empty.XLSX"),
+    ]
 
 
 def test_files_of_different_desks_never_share_a_desk_id(spark, tmp_path):
@@ -146,7 +152,7 @@ def test_the_grid_starts_below_the_banner_and_right_of_the_margin(spark, tmp_pat
         [None] * 7 + [9],
         [*margin, MONDAY, "date", "Supplier", date(2024, 9, 2), "2024-10-21", MONDAY],
         ["x", 9, None, None, 4711, "Commit: C", "Acme", 0, 9, "9"],
-        [None] * 9 + [2.5],
+        [*margin, True, False, None, None, None, 2.5],
     ]
     inbox = [{"folder": "grid", "file_name": "grid.xlsx", "file_bytes": workbook({"SUPPLY": sheet})}]
     assert rows(jobs.scan_supplier_grid(spark, write_tables(tmp_path, workbook_inbox=inbox))) == [
