@@ -92,10 +92,11 @@ def _pending_loads(
 ) -> Iterator[tuple[Sequence[date], dict]]:
     """Portions of the exports that a table lacks, each with the record of what it then holds.
 
-    An export is recorded with its number of rows and a digest of them, so one that has gained late
-    rows or was corrected is merged again.
+    An export is recorded with its number of rows, its last load time and a digest of the files that
+    hold it, so one that has gained late rows or was corrected is merged again. No cell is read for that.
     """
-    mark = F.expr("concat(count(*), ' rows with digest ', bit_xor(xxhash64(*)))")
+    files = "bit_xor(xxhash64(row_id, _metadata.file_size, _metadata.file_modification_time))"
+    mark = F.expr(f"concat(count(*), ' rows until ', max(loaded_at), ' in files ', {files})")
     found = dict(exports.groupBy("export_date").agg(mark).collect())
     loaded = table.note()
     pending = sorted(day for day in found if loaded.get(str(day)) != found[day])

@@ -34,10 +34,6 @@ TUNING = {
     "spark.sql.files.openCostInBytes": "262144",
     # A task sees few exports, so it can write them side by side without sorting its cells first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # The ids of all ledger edits are stream state, which must not have to fit in memory.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.sql.session.timeZone": "UTC",
 }
 

@@ -8,6 +8,9 @@ from supplyplan.settings import StreamSettings
 from supplyplan.sources.tables import stream_table
 from supplyplan.storage import Folder
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StreamJob:
     """A job that picks up, each time it runs, where its last run in the same folder stopped."""
@@ -24,8 +27,11 @@ class StreamJob:
         """Hand ``on_batch`` the new rows in numbered batches.
 
         A batch that was cut short comes again with the same rows and number, so ``on_batch`` must
-        write under that number and skip what it has written before.
+        write under that number and skip what it has written before. Unless the session names a
+        state store, state is kept in RocksDB, so that it need not fit in memory.
         """
+        conf = self.folder.spark.conf
+        conf.set(STATE_STORE, conf.get(STATE_STORE, ROCKS_DB))
         poll = self.settings.poll_seconds
         trigger = {"availableNow": True} if poll is None else {"processingTime": f"{poll} seconds"}
         writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
