@@ -128,7 +128,7 @@ class _Shard:
         self.postings = Ragged.of_sizes(places, counts)
         self.sorted_postings = np.append(self.postings.rows << 32 | places, len(terms) << 32)
 
-    def find(self, terms: np.ndarray, groups: list[PhraseGroup], slop: int) -> Iterator[tuple[np.ndarray, pa.ListArray]]:
+    def find(self, terms: np.ndarray, groups: list[PhraseGroup], slop: int) -> Iterator[tuple[np.ndarray, pa.Array]]:
         """The places of the documents that have matches, and the matches of each, in bounded steps."""
         slot_of = self.terms.get_indexer(terms)
         for names, codes in groups:

@@ -77,7 +77,8 @@ class KneserNeyPair:
         places, trigrams = pd.factorize(_trigrams(words, self.vocabulary))
         ordinary, toxic = np.log(self.probabilities(trigrams)).T
         sums = words.reduce(np.add, (toxic - ordinary)[places])
-        return pa.array(sums / np.maximum(words.sizes, 1), mask=words.sizes == 0)
+        # Rounding keeps texts with the same evidence per word from being ranked by their length.
+        return pa.array(np.round(sums / np.maximum(words.sizes, 1), 9), mask=words.sizes == 0)
 
 
 @dataclass(frozen=True)

@@ -53,7 +53,8 @@ def test_the_chains_tell_keys_from_identifiers(spark, model):
     rng = random.Random(8)
     alphabets = (string.ascii_letters + string.digits, string.ascii_uppercase + "234567", "0123456789abcdef")
     keys = ["".join(rng.choices(alphabet, k=rng.randint(24, 31))) for alphabet in alphabets for _ in range(50)]
-    names = """getElementsByTagNameInternal MAXIMUM_RETRY_ATTEMPTS_ALLOWED internationalization usr/local/share/dictionaries
+    names = """
+        getElementsByTagNameInternal MAXIMUM_RETRY_ATTEMPTS_ALLOWED internationalization usr/local/share/dictionaries
         reconcile_monthly_invoices_2024 TransactionRollbackHandler background-attachment-fixed 12345678901234567890123
     """.split()
     rows = scan_secrets(documents(spark, [f"see {token}." for token in keys + names]), model).collect()
