@@ -8,6 +8,7 @@ end, which saves most of the passes. A node's edges may be spread over any numbe
 import heapq
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import batched, chain
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -24,17 +25,20 @@ EDGES_PER_BLOCK = 500_000
 BYPASSED_DEGREE = 4
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """Each ``node`` with the smallest node it is connected to as ``root``; roots have no row.
 
     Passes alternate the large-star and small-star steps of Kiveris et al., "Connected Components
     in MapReduce and Beyond" (2014), which shorten chains geometrically.
     """
-    links = edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct()
     with scratch_tables(edges.sparkSession) as save:
-        links = save(_merge_within_batches(links))
+
+        def merged(links: DataFrame) -> DataFrame:
+            return save(_merge_within_blocks(save(links), edges_per_block))
+
+        links = merged(edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS root"))
         while not _is_settled(links):
-            links = save(_merge_within_batches(_small_star(_large_star(links))))
+            links = merged(_small_star(_large_star(links)))
         return checkpoint(links.distinct())
 
 
@@ -100,8 +104,8 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root").distinct()
 
 
-def _merge_within_batches(links: DataFrame) -> DataFrame:
-    """Replace each Arrow batch of links by stars that connect the same nodes."""
+def _merge_within_blocks(links: DataFrame, edges_per_block: int) -> DataFrame:
+    """Replace each block of stored links by stars that connect the same nodes."""
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parents: dict[Node, Node] = {}
@@ -112,15 +116,17 @@ def _merge_within_batches(links: DataFrame) -> DataFrame:
                 node = parents[node]
             return node
 
-        for batch in batches:
+        pairs = chain.from_iterable(zip(batch["node"], batch["root"]) for batch in batches)
+        for block in batched(pairs, edges_per_block):
             parents.clear()
-            for pair in zip(batch["node"], batch["root"]):
+            for pair in block:
                 low, high = sorted(map(find, pair))
                 if low != high:
                     parents[high] = low
             yield pd.DataFrame([(node, find(node)) for node in parents], columns=["node", "root"])
 
-    return links.sortWithinPartitions("root").mapInPandas(merge, links.schema)
+    tasks = links.coalesce(links.count() // edges_per_block + 1)
+    return tasks.sortWithinPartitions("root").mapInPandas(merge, links.schema)
 
 
 def _cut_into_blocks(edges: DataFrame, edges_per_block: int) -> DataFrame:

@@ -28,13 +28,11 @@ def distances_from(source: str, edges: list[tuple]) -> dict[str, int]:
 
 
 def test_long_chains_and_hubs_are_followed_across_tasks(split_spark):
-    session = split_spark.newSession()
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "200")
     names = shuffled_names(700, seed=1)
     chain, hub = names[:500], names[500:]
     edges = [*zip(chain, chain[1:]), *((hub[0], spoke) for spoke in hub), (chain[1], chain[0]), ("loop", "loop")]
 
-    found = connected_components(session.createDataFrame(edges, "a string, b string"))
+    found = connected_components(split_spark.createDataFrame(edges, "a string, b string"), edges_per_block=200)
 
     assert rows(found) == sorted((node, min(part)) for part in (chain, hub) for node in part if node != min(part))
 
