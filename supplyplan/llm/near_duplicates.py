@@ -47,13 +47,13 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
         wanted = save(equi_join(nodes.drop("fingerprint"), members.select("node").distinct(), ["node"]))
         texts = join_narrow(keyed, wanted, ["row_key"]).groupBy("node").agg(F.first("text").alias("text"))
         candidates = save(texts.select("node", "text", fields(_sketches(similarity.width)("text"))))
-        roots = save(connected_components(_links_to_leaders(members, candidates, similarity)))
+        roots = connected_components(_links_to_leaders(members, candidates, similarity))
 
         rooted = _with_roots(members, roots)
         torn = save(rooted.groupBy("bucket").agg(F.expr("min(root) < max(root) AS torn")).where("torn"))
         unsettled = save(join_narrow(rooted, torn, ["bucket"]).select("node", "root").distinct())
         rest = remaining_links(join_narrow(candidates, unsettled, ["node"]), similarity, save)
-        roots = save(connected_components(union_all(roots.toDF("a", "b"), rest)))
+        roots = connected_components(union_all(roots.toDF("a", "b"), rest))
 
         grouped = _with_roots(nodes, roots)
         smallest = grouped.groupBy("root").agg(F.min("row_key").alias("smallest"))

@@ -73,11 +73,7 @@ def remaining_links(
     families = _families(nodes, similarity, save)
     counted = scan_in_order(families, ["family"], ["root", "node"], totals={"shingles": "size"})
     placed = save(counted.selectExpr("node", "root", "family", f"(shingles - size) div {block_shingles} AS block"))
-    blocks = placed.groupBy("family", "block").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    firsts = blocks.selectExpr("family", "block AS p", "low")
-    seconds = blocks.selectExpr("family", "block AS q", "high")
-    tiles = equi_join(firsts, seconds, ["family"]).where("p <= q AND low < high")
-    sides = tiles.selectExpr("family", "p", "q", "explode(array_distinct(array(p, q))) AS block")
+    sides = _tiles(placed).selectExpr("*", "explode(array_distinct(array(p, q))) AS block")
     texts = join_narrow(nodes.select("node", "text"), placed, ["node"])
 
     def link(tile: pa.Table) -> pa.Table:
@@ -113,6 +109,19 @@ def _families(nodes: DataFrame, similarity: Similarity, save: Callable[[DataFram
     return members.withColumn("family", F.coalesce("family", "node"))
 
 
+def _tiles(placed: DataFrame) -> DataFrame:
+    """The pairs of blocks ``p`` and ``q`` of each family that hold more than one component between them.
+
+    The blocks that one component fills are taken as one run, so their pairs are not even formed.
+    """
+    blocks = placed.groupBy("family", "block").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    run = F.expr("struct(min(block) AS first, max(block) AS last) AS run")
+    alike = blocks.groupBy("family", "low", "high").agg(run)
+    pairs = equi_join(alike.drop("high"), alike.selectExpr("family", "high", "run AS other"), ["family"])
+    mixed = pairs.where("run <= other AND low < high").withColumn("p", F.expr("explode(sequence(run.first, run.last))"))
+    return mixed.selectExpr("family", "p", "explode(sequence(other.first, other.last)) AS q")
+
+
 def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Merge the components in one or two blocks; of two, only links between the blocks are looked for."""
     sets = shingle_sets(tile["text"].combine_chunks(), similarity.width)

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from supplyplan.llm import set_sketch
+from supplyplan.llm import set_links, set_sketch
 from supplyplan.llm.near_duplicates import group_near_duplicates
 from supplyplan.llm.set_links import Similarity, remaining_links
 from supplyplan.llm.words import Ragged, scramble
@@ -69,6 +69,11 @@ def test_the_exact_search_loses_no_link_between_small_blocks(spark, texts):
     assert components(len(texts), links) == plain_components(texts, 80)
 
 
+def test_a_large_connected_group_meets_only_the_block_of_its_strays(spark):
+    placed = spark.range(100_000).selectExpr("0 AS family", "id div 10 AS block", "IF(id < 99995, 0, id) AS root")
+    assert sorted(set_links._tiles(placed).select("p", "q").collect()) == [(p, 9999) for p in range(10_000)]
+
+
 def test_repeated_and_null_ids(spark):
     docs = with_clashes(documents(spark, ["a", "a", "A", "b", "c"], [7, 7, None, 7, None]), "kept", "size", "row_key")
     rows = group_near_duplicates(docs).select("doc_id", "component_id", "kept").collect()
