@@ -51,7 +51,7 @@ def scan_licenses(
 
 
 def _inverse_frequencies(docs: DataFrame, vocabulary: pd.Index) -> np.ndarray:
-    """The IDF of each licence word over all documents. One row per word reaches the driver."""
+    """The IDF of each licence word over all documents. One row per word is collected."""
     size = len(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -70,7 +70,7 @@ def fit_randomness_model(samples: DataFrame, smoothing: float = 0.02) -> Randomn
     """Train both chains on rows of ``token`` and ``is_random``; rows with a null are ignored.
 
     ``smoothing`` is the share of each state's probability that is spread over all next characters.
-    At most two counts per pair of states reach the driver. Without samples, every score is 0.
+    At most two counts per pair of states are collected. Without samples, every score is 0.
     """
     steps = samples.select(F.col("is_random").cast("boolean"), F.explode(_steps(F.col("token"))).alias("step"))
     counted = steps.groupBy("is_random", "step").count().collect()
