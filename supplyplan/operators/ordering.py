@@ -34,8 +34,8 @@ def number_rows(
     """Number each key's rows, or with no keys all rows, from 1 without gaps.
 
     The rows are sorted into even slices, so a hot key spans many. A row's place among all is its
-    place in its slice plus the sizes of the earlier slices, of which the driver gets one number
-    each. With keys, the place of the key's first row is taken off. The result is in those sorted
+    place in its slice plus the sizes of the earlier slices, for which one number per slice is
+    collected. With keys, the place of the key's first row is taken off. The result is in those sorted
     slices, at the cost of further shuffles only if the keys are too many to broadcast.
     """
     sliced = _sorted_slices(rows, [*keys, *order])

@@ -15,7 +15,7 @@ def widen_months(rows: DataFrame, forecast: DataFrame) -> DataFrame:
     """Forecast rows with a column for each month cell, headed as in the first row that has it.
 
     A heading is kept in its column's metadata, since one that repeats needs a number in the name.
-    One heading per column of the sheet reaches the driver.
+    Only one heading per column of the sheet is collected.
     """
     places = month_cells(forecast).selectExpr("row_id", "posexplode(cells.heading) AS (place, heading)")
     columns, taken = [], set()

@@ -5,7 +5,8 @@ report holds all its usual tables, and also lists the faulty files, missing inpu
 export cells that it met.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +15,15 @@ from pyspark.sql import functions as F
 from supplyplan.operators.dispo import rejected_cells
 from supplyplan.operators.joins import equi_join, union_all
 from supplyplan.plans.inputs import Inputs
-from supplyplan.plans.reports import LEDGER_TABLES, REPORTS
+from supplyplan.plans.reports import LEDGER_TABLES, REPORTS, Report
 from supplyplan.plans.weekly_run import check_report_names, publish_each
 from supplyplan.schemas import LEDGER_LINE, TRACKING
 from supplyplan.session import run_concurrently
 from supplyplan.settings import DEFAULTS, Settings
-from supplyplan.sinks.reports import origin_of, publish, write_tables
+from supplyplan.sinks.reports import is_up_to_date, origin_of, publish, write_tables
 from supplyplan.sources.intake import CurrentFiles, DeskTables
 from supplyplan.sources.layouts import folder_of
-from supplyplan.sources.workbooks import read_inbox
+from supplyplan.sources.workbooks import inbox_revision, read_inbox
 from supplyplan.storage import Folder, output_folder
 
 # What a desk's reports deliver besides their usual results, with the tables that hold it.
@@ -58,9 +59,11 @@ def desk_planning_run(
 
     A desk that lacks a usable workbook for a report has the status ``missing_input`` there.
     """
+    check_report_names(reports)
+    published = publish_each(spark, reports, _publisher(spark, data_dir, output_dir, settings, reports))
     desks = read_inbox(spark, data_dir).select("desk_id").distinct()
     entries = []
-    for report, folder in _publish(spark, data_dir, output_dir, settings, reports).items():
+    for report, folder in published.items():
         results = {**REPORTS[report].results, **FURTHER_RESULTS.get(report, {})}
         keys = ["desk_id", f"'{report}' AS report"]
         every_table = f"explode(array({', '.join(map(repr, results))})) AS table_name"
@@ -128,29 +131,24 @@ def desk_group_overview(
 
 
 def _publish_one(spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings, name: str) -> Folder:
-    files = _current_files(spark, data_dir, settings, [name])
-    return _publish_report(name, files, data_dir, output_folder(spark, output_dir))
+    return _publisher(spark, data_dir, output_dir, settings, [name])(name)
 
 
-def _publish(
+def _publisher(
     spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings, names: Sequence[str]
-) -> dict[str, Folder]:
-    check_report_names(names)
-    files, output = _current_files(spark, data_dir, settings, names), output_folder(spark, output_dir)
-    return publish_each(spark, names, lambda name: _publish_report(name, files, data_dir, output))
+) -> Callable[[str], Folder]:
+    """A function that makes one of these reports below ``desks/`` and returns its folder.
 
-
-def _current_files(spark: SparkSession, data_dir: str, settings: Settings, names: Sequence[str]) -> CurrentFiles:
-    folders = {folder_of(table) for name in names for table in REPORTS[name].reads}
-    return CurrentFiles(read_inbox(spark, data_dir), sorted(folders), settings)
-
-
-def _publish_report(name: str, files: CurrentFiles, data_dir: str, output: Folder) -> Folder:
-    """Make a report below ``desks/`` unless it is up to date, and return its folder."""
-    report, spark = REPORTS[name], output.spark
-
-    def write(draft: Folder) -> None:
-        tables = DeskTables(files, sorted(set(map(folder_of, report.reads))))
+    The workbooks are decoded once for all reports, and not at all for those that are up to date.
+    """
+    inbox, output = read_inbox(spark, data_dir), output_folder(spark, output_dir) / "desks"
+    origin = origin_of(settings, inbox_revision(inbox))
+    folders = {name: REPORTS[name].folder(output, settings) for name in names}
+    due = [REPORTS[name] for name in names if not is_up_to_date(folders[name], origin)]
+    files = CurrentFiles(inbox, _inbox_folders(*due), settings) if due else None
+
+    def write(report: Report, draft: Folder) -> None:
+        tables = DeskTables(files, _inbox_folders(report))
         inputs = DeskInputs(spark, data_dir, tables)
         findings = {"Faulty_files": tables.faulty_files, "Missing_inputs": tables.missing_inputs}
         if "dispo_export" in report.reads:
@@ -159,4 +157,8 @@ def _publish_report(name: str, files: CurrentFiles, data_dir: str, output: Folde
         writers = (lambda: report.write(inputs, draft), lambda: write_tables(draft, findings, inputs.scope))
         run_concurrently(spark, call, writers)
 
-    return publish(report.folder(output / "desks", files.settings), write, origin_of(files.settings, files.revision))
+    return lambda name: publish(folders[name], partial(write, REPORTS[name]), origin)
+
+
+def _inbox_folders(*reports: Report) -> list[str]:
+    return sorted({folder_of(table) for report in reports for table in report.reads})

@@ -28,7 +28,7 @@ def publish(folder: Folder, write: Callable[[Folder], object], origin: str) -> F
     So a run that is repeated after a stop skips what is finished, while a later run or corrected
     input makes the report anew. The report that it replaces is kept below ``_superseded``.
     """
-    if (folder / ORIGIN_FILE).exists() and folder.read_text(ORIGIN_FILE) == origin:
+    if is_up_to_date(folder, origin):
         log.info("%s is up to date", folder)
         return folder
     last = superseded(folder)
@@ -40,6 +40,10 @@ def publish(folder: Folder, write: Callable[[Folder], object], origin: str) -> F
     return folder
 
 
+def is_up_to_date(folder: Folder, origin: str) -> bool:
+    return (folder / ORIGIN_FILE).exists() and folder.read_text(ORIGIN_FILE) == origin
+
+
 def superseded(folder: Folder) -> Folder | None:
     """The report that a published one has replaced, if any."""
     archive = _archive(folder)
@@ -49,17 +53,19 @@ def superseded(folder: Folder) -> Folder | None:
 def write_tables(draft: Folder, tables: Tables, scope: Sequence[str] = ()) -> dict[str, DataFrame]:
     """Write tables side by side and return the single ones as read back.
 
-    Rows given under several names are split among them, as by ``Folder.write_split``. Files are
-    sorted by ``scope``, so that a filter on it skips the others' pages.
+    Rows given under several names are split among them, as by ``Folder.write_split``. Each value of
+    ``scope`` lies together in one file, so that a filter on it skips all other pages.
     """
     written = {}
 
+    def laid_out(rows: DataFrame, *leading: str) -> DataFrame:
+        return rows.repartition(*scope).sortWithinPartitions(*leading, *scope) if scope else rows
+
     def write(name: str | tuple[str, ...]) -> None:
-        rows = tables[name]
         if isinstance(name, tuple):
-            draft.write_split(name, rows.sortWithinPartitions("table", *scope) if scope else rows)
+            draft.write_split(name, laid_out(tables[name], "table"))
         else:
-            written[name] = draft.write_table(name, rows.sortWithinPartitions(*scope) if scope else rows)
+            written[name] = draft.write_table(name, laid_out(tables[name]))
 
     run_concurrently(draft.spark, write, tables)
     return written

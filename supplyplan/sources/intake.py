@@ -17,7 +17,6 @@ from supplyplan.sources.workbooks import (
     decode_layouts,
     grid_rows,
     header_texts,
-    inbox_revision,
     ledger_rows,
     sheet_rows,
     text_array,
@@ -118,7 +117,6 @@ class CurrentFiles:
     def __init__(self, inbox: DataFrame, folders: Sequence[str], settings: Settings):
         handed_in = inbox.where(F.col("folder").isin(*folders))
         self.settings = settings
-        self.revision = inbox_revision(inbox)
         self.desks = inbox.select("desk_id").distinct()
         self.assessed = checkpoint(assess_files(decode_headers(handed_in), settings))
         register = not_null(register_files(self.assessed), "current_file_id")
