@@ -17,8 +17,9 @@ from supplyplan.operators.graph import connected_components
 from supplyplan.operators.joins import equi_join, spread
 from supplyplan.operators.ordering import scan_in_order
 
-# A task compares two blocks of about this many shingles each.
+# A task compares two blocks, each of about this many shingles and at most this many texts.
 BLOCK_SHINGLES = 500_000
+BLOCK_TEXTS = 2000
 
 
 @dataclass(frozen=True)
@@ -71,8 +72,9 @@ def remaining_links(
     with the members that stay just short of a link.
     """
     families = _families(nodes, similarity, save)
-    counted = scan_in_order(families, ["family"], ["root", "node"], totals={"shingles": "size"})
-    placed = save(counted.selectExpr("node", "root", "family", f"(shingles - size) div {block_shingles} AS block"))
+    weight = f"greatest(size, {block_shingles // BLOCK_TEXTS})"
+    counted = scan_in_order(families, ["family"], ["root", "node"], totals={"so_far": weight})
+    placed = save(counted.selectExpr("node", "root", "family", f"(so_far - {weight}) div {block_shingles} AS block"))
     sides = _tiles(placed).selectExpr("*", "explode(array_distinct(array(p, q))) AS block")
     texts = join_narrow(nodes.select("node", "text"), placed, ["node"])
 
