@@ -2,8 +2,12 @@
 
 A stage takes the session, the documents and the data folder. It needs the columns in ``COLUMNS``
 and ignores any others. Nulls, repeated rows and empty tables are allowed throughout.
+
+Run it as ``spark-submit corpus_pipeline.py <data folder> <output folder>``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from supplyplan.llm.frames import join_narrow, row_key
 from supplyplan.llm.near_duplicates import group_near_duplicates
 from supplyplan.llm.queries import MIX_BUDGET, MIX_EPOCHS, SOURCE_WEIGHTS, read
 from supplyplan.operators.joins import union_all
+from supplyplan.session import build_session, fit_shuffles
 from supplyplan.storage import checkpoint, output_folder
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -95,3 +100,17 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = output.write_table(name, stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data_dir", help="the folder with the tables documents and benchmark")
+    parser.add_argument("output_dir", help="a new folder for the table of each stage")
+    options = parser.parse_args()
+    spark = build_session()
+    fit_shuffles(spark, options.data_dir)
+    print(f"the mix has {run(spark, options.data_dir, options.output_dir).count()} rows")
+
+
+if __name__ == "__main__":
+    main()

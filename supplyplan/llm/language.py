@@ -51,11 +51,12 @@ class LanguageModel:
     log_probabilities: np.ndarray
 
 
-def fit_language_model(labelled: DataFrame, max_documents: int = 20_000) -> LanguageModel:
+def fit_language_model(labelled: DataFrame, max_documents: int = 20_000, max_languages: int = 200) -> LanguageModel:
     """Count the trigrams in the whole ``text`` of at most ``max_documents`` rows with a ``lang``.
 
-    Rows are sampled by ``doc_id``. The model takes 256 KB per language, whatever the sample holds.
-    A language without any text is left out; with none at all, every text is undetermined.
+    Rows are sampled by ``doc_id``. The model is broadcast and takes 256 KB for each of the
+    ``max_languages`` most frequent labels. A language without any text is left out; with none at
+    all, every text is undetermined.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +71,9 @@ def fit_language_model(labelled: DataFrame, max_documents: int = 20_000) -> Lang
             yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "trigram": seen, "count": own[seen]})
 
     sample = bounded_sample(labelled.where(F.col("lang") != UNDETERMINED), max_documents, "doc_id")
-    partial = sample.select("lang", "text").mapInArrow(count, "lang string, trigram long, count long")
+    frequent = sample.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages)
+    known = sample.where(F.col("lang").isin([row.lang for row in frequent]))
+    partial = known.select("lang", "text").mapInArrow(count, "lang string, trigram long, count long")
     totals = partial.groupBy("lang", "trigram").agg(F.sum("count").alias("count")).toArrow()
     languages = totals["lang"].unique().sort()
     counts = np.zeros((len(languages) + 1, NO_TRIGRAM))
