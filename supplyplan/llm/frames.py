@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyplan.llm.words import pieces
@@ -12,6 +12,19 @@ from supplyplan.operators.joins import equi_join
 # Up to this many rows of a few numbers each are broadcast: a few tens of megabytes.
 BROADCAST_ROWS = 500_000
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 * 2**20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python in batches of ``BATCH_BYTES``, unless it has a limit of its own.
+
+    The JVM and each worker hold several copies of a batch, all outside the heap. At Spark's default
+    size they take more than the memory that an executor usually has beside it.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def row_key() -> Column:
     """Names a document even where ids repeat or are null; orders by ``doc_id`` with nulls last."""

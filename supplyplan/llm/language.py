@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplyplan.llm.addresses import host_of, host_suffix
-from supplyplan.llm.frames import bounded_sample, fields, packed, per_text, unpacked
+from supplyplan.llm.frames import bounded_sample, fields, limit_batches, packed, per_text, unpacked
 from supplyplan.llm.spans import bind
 from supplyplan.llm.words import LETTERS, Ragged, pieces, translated
 from supplyplan.operators.joins import equi_join
@@ -70,6 +70,7 @@ def fit_language_model(labelled: DataFrame, max_documents: int = 20_000, max_lan
             seen = np.flatnonzero(own[:NO_TRIGRAM])
             yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "trigram": seen, "count": own[seen]})
 
+    limit_batches(labelled.sparkSession)
     sample = bounded_sample(labelled.where(F.col("lang") != UNDETERMINED), max_documents, "doc_id")
     frequent = sample.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages)
     known = sample.where(F.col("lang").isin([row.lang for row in frequent]))
@@ -101,6 +102,7 @@ def with_text_likelihoods(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Digits, ASCII punctuation and the case of A-Z are ignored. A text that is null or has no letters
     has no trigrams and favours no language.
     """
+    limit_batches(docs.sparkSession)
     table = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
 
     def score(texts: pa.Array) -> pa.StructArray:

@@ -16,7 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplyplan.llm.frames import fields, packed, per_text, unpacked
+from supplyplan.llm.frames import fields, limit_batches, packed, per_text, unpacked
 from supplyplan.llm.license_templates import TEMPLATES, Template
 from supplyplan.llm.words import ALPHANUMERIC, Ragged, hash_words, pieces, ranges
 
@@ -43,6 +43,7 @@ def scan_licenses(
     for template, parts in zip(templates, wordings):
         if len(parts) < 3 or not parts.sizes[1::2].all():
             raise ValueError(f"the template {template.name!r} needs key phrases, each with a word")
+    limit_batches(docs.sparkSession)
     vocabulary = pd.Index(np.unique(np.concatenate([parts.values for parts in wordings])))
     index = _TemplateIndex(templates, wordings, vocabulary, _inverse_frequencies(docs, vocabulary))
     scan = per_text(lambda texts: index.scan(texts, min_score, slack), SCAN_TYPE)

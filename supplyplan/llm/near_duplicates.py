@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplyplan.llm import set_sketch
-from supplyplan.llm.frames import fields, join_narrow, per_text, row_key
+from supplyplan.llm.frames import fields, join_narrow, limit_batches, per_text, row_key
 from supplyplan.llm.set_links import Similarity, confirmed, remaining_links
 from supplyplan.llm.words import scramble
 from supplyplan.operators.graph import connected_components
@@ -35,6 +35,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     Rows that share an id are documents of their own, and null ids count as the largest. Rows equal
     in id and text get equal results. Other columns are ignored.
     """
+    limit_batches(docs.sparkSession)
     with scratch_tables(docs.sparkSession) as save:
         keyed = docs.select(row_key().alias("row_key"), "text")
         sketched = keyed.select("row_key", fields(_sketches(similarity.width)("text")))

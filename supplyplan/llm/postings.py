@@ -14,13 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from supplyplan.llm.frames import per_text
+from supplyplan.llm.frames import BATCH_BYTES, limit_batches, per_text
 from supplyplan.llm.words import ALPHANUMERIC, Ragged, hash_words, pieces, ranges, runs
 from supplyplan.operators.joins import equi_join, union_all
 from supplyplan.operators.ordering import scan_in_order
 from supplyplan.storage import Folder, checkpoint
 
-SHARD_BYTES = 4 * 2**20
 CANDIDATES_PER_STEP = 500_000
 
 # Phrases are broadcast in blocks of this many words, about 30 MB, and each block is a pass over the index.
@@ -41,7 +40,7 @@ NOWHERE = 2**31
 PhraseGroup = tuple[pa.Array, np.ndarray]
 
 
-def write_index(docs: DataFrame, location: Folder, key: str = "doc_id", shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def write_index(docs: DataFrame, location: Folder, key: str = "doc_id", shard_bytes: int = BATCH_BYTES) -> DataFrame:
     """Index the whole ``text`` of every row into the new table ``shards`` of a folder, and return it.
 
     A shard lists its documents' ``keys`` and ``sizes`` in words, and for each of its ``terms`` the
@@ -59,6 +58,7 @@ def write_index(docs: DataFrame, location: Folder, key: str = "doc_id", shard_by
                 lists = (words.sizes, terms, counts, places, batch["key"][shard])
                 yield pa.record_batch([pa.ListArray.from_arrays([0, len(one)], one) for one in lists], schema.names)
 
+    limit_batches(docs.sparkSession)
     schema = StructType.fromDDL("sizes array<long>, terms array<long>, counts array<int>, places array<int>")
     schema.add("keys", ArrayType(docs.schema[key].dataType))
     shards = docs.select(F.col(key).alias("key"), "text").mapInArrow(index, schema)
@@ -77,6 +77,7 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0, block_word
     matches at each place from which its words follow in order with at most ``slop`` others among
     them, and is ``exact`` if there are none. ``start`` and ``end`` are word numbers from 0.
     """
+    limit_batches(index.sparkSession)
     wanted = phrases.where(F.size("terms") > 0).select(F.col("name").cast("string"), "terms")
     weight = "size(terms) + coalesce(octet_length(name), 0) div 8"
     counted = scan_in_order(wanted, [], ["name", "terms"], totals={"words": weight})

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplyplan.llm.frames import bounded_sample, fields, packed, per_text, unpacked
+from supplyplan.llm.frames import bounded_sample, fields, limit_batches, packed, per_text, unpacked
 from supplyplan.llm.words import ALPHANUMERIC, Ragged, hash_words, pieces
 from supplyplan.storage import checkpoint
 
@@ -105,6 +105,7 @@ def fit_toxicity_model(
     """
     if max_words >= 2**TOKEN_BITS:
         raise ValueError(f"the vocabulary must have fewer than {2**TOKEN_BITS} words")
+    limit_batches(docs.sparkSession)
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     sample = bounded_sample(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), max_documents, "doc_id")
     labelled = docs.select("doc_id", "text").join(F.broadcast(checkpoint(sample)), "doc_id")
@@ -127,6 +128,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A text that is null or has no words has a null ratio and a toxicity of 0. Each row is scored on
     its own, repeated ones too. Input columns are kept, but for those named like a result.
     """
+    limit_batches(docs.sparkSession)
     ratio = F.struct(_log_ratio(docs, model.pair).alias("log_ratio"))
     rows = packed(docs, text=F.col("text")).select("row", fields(ratio))
     probability = 1 / (1 + F.exp(-(model.slope * F.col("log_ratio") + model.intercept)))
