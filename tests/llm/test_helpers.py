@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from supplyplan.llm import spans
-from supplyplan.llm.frames import bounded_sample
+from supplyplan.llm.frames import BATCH_BYTES, BATCH_SETTING, bounded_sample, limit_batches
 from supplyplan.llm.words import ALPHANUMERIC, NON_SPACE, hash_words, pieces
 from tests.llm.corpus import plain_words, spaced_words
 
@@ -47,3 +47,16 @@ def test_merged_spans_and_their_gaps_cut_a_text_apart(spark):
 def test_a_sample_is_bounded_and_does_not_depend_on_partitioning(spark):
     one, other = ({row.id for row in bounded_sample(spark.range(0, 999, 1, n), 40, "id").collect()} for n in (1, 4))
     assert len(one) == 40 and one == other
+
+
+def test_texts_reach_python_in_small_batches_unless_the_session_says_otherwise(spark):
+    def batch_bytes(session):
+        limit_batches(session)
+        texts = session.range(0, 3000, 1, 1).select(F.repeat(F.md5(F.col("id").cast("string")), 100))
+        sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [one.nbytes]}) for one in batches), "n long")
+        return [row.n for row in sizes.collect()]
+
+    assert max(batch_bytes(spark.newSession())) < 1.1 * BATCH_BYTES
+    generous = spark.newSession()
+    generous.conf.set(BATCH_SETTING, 50 * BATCH_BYTES)
+    assert len(batch_bytes(generous)) == 1
