@@ -54,12 +54,13 @@ def write_tables(draft: Folder, tables: Tables, scope: Sequence[str] = ()) -> di
     """Write tables side by side and return the single ones as read back.
 
     Rows given under several names are split among them, as by ``Folder.write_split``. Each value of
-    ``scope`` lies together in one file, so that a filter on it skips all other pages.
+    ``scope`` lies together, so that a filter on it skips all other pages: in one file, or in several
+    where adaptive execution finds it too large for one task.
     """
     written = {}
 
     def laid_out(rows: DataFrame, *leading: str) -> DataFrame:
-        return rows.repartition(*scope).sortWithinPartitions(*leading, *scope) if scope else rows
+        return rows.hint("rebalance", *scope).sortWithinPartitions(*leading, *scope) if scope else rows
 
     def write(name: str | tuple[str, ...]) -> None:
         if isinstance(name, tuple):

@@ -14,6 +14,7 @@ from supplyplan.operators.ordering import latest, number_rows, scan_in_order, to
 from supplyplan.plans.inputs import Inputs
 from supplyplan.session import fit_shuffles
 from supplyplan.settings import DEFAULTS, add_months
+from supplyplan.sinks.reports import write_tables
 from supplyplan.storage import Folder
 from tests.support.compare import rows
 from tests.support.tables import frame, month_cells, records
@@ -162,3 +163,12 @@ def test_shuffles_grow_with_the_data(skewed_spark, monkeypatch, size, partitions
     monkeypatch.setattr(Folder, "size", lambda folder: size)
     fit_shuffles(skewed_spark, "/data")
     assert int(skewed_spark.conf.get("spark.sql.shuffle.partitions")) == partitions
+
+
+def test_a_very_large_desk_is_written_by_several_tasks_and_the_others_stay_together(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    lines = session.range(0, 200_000, 1, 8).selectExpr("IF(id < 100, id, -1) AS desk_id", "id")
+    written = write_tables(Folder(session, tmp_path), {"Lines": lines}, ["desk_id"])["Lines"]
+    files = dict(written.groupBy("desk_id").agg(F.count_distinct("_metadata.file_name")).collect())
+    assert files.pop(-1) >= 4 and set(files.values()) == {1}
