@@ -2,9 +2,10 @@
 
 A toxic document is mostly ordinary words, and chance differences in their counts would drown the
 few that matter. So the models tell apart only the words whose continuation counts differ between
-the classes beyond chance. All others are one token, within which both classes share the same
-distribution, so that it cancels in their ratio. Both models back off from trigrams to bigrams to
-words, and last to continuation counts that they share, which smooths the rare expressions.
+the classes beyond chance. A word too rare to show that counts as its stem, if the stem's forms
+together do. All others are one token, within which both classes share the same distribution, so
+that it cancels in their ratio. Both models back off from trigrams to bigrams to words, and last to
+continuation counts that they share, which smooths the rare expressions.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,13 +17,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplyplan.llm.frames import bounded_sample, fields, limit_batches, packed, per_text, unpacked
-from supplyplan.llm.words import ALPHANUMERIC, Ragged, hash_words, pieces
+from supplyplan.llm.frames import BATCH_BYTES, bounded_sample, fields, limit_batches, packed, per_text, unpacked
+from supplyplan.llm.words import ALPHANUMERIC, Ragged, hash_words, pieces, scramble
 from supplyplan.storage import checkpoint
 
 ORDER = 3
 DISCOUNT = 0.75
 
+# A word's id is a 32-bit hash of its stem, followed by the number of its form. Form 0 stands for them all.
+STEM_BYTES = 6
+FORMS = 2**12
+WORD_IDS = 2**32 * FORMS
+
 # An n-gram is its token numbers side by side in one integer. Token 0 is any word outside the vocabulary.
 TOKEN_BITS = 21
 
@@ -33,8 +39,6 @@ MIN_ODDS = 3
 # One labelled document in this many is kept out of the counts, to calibrate the scores on.
 CALIBRATION_ONE_IN = 5
 
-COUNTED_BYTES = 4 * 2**20
-
 
 @dataclass(frozen=True)
 class KneserNeyPair:
@@ -73,7 +77,7 @@ class KneserNeyPair:
 
     def log_ratios(self, texts: pa.Array) -> pa.Array:
         """The toxic minus the ordinary log-likelihood per word of each text; null without words."""
-        words = hash_words(texts, ALPHANUMERIC)
+        words = _word_ids(texts)
         places, trigrams = pd.factorize(_trigrams(words, self.vocabulary))
         ordinary, toxic = np.log(self.probabilities(trigrams)).T
         sums = words.reduce(np.add, (toxic - ordinary)[places])
@@ -141,13 +145,13 @@ def _log_ratio(docs: DataFrame, pair: KneserNeyPair) -> Column:
 
 
 def _telling_words(training: DataFrame, max_words: int) -> pd.Index:
-    """The words that follow far more different words in one class than in the other.
+    """The words and stems that follow far more different words in one class than in the other.
 
     Each distinct word pair has one vote, split between the classes by its counts, so that copies of
     a document and a word repeated many times prove nothing.
     """
-    pairs = _class_counts(training, lambda words: _earlier(words, _ids(words), 1) << 32 | _ids(words))
-    votes = pairs.selectExpr(f"gram & {2**32 - 1} AS word", "toxic / (toxic + ordinary) AS share")
+    pairs = _class_counts(training, lambda words: scramble(_earlier(words, words.values, 1)) * WORD_IDS | words.values)
+    votes = pairs.selectExpr(f"gram & {WORD_IDS - 1} AS word", "toxic / (toxic + ordinary) AS share")
     words = checkpoint(votes.groupBy("word").agg(F.expr("sum(share) AS toxic"), F.expr("sum(1 - share) AS ordinary")))
     toxic, ordinary = words.agg(F.sum("toxic"), F.sum("ordinary")).first()
     if not toxic or not ordinary:
@@ -158,7 +162,9 @@ def _telling_words(training: DataFrame, max_words: int) -> pd.Index:
         return F.coalesce(2 * F.col(name) * F.log(F.col(name) / expected), F.lit(0.0))
 
     rates = (F.col("toxic") / toxic, F.col("ordinary") / ordinary)
-    tested = words.withColumn("g", surprise("toxic", toxic) + surprise("ordinary", ordinary))
+    with_stems = words.withColumn("word", F.expr(f"explode(array(word, word - word % {FORMS}))"))
+    pooled = with_stems.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    tested = pooled.withColumn("g", surprise("toxic", toxic) + surprise("ordinary", ordinary))
     telling = tested.where((F.col("g") >= MIN_G) & (F.greatest(*rates) >= MIN_ODDS * F.least(*rates)))
     return pd.Index(np.sort(telling.orderBy(F.desc("g"), "word").limit(max_words).toArrow()["word"].to_numpy()))
 
@@ -168,8 +174,8 @@ def _class_counts(labelled: DataFrame, grams_of: Callable[[Ragged], np.ndarray])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch["text"], COUNTED_BYTES):
-                words = hash_words(batch["text"][piece], ALPHANUMERIC)
+            for piece in pieces(batch["text"], BATCH_BYTES):
+                words = _word_ids(batch["text"][piece])
                 places, grams = pd.factorize(grams_of(words))
                 is_toxic = np.repeat(batch["toxic"][piece].to_numpy(zero_copy_only=False), words.sizes)
                 ordinary, toxic = np.bincount(2 * places + is_toxic, minlength=2 * len(grams)).reshape(-1, 2).T
@@ -179,8 +185,9 @@ def _class_counts(labelled: DataFrame, grams_of: Callable[[Ragged], np.ndarray])
     return partial.groupBy("gram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
 
 
-def _ids(words: Ragged) -> np.ndarray:
-    return words.values & 2**32 - 1
+def _word_ids(texts: pa.Array) -> Ragged:
+    words, stems = hash_words(texts, ALPHANUMERIC), hash_words(texts, ALPHANUMERIC, STEM_BYTES)
+    return Ragged(stems.values * FORMS % WORD_IDS + 1 + words.values % (FORMS - 1), words.bounds)
 
 
 def _earlier(words: Ragged, tokens: np.ndarray, distance: int) -> np.ndarray:
@@ -192,7 +199,8 @@ def _earlier(words: Ragged, tokens: np.ndarray, distance: int) -> np.ndarray:
 
 
 def _trigrams(words: Ragged, vocabulary: pd.Index) -> np.ndarray:
-    tokens = vocabulary.get_indexer(_ids(words)) + 1
+    own, stem = (vocabulary.get_indexer(ids) for ids in (words.values, words.values - words.values % FORMS))
+    tokens = np.where(own >= 0, own, stem) + 1
     return sum(_earlier(words, tokens, distance) << distance * TOKEN_BITS for distance in range(ORDER))
 
 

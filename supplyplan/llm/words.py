@@ -101,11 +101,11 @@ def translated(texts: pa.Array, alphabet: bytes) -> Ragged:
     return Ragged(spaced, bounds + np.arange(len(bounds)))
 
 
-def hash_words(texts: pa.Array | Sequence[str], alphabet: bytes) -> Ragged:
-    """A hash of every word of each text. All bytes of a word count, eight at a time."""
+def hash_words(texts: pa.Array | Sequence[str], alphabet: bytes, stem_bytes: int | None = None) -> Ragged:
+    """A hash of every word of each text. All bytes of a word count, eight at a time, or else those of its stem."""
     text = translated(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()), alphabet)
     edges = np.flatnonzero(np.diff(text.values != ord(" "), prepend=False))
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    starts, lengths = edges[::2], (edges[1::2] - edges[::2]).clip(0, stem_bytes)
     padded = np.concatenate((text.values, np.zeros(8, np.uint8)))
     eight_bytes = np.ndarray(len(text.values), "<u8", padded, strides=(1,))
 
