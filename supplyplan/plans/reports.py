@@ -173,8 +173,9 @@ def _allocation(inputs: Inputs, draft: Folder) -> None:
     scope = inputs.scope
 
     def derived(cells: DataFrame) -> Tables:
-        demand = checkpoint(allocation.component_demand(cells, scope))
+        demand = allocation.component_demand(cells, scope)
         stock = allocation.component_stock(cells, inputs.settings.monday, scope)
+        demand, stock = run_concurrently(draft.spark, checkpoint, (demand, stock))
         wide = pivot_weeks(demand, [*scope, "component"], "gross_demand", distinct_dates(demand, "week_start"))
         forms = {"Allocation": demand, "Sheet1": wide}
         return {name: allocation.beside_stock(rows, stock, scope) for name, rows in forms.items()}
