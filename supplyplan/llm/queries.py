@@ -1,17 +1,23 @@
 """Each corpus operator applied to the whole tables of a data folder, with a compact report as the result."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyplan.llm import language, mixing, secrets, toxicity, urls
 from supplyplan.llm.chat_layouts import canonical_turns
 from supplyplan.llm.chat_template import ChatTemplate, format_chats
+from supplyplan.llm.collocations import mine_collocations
 from supplyplan.llm.decontamination import find_contamination
+from supplyplan.llm.exact_duplicates import fold_ascii, group_exact_duplicates
 from supplyplan.llm.license_templates import MENTIONS
 from supplyplan.llm.licenses import scan_licenses
 from supplyplan.llm.near_duplicates import group_near_duplicates
 from supplyplan.llm.neighbours import nearest_neighbours
 from supplyplan.llm.set_links import Similarity
+from supplyplan.llm.token_alignment import align_tokens, rate_links
+from supplyplan.llm.vocabularies import read_vocabulary
 from supplyplan.operators.joins import union_all
 from supplyplan.storage import checkpoint
 
@@ -44,6 +50,52 @@ FROM points q JOIN points v ON q.vec_id % 100 = 0 AND q.vec_id <> v.vec_id
 QUALIFY rank <= 10
 """
 
+_FOLDED_TEXT = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
+# What ``exact_duplicate_groups`` returns, by comparing whole texts, for DuckDB.
+EXACT_DUPLICATE_GROUPS_SQL = f"""
+SELECT
+    doc_id,
+    max(doc_id) OVER same_text AS keep_id,
+    count(*) OVER same_text AS group_size,
+    doc_id = keep_id AS kept,
+    sha256(folded) AS text_sha256
+FROM (SELECT doc_id, {_FOLDED_TEXT} AS folded FROM documents)
+WINDOW same_text AS (PARTITION BY folded)
+"""
+
+# What ``top_collocations`` returns, by counting every phrase, for DuckDB.
+TOP_COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array({_FOLDED_TEXT}, '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+), windows AS (
+    SELECT lang, unnest(words) AS x, unnest(words[2:]) AS y, unnest(words[3:]) AS z
+    FROM (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces)
+), counts AS (
+    SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*) AS f
+    FROM (SELECT lang, unnest([x, x || ' ' || y, x || ' ' || y || ' ' || z]) AS phrase FROM windows)
+    WHERE phrase IS NOT NULL
+    GROUP BY lang, phrase
+), candidates AS (
+    SELECT * FROM counts WHERE f >= 10 AND len(words) > 1
+), holders AS (
+    SELECT lang, unnest([words[:2], words[2:]]) AS words, f FROM candidates WHERE len(words) = 3
+), scored AS (
+    SELECT c.lang, c.phrase, c.f AS a, head.f AS l, tail.f AS r,
+        (1000000 * c.f::HUGEINT * c.f // (head.f::HUGEINT * tail.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates) c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN counts tail ON tail.lang = c.lang AND tail.words = c.words[k + 1:]
+    WHERE NOT EXISTS (FROM holders h WHERE h.lang = c.lang AND h.words = c.words AND 100 * h.f >= 50 * c.f)
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, count(*) AS n FROM windows GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
@@ -171,3 +223,26 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies at a similarity of 85%, and whether it is the one to keep."""
     return group_near_duplicates(read(spark, data_dir, "documents"), Similarity(percent=85)).drop("row_key")
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that differ only in the case of A-Z, the one to keep, and their digest."""
+    digest = F.sha2(fold_ascii(F.coalesce("text", F.lit(""))), 256)
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", digest.alias("text_sha256"))
+    return group_exact_duplicates(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def token_alignment_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens align, and how usual its links are."""
+    a, b = (read_vocabulary(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    counts = ["n_a", "n_b", "n_groups"]
+    aligned = align_tokens(docs, a, b, [*counts, "links", "notation"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("notation", 256)).otherwise("").alias("groups_sha256")
+    rated = rate_links(aligned.select("doc_id", *counts, "links", digest))
+    return rated.select("doc_id", *counts, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words that occur ten times or more."""
+    return mine_collocations(read(spark, data_dir, "documents"))

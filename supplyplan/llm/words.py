@@ -34,6 +34,13 @@ class Ragged:
     def of_sizes(cls, values: np.ndarray, sizes: np.ndarray) -> "Ragged":
         return cls(values, np.concatenate(([0], np.cumsum(sizes, dtype=np.int64))))
 
+    @classmethod
+    def of_binary(cls, rows: pa.Array, dtype: type) -> "Ragged":
+        """The bytes of strings or binary values without nulls, read as numbers. Nothing is copied."""
+        bounds = _byte_bounds(rows)
+        values = np.frombuffer(memoryview(rows.buffers()[2] or b"")[bounds[0] : bounds[-1]], dtype)
+        return cls(values, (bounds - bounds[0]) // values.itemsize)
+
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
@@ -62,6 +69,11 @@ class Ragged:
     def to_arrow(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(self.bounds.astype(np.int32), self.values)
 
+    def to_binary(self) -> pa.BinaryArray:
+        """Rows of bytes as binary values."""
+        buffers = [None, pa.py_buffer(self.bounds.astype(np.int32)), pa.py_buffer(self.values)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers)
+
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The concatenation of ``arange(start, start + size)`` for every start and size."""
