@@ -158,11 +158,12 @@ def align_tokens(docs: DataFrame, a: Vocabulary, b: Vocabulary, outputs: Sequenc
     kinds = type(a), type(b)
 
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoders = [Encoder(kind(**file), spelt) for kind, (file, spelt) in zip(kinds, sides.value)]
-        decimals = np.arange(max(len(encoder.lengths) for encoder in encoders)).astype("S8").view(np.uint64)
+        files, spelt = zip(*sides.value)
+        encoder = Encoder([kind(**file) for kind, file in zip(kinds, files)])
+        decimals = np.arange(max(map(len, spelt))).astype("S8").view(np.uint64)
         for texts in batches:
             for piece in pieces(texts):
-                aligned = Alignment(*_tokenise(texts[piece], encoders), decimals)
+                aligned = Alignment(*_tokenise(texts[piece], encoder, spelt), decimals)
                 yield pa.StructArray.from_arrays([getattr(aligned, name)() for name in outputs], outputs)
 
     result = F.arrow_udf(align, ", ".join(f"`{name}` {OUTPUTS[name]}" for name in outputs))("text")
@@ -205,7 +206,8 @@ def rate_links(aligned: DataFrame) -> DataFrame:
             pairs = counted.value
             places = pc.index_in(links.flatten(), pairs["link"]).to_numpy()
             own = Ragged.of_sizes(places, links.value_lengths().to_numpy())
-            sums = (own.reduce(np.add, pairs[name].to_numpy().astype(np.int64)[places]) for name in ("is_best", "count"))
+            amounts = (pairs[name].to_numpy().astype(np.int64) for name in ("is_best", "count"))
+            sums = (own.reduce(np.add, amount[places]) for amount in amounts)
             return pa.StructArray.from_arrays([own.sizes, *sums], ["n_links", "n_best", "count_sum"])
 
         ratings = F.arrow_udf(rate, "n_links long, n_best long, count_sum long")("links")
@@ -213,11 +215,11 @@ def rate_links(aligned: DataFrame) -> DataFrame:
     return unpacked(rated, "n_links", "n_best", "count_sum").drop("links")
 
 
-def _tokenise(texts: pa.Array, encoders: Sequence[Encoder]) -> list[Tokens]:
+def _tokenise(texts: pa.Array, encoder: Encoder, spelt: Sequence[pa.Array]) -> list[Tokens]:
     words = spaced_words(texts)
-    encoded = [(encoder, encoder.ids(words)) for encoder in encoders]
-    exact = np.logical_and.reduce([encoder.spells(ids, words) for encoder, ids in encoded])
-    return [Tokens.of_texts(ids, encoder.lengths, exact) for encoder, ids in encoded]
+    sides = list(zip(encoder.ids(words), spelt))
+    exact = np.logical_and.reduce([words.are_spelt_by(ids, tokens) for ids, tokens in sides])
+    return [Tokens.of_texts(ids, pc.binary_length(tokens).to_numpy(), exact) for ids, tokens in sides]
 
 
 def _records(bounds: np.ndarray, **columns: np.ndarray) -> pa.Array:

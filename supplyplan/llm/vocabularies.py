@@ -3,26 +3,34 @@
 A tokenizer's file is read once, where the job starts, and travels to the executors with the tasks.
 """
 
+import json
 import os
-from array import array
-from collections.abc import Callable, Iterable
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from supplyplan.llm.words import Ragged
 
-EncodeWords = Callable[[list[str]], Iterable[list[int]]]
+EncodeWords = Callable[[list[str]], list[list[int]]]
 
 # Whether a character that ends in this byte is certainly no white space, of which U+3000 is the last.
 ENDS_WORD = ~np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
 
-# An encoder forgets its words once they have this many characters, and so takes about 60 MB at most.
+# How byte-level tokenizers split a text before they merge bytes.
+BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+# Short words of Latin, Greek and Cyrillic signs, on whose classes all Unicode versions in use agree.
+COMMON_WORD = re.compile(r"[\t\n\r -~\xa1-\u024f\u0384-\u04ff]{1,64}")
+
+# An encoder forgets its words once they have this many characters, and so takes about 70 MB on prose.
 REMEMBERED_CHARS = 2**22
 
 
@@ -37,13 +45,35 @@ class ByteLevelVocabulary:
         visible = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
         others = sorted(set(range(256)) - set(visible))
         as_bytes = dict(enumerate(others, start=256))
-        entries = {number: entry for entry, number in Tokenizer.from_str(self.definition).get_vocab(False).items()}
+        entries = {number: entry for entry, number in json.loads(self.definition)["model"]["vocab"].items()}
         return [entries.get(number, "").translate(as_bytes).encode("latin-1") for number in range(max(entries) + 1)]
 
     def load(self) -> EncodeWords:
+        """Common words go to ``tiktoken``, which is several times quicker, where it gives the same tokens."""
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.encode_special_tokens = True
-        return lambda words: (tokenizer.encode(word, add_special_tokens=False).ids for word in words)
+
+        def by_merges(word: str) -> list[int]:
+            return tokenizer.encode(word, add_special_tokens=False).ids
+
+        if not self.merges_by_rank():
+            return lambda words: list(map(by_merges, words))
+        ranks = {token: number for number, token in enumerate(self.token_bytes())}
+        by_ranks = tiktoken.Encoding("", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        return lambda words: [by_ranks.encode_ordinary(w) if COMMON_WORD.fullmatch(w) else by_merges(w) for w in words]
+
+    def merges_by_rank(self) -> bool:
+        """Whether the tokenizer only splits in the usual way and then makes its tokens in the order of their ids."""
+        parts = json.loads(self.definition)
+        split, model = parts["pre_tokenizer"] or {}, parts["model"]
+        made = [model["vocab"].get("".join(merge).replace(" ", "")) for merge in model["merges"]]
+        return (
+            parts["normalizer"] is None
+            and all(token["special"] for token in parts["added_tokens"])
+            and split.get("type") == "ByteLevel"
+            and split.get("use_regex", True)
+            and made == list(range(256, 256 + len(made)))
+        )
 
 
 @dataclass(frozen=True)
@@ -90,9 +120,15 @@ class SpacedWords:
     """Texts with a space before them, as their ``distinct`` words and each text's ``places`` among those."""
 
     texts: pa.Array
-    distinct: list[str]
+    distinct: np.ndarray
     places: Ragged
 
+    def are_spelt_by(self, ids: Ragged, spellings: pa.Array) -> np.ndarray:
+        """Whether the bytes of each text's tokens are exactly that text's."""
+        by_token = Ragged.of_binary(spellings.take(ids.values), np.uint8)
+        joined = Ragged(by_token.values, by_token.bounds[ids.bounds]).to_binary()
+        return pc.equal(joined, self.texts).to_numpy(zero_copy_only=False)
+
 
 def spaced_words(texts: pa.Array) -> SpacedWords:
     """Cut each text before every space that follows a visible sign and is not its last. Null or empty has no words."""
@@ -106,37 +142,37 @@ def spaced_words(texts: pa.Array) -> SpacedWords:
     edges = np.flatnonzero(cuts)
     words = Ragged(text.values, edges).to_binary().dictionary_encode()
     places = Ragged(words.indices.to_numpy(), np.searchsorted(edges, text.bounds))
-    return SpacedWords(spaced.cast(pa.binary()), words.dictionary.cast(pa.string()).to_pylist(), places)
+    distinct = words.dictionary.view(pa.string()).to_numpy(zero_copy_only=False)
+    return SpacedWords(spaced.cast(pa.binary()), distinct, places)
 
 
 class Encoder:
-    """Encodes texts word by word, and each distinct word only once.
+    """Encodes texts with several tokenizers word by word, and each distinct word only once.
 
     No token spans two words, so this gives the tokens of the whole text at a fraction of the cost.
     The strings of special tokens are plain text.
     """
 
-    def __init__(self, vocabulary: Vocabulary, spellings: pa.Array):
-        self.lengths = pc.binary_length(spellings).to_numpy()
-        self._spellings = spellings
-        self._encode = vocabulary.load()
-        self._known: dict[str, bytes] = {}
-        self._known_chars = 0
+    def __init__(self, vocabularies: Sequence[Vocabulary]):
+        self._encoders = [vocabulary.load() for vocabulary in vocabularies]
+        self._forget()
 
-    def ids(self, words: SpacedWords) -> Ragged:
-        """The token ids of each text."""
+    def ids(self, words: SpacedWords) -> list[Ragged]:
+        """For each tokenizer, the token ids of each text."""
         if self._known_chars > REMEMBERED_CHARS:
-            self._known, self._known_chars = {}, 0
-        known = self._known
-        if new := [word for word in words.distinct if word not in known]:
-            known.update(zip(new, (array("i", ids).tobytes() for ids in self._encode(new))))
-            self._known_chars += sum(map(len, new))
-        encoded = pa.array([known[word] for word in words.distinct], pa.binary())
-        by_word = Ragged.of_binary(encoded.take(words.places.values), np.int32)
-        return Ragged(by_word.values, by_word.bounds[words.places.bounds])
-
-    def spells(self, ids: Ragged, words: SpacedWords) -> np.ndarray:
-        """Whether the bytes of each text's tokens are exactly that text's."""
-        by_token = Ragged.of_binary(self._spellings.take(ids.values), np.uint8)
-        joined = Ragged(by_token.values, by_token.bounds[ids.bounds]).to_binary()
-        return pc.equal(joined, words.texts).to_numpy(zero_copy_only=False)
+            self._forget()
+        numbers, known_before = self._numbers, len(self._numbers)
+        numbered = np.array([numbers.setdefault(word, len(numbers)) for word in words.distinct], np.intp)
+        new = words.distinct[numbered >= known_before].tolist()
+        self._known_chars += sum(map(len, new))
+        self._known_ids = [
+            pa.concat_arrays([known, pa.array(encode(new), known.type)])
+            for known, encode in zip(self._known_ids, self._encoders)
+        ]
+        by_word = (known.take(numbered[words.places.values]) for known in self._known_ids)
+        return [Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[words.places.bounds]) for ids in by_word]
+
+    def _forget(self) -> None:
+        self._numbers: dict[str, int] = {}
+        self._known_chars = 0
+        self._known_ids = [pa.array([], pa.list_(pa.int32())) for _ in self._encoders]

@@ -83,6 +83,17 @@ def test_token_bytes_are_what_the_libraries_decode(sides):
     assert sorted(token for token in a if len(token) == 1) == b[3:259] == [bytes([byte]) for byte in range(256)]
 
 
+@pytest.mark.parametrize("normalizer", [None, {"type": "Lowercase"}])
+def test_words_get_the_tokens_that_the_tokenizer_itself_gives(sides, normalizer):
+    vocabulary = ByteLevelVocabulary(json.dumps(json.loads(sides[0].definition) | {"normalizer": normalizer}))
+    rng, entries = random.Random(3), [token.decode(errors="ignore") for token in vocabulary.token_bytes()[:-1]]
+    words = [f" a{chr(code)}1{chr(code)}'s.{chr(code)}" for code in range(0x600)]
+    words += [f" {entry}{rng.choice(entries).strip()}" for entry in entries]
+    expected = Tokenizer.from_str(vocabulary.definition).encode_batch(words, add_special_tokens=False)
+    assert vocabulary.merges_by_rank() == (normalizer is None)
+    assert vocabulary.load()(words) == [encoding.ids for encoding in expected]
+
+
 @pytest.mark.parametrize("remembered_chars", [0, vocabularies.REMEMBERED_CHARS])
 def test_all_outputs_match_the_plain_version(spark, sides, plain, texts, remembered_chars, monkeypatch):
     monkeypatch.setattr(vocabularies, "REMEMBERED_CHARS", remembered_chars)
