@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from supplyplan.functions.calendar import is_among_weeks, iso_week_label_sql, names_week, week_among, week_of_label
 from supplyplan.functions.cells import is_quantity, strip_apostrophes, whole_quantity
-from supplyplan.operators.joins import fan_out, not_null
+from supplyplan.operators.joins import not_null, pair_rows
 from supplyplan.operators.reshape import unpivot_cells
 
 # The key figures of the export that the reports use.
@@ -80,10 +80,11 @@ def mapped_cells(export: DataFrame, mapping: DataFrame, scope: Sequence[str] = (
     """The clean cells once for each row of ``mapping`` with their material, or once with nulls.
 
     Sheet rows are joined before they are unpivoted, so a shuffle moves rows and not cells. Blank
-    rows are dropped after the join, so that its look for unlisted materials reads one column only.
+    rows are dropped after the join, so that its count of the materials reads one column only.
     """
     material = [*scope, "codenumber"]
-    cells = readable_cells(drop_blank_rows(fan_out(_clean_keys(export), mapping, material)))
+    rows = _clean_keys(export).select(*material, "row_id", "export_date", "figure", "cells")
+    cells = readable_cells(drop_blank_rows(pair_rows(rows, mapping, material, "left")))
     return cells.select(*scope, *CLEAN_COLUMNS, *(name for name in mapping.columns if name not in material))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from supplyplan.functions.series import mean
 from supplyplan.operators.dispo import opening_stock_cells
-from supplyplan.operators.joins import equi_join, fan_out, not_null
+from supplyplan.operators.joins import equi_join, not_null, pair_rows
 from supplyplan.operators.master import largest_usage, listed
 from supplyplan.operators.reshape import fill_grid, unpivot_cells
 
@@ -39,7 +39,8 @@ def averages_by_group(
     forecast: DataFrame, master: DataFrame, scope: Sequence[str] = ()
 ) -> DataFrame:
     """Each forecast row with its average and month ``cells``, once per group of its sales item."""
-    rows = fan_out(forward_averages(forecast), item_groups(master, scope), [*scope, "soi"])
+    averages = forward_averages(forecast.select(*scope, "row_id", "soi", "measure_name", "cells"))
+    rows = pair_rows(averages, item_groups(master, scope), [*scope, "soi"], "left")
     return rows.select(*scope, "row_id", "group_id", "soi", "measure_name", "average_5mth", "cells")
 
 

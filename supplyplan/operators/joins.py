@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplyplan.storage import measured
+from supplyplan.storage import checkpoint, measured
 
 # A key's pairs are made in tiles of about this many rows of either side.
 TILE_ROWS = 512
@@ -58,33 +58,43 @@ def pair_rows(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     """An inner or left join in which a key may have many rows on both sides.
 
     Adaptive execution goes by input bytes, so it leaves a small key with millions of pairs in one
-    task. Here the keys are counted first. Both sides of a key with more pairs than a tile holds are
-    cut into parts by a hash of the row, and each two parts meet in a task of their own.
+    task. Here the keys are counted first, which reads no other column. Both sides of a key with more
+    pairs than a tile holds are cut into parts by a hash of the row, and each two parts meet in a task
+    of their own. Any other key is a single tile, so the rows are read and joined only once.
     """
-    sides = union_all(left.selectExpr(*keys, "1 AS _left"), right.selectExpr(*keys, "1 AS _right"))
-    counts = not_null(sides, *keys).groupBy(*keys).agg(F.count("_left").alias("l"), F.count("_right").alias("r"))
-    pairs = TILE_ROWS**2
-    tiled = measured(
-        counts.where(f"double(l) * r > {pairs}").selectExpr(
-            *keys,
-            f"ceil(l / greatest({TILE_ROWS}, {pairs} / r)) AS _left_parts",
-            f"ceil(r / greatest({TILE_ROWS}, {pairs} / l)) AS _right_parts",
-        )
-    )
-    if tiled.isEmpty():
+    right = not_null(right, *keys)
+    parts = checkpoint(_parts_of_large_keys(left, right, keys))
+    if parts.isEmpty():
         return equi_join(left, right, keys, how)
+    parts = measured(parts)
 
     def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return equi_join(rows, tiled, keys).selectExpr(
+        return equi_join(rows, parts, keys, "left", match_nulls=True).selectExpr(
             *rows.columns,
-            f"pmod(xxhash64({', '.join(rows.columns)}), _{own}_parts) AS _{own}_part",
-            f"explode(sequence(0, _{other}_parts - 1)) AS _{other}_part",
+            f"IF(_{own}_parts > 1, pmod(xxhash64({', '.join(rows.columns)}), _{own}_parts), 0) AS _{own}_part",
+            f"explode(sequence(0, coalesce(_{other}_parts, 1) - 1)) AS _{other}_part",
+            f"coalesce(_{other}_parts, 1) AS _{own}_copies",
         )
 
     tile = [*keys, "_left_part", "_right_part"]
-    large = spread(in_tiles(left, "left", "right"), *tile).join(in_tiles(right, "right", "left"), tile)
-    small = equi_join(*(equi_join(rows, tiled, keys, "left_anti") for rows in (left, right)), keys, how)
-    return small.unionByName(large.select(*small.columns))
+    # Both sides are spread, since Spark may broadcast either of them.
+    lefts, rights = spread(in_tiles(left, "left", "right"), *tile), spread(in_tiles(right, "right", "left"), *tile)
+    pairs = lefts.join(rights, tile, how)
+    # A left row that was copied has matches, even if the hash has left one of their parts empty.
+    paired = pairs.where("_left_copies = 1 OR _right_copies IS NOT NULL")
+    return paired.select(*left.columns, *(column for column in right.columns if column not in keys))
+
+
+def _parts_of_large_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """In how many parts to cut either side of each key that outgrows a tile, null and unmatched ones included."""
+    sides = union_all(left.selectExpr(*keys, "1 AS _left"), right.selectExpr(*keys, "1 AS _right"))
+    counts = sides.groupBy(*keys).agg(F.expr("count(_left) AS l"), F.expr("greatest(count(_right), 1) AS r"))
+    pairs = TILE_ROWS**2
+    return counts.where(f"double(l) * r > {pairs}").selectExpr(
+        *keys,
+        f"ceil(l / greatest({TILE_ROWS}, {pairs} / r)) AS _left_parts",
+        f"ceil(r / greatest({TILE_ROWS}, {pairs} / l)) AS _right_parts",
+    )
 
 
 def union_all(*tables: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from supplyplan.operators.dispo import (
     readable_rows,
     with_figures,
 )
-from supplyplan.operators.joins import equi_join, fan_out, not_null, pair_rows, spread, union_all
+from supplyplan.operators.joins import equi_join, not_null, pair_rows, spread, union_all
 from supplyplan.operators.master import group_index, listed
 from supplyplan.operators.ordering import number_rows
 from supplyplan.schemas import LEDGER_LINE
@@ -86,7 +86,7 @@ def figure_lines(export: DataFrame, master: DataFrame, scope: Sequence[str] = ()
     shown = checkpoint(rows.select(*scope, "row_id", "codenumber", "figure", "cells"))
     groups = not_null(master, "group_id").select(*scope, "codenumber", "group_id", "group_description")
     lines = number_rows(
-        fan_out(shown, groups.distinct(), [*scope, "codenumber"]),
+        pair_rows(shown, groups.distinct(), [*scope, "codenumber"], "left"),
         [*scope, "group_id"],
         ["figure", "codenumber", "row_id", "group_description"],
         "line_no",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyplan.functions.calendar import date_of_heading
-from supplyplan.operators.joins import equi_join, not_null
+from supplyplan.operators.joins import not_null, pair_rows
 from supplyplan.operators.reshape import unpivot_cells
 from supplyplan.schemas import TRACKING, InputError
 from supplyplan.settings import Settings
@@ -56,12 +56,13 @@ def coming_shipments(departures: DataFrame, settings: Settings) -> DataFrame:
     return split_kinds(coming, settings.factory)
 
 
-def new_ledger_lines(
-    departures: DataFrame, master: DataFrame, settings: Settings, scope: Sequence[str] = ()
-) -> DataFrame:
-    """The coming shipments once per group of their component, with empty tracking columns."""
+def new_ledger_lines(grid: DataFrame, master: DataFrame, settings: Settings, scope: Sequence[str] = ()) -> DataFrame:
+    """The grid's coming shipments once per group of their component, with empty tracking columns.
+
+    Sheet rows are joined before they are unpivoted, so a shuffle moves rows and not cells.
+    """
     groups = master.select(*scope, "component", "group_id").distinct()
-    lines = equi_join(coming_shipments(departures, settings), groups, [*scope, "component"])
+    lines = coming_shipments(grid_departures(pair_rows(grid, groups, [*scope, "component"])), settings)
     blanks = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in TRACKING.items())
     return lines.selectExpr("*", *blanks)
 

@@ -57,7 +57,7 @@ def balance_change_causes(spark: SparkSession, data_dir: str, settings: Settings
         if settings.first_export_week is not None:
             then = replace(then, first_export_week=settings.first_export_week - timedelta(weeks=weeks_ago))
         inputs = Inputs(spark, data_dir, then)
-        ledger = supply.new_ledger_lines(supply.grid_departures(inputs.grid), inputs.master, then)
+        ledger = supply.new_ledger_lines(inputs.grid, inputs.master, then)
         return balances.forecast_series(inputs.export, inputs.master, ledger, then.horizon)
 
     return balances.change_causes(projection(weeks_ago=1), projection(weeks_ago=0))

@@ -34,7 +34,8 @@ def ledger_refresh(
     Each week gets a folder of its own, and neither earlier ones nor the input ledger are touched.
     """
     inputs = Inputs(spark, data_dir, settings)
-    new_lines = supply.new_ledger_lines(supply.grid_departures(inputs.grid), inputs.master, settings)
+    origin = inputs.origin("supplier_grid", "group_master", "shipment_ledger")
+    new_lines = supply.new_ledger_lines(inputs.grid, inputs.master, settings)
     refreshed = ledger.refresh(inputs.ledger, new_lines)
     inputs.require_grid_week()
     folder = output_folder(spark, output_dir) / f"Components_supply_{settings.week_stamp}"

@@ -124,7 +124,7 @@ def _write_from_cells(
 
 def _supply(inputs: Inputs, draft: Folder) -> None:
     scope = inputs.scope
-    lines = supply.new_ledger_lines(supply.grid_departures(inputs.grid), inputs.master, inputs.settings, scope)
+    lines = supply.new_ledger_lines(inputs.grid, inputs.master, inputs.settings, scope)
     inputs.require_grid_week()
     ledger = _by_kind(lines.select(*scope, "row_id", "source_file", *LEDGER_LINE), LEDGER_TABLES)
     write_tables(draft, {LEDGER_TABLES: ledger, "INFO": supply.source_files(inputs.grid, scope)}, scope)

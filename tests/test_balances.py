@@ -183,3 +183,21 @@ def test_one_groups_bill_of_materials_has_a_column_per_material(spark, tmp_path)
     sheet = jobs()["group_bom_sheet"](spark, data_dir, "G1")
     assert sheet.columns == ["soi_status", "soi", "EOL/N1", "EOL/N2"]
     assert sheet.collect() == [("New", "S1", 2, 0), ("New", "S2", 0, 3)]
+
+
+def test_a_change_in_balance_is_split_into_stock_supply_and_demand(spark, tmp_path):
+    def figures(monday: date, stock: int, *demand: int) -> list[tuple]:
+        named = {"Stock": [stock], "NetForecast": demand}
+        return [(monday, "N1", figure, week_cells(*values, first=monday)) for figure, values in named.items()]
+
+    commitments = [(WEEK_1, WEEK_2, 30.0), (WEEK_2, WEEK_3, 5.0)]
+    grid = [(issue, "C1", "CZ", "Commit: C", [(str(etd), qty)]) for issue, etd, qty in commitments]
+    exports = figures(WEEK_1, 100, 10, 20, 40) + figures(WEEK_2, 70, 25, 60, 1)
+    data_dir = write_tables(
+        tmp_path,
+        dispo_export=records("export_date codenumber figure cells", *exports),
+        supplier_grid=records("grid_date component factory row_tag cells", *grid),
+        group_master=records("group_id component codenumber", LISTINGS[0]),
+    )
+    causes = jobs()["balance_change_causes"](spark, data_dir, Settings(run_at=datetime(2024, 1, 10), horizon_weeks=3))
+    assert rows(causes) == [("G1", WEEK_2, 100, -20, -30, -5, 45, False), ("G1", WEEK_3, 60, -20, -25, -25, -10, True)]

@@ -75,8 +75,7 @@ def test_only_marked_rows_of_the_factory_and_listed_components_become_ledger_lin
         ("C9", "CZ", "ETD: C", weeks(1, 1, 1)),
     )
     master = frame(spark, "group_master", records("component group_id", ("C1", "G1")))
-    departures = supply.grid_departures(frame(spark, "supplier_grid", grid))
-    lines = supply.new_ledger_lines(departures, master, Settings(run_at=datetime(2024, 1, 10)))
+    lines = supply.new_ledger_lines(frame(spark, "supplier_grid", grid), master, Settings(run_at=datetime(2024, 1, 10)))
     assert rows(lines, "kind group_id etd qty status") == [
         ("confirmed", "G1", date(2024, 1, 8), 10, None),
         ("requested", "G1", date(2024, 1, 15), -3, None),

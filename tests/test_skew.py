@@ -7,17 +7,18 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from supplyplan.operators import attach_rates, balances, overview
+from supplyplan.operators import allocation, attach_rates, balances, dos, overview, supply
 from supplyplan.operators.backtest import backtest_predictors
 from supplyplan.operators.joins import equi_join, fan_out, pair_rows
 from supplyplan.operators.ordering import latest, number_rows, scan_in_order, top_rows
 from supplyplan.plans.inputs import Inputs
+from supplyplan.plans.steps import join_dispo_groups
 from supplyplan.session import fit_shuffles
 from supplyplan.settings import DEFAULTS, add_months
 from supplyplan.sinks.reports import write_tables
 from supplyplan.storage import Folder
-from tests.support.compare import rows
-from tests.support.tables import frame, month_cells, records
+from tests.support.compare import assert_as_defined, rows
+from tests.support.tables import frame, month_cells, records, week_cells
 
 
 def plan_of(result, capsys) -> str:
@@ -82,6 +83,43 @@ def test_a_small_key_with_millions_of_pairs_is_spread_at_the_default_thresholds(
     assert largest_share_of_a_task(overview.group_supply(ledger, master), 10_000_000) < 0.15
 
 
+# The joins to the master, each with the table that it reads and one row of that.
+EXPORT_ROW = ("dispo_export", {"codenumber": "N1", "figure": "Stock", "cells": week_cells(5)})
+GRID_ROW = ("supplier_grid", {"component": "C1", "factory": "CZ", "row_tag": ": C", "cells": [("2024-10-14", 5.0)]})
+MASTER_JOINS = {
+    "balances": (balances.cells_with_groups, *EXPORT_ROW),
+    "allocation": (allocation.component_cells, *EXPORT_ROW),
+    "overview": (overview.figure_lines, *EXPORT_ROW),
+    "dos": (dos.averages_by_group, "soi_forecast", {"soi": "S1"}),
+    "supply": (lambda grid, master: supply.new_ledger_lines(grid, master, DEFAULTS), *GRID_ROW),
+}
+
+
+@pytest.mark.parametrize("report", MASTER_JOINS)
+def test_a_key_with_many_rows_and_many_groups_is_joined_by_many_tasks(spark, monkeypatch, report):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "40")
+    # Numbering would sort the lines into even slices, and so hide how they were joined.
+    monkeypatch.setattr(overview, "number_rows", lambda lines, *_: lines.withColumn("line_no", F.lit(1)))
+    join, table, row = MASTER_JOINS[report]
+    sheet = frame(session, table, [row]).withColumn("row_id", F.expr("explode(sequence(1, 3000))"))
+    listing = frame(session, "group_master", records("component codenumber soi", ("C1", "N1", "S1")))
+    master = listing.withColumn("group_id", F.expr("explode(CAST(sequence(1, 3000) AS ARRAY<STRING>))"))
+    assert largest_share_of_a_task(join(sheet, master), 9_000_000) < 0.15
+
+
+def test_tiling_keeps_the_rows_and_reads_the_cells_of_the_export_once(spark, awkward_dir, monkeypatch, capsys):
+    def explained(result):
+        result.explain("formatted")
+        return result
+
+    monkeypatch.setattr("supplyplan.operators.joins.TILE_ROWS", 2)
+    monkeypatch.setattr("supplyplan.operators.joins.checkpoint", explained)
+    assert_as_defined(explained(join_dispo_groups(spark, awkward_dir)), "join_dispo_groups", awkward_dir)
+    plans = capsys.readouterr().out
+    assert "_left_part" in plans and len(re.findall("ReadSchema: .*cells:", plans)) == 1
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_tiled_pairs_are_those_of_a_plain_join(split_spark, monkeypatch, how):
     monkeypatch.setattr("supplyplan.operators.joins.TILE_ROWS", 4)
@@ -90,6 +128,13 @@ def test_tiled_pairs_are_those_of_a_plain_join(split_spark, monkeypatch, how):
     assert rows(pair_rows(left, right, ["key"], how)) == rows(left.join(right, "key", how))
 
 
+def test_empty_parts_and_large_unmatched_keys_change_no_left_join(spark, monkeypatch):
+    monkeypatch.setattr("supplyplan.operators.joins.TILE_ROWS", 2)
+    left = spark.range(30).selectExpr("nullif(id % 3, 2) AS key", "id AS a")
+    right = spark.range(9).selectExpr("0L AS key", "'the same' AS b")
+    assert rows(pair_rows(left, right, ["key"], "left")) == rows(left.join(right, "key", "left"))
+
+
 @pytest.mark.parametrize("broadcast_bytes", [10**6, 0])
 def test_numbered_rows_stay_in_their_even_slices(skewed_spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr("supplyplan.operators.ordering.BROADCAST_BYTES", broadcast_bytes)
