@@ -137,15 +137,14 @@ def _publish_one(spark: SparkSession, data_dir: str, output_dir: str | None, set
 def _publisher(
     spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings, names: Sequence[str]
 ) -> Callable[[str], Folder]:
-    """A function that makes one of these reports below ``desks/`` and returns its folder.
+    """A function that makes one of these reports below ``desks/`` and returns its edition.
 
     The workbooks are decoded once for all reports, and not at all for those that are up to date.
     """
-    inbox, output = read_inbox(spark, data_dir), output_folder(spark, output_dir) / "desks"
-    origin = origin_of(settings, inbox_revision(inbox))
+    output, origin = output_folder(spark, output_dir) / "desks", origin_of(settings, inbox_revision(spark, data_dir))
     folders = {name: REPORTS[name].folder(output, settings) for name in names}
     due = [REPORTS[name] for name in names if not is_up_to_date(folders[name], origin)]
-    files = CurrentFiles(inbox, _inbox_folders(*due), settings) if due else None
+    files = CurrentFiles(read_inbox(spark, data_dir), _inbox_folders(*due), settings) if due else None
 
     def write(report: Report, draft: Folder) -> None:
         tables = DeskTables(files, _inbox_folders(report))

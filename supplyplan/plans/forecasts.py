@@ -16,13 +16,14 @@ def attach_rates_clean(
 ) -> DataFrame:
     """Publish the attach-rate export as a long table, with the headings that name no month."""
     inputs = Inputs(spark, data_dir, settings)
+    origin = inputs.origin("attach_export")
     headings = attach_rates.month_headings(inputs.rate_export)
     tables = {
         "Rates": attach_rates.clean_rates(inputs.rates),
         "Unread_headings": headings.where("month_start IS NULL").select("heading", "cells"),
     }
     folder = output_folder(spark, output_dir) / f"Attach_rates_{settings.minute_stamp}"
-    return publish_tables(folder, lambda: tables, inputs.origin("attach_export")).read_table("Rates")
+    return publish_tables(folder, lambda: tables, origin).read_table("Rates")
 
 
 def forecast_check(

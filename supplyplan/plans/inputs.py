@@ -15,8 +15,7 @@ from supplyplan.operators.supply import issues_of, require_week
 from supplyplan.schemas import InputError
 from supplyplan.settings import DEFAULTS, Horizon, Settings
 from supplyplan.sinks.reports import origin_of
-from supplyplan.sources.tables import read_table
-from supplyplan.storage import Folder
+from supplyplan.sources.tables import read_table, table_revision
 
 
 def _table(name: str) -> cached_property:
@@ -44,14 +43,20 @@ class Inputs:
         self.spark = spark
         self.data_dir = data_dir
         self.settings = settings
+        self._revisions: dict[str, str] = {}
 
     def read(self, table: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, table)
 
     def origin(self, *tables: str) -> str:
-        """What a report of this run that reads these tables is made from."""
-        folder = Folder(self.spark, self.data_dir)
-        return origin_of(self.settings, *((folder / f"{table}.parquet").revision() for table in tables))
+        """What a report of this run that reads these tables is made from. Ask before opening them.
+
+        A table keeps its first revision throughout the run. So a file that arrives later can only make
+        the next run remake a report, and never passes for one that the report holds.
+        """
+        for table in set(tables) - set(self._revisions):
+            self._revisions.setdefault(table, table_revision(self.spark, self.data_dir, table))
+        return origin_of(self.settings, *(self._revisions[table] for table in tables))
 
     @cached_property
     def export(self) -> DataFrame:

@@ -39,7 +39,6 @@ def ledger_refresh(
     refreshed = ledger.refresh(inputs.ledger, new_lines)
     inputs.require_grid_week()
     folder = output_folder(spark, output_dir) / f"Components_supply_{settings.week_stamp}"
-    origin = inputs.origin("supplier_grid", "group_master", "shipment_ledger")
     return publish_tables(folder, lambda: {"Ledger": refreshed}, origin).read_table("Ledger")
 
 

@@ -48,13 +48,13 @@ class Report:
         return output / self.folder_name.format(settings)
 
     def publish(self, inputs: Inputs, output_dir: str | None = None) -> Folder:
-        """Make the report unless it is up to date, and return its folder."""
+        """Make the report unless it is up to date, and return its current edition."""
         folder = self.folder(output_folder(inputs.spark, output_dir), inputs.settings)
         return publish(folder, lambda draft: self.write(inputs, draft), inputs.origin(*self.reads))
 
-    def read(self, folder: Folder, result: str) -> DataFrame:
-        """One of the results of a published report."""
-        return folder.read_table(*self.results[result])
+    def read(self, edition: Folder, result: str) -> DataFrame:
+        """One of the results in an edition of the report."""
+        return edition.read_table(*self.results[result])
 
 
 def write_orders(
@@ -73,7 +73,7 @@ def write_orders(
     coded, stamp = checkpoint(coded), stamp or settings.minute_stamp
     uncoded = orders.uncoded_vendors(coded, scope)
     if settings.orders.strict:
-        _refuse_uncoded(uncoded, draft.parent)
+        _refuse_uncoded(uncoded, draft.parent.parent)
     lines = orders.upload_lines(coded, settings.orders, placed_on or f"DATE'{settings.today}'", scope)
     written = write_tables(
         draft,

@@ -29,8 +29,9 @@ def planner_sheets(
             "BOM_headings": clustered(headings, "group_id", "column_no"),
         }
 
-    folder = output_folder(spark, output_dir) / f"Planner_sheets_{settings.minute_stamp}"
-    publish_tables(folder, tables, inputs.origin("dispo_export", "group_master", "shipment_ledger", "soi_forecast"))
+    origin = inputs.origin("dispo_export", "group_master", "shipment_ledger", "soi_forecast")
+    report = output_folder(spark, output_dir) / f"Planner_sheets_{settings.minute_stamp}"
+    folder = publish_tables(report, tables, origin)
     weekly, monthly = folder.read_table("Groups_balances"), folder.read_table("DoS_SOI")
     weeks = dict(zip(weekly.columns[-settings.horizon_weeks :], map(iso_week_name, settings.horizon)))
     return union_all(

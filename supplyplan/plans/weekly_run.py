@@ -83,7 +83,7 @@ def check_report_names(names: Sequence[str]) -> None:
 
 
 def publish_each(spark: SparkSession, names: Sequence[str], publish: Callable[[str], Folder]) -> dict[str, Folder]:
-    """Publish reports side by side and return their folders. One that fails leaves the others to finish."""
+    """Publish reports side by side and return their editions. One that fails leaves the others to finish."""
     folders, errors = {}, {}
 
     def attempt(name: str) -> None:

@@ -29,7 +29,7 @@ def scan_first_sheet(
         return {"Cells": workbooks.typed_cells(parts), "Faulty_files": unreadable}
 
     folder = output_folder(spark, output_dir) / f"First_sheets_{settings.minute_stamp}"
-    return _publish(data_dir, folder, tables, settings).read_table("Cells")
+    return publish_from_inbox(data_dir, folder, tables, settings).read_table("Cells")
 
 
 def scan_ledger_sheets(
@@ -76,7 +76,7 @@ def workbook_layout_check(
         return {"Verdicts": verdicts, "Quarantine": intake.faulty_files(assessed)}
 
     folder = output_folder(spark, output_dir) / f"Workbook_check_{settings.minute_stamp}"
-    return _publish(data_dir, folder, tables, settings).read_table("Verdicts")
+    return publish_from_inbox(data_dir, folder, tables, settings).read_table("Verdicts")
 
 
 def land_desk(
@@ -97,7 +97,7 @@ def land_desk(
         return {**landed, "Faulty_files": desk.faulty_files, "Missing_inputs": desk.missing_inputs}
 
     folder = Folder(spark, output_dir) / f"Desk_{desk_id}_{settings.minute_stamp}"
-    return _publish(data_dir, folder, tables, settings).read_table("Missing_inputs")
+    return publish_from_inbox(data_dir, folder, tables, settings).read_table("Missing_inputs")
 
 
 def _scan(
@@ -114,10 +114,12 @@ def _scan(
         faulty = intake.faulty_files(intake.assess_files(parts, settings))
         return {"Rows": rows_of(parts), "Faulty_files": faulty}
 
-    return _publish(data_dir, folder, tables, settings).read_table("Rows")
+    return publish_from_inbox(data_dir, folder, tables, settings).read_table("Rows")
 
 
-def _publish(data_dir: str, folder: Folder, tables: Callable[[DataFrame], Tables], settings: Settings) -> Folder:
-    """Publish tables made from the inbox, unless they are up to date."""
-    inbox = workbooks.read_inbox(folder.spark, data_dir)
-    return publish_tables(folder, lambda: tables(inbox), origin_of(settings, workbooks.inbox_revision(inbox)))
+def publish_from_inbox(
+    data_dir: str, folder: Folder, tables: Callable[[DataFrame], Tables], settings: Settings
+) -> Folder:
+    """Publish tables made from the inbox, unless they are up to date, and return their edition."""
+    origin = origin_of(settings, workbooks.inbox_revision(folder.spark, data_dir))
+    return publish_tables(folder, lambda: tables(workbooks.read_inbox(folder.spark, data_dir)), origin)

@@ -1,10 +1,12 @@
-"""Reports: folders of named Parquet tables that are published whole, once for each run."""
+"""Reports: stamped folders with an edition of named Parquet tables for each time that they were made."""
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from supplyplan.editions import Editions
+from supplyplan.schemas import InputError
 from supplyplan.session import run_concurrently
 from supplyplan.settings import Settings
 from supplyplan.storage import Folder
@@ -12,7 +14,6 @@ from supplyplan.storage import Folder
 log = logging.getLogger(__name__)
 
 ORIGIN_FILE = "_origin.txt"
-SUPERSEDED = "_superseded"
 
 Tables = Mapping[str | tuple[str, ...], DataFrame]
 
@@ -22,32 +23,42 @@ def origin_of(settings: Settings, *revisions: str) -> str:
     return "\n".join([repr(settings), *revisions])
 
 
-def publish(folder: Folder, write: Callable[[Folder], object], origin: str) -> Folder:
-    """Have ``write`` fill a draft that then becomes ``folder``, unless that was made from the same origin.
+def publish(report: Folder, write: Callable[[Folder], object], origin: str) -> Folder:
+    """Have ``write`` fill a new edition of a report, unless the current one has this origin. Returns the edition.
 
     So a run that is repeated after a stop skips what is finished, while a later run or corrected
-    input makes the report anew. The report that it replaces is kept below ``_superseded``.
+    input makes the report anew. Wherever a run stops, readers find the old edition or the new one.
     """
-    if is_up_to_date(folder, origin):
-        log.info("%s is up to date", folder)
-        return folder
-    last = superseded(folder)
-    aside = _archive(folder) / f"{int(last.name) + 1 if last else 0:06d}"
-    with folder.staged(aside if folder.exists() else None) as draft:
-        write(draft)
-        draft.write_text(ORIGIN_FILE, origin)
-    log.info("published %s", folder)
-    return folder
+    editions = Editions(report)
+    if is_up_to_date(report, origin):
+        log.info("%s is up to date", report)
+        return editions.last()
+    number = max(map(int, editions.published()), default=0) + 1
+    with editions.add(f"{number:06d}") as edition:
+        write(edition)
+        edition.write_text(ORIGIN_FILE, origin)
+    log.info("published %s", edition)
+    return edition
 
 
-def is_up_to_date(folder: Folder, origin: str) -> bool:
-    return (folder / ORIGIN_FILE).exists() and folder.read_text(ORIGIN_FILE) == origin
+def is_up_to_date(report: Folder, origin: str) -> bool:
+    edition = Editions(report).last()
+    return edition is not None and edition.read_text(ORIGIN_FILE) == origin
 
 
-def superseded(folder: Folder) -> Folder | None:
-    """The report that a published one has replaced, if any."""
-    archive = _archive(folder)
-    return archive / editions[-1] if (editions := archive.children()) else None
+def open_report(spark: SparkSession, location: str) -> Folder:
+    """The folder that holds a published report's tables: its current edition, or the one that is named itself."""
+    report = Folder(spark, location)
+    edition = Editions(report).last() or report
+    if not (edition / ORIGIN_FILE).exists():
+        raise InputError(f"no report is published at {report}")
+    return edition
+
+
+def superseded(edition: Folder) -> Folder | None:
+    """The edition of a report that this one has replaced, if any."""
+    earlier = [other for other in Editions(edition.parent).published().values() if other.name < edition.name]
+    return earlier[-1] if earlier else None
 
 
 def write_tables(draft: Folder, tables: Tables, scope: Sequence[str] = ()) -> dict[str, DataFrame]:
@@ -72,9 +83,9 @@ def write_tables(draft: Folder, tables: Tables, scope: Sequence[str] = ()) -> di
     return written
 
 
-def publish_tables(folder: Folder, tables: Callable[[], Tables], origin: str) -> Folder:
+def publish_tables(report: Folder, tables: Callable[[], Tables], origin: str) -> Folder:
     """``publish`` tables that do not depend on one another, building them only if need be."""
-    return publish(folder, lambda draft: write_tables(draft, tables()), origin)
+    return publish(report, lambda draft: write_tables(draft, tables()), origin)
 
 
 def clustered(rows: DataFrame, *order: str) -> DataFrame:
@@ -84,7 +95,3 @@ def clustered(rows: DataFrame, *order: str) -> DataFrame:
     statistics. Unlike a folder per key, this gives neither millions of tiny files nor one huge one.
     """
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-
-
-def _archive(folder: Folder) -> Folder:
-    return folder.parent / SUPERSEDED / folder.name

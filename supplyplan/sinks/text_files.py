@@ -1,43 +1,86 @@
 """Text files with names of the caller's choosing, written by the executors.
 
-Spark's own writers name their files themselves, and renaming them afterwards is a serial loop that
-grows with the number of files. Tasks reach the folder through ``pyarrow.fs`` instead.
+Spark's own writers name their files themselves. Where ``pyarrow.fs`` reaches the folder, tasks
+therefore write and name the files. Anywhere else Spark's text writer makes them, and they are
+renamed afterwards, which takes a request per file. Both ways give the same names and bytes.
 """
 
 import posixpath
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from supplyplan.operators.joins import spread
 from supplyplan.sinks.reports import clustered
+from supplyplan.sources.files import filled_files
 from supplyplan.storage import Folder
 
 BUFFER_BYTES = 8 * 2**20
 
+# This many files are renamed side by side, and the names of this many are held at a time.
+RENAMING_THREADS = 16
+NAMES_AT_A_TIME = 10_000
+
 
 def write_text_files(lines: DataFrame, folder: Folder, header: str) -> None:
     """Write each row's ``text`` to its ``file`` in a new folder, after a header and by ``place``.
 
-    Every file is one regular file, whatever its size. Spark sorts and renders the lines in even
-    ranges, and only finished bytes are put together. On a file system that tasks cannot write to
-    in this way, an ``OSError`` is raised and the folder does not appear.
+    Every file is one regular file, whatever its size, and gets its name only when it is whole. Spark
+    sorts and renders the lines in even ranges, and only finished bytes are put together.
     """
-    records = clustered(lines, "file", "place").selectExpr("file", "bigint(place) AS place", r"text || '\n' AS text")
-    with folder.staged() as draft, draft.scratch() as spool:
+    if folder.exists():
+        raise FileExistsError(f"{folder} exists already")
+    records = clustered(lines, "file", "place").selectExpr("file", "bigint(place) AS place", "text")
+    with folder.scratch() as spool:
         spool.create()
-        files = (
-            _spool_pieces(records, spool.task_uri())
-            .repartition(folder.spark.sparkContext.defaultParallelism, "file")
-            .groupBy("file")
-            .agg(F.expr("sort_array(collect_list(struct(place, spooled, start, length))) AS pieces"))
-        )
-        _join_pieces(files, draft.task_uri(), spool.task_uri(), f"{header}\n".encode())
+        if spool_uri := spool.task_uri():
+            files = (
+                _spool_pieces(records.withColumn("text", F.concat("text", F.lit("\n"))), spool_uri)
+                .repartition(folder.spark.sparkContext.defaultParallelism, "file")
+                .groupBy("file")
+                .agg(F.expr("sort_array(collect_list(struct(place, spooled, start, length))) AS pieces"))
+            )
+            _join_pieces(files, folder.task_uri(), spool_uri, f"{header}\n".encode())
+        else:
+            _write_unnamed(records, spool / "files", header)
+            _name_files(lines.select("file").distinct(), spool / "files", folder)
+
+
+def _write_unnamed(records: DataFrame, unnamed: Folder, header: str) -> None:
+    """Have Spark write each file as the only one in a subfolder, whose ``key`` is the digest of the file's name."""
+
+    def concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            files = pc.run_end_encode(batch["file"])
+            bounds = np.pad(files.run_ends.to_numpy(), (1, 0))
+            texts = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["text"]), "\n")
+            yield pa.record_batch({"file": files.values, "place": batch["place"].take(bounds[:-1]), "text": texts})
+
+    pieces = records.mapInArrow(concatenate, "file string, place long, text string")
+    is_first = F.row_number().over(Window.partitionBy("key").orderBy("place")) == 1
+    text = F.concat_ws("\n", F.when(is_first, header), "text")
+    headed = spread(pieces.withColumn("key", F.sha2("file", 256)), "key").withColumn("text", text)
+    # With several files open at once, Spark may sort a task's rows again and mix up those of a file.
+    records.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", 0)
+    in_order = headed.sortWithinPartitions("key", "place").select("key", "text")
+    in_order.write.option("maxRecordsPerFile", 0).partitionBy("key").text(unnamed.path, compression="none")
+
+
+def _name_files(names: DataFrame, unnamed: Folder, folder: Folder) -> None:
+    """Move each of Spark's files to its ``file`` in the folder."""
+    written = filled_files(unnamed).select("path", F.regexp_extract("path", r"key=(\w+)/[^/]+$", 1).alias("key"))
+    moves = written.join(names.withColumn("key", F.sha2("file", 256)), "key").toLocalIterator()
+    with ThreadPoolExecutor(RENAMING_THREADS) as pool:
+        for some in batched(moves, NAMES_AT_A_TIME):
+            list(pool.map(lambda move: Folder(folder.spark, move.path).move_to(folder / move.file), some))
 
 
 def _spool_pieces(records: DataFrame, spool_uri: str) -> DataFrame:

@@ -1,18 +1,19 @@
 """Parquet tables that change over time, kept as numbered versions.
 
-A version is a folder that appears in one rename and never changes. A writer that stops halfway
+A version is a folder that a marker file publishes and that never changes. A writer that stops halfway
 therefore leaves the table as it was, and writing a version again does nothing, which lets a
 stream replay a batch. A table has one writer at a time. Old versions are never removed.
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from supplyplan.editions import Editions
 from supplyplan.operators.joins import equi_join, union_all
 from supplyplan.operators.ordering import latest
 from supplyplan.schemas import ddl
@@ -42,7 +43,7 @@ class KeyedTable:
         self.columns = columns
         self.keys = keys
         self.max_changes = max_changes
-        self._versions = folder.children()
+        self._versions = Editions(folder).published()
 
     def next_version(self) -> int:
         """The number that the next version gets; 0 if the table is new."""
@@ -50,9 +51,8 @@ class KeyedTable:
 
     def note(self) -> dict:
         """What the writer of the newest version noted with it."""
-        if not self._versions or not (self.folder / self._versions[-1] / NOTE_FILE).exists():
-            return {}
-        return json.loads((self.folder / self._versions[-1]).read_text(NOTE_FILE))
+        newest = next(reversed(self._versions.values()), None)
+        return json.loads(newest.read_text(NOTE_FILE)) if newest and (newest / NOTE_FILE).exists() else {}
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were before a version was written."""
@@ -79,7 +79,7 @@ class KeyedTable:
         if len(names) <= self.max_changes:
             self._write(rows, version, "changes", note)
             return
-        base, *changes = ((self.folder / name).size() for name in names)
+        base, *changes = (self._versions[name].size() for name in names)
         kind, absorbed = ("full", names) if 4 * sum(changes) >= base else ("merged", names[1:])
         self._write(self._overlay(self._rows(absorbed, "true"), checkpoint(rows)), version, kind, note)
 
@@ -121,7 +121,7 @@ class KeyedTable:
 
         def scan(some: Sequence[str]) -> DataFrame:
             reader = self.folder.spark.read.schema(f"{ddl(self.columns)}, _version bigint, _bucket int")
-            return reader.parquet(*((self.folder / name).path for name in some)).where(condition).drop("_bucket")
+            return reader.parquet(*(self._versions[name].path for name in some)).where(condition).drop("_bucket")
 
         if len(names) < 2:
             return scan(names).drop("_version")
@@ -135,11 +135,11 @@ class KeyedTable:
     def _write(self, rows: DataFrame, version: int, kind: str, note: Mapping | None) -> None:
         name = f"{_name(version)}-{kind}"
         marked = rows.selectExpr(*self.columns, f"{version}L AS _version").withColumn("_bucket", self._bucket())
-        with (self.folder / name).staged() as draft:
+        with Editions(self.folder).add(name) as draft:
             marked.sortWithinPartitions("_bucket").write.options(**BUCKETED_FILES).parquet(draft.path)
             if note is not None:
                 draft.write_text(NOTE_FILE, json.dumps(note))
-        self._versions.append(name)
+        self._versions[name] = draft
 
 
 class ExportTables:
@@ -153,7 +153,8 @@ class ExportTables:
 
     def load(self, dates: Sequence[date], tables: Mapping[str, DataFrame]) -> None:
         """Store the tables' rows as the whole content of these exports."""
-        with (self.folder / _name(_next_number(self.folder.children()))).staged() as draft:
+        loads = Editions(self.folder)
+        with loads.add(_name(_next_number(loads.published()))) as draft:
 
             def write(name: str) -> None:
                 tables[name].write.partitionBy("export_date").parquet((draft / name).path)
@@ -166,8 +167,7 @@ class ExportTables:
         """A table's rows, each export from the newest load that covers it."""
         replaced: set[str] = set()
         parts = []
-        for version in reversed(self.folder.children()):
-            load = self.folder / version
+        for load in reversed(Editions(self.folder).published().values()):
             note = json.loads(load.read_text(NOTE_FILE))
             current = sorted(set(note["exports"]) - replaced)
             replaced.update(current)
@@ -181,6 +181,29 @@ class ExportTables:
         return union_all(*parts)
 
 
+class BatchTables:
+    """What a stream publishes batch by batch. A batch that is replayed adds nothing a second time."""
+
+    def __init__(self, folder: Folder):
+        self.folder = folder
+
+    def add(self, batch_no: int, write: Callable[[Folder, str], object]) -> None:
+        """Have ``write`` fill the batch's folder, given with the batch's stamp, unless it is published."""
+        batches, stamp = Editions(self.folder), f"batch{batch_no:08d}"
+        if not batches.has(stamp):
+            with batches.add(stamp) as draft:
+                write(draft, stamp)
+
+    def append(self, rows: DataFrame, batch_no: int) -> None:
+        """Add a batch that has only the table ``Rows``: these rows with their ``batch_no``."""
+        self.add(batch_no, lambda draft, _: draft.write_table("Rows", rows.withColumn("batch_no", F.lit(batch_no))))
+
+    def read(self, name: str = "Rows", schema: str | None = None) -> DataFrame:
+        """A table's rows in all published batches. Before the first one, this takes the ``schema``."""
+        paths = [(batch / name).path for batch in Editions(self.folder).published().values()]
+        return self.folder.spark.read.load(paths, "parquet", schema)
+
+
 def _name(version: int) -> str:
     return f"v{version:010d}"
 
@@ -189,5 +212,5 @@ def _number(name: str) -> int:
     return int(name[1:].split("-")[0])
 
 
-def _next_number(names: Sequence[str]) -> int:
-    return _number(names[-1]) + 1 if names else 0
+def _next_number(names: Iterable[str]) -> int:
+    return max(map(_number, names), default=-1) + 1

@@ -1,8 +1,13 @@
-"""The planning tables, each stored as ``<data_dir>/<name>.parquet``, a file or a folder."""
+"""The planning tables, each stored as ``<data_dir>/<name>.parquet``, a file or a folder.
+
+A data folder that a job has published stands for its current edition.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from supplyplan.editions import Editions
 from supplyplan.schemas import TABLES, InputError, ddl
+from supplyplan.sources.files import revision
 from supplyplan.storage import Folder
 
 
@@ -23,6 +28,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return conform(spark.read.parquet(_locate(spark, data_dir, table).path), table)
 
 
+def table_revision(spark: SparkSession, data_dir: str, table: str) -> str:
+    """A mark that changes whenever one of the table's files does."""
+    return revision(_locate(spark, data_dir, table))
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str, batch_bytes: int) -> DataFrame:
     """Read a table's files as they arrive, under its declared schema.
 
@@ -33,14 +43,15 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, batch_bytes: in
     if location.children():
         read_table(spark, data_dir, table)
     # A stream takes a folder or a pattern, so a single file is given as a pattern that matches it.
-    path = f"{data_dir}/{{{table}}}.parquet" if location.is_file() else location.path
+    path = f"{location.parent}/{{{table}}}.parquet" if location.is_file() else location.path
     reader = spark.readStream.schema(ddl(TABLES[table])).option("maxBytesPerTrigger", batch_bytes)
     # By default Spark would skip a file that is a week older than the newest one it has seen.
     return reader.option("maxFileAge", "36500d").parquet(path).select(*TABLES[table])
 
 
 def _locate(spark: SparkSession, data_dir: str, table: str) -> Folder:
-    location = Folder(spark, data_dir) / f"{table}.parquet"
+    folder = Folder(spark, data_dir)
+    location = (Editions(folder).last() or folder) / f"{table}.parquet"
     if not location.exists():
         raise InputError(f"{location} does not exist")
     return location

@@ -5,10 +5,8 @@ sheet's header. Finding columns and typing values then need no join and no shuff
 """
 
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +16,9 @@ from pyspark.sql.types import StructType
 from supplyplan.operators.joins import not_null
 from supplyplan.schemas import TABLES, TEXT_CELLS
 from supplyplan.sources import xlsx
+from supplyplan.sources.files import all_files, digest
 from supplyplan.sources.layouts import LAYOUTS, Sheet, folder_of
-from supplyplan.sources.tables import read_table
+from supplyplan.sources.tables import read_table, table_revision
 from supplyplan.storage import Folder
 
 cloudpickle.register_pickle_by_value(xlsx)
@@ -39,12 +38,12 @@ CELL_AS = {
 # A truth value is no key of a supplier grid.
 GRID_CELL_AS = {"string": f"IF({{0}}.is_truth, NULL, {CELL_AS['string']})"}
 
-LISTING = pa.schema({"path": pa.string(), "is_file": pa.bool_(), "size": pa.int64(), "mtime_ns": pa.int64()})
+XLSX_FILES = "*.[xX][lL][sS][xX]"
 
 
 def read_inbox(spark: SparkSession, location: str) -> DataFrame:
     """The table ``workbook_inbox`` of a folder or, if it has none, the XLSX files below it."""
-    if (Folder(spark, location) / "workbook_inbox.parquet").exists():
+    if _has_inbox_table(spark, location):
         return read_table(spark, location, "workbook_inbox")
     return read_xlsx_files(spark, location)
 
@@ -55,8 +54,7 @@ def read_xlsx_files(spark: SparkSession, location: str) -> DataFrame:
     A desk whose folder is not named by a number gets a hash of the name as its id.
     """
     root = Folder(spark, location)
-    files = spark.read.load(root.path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS][xX]")
-    found = files.select(_steps_from(root.uri), "modificationTime", "content").union(_empty_files(root))
+    found = all_files(root, XLSX_FILES).select(_steps_from(root.uri), "modificationTime", "content")
     desk = "element_at(steps, -3)"
     return found.selectExpr(
         "xxhash64(steps) AS file_id",
@@ -68,10 +66,11 @@ def read_xlsx_files(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def inbox_revision(inbox: DataFrame) -> str:
-    """A mark that changes when a file is handed in, replaced or withdrawn. No file is read for it."""
-    count, digest = inbox.agg(F.count("*"), F.bit_xor(F.xxhash64(*FILE_COLUMNS))).first()
-    return f"{count} workbooks with digest {digest}"
+def inbox_revision(spark: SparkSession, location: str) -> str:
+    """A mark that changes when a workbook is handed in, replaced or withdrawn. No file is read for it."""
+    if _has_inbox_table(spark, location):
+        return table_revision(spark, location, "workbook_inbox")
+    return digest(all_files(Folder(spark, location), XLSX_FILES))
 
 
 def decode_layouts(inbox: DataFrame, folders: Sequence[str]) -> DataFrame:
@@ -169,27 +168,8 @@ def _steps_from(root: str) -> Column:
     return F.expr(f"slice(split(path, '/+'), {len(re.split('/+', root))}, length(path)) AS steps")
 
 
-def _empty_files(root: Folder) -> DataFrame:
-    """The XLSX files of zero bytes, which Spark's file source passes over. Tasks list a desk's folder each."""
-    uri = root.task_uri()
-
-    def listing(entries: DataFrame, recursive: bool) -> DataFrame:
-        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            file_system, _ = FileSystem.from_uri(uri)
-            for batch in batches:
-                yield batch.filter(batch["is_file"])
-                for folder in (entry["path"] for entry in batch.to_pylist() if not entry["is_file"]):
-                    inside = file_system.get_file_info(FileSelector(folder, recursive=recursive))
-                    yield pa.record_batch([[getattr(one, name) for one in inside] for name in LISTING.names], LISTING)
-
-        return entries.mapInArrow(expand, from_arrow_schema(LISTING))
-
-    _, path = FileSystem.from_uri(uri)
-    start = root.spark.createDataFrame(pa.Table.from_pylist([{"path": path, "is_file": root.is_file()}], LISTING))
-    desks = listing(start, recursive=False).repartition(root.spark.sparkContext.defaultParallelism, "path")
-    empty = listing(desks, recursive=True).where("is_file AND size = 0 AND path ILIKE '%.xlsx'")
-    files = empty.select(_steps_from(path), F.expr("timestamp_millis(mtime_ns div 1000000)"), F.lit(b""))
-    return files.where("NOT exists(slice(steps, 2, size(steps)), name -> left(name, 1) IN ('_', '.'))")
+def _has_inbox_table(spark: SparkSession, location: str) -> bool:
+    return (Folder(spark, location) / "workbook_inbox.parquet").exists()
 
 
 def _wanted(sheets: Iterable[Sheet], with_rows: bool) -> str:

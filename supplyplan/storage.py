@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyarrow import ArrowException
@@ -44,17 +44,15 @@ class Folder:
         """The full address, with the scheme of the session's default file system if it has none."""
         return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
 
-    def task_uri(self) -> str:
-        """The address at which tasks reach this existing folder with ``pyarrow.fs``, past any mount table."""
+    def task_uri(self) -> str | None:
+        """Where ``pyarrow.fs`` reaches this existing folder, past any mount table; none if only Hadoop does."""
         scheme, rest = self._file_system.resolvePath(self._hadoop_path).toUri().toASCIIString().split(":", 1)
         uri = f"{'s3' if scheme == 's3a' else scheme}:{rest}"
         try:
             file_system, path = FileSystem.from_uri(uri)
-        except ArrowException as error:
-            raise OSError(f"PyArrow has no file system for {self}") from error
-        if file_system.get_file_info(path).type == FileType.NotFound:
-            raise OSError(f"PyArrow does not see {self}")
-        return uri
+            return None if file_system.get_file_info(path).type == FileType.NotFound else uri
+        except (ArrowException, OSError):
+            return None
 
     def create(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
@@ -69,17 +67,16 @@ class Folder:
         """The bytes of all files below the folder; 0 if it does not exist."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength() if self.exists() else 0
 
-    def revision(self) -> str:
-        """A mark that changes when the file, or the files in the folder, are added to or replaced."""
-        changed = self._file_system.getFileStatus(self._hadoop_path).getModificationTime() if self.exists() else 0
-        return f"{self.name}: {self.size()} bytes, changed at {changed}"
+    def changed_at(self) -> int:
+        """When the file was last written, in milliseconds since 1970."""
+        return self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
 
-    def children(self) -> list[str]:
-        """The sorted names in the folder, without the hidden ones; none if it does not exist."""
+    def children(self, pattern: str = "*") -> list[str]:
+        """The sorted names in the folder that fit a pattern, without the hidden ones; none if it does not exist."""
         if not self.exists():
             return []
-        entries = self._file_system.listStatus(self._hadoop_path)
-        names = (entry.getPath().getName() for entry in entries)
+        fitting = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path, fitting))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_table(self, *names: str) -> DataFrame:
@@ -97,7 +94,7 @@ class Folder:
             rows.write.partitionBy("table").parquet(parts.path)
             for name in names:
                 if (parts / f"table={name}").exists():
-                    (parts / f"table={name}")._rename_to(self / name)
+                    (parts / f"table={name}").move_to(self / name)
                 else:
                     self.write_table(name, rows.drop("table").limit(0))
 
@@ -125,24 +122,20 @@ class Folder:
             self._file_system.delete(scratch._hadoop_path, True)
 
     @contextmanager
-    def staged(self, aside: "Folder | None" = None) -> Iterator["Folder"]:
-        """A draft to fill, which becomes this folder in one rename if the block succeeds.
-
-        Readers see the folder whole or not at all. An existing folder is never removed. It is an
-        error, unless ``aside`` says where to move it once the draft is complete.
-        """
-        with self.parent.scratch() as draft, ExitStack() as undo:
-            yield draft
-            if aside is not None:
-                aside.parent.create()
-                self._rename_to(aside)
-                undo.callback(aside._rename_to, self)
-            draft._rename_to(self)
-            undo.pop_all()
-
-    def _rename_to(self, target: "Folder") -> None:
+    def attempt(self, label: str) -> Iterator["Folder"]:
+        """A new subfolder named by the label and a random tag, which is removed again if the block fails."""
+        attempt = self / f"{label}-{uuid.uuid4().hex[:12]}"
+        try:
+            yield attempt
+        except BaseException:
+            self._file_system.delete(attempt._hadoop_path, True)
+            raise
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename a file or folder that no reader knows of yet, since this need not be atomic. Nothing is replaced."""
         if target.exists():
-            raise FileExistsError(f"{target} was written by another run")
+            raise FileExistsError(f"{target} exists already")
+        target.parent.create()
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot rename {self} to {target}")
 

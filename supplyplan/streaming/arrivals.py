@@ -4,6 +4,8 @@ Call a job again with the same ``output_dir`` to go on where it stopped. No row
 totals live in stored tables rather than behind a watermark.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyplan.operators import dispo, orders
@@ -12,8 +14,7 @@ from supplyplan.operators.master import listings
 from supplyplan.plans.inputs import Inputs
 from supplyplan.plans.reports import write_orders
 from supplyplan.settings import DEFAULTS, Settings
-from supplyplan.sinks.reports import publish
-from supplyplan.sinks.versioned import KeyedTable
+from supplyplan.sinks.versioned import BatchTables, KeyedTable
 from supplyplan.sources import intake
 from supplyplan.storage import output_folder
 from supplyplan.streaming.runner import StreamJob
@@ -64,18 +65,13 @@ def stream_purchase_orders(
     A batch's files, its record of the lines sent and its quarantine appear in one step.
     """
     job = StreamJob(output_folder(spark, output_dir) / "order_dispatch", settings.streams)
-    sent = job.folder / "sent"
+    sent = BatchTables(job.folder / "sent")
     vendor_codes = Inputs(spark, data_dir).vendor_codes
 
     def on_batch(lines: DataFrame, batch_no: int) -> None:
         coded = orders.with_vendor_codes(lines, vendor_codes)
-        stamp = f"batch{batch_no:08d}"
-        publish(
-            sent / stamp,
-            lambda draft: write_orders(draft, coded, settings, placed_on="entered_at", stamp=stamp),
-            origin=stamp,
-        )
+        write = partial(write_orders, coded=coded, settings=settings, placed_on="entered_at")
+        sent.add(batch_no, lambda draft, stamp: write(draft, stamp=stamp))
 
     job.run(job.read(data_dir, "po_lines"), on_batch)
-    records = [(sent / "batch*" / "Orders").path] if (sent / f"batch{0:08d}").exists() else []
-    return spark.read.schema(orders.ORDER_SCHEMA).parquet(*records)
+    return sent.read("Orders", orders.ORDER_SCHEMA)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from supplyplan.settings import StreamSettings
+from supplyplan.sinks.versioned import BatchTables
 from supplyplan.sources.tables import stream_table
 from supplyplan.storage import Folder
 
@@ -42,8 +43,5 @@ class StreamJob:
             query.stop()
 
     def append(self, table: str, rows: DataFrame, batch_no: int) -> None:
-        """Add a batch's rows to a Parquet table, as its partition ``batch_no``, exactly once."""
-        partition = self.folder / table / f"batch_no={batch_no}"
-        if not partition.exists():
-            with partition.staged() as draft:
-                rows.write.parquet(draft.path)
+        """Add a batch's rows to one of the job's ``BatchTables``, exactly once."""
+        BatchTables(self.folder / table).append(rows, batch_no)

@@ -16,6 +16,11 @@ def rows(result, columns: str | None = None) -> list[tuple]:
     return sorted(map(tuple, found), key=lambda row: [(value is not None, value) for value in row])
 
 
+def published(report) -> Path:
+    """The edition of a report that its last marker names, found as a reader without the library would."""
+    return Path(report, max(marker.name for marker in Path(report, "_published").glob("[!.]*")))
+
+
 def database(data_dir) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each table in a data folder."""
     connection = duckdb.connect(config={"threads": 2})

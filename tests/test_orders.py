@@ -6,10 +6,8 @@ import random
 from dataclasses import replace
 from datetime import date, datetime
 from itertools import product
-from unittest.mock import Mock
 
 import pytest
-from pyarrow import ArrowInvalid
 
 from supplyplan.operators import orders
 from supplyplan.plans.orders import purchase_orders, vendor_file_lines, vendor_name_suggestions
@@ -17,7 +15,7 @@ from supplyplan.schemas import InputError
 from supplyplan.settings import DEFAULTS, OrderSettings, Settings
 from supplyplan.sinks.vendor_files import HEADER, file_index, read_vendor_files, write_vendor_files
 from supplyplan.storage import Folder
-from tests.support.compare import assert_as_defined, rows
+from tests.support.compare import assert_as_defined, published, rows
 from tests.support.tables import frame, records, write_tables
 
 SETTINGS = Settings(run_at=datetime(2024, 1, 10, 9, 5), orders=OrderSettings(*"abcdef"))
@@ -49,7 +47,7 @@ def test_coded_lines_go_to_their_vendors_file_once_and_the_others_to_quarantine(
     for _ in range(2):
         purchase_orders(spark, data_dir, tmp_path / "out 1", SETTINGS)
 
-    report = tmp_path / "out 1" / "Purchase_orders_10012024_0905"
+    report = published(tmp_path / "out 1" / "Purchase_orders_10012024_0905")
     record = '"a","b","c","2024/01/10","REQ1","0004711","d","N1"," ","2024/02/05","40"," ","e","f"," "'
     assert {file.name: file.read_text() for file in (report / "uploads").iterdir()} == {
         "PO_Acme_10012024_0905.csv": f"{HEADER}\n{record}\n"
@@ -123,13 +121,6 @@ def test_uploads_have_the_same_names_behind_a_mount_table(split_spark, awkward_d
     split_spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.orders.link./out", tmp_path.as_uri())
     lines = vendor_file_lines(split_spark, awkward_dir, "viewfs://orders/out")
     assert_as_defined(lines, "vendor_file_lines", awkward_dir)
-    (report,) = tmp_path.iterdir()
+    (report,) = map(published, tmp_path.iterdir())
     named = rows(split_spark.read.parquet(f"{report}/Files"), "file_name")
     assert sorted((file.name,) for file in (report / "uploads").iterdir() if file.is_file()) == named
-
-
-def test_nothing_is_published_where_tasks_cannot_name_files(spark, data_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr("supplyplan.storage.FileSystem", Mock(**{"from_uri.side_effect": ArrowInvalid()}))
-    with pytest.raises(OSError, match="no file system"):
-        purchase_orders(spark, data_dir, tmp_path / "out", SETTINGS)
-    assert list((tmp_path / "out").iterdir()) == []

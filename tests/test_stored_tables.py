@@ -4,13 +4,14 @@ from datetime import timedelta
 
 import pytest
 
+from supplyplan.editions import Editions
 from supplyplan.plans.exports import dispo_clean, dispo_plan_upsert, material_attribute_history
 from supplyplan.plans.ledger import ledger_apply_edits, ledger_refresh
 from supplyplan.settings import DEFAULTS, Settings
 from supplyplan.sinks.versioned import ExportTables, KeyedTable
 from supplyplan.storage import Folder
 from tests.support.awkward import awkward_tables
-from tests.support.compare import assert_as_defined, assert_same, rows
+from tests.support.compare import assert_as_defined, assert_same, published, rows
 from tests.support.tables import records, week_cells, write_tables
 
 MONDAY, LAST_MONDAY = DEFAULTS.monday, DEFAULTS.monday - timedelta(weeks=1)
@@ -32,7 +33,7 @@ def test_changes_pile_up_are_compacted_and_keep_their_history(spark, table):
 
     assert rows(table.read()) == [(None, 5), ("k0", 10), ("k1", 10), ("k2", 5)]
     assert rows(table.read(before=3)) == [(None, 3), ("k0", 5), ("k1", 5), ("k2", 5)]
-    assert [name.endswith("full") for name in table.folder.children()] == [False, False, False, True, False]
+    assert [name.endswith("full") for name in Editions(table.folder).published()] == [False, False, False, True, False]
 
 
 def test_a_version_is_written_whole_and_only_once(spark, table):
@@ -80,7 +81,8 @@ def test_a_refreshed_ledger_leaves_last_weeks_version_readable(spark, awkward_di
     last_week = Settings(run_at=DEFAULTS.run_at - timedelta(weeks=1))
     previous = ledger_refresh(spark, awkward_dir, tmp_path, last_week).toArrow()
     assert_as_defined(ledger_refresh(spark, awkward_dir, tmp_path), "ledger_refresh", awkward_dir)
-    assert_same(spark.read.parquet(f"{tmp_path}/Components_supply_CW41_2024/Ledger").toArrow(), previous)
+    kept = published(tmp_path / "Components_supply_CW41_2024")
+    assert_same(spark.read.parquet(f"{kept}/Ledger").toArrow(), previous)
 
 
 def test_edits_are_applied_to_the_newest_saved_ledger(spark, tmp_path):
@@ -122,6 +124,6 @@ def test_small_changes_neither_read_nor_rewrite_a_large_table(split_spark, tmp_p
     )
     scans = [leaf for leaf in leaves if leaf.nodeName().startswith("Scan parquet")]
     assert 0 < sum(scan.metrics().apply("numOutputRows").value() for scan in scans) < 40_000
-    kinds = [name.partition("-")[2] for name in table.folder.children()]
+    kinds = [name.partition("-")[2] for name in Editions(table.folder).published()]
     assert kinds == ["full", "changes", "changes", "merged", "changes", "merged", "changes"]
     assert rows(table.matching(amounts(session, "('k1', 0)"), before=4)) == [("k1", 11)]

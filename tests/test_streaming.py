@@ -12,7 +12,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from supplyplan.catalog import jobs
+from supplyplan.editions import Editions
 from supplyplan.settings import DEFAULTS, Settings, StreamSettings
+from supplyplan.sinks.versioned import BatchTables
 from supplyplan.storage import Folder
 from supplyplan.streaming.ledger import stream_shipment_tracking, stream_shortage_alerts
 from tests.support.awkward import awkward_tables
@@ -31,11 +33,11 @@ STREAMED_TABLE = {
     "stream_workbook_intake": "workbook_inbox",
 }
 
-# Each stream is made to crash right after it has published this folder of its second batch.
+# Each stream is made to crash right after it has published this edition of its second batch.
 CRASH_POINTS = (
     "totals/v0000000001-changes",
     "sent/batch00000001",
-    "invalid_edits/batch_no=1",
+    "invalid_edits/batch00000001",
     "milestones/v0000000001-changes",
     "ledger/v0000000002-changes",
     "register/v0000000001-changes",
@@ -56,13 +58,13 @@ def inbox() -> list[dict]:
 def streamed(spark, tmp_path_factory):
     """Each stream's output folder and result after two batches, a crash, a replay and a third batch."""
     root = tmp_path_factory.mktemp("streams")
-    staged = Folder.staged
+    add = Editions.add
 
     @contextmanager
-    def crashing(folder, *aside):
-        with staged(folder, *aside) as draft:
+    def crashing(editions, label):
+        with add(editions, label) as draft:
             yield draft
-        if folder.path.endswith(CRASH_POINTS):
+        if f"{editions.folder}/{label}".endswith(CRASH_POINTS):
             raise RuntimeError("power cut")
 
     def run(name: str):
@@ -78,7 +80,7 @@ def streamed(spark, tmp_path_factory):
         return output, jobs()[name](spark, data_dir, output, FILE_BY_FILE)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Folder, "staged", crashing)
+        patch.setattr(Editions, "add", crashing)
         return run_all(run, STREAMED_TABLE)
 
 
@@ -90,19 +92,19 @@ def test_the_result_does_not_depend_on_batches_or_crashes(streamed, awkward_dir,
 def test_the_register_keeps_the_newest_good_file_and_quarantines_the_faulty(spark, streamed):
     output, register = streamed["stream_workbook_intake"].result()
     assert rows(register) == [(1, "groups", 5, 1, 1, datetime(2024, 10, 14, 13)), (2, "groups", 1, 1, None, None)]
-    assert rows(spark.read.parquet(f"{output}/workbook_intake/quarantine"), "file_id") == [(3,), (4,)]
+    assert rows(BatchTables(Folder(spark, f"{output}/workbook_intake/quarantine")).read(), "file_id") == [(3,), (4,)]
 
 
 def test_each_unreadable_cell_is_quarantined_once(spark, streamed, awkward_dir):
     output, _ = streamed["stream_group_totals"].result()
-    quarantine = spark.read.parquet(f"{output}/group_totals/quarantine")
+    quarantine = BatchTables(Folder(spark, f"{output}/group_totals/quarantine")).read()
     assert rows(quarantine.select("batch_no").distinct()) == [(0,), (1,), (2,)]
     assert_as_defined(quarantine.drop("batch_no"), "dispo_rejects", awkward_dir)
 
 
 def test_each_invalid_edit_is_listed_once(spark, streamed):
     output, counts = streamed["stream_ledger_quality"].result()
-    listed = rows(spark.read.parquet(f"{output}/ledger_quality/invalid_edits"), "edit_id")
+    listed = rows(BatchTables(Folder(spark, f"{output}/ledger_quality/invalid_edits")).read(), "edit_id")
     assert 0 < len(listed) == len(set(listed)) == sum(count for (count,) in rows(counts, "invalid_edits"))
 
 
@@ -126,7 +128,7 @@ def test_an_alert_is_raised_whenever_a_flag_flips(spark, tmp_path):
         status = stream_shortage_alerts(spark, write_tables(data_dir, ledger_edits=batch), tmp_path)
 
     assert rows(status, "group_id is_short was_short") == [("G1", True, False), ("G2", False, True)]
-    alerts = spark.read.parquet(f"{tmp_path}/shortage_alerts_CW42_2024/alerts")
+    alerts = BatchTables(Folder(spark, f"{tmp_path}/shortage_alerts_CW42_2024/alerts")).read()
     assert rows(alerts, "batch_no group_id is_short") == [(0, "G1", True), (0, "G2", False)]
 
 

@@ -11,10 +11,8 @@ from supplyplan.catalog import jobs
 from supplyplan.plans.weekly_run import ReportsFailed, weekly_planning_run
 from supplyplan.schemas import InputError
 from supplyplan.settings import DEFAULTS, Settings
-from supplyplan.sinks.reports import publish_tables, superseded
-from supplyplan.storage import Folder
 from tests.support.awkward import awkward_tables
-from tests.support.compare import assert_as_defined, assert_same, database, defined, rows
+from tests.support.compare import assert_as_defined, assert_same, database, defined, published, rows
 from tests.support.tables import records, week_cells, write_tables
 
 PUBLISHED = {
@@ -22,7 +20,7 @@ PUBLISHED = {
     "Report_groups_dispoview_16102024_2000": (
         "All_data Groups Groups_balances Groups_balances_wide SAP_supply Supply_confirmed Supply_other Supply_requested"
     ),
-    "Report_groups_overview_16102024_2000": "Bom Dispo_data Groups Supply",
+    "Report_groups_overview_16102024_2000": "Bom Dispo_data Groups Supply Weeks",
     "EMS_forecast_16102024": "Allocation Raw_dispoview Raw_groups Sheet1",
     "Report_forecast_check_16102024_2000": "All_forecast Forecast_check Systems",
     "Report_DoS_16102024_2000": "DoS_SOI DoS_groups Raw_forecast",
@@ -39,6 +37,10 @@ def names_in(folder: Path) -> list[str]:
     return sorted(path.name for path in folder.iterdir())
 
 
+def table_in(output: Path, table: str) -> Path:
+    return published((output / table).parent) / Path(table).name
+
+
 @pytest.fixture(scope="module")
 def resumed(split_spark, tmp_path_factory):
     """A run in which one report lacks a column, and a second one after the input was put right."""
@@ -67,7 +69,8 @@ def test_a_restart_adds_only_the_unfinished_report(resumed, awkward_dir):
 
 
 def test_each_report_has_its_folder_and_tables(resumed):
-    tables = {folder.name: sorted(table.name for table in folder.glob("*/")) for folder in resumed[0].iterdir()}
+    editions = {report.name: published(report) for report in resumed[0].iterdir()}
+    tables = {name: sorted(table.name for table in edition.glob("*/")) for name, edition in editions.items()}
     assert tables == {name: listed.split() for name, listed in PUBLISHED.items()}
 
 
@@ -81,11 +84,11 @@ def test_each_report_has_its_folder_and_tables(resumed):
     ],
 )
 def test_each_ledger_table_holds_one_kind(resumed, table, kind):
-    assert pq.read_table(resumed[0] / table)["kind"].unique().to_pylist() == [kind]
+    assert pq.read_table(table_in(resumed[0], table))["kind"].unique().to_pylist() == [kind]
 
 
 def test_the_wide_allocation_sheet_holds_the_long_rows_in_time_order(resumed, awkward_dir):
-    sheet = pq.read_table(resumed[0] / "EMS_forecast_16102024" / "Sheet1")
+    sheet = pq.read_table(table_in(resumed[0], "EMS_forecast_16102024/Sheet1"))
     weeks = [name[1:].split("_") for name in sheet.column_names[2:]]
     assert weeks == sorted(weeks, key=lambda week: (week[1], int(week[0])))
     connection = database(awkward_dir).register("sheet", sheet)
@@ -103,7 +106,7 @@ def test_the_wide_allocation_sheet_holds_the_long_rows_in_time_order(resumed, aw
     ],
 )
 def test_one_key_lies_together_and_in_order_across_the_files(resumed, table, order):
-    files = sorted((resumed[0] / table).glob("*.parquet"))
+    files = sorted(table_in(resumed[0], table).glob("*.parquet"))
     keys = [row.values() for file in files for row in pq.read_table(file, columns=order).to_pylist()]
     sortable = [[(value is not None, value) for value in key] for key in keys]
     assert len(files) > 1 and sortable == sorted(sortable)
@@ -158,31 +161,6 @@ def test_the_command_line_runs_chosen_reports_and_saves_the_result(spark, awkwar
     assert "dos_groups,dos,17102024_0630," in "".join(f.read_text() for f in tmp_path.glob("result/*.csv"))
 
 
-def test_a_report_that_fails_while_writing_leaves_nothing_behind(spark, tmp_path):
-    tables = {"Good": spark.range(3), "Bad": spark.range(3).selectExpr("int(raise_error('disk full')) AS x")}
-    with pytest.raises(Exception, match="disk full"):
-        publish_tables(Folder(spark, tmp_path / "Report"), lambda: tables, "first")
-    assert names_in(tmp_path) == []
-
-
-def test_a_remake_that_fails_at_its_last_step_leaves_the_old_report(spark, tmp_path, monkeypatch):
-    folder, rename = Folder(spark, tmp_path / "Report"), Folder._rename_to
-    publish_tables(folder, lambda: {"Rows": spark.range(1)}, "first")
-
-    def rename_all_but_drafts(source, target):
-        if source.name.startswith("_draft"):
-            raise OSError("power cut")
-        rename(source, target)
-
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
-        patch.setattr(Folder, "_rename_to", rename_all_but_drafts)
-        publish_tables(folder, lambda: {"Rows": spark.range(2)}, "second")
-    assert folder.read_table("Rows").count() == 1 and superseded(folder) is None
-
-    publish_tables(folder, lambda: {"Rows": spark.range(2)}, "second")
-    assert [edition.read_table("Rows").count() for edition in (superseded(folder), folder)] == [1, 2]
-
-
 def test_a_later_run_takes_in_a_corrected_grid_and_a_late_export(spark, tmp_path):
     def data_dir(name: str, qty: float, export: list[dict]) -> str:
         return write_tables(

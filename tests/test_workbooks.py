@@ -7,6 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from supplyplan.plans import workbooks as jobs
+from supplyplan.sinks.reports import open_report
 from supplyplan.sources import xlsx
 from supplyplan.sources.layouts import GRID_HEADERS, MASTER_HEADERS
 from supplyplan.sources.workbooks import read_inbox
@@ -100,7 +101,7 @@ def test_first_sheets_of_a_folder_of_files_are_read_and_broken_files_reported(sp
         (3, 2, "good.xlsx", "First", None, None, None, MONDAY),
         (3, 30, "good.xlsx", "First", "Far", None, 1.5, None),
     ]
-    faulty = spark.read.parquet(f"{tmp_path}/First_sheets_16102024_2000/Faulty_files")
+    faulty = open_report(spark, tmp_path / "First_sheets_16102024_2000").read_table("Faulty_files")
     assert rows(faulty, "desk_id folder file_name") == [
         *((0, "in", f"{name}.xlsx") for name in ("cut", "empty", "gap", "text", "torn")),
         (7, "orders", "also empty.XLSX"),
@@ -141,7 +142,7 @@ def test_ledger_columns_are_found_by_header_and_typed(spark, tmp_path):
         (4, "requested", "4711", None, None, -1.5, "12.5"),
         (5, "requested", "1" + "0" * 21, None, None, None, "0.0000001"),
     ]
-    (fault,) = spark.read.parquet(f"{tmp_path}/Ledger_sheets_16102024_2000/Faulty_files").collect()
+    (fault,) = open_report(spark, tmp_path / "Ledger_sheets_16102024_2000").read_table("Faulty_files").collect()
     assert fault.verdict == "missing_sheet" and {"supply_confirmed", "SUPPLIER"} <= set(fault.missing)
 
 
@@ -191,5 +192,5 @@ def test_every_file_gets_the_first_verdict_that_applies(spark, tmp_path):
 
     numbered = list(enumerate(cases, start=1))
     assert rows(verdicts, "file_id verdict is_current") == [(n, *case[3:5]) for n, case in numbered]
-    quarantine = spark.read.parquet(f"{tmp_path}/Workbook_check_16102024_2000/Quarantine")
+    quarantine = open_report(spark, tmp_path / "Workbook_check_16102024_2000").read_table("Quarantine")
     assert rows(quarantine, "file_id file_bytes missing") == [(n, c[1], c[5]) for n, c in numbered if c[5]]
