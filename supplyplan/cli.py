@@ -11,19 +11,21 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from supplyplan.catalog import jobs
+from supplyplan.operators.group_sheets import GroupSheet
 from supplyplan.plans.reports import REPORTS
 from supplyplan.plans.weekly_run import ReportsFailed
 from supplyplan.schemas import InputError
 from supplyplan.session import build_session, fit_shuffles
 from supplyplan.settings import DEFAULTS, OrderSettings, Settings, StreamSettings
 
-# Options that a job gets only if it has a parameter of that name.
+# Options that a job gets only if it has a parameter of that name. One without a default is required.
 JOB_OPTIONS = {
     "output_dir": {"required": True, "help": "where to publish; the same folder and run time resume a run"},
     "reports": {"nargs": "+", "choices": list(REPORTS), "help": "the reports to run (default: all)"},
     "export_dates": {"nargs": "+", "type": date.fromisoformat, "help": "the exports to load (default: all)"},
-    "desk_id": {"required": True, "type": int, "help": "the desk whose workbooks to take"},
-    "group_id": {"required": True, "help": "the group to show"},
+    "desk_id": {"type": int, "help": "the desk to take"},
+    "group_id": {"help": "the group to show"},
+    "block": {"choices": GroupSheet._fields, "help": "the part of the group's sheet to show (default: bom)"},
     "table": {"help": "the input table whose sheet to read"},
 }
 
@@ -77,8 +79,10 @@ def build_parser() -> argparse.ArgumentParser:
         purpose = inspect.getdoc(job)
         summary = purpose.splitlines()[0]
         command = commands.add_parser(name, parents=[common], help=summary, description=purpose)
-        for option in JOB_OPTIONS.keys() & inspect.signature(job).parameters.keys():
-            command.add_argument(_flag(option), **JOB_OPTIONS[option])
+        for option, parameter in inspect.signature(job).parameters.items():
+            if option in JOB_OPTIONS:
+                required = {"required": parameter.default is parameter.empty}
+                command.add_argument(_flag(option), **required | JOB_OPTIONS[option])
     return parser
 
 

@@ -1,6 +1,7 @@
 """What there is to know about each group: its bill of materials, key figures and supply."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,21 @@ MATRIX_ROW = ("soi_status", "soi")
 MATRIX_COLUMN = ("component_status", "codenumber")
 FIGURE_LINE = ("group_id", "group_description", "line_no", "row_id", "codenumber", "figure")
 
+# A matrix is cut into square tiles of this many rows and columns, so that a large group is spread over many tasks.
+MATRIX_TILE = 256
+
+
+class SparseMatrix(NamedTuple):
+    """Every group's matrix without its gaps.
+
+    A row has one of the ``strips`` per ``column_tile``, with the ``usages`` that it has there by
+    column number. ``columns`` are the numbered column heads, and ``extents`` each group's size.
+    """
+
+    strips: DataFrame
+    columns: DataFrame
+    extents: DataFrame
+
 
 def bill_of_materials(master: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The units of each material that each sales item uses, per group. Repeated rows add up."""
@@ -31,13 +47,8 @@ def bill_of_materials(master: DataFrame, scope: Sequence[str] = ()) -> DataFrame
     return not_null(master, *keys).groupBy(*keys).agg(usage)
 
 
-def fill_matrix(bom: DataFrame, tile: int = 256) -> DataFrame:
-    """Each group's full matrix of sales items against materials, with 0 in the gaps.
-
-    The matrix is laid out in square tiles of ``tile`` rows and columns, so that a large group is
-    spread over many tasks. Each row brings the usages it has in a tile, and only these sparse
-    rows and the column heads are shuffled, never the full matrix.
-    """
+def sparse_matrix(bom: DataFrame, tile: int = MATRIX_TILE) -> SparseMatrix:
+    """Number each group's sales items and materials, and gather each row's usages tile by tile."""
     axes = bom.selectExpr(
         "group_id",
         "stack(2, 'row', soi_status, soi, 'column', component_status, codenumber)"
@@ -54,28 +65,35 @@ def fill_matrix(bom: DataFrame, tile: int = 256) -> DataFrame:
         )
         for axis, (status, name) in {"row": MATRIX_ROW, "column": MATRIX_COLUMN}.items()
     )
-    extents = axes.groupBy("group_id").agg(
-        F.expr(f"(max(place) FILTER (WHERE axis = 'row') - 1) div {tile} AS last_row_tile"),
-        F.expr(f"(max(place) FILTER (WHERE axis = 'column') - 1) div {tile} AS last_column_tile"),
-    )
-
-    def in_every_tile(heads: DataFrame, across: str) -> DataFrame:
-        tiles = f"explode(sequence(0, last_{across}_tile)) AS {across}_tile"
-        return equi_join(heads, extents, ["group_id"]).selectExpr(*heads.columns, tiles)
-
+    counts = (F.expr(f"count_if(axis = '{axis}') AS {axis}_count") for axis in ("row", "column"))
+    extents = axes.groupBy("group_id").agg(*counts)
     row_in_tile = ["group_id", *MATRIX_ROW, "column_tile"]
     usages = (
         equi_join(bom, columns, ["group_id", *MATRIX_COLUMN])
         .groupBy(*row_in_tile)
         .agg(F.expr("map_from_entries(collect_list(struct(column_no, usage_qty))) AS usages"))
     )
-    sparse_rows = equi_join(in_every_tile(rows, "column"), usages, row_in_tile, "left")
+    strips = equi_join(_in_every_tile(rows, extents, "column", tile), usages, row_in_tile, "left")
+    return SparseMatrix(strips, columns, extents)
+
+
+def fill_matrix(bom: DataFrame, tile: int = MATRIX_TILE) -> DataFrame:
+    """Each group's full matrix of sales items against materials, with 0 in the gaps.
+
+    Only the sparse rows and the column heads are shuffled, never the full matrix.
+    """
+    strips, columns, extents = sparse_matrix(bom, tile)
     same_tile = ["group_id", "row_tile", "column_tile"]
-    cells = spread(sparse_rows, *same_tile).join(in_every_tile(columns, "row"), same_tile)
+    cells = spread(strips, *same_tile).join(_in_every_tile(columns, extents, "row", tile), same_tile)
     usage = "coalesce(usages[column_no], 0) AS usage_qty"
     return cells.selectExpr("group_id", "row_no", "column_no", *MATRIX_ROW, *MATRIX_COLUMN, usage)
 
 
+def _in_every_tile(heads: DataFrame, extents: DataFrame, across: str, tile: int) -> DataFrame:
+    tiles = f"explode(sequence(0, ({across}_count - 1) div {tile})) AS {across}_tile"
+    return equi_join(heads, extents, ["group_id"]).selectExpr(*heads.columns, f"{across}_count", tiles)
+
+
 def figure_lines(export: DataFrame, master: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The sheet rows of the key figures once per group and description, with their ``line_no``.
 

@@ -1,29 +1,41 @@
 """The wide sheets that planners read, and a profile of their value columns."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplyplan.operators.dos import month_cells
-from supplyplan.operators.overview import MATRIX_ROW
+from supplyplan.operators.overview import MATRIX_ROW, MATRIX_TILE, sparse_matrix
+from supplyplan.schemas import InputError
 
 COLUMN_PROFILE = ("sheet_name", "group_id", "column_no", "heading", "row_count", "nonzero_cells", "column_total")
 
+MATERIAL_HEADING = "component_status || '/' || codenumber"
+
+# No spreadsheet program shows more columns than this.
+WIDEST_SHEET = 16_384
+
 
 def widen_months(rows: DataFrame, forecast: DataFrame) -> DataFrame:
     """Forecast rows with a column for each month cell, headed as in the first row that has it.
 
-    A heading is kept in its column's metadata, since one that repeats needs a number in the name.
     Only one heading per column of the sheet is collected.
     """
     places = month_cells(forecast).selectExpr("row_id", "posexplode(cells.heading) AS (place, heading)")
+    months = sorted(places.groupBy("place").agg(F.min_by("heading", "row_id")).collect())
+    columns = headed((heading, F.expr(f"nanvl(get(cells, {place}).val, NULL)")) for place, heading in months)
+    return rows.select(*rows.drop("cells").columns, *columns)
+
+
+def headed(values: Iterable[tuple[str, Column]]) -> list[Column]:
+    """Value columns named by their headings. One that repeats gets its number too, so the metadata keep them all."""
     columns, taken = [], set()
-    for place, heading in sorted(places.groupBy("place").agg(F.min_by("heading", "row_id")).collect()):
-        name = f"{heading} ({place + 1})" if heading.lower() in taken else heading
+    for number, (heading, value) in enumerate(values, start=1):
+        name = f"{heading} ({number})" if heading.lower() in taken else heading
         taken.add(name.lower())
-        columns.append(F.expr(f"nanvl(get(cells, {place}).val, NULL)").alias(name, metadata={"heading": heading}))
-    return rows.select(*rows.drop("cells").columns, *columns)
+        columns.append(value.alias(name, metadata={"heading": heading}))
+    return columns
 
 
 def month_columns(sheet: DataFrame) -> dict[str, str]:
@@ -31,25 +43,35 @@ def month_columns(sheet: DataFrame) -> dict[str, str]:
     return {field.name: field.metadata["heading"] for field in sheet.schema if "heading" in field.metadata}
 
 
-def bom_sheets(matrix: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Every group's sheet as its ``rows``, each with a list of ``usages``, and the ``headings`` of that list.
+def bom_sheets(bom: DataFrame, tile: int = MATRIX_TILE) -> tuple[DataFrame, DataFrame]:
+    """Every group's sheet as the ``strips`` of its rows, sorted for writing, and the ``headings`` of its columns.
 
-    Groups have different materials, so they cannot share columns; ``bom_sheet`` spreads out one.
+    Groups have different materials, so they cannot share columns; ``bom_sheet`` spreads out one. A
+    strip lists a row's ``usages`` in up to ``tile`` columns from its ``first_column`` on. The strips
+    are sorted while they are sparse, and their gaps are filled with 0 only as they are written.
     """
-    usages = F.expr("sort_array(collect_list(struct(column_no, usage_qty))).usage_qty AS usages")
-    heading = "component_status || '/' || codenumber AS heading"
+    strips, columns, _ = sparse_matrix(bom, tile)
+    order = ("group_id", "row_no", "column_tile")
+    # Stating the number keeps adaptive execution from merging partitions that are small only while sparse.
+    partitions = int(bom.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first, last = f"column_tile * {tile} + 1", f"least((column_tile + 1) * {tile}, column_count)"
+    filled = f"transform(sequence({first}, {last}), column_no -> coalesce(usages[column_no], 0))"
+    laid_out = strips.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
     return (
-        matrix.groupBy("group_id", "row_no", *MATRIX_ROW).agg(usages),
-        matrix.where("row_no = 1").selectExpr("group_id", "column_no", heading),
+        laid_out.selectExpr("group_id", "row_no", *MATRIX_ROW, f"{first} AS first_column", f"{filled} AS usages"),
+        columns.selectExpr("group_id", "column_no", f"{MATERIAL_HEADING} AS heading"),
     )
 
 
-def bom_sheet(rows: DataFrame, headings: DataFrame, group_id: str) -> DataFrame:
-    """One group's sheet from ``bom_sheets``, with a column for each of its materials."""
+def bom_sheet(strips: DataFrame, headings: DataFrame, group_id: str) -> DataFrame:
+    """One group's sheet from ``bom_sheets``, in order and with a column for each of its materials."""
     own = F.col("group_id") == group_id
-    headed = sorted(headings.where(own).select("column_no", "heading").collect())
-    materials = (F.col("usages")[number - 1].alias(heading) for number, heading in headed)
-    return rows.where(own).orderBy("row_no").select(*MATRIX_ROW, *materials)
+    materials = sorted(headings.where(own).select("column_no", "heading").take(WIDEST_SHEET + 1))
+    if len(materials) > WIDEST_SHEET:
+        raise InputError(f"group {group_id!r} has over {WIDEST_SHEET} materials; read its cells as a long table")
+    usages = F.expr("flatten(sort_array(collect_list(struct(first_column, usages))).usages) AS usages")
+    rows = strips.where(own).groupBy("row_no", *MATRIX_ROW).agg(usages).orderBy("row_no")
+    return rows.select(*MATRIX_ROW, *headed((heading, F.col("usages")[number - 1]) for number, heading in materials))
 
 
 def profile_sheet(sheet: DataFrame, name: str, headings: Mapping[str, str]) -> DataFrame:
@@ -71,10 +93,10 @@ def profile_sheet(sheet: DataFrame, name: str, headings: Mapping[str, str]) -> D
     return sheet.select(F.struct("*").alias("row")).agg(listed.alias("columns")).select(F.inline("columns"))
 
 
-def profile_bom_sheets(rows: DataFrame, headings: DataFrame, name: str) -> DataFrame:
+def profile_bom_sheets(strips: DataFrame, headings: DataFrame, name: str) -> DataFrame:
     """``profile_sheet`` for all of ``bom_sheets``."""
-    cells = rows.selectExpr("group_id", "posexplode(usages) AS (place, usage)")
-    totals = cells.groupBy("group_id", F.expr("place + 1L AS column_no")).agg(
+    cells = strips.selectExpr("group_id", "first_column", "posexplode(usages) AS (place, usage)")
+    totals = cells.groupBy("group_id", F.expr("first_column + place AS column_no")).agg(
         F.expr("count(*) AS row_count"),
         F.expr("count_if(usage <> 0) AS nonzero_cells"),
         F.expr("sum(usage) AS column_total"),

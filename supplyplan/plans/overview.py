@@ -3,9 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyplan.operators import overview
+from supplyplan.operators.group_sheets import GroupSheet, OverviewTables, group_sheet, sheet_cells
+from supplyplan.operators.reshape import distinct_dates
 from supplyplan.plans.inputs import Inputs
 from supplyplan.plans.reports import OVERVIEW
+from supplyplan.schemas import InputError
 from supplyplan.settings import DEFAULTS, Settings
+from supplyplan.sinks.reports import open_report
+from supplyplan.storage import Folder
 
 
 def group_overview(
@@ -16,6 +21,28 @@ def group_overview(
     return OVERVIEW.read(folder, "group_overview")
 
 
+def published_group_sheets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Publish the overview, and return every cell of every group's sheet from the published tables alone."""
+    return sheet_cells(_published_tables(OVERVIEW.publish(Inputs(spark, data_dir, settings), output_dir)))
+
+
+def open_group_sheet(spark: SparkSession, report_dir: str, group_id: str, desk_id: int | None = None) -> GroupSheet:
+    """One group's bill of materials, figures and supply as an overview published them, whatever became of its inputs.
+
+    An overview of all desks needs the ``desk_id`` too. A group that it does not have gives empty blocks.
+    """
+    return group_sheet(_published_tables(open_report(spark, report_dir), desk_id), group_id)
+
+
+def group_sheet_block(
+    spark: SparkSession, data_dir: str, group_id: str, block: str = "bom", desk_id: int | None = None
+) -> DataFrame:
+    """Show one block of a group's sheet from a published overview, whose folder is the ``data_dir``."""
+    return getattr(open_group_sheet(spark, data_dir, group_id, desk_id), block)
+
+
 def overview_bom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every group how many units of each material each sales item uses."""
     return overview.bill_of_materials(Inputs(spark, data_dir).master)
@@ -36,3 +63,13 @@ def overview_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each group's confirmed shipments once for every material of the shipped component."""
     inputs = Inputs(spark, data_dir)
     return overview.group_supply(inputs.ledger, inputs.master)
+
+
+def _published_tables(edition: Folder, desk_id: int | None = None) -> OverviewTables:
+    def read(table: str) -> DataFrame:
+        rows = edition.read_table(table)
+        if ("desk_id" in rows.columns) != (desk_id is not None):
+            raise InputError(f"{edition} is {'' if desk_id is None else 'not '}an overview by desk_id")
+        return rows if desk_id is None else rows.where(f"desk_id = {desk_id:d}").drop("desk_id")
+
+    return OverviewTables(read("Bom"), read("Dispo_data"), read("Supply"), distinct_dates(read("Weeks"), "week_start"))

@@ -148,7 +148,7 @@ def _balances(inputs: Inputs, draft: Folder) -> None:
 
 
 def _overview(inputs: Inputs, draft: Folder) -> None:
-    """Write the groups' tables, each clustered by group, and then the index that counts their rows."""
+    """Write the groups' tables, each clustered by group, and then their index and their weeks."""
     export, master, ledger, scope = inputs.export, inputs.master, inputs.ledger, inputs.scope
     group = [*scope, "group_id"]
 
@@ -166,7 +166,8 @@ def _overview(inputs: Inputs, draft: Folder) -> None:
 
     written = run_concurrently(draft.spark, call, (write_bom, write_figures, write_supply))
     counted = dict(zip(("bom_rows", "dispo_rows", "supply_rows"), written))
-    write_tables(draft, {"Groups": overview.index_with_counts(master, counted, scope)}, scope)
+    weeks = counted["dispo_rows"].select(*scope, "week_start").distinct()
+    write_tables(draft, {"Groups": overview.index_with_counts(master, counted, scope), "Weeks": weeks}, scope)
 
 
 def _allocation(inputs: Inputs, draft: Folder) -> None:

@@ -8,8 +8,8 @@ from supplyplan.operators import balances, dos, overview, sheets
 from supplyplan.operators.joins import union_all
 from supplyplan.plans.inputs import Inputs
 from supplyplan.settings import DEFAULTS, Settings
-from supplyplan.sinks.reports import Tables, clustered, publish_tables
-from supplyplan.storage import checkpoint, output_folder
+from supplyplan.sinks.reports import Tables, clustered, open_report, publish_tables
+from supplyplan.storage import output_folder
 
 
 def planner_sheets(
@@ -21,11 +21,11 @@ def planner_sheets(
     def tables() -> Tables:
         report = balances.project_balances(inputs.export, inputs.master, inputs.ledger, settings)
         averages = dos.averages_by_group(inputs.forecast, inputs.master)
-        rows, headings = sheets.bom_sheets(checkpoint(overview.fill_matrix(overview.bill_of_materials(inputs.master))))
+        strips, headings = sheets.bom_sheets(overview.bill_of_materials(inputs.master))
         return {
             "Groups_balances": balances.widen_balances(report, settings.horizon),
             "DoS_SOI": sheets.widen_months(averages, inputs.forecast),
-            "BOM": clustered(rows, "group_id", "row_no"),
+            "BOM": strips,
             "BOM_headings": clustered(headings, "group_id", "column_no"),
         }
 
@@ -41,7 +41,13 @@ def planner_sheets(
     )
 
 
+def published_bom_sheet(spark: SparkSession, data_dir: str, group_id: str) -> DataFrame:
+    """Show one group's bill of materials from published planner sheets, whose folder is the ``data_dir``."""
+    edition = open_report(spark, data_dir)
+    return sheets.bom_sheet(edition.read_table("BOM"), edition.read_table("BOM_headings"), group_id)
+
+
 def group_bom_sheet(spark: SparkSession, data_dir: str, group_id: str) -> DataFrame:
-    """Show one group's bill of materials with a column per material."""
+    """Show one group's bill of materials by today's master, with a column per material."""
     bom = overview.bill_of_materials(Inputs(spark, data_dir).master.where(F.col("group_id") == group_id))
-    return sheets.bom_sheet(*sheets.bom_sheets(overview.fill_matrix(bom)), group_id)
+    return sheets.bom_sheet(*sheets.bom_sheets(bom), group_id)

@@ -6,16 +6,18 @@ import pyarrow.compute as pc
 import pytest
 
 from supplyplan.catalog import jobs
+from supplyplan.plans.overview import open_group_sheet
 from supplyplan.plans.workbooks import land_desk
+from supplyplan.schemas import InputError
 from supplyplan.settings import DEFAULTS, Settings
 from supplyplan.sources.intake import CurrentFiles
 from supplyplan.sources.workbooks import read_inbox
 from tests.support.awkward import awkward_tables
-from tests.support.compare import assert_same, defined, rows, run_all
+from tests.support.compare import assert_same, defined, published, rows, run_all
 from tests.support.tables import month_cells, week_cells, write_tables
 from tests.support.workbooks import layout_workbook
 
-REPORTS = [name.removeprefix("desk_") for name in jobs() if name.startswith("desk_") and "run" not in name]
+REPORTS = [name for name in jobs() if f"desk_{name}" in jobs()]
 
 PERIODS = {
     "dispo_export": [heading for heading, _ in week_cells(*[0] * 25)] + ["Total"],
@@ -101,12 +103,23 @@ def test_the_run_counts_every_table_of_every_desk(desks):
 
 
 def test_unreadable_cells_are_listed_with_their_file_row_and_heading(spark, desks):
-    listed = spark.read.parquet(f"{desks[0]}/desks/Report_groups_dispoview_16102024_2000/Unreadable_cells")
+    report = published(desks[0] / "desks/Report_groups_dispoview_16102024_2000")
+    listed = spark.read.parquet(f"{report}/Unreadable_cells")
     own = listed.where("desk_id = 2 AND file_name = 'dispo.xlsx'").drop("desk_id", "file_id", "file_name").toArrow()
     expected = defined("dispo_rejects", desks[0] / "2")
     assert_same(own.cast(expected.schema), expected)
 
 
+def test_a_group_sheet_is_opened_for_one_desk(spark, desks):
+    report = desks[0] / "desks/Report_groups_overview_16102024_2000"
+    expected = defined("overview_supply", desks[0] / "2")
+    group_id = expected["group_id"][0].as_py()
+    sheet = open_group_sheet(spark, report, group_id, desk_id=2)
+    assert sheet.supply.count() == expected["group_id"].to_pylist().count(group_id)
+    with pytest.raises(InputError, match="is an overview by desk_id"):
+        open_group_sheet(spark, report, group_id)
+
+
 def test_only_current_files_are_decoded(spark, desks):
     files = CurrentFiles(read_inbox(spark, desks[0]), ["groups"], DEFAULTS)
     assert (files.assessed.count(), files.parts.select("file_id").distinct().count()) == (5, 3)
@@ -124,7 +137,7 @@ def test_a_corrected_hand_in_with_other_headings_remakes_the_report(spark, tmp_p
 
 
 def test_faulty_files_and_missing_inputs_are_listed(spark, desks):
-    folder = f"{desks[0]}/desks/Report_DoS_16102024_2000"
+    folder = published(desks[0] / "desks/Report_DoS_16102024_2000")
     assert rows(spark.read.parquet(f"{folder}/Missing_inputs")) == [(3, "forecast")]
     assert rows(spark.read.parquet(f"{folder}/Faulty_files"), "desk_id folder") == [(1, "forecast"), (1, "groups")]
 
@@ -137,5 +150,7 @@ def test_a_folder_of_workbooks_is_landed_as_tables_for_any_job(spark, desks, tmp
 
     assert rows(land_desk(spark, tmp_path / "in", tmp_path, desk_id=7)) == [(7, "rates")]
 
+    landed = tmp_path / "Desk_7_16102024_2000"
     for report in ("supply_ledger", "group_balances", "dos_groups", "purchase_orders"):
-        assert_same(defined(report, tmp_path / "Desk_7_16102024_2000"), defined(report, desks[0] / "1"))
+        assert_same(defined(report, published(landed)), defined(report, desks[0] / "1"))
+    assert_same(jobs()["dos_groups"](spark, landed).toArrow(), defined("dos_groups", desks[0] / "1"))

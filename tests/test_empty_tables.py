@@ -8,7 +8,7 @@ from tests.support.compare import run_all
 from tests.support.tables import write_tables
 
 NEED_A_PERIOD = {"supply_ledger", "ledger_refresh", "forecast_check", "weekly_planning_run"}
-NEED_AN_ARGUMENT = {"land_desk", "group_bom_sheet", "remake_reports"}
+NEED_AN_ARGUMENT = {"land_desk", "group_bom_sheet", "published_bom_sheet", "group_sheet_block", "remake_reports"}
 NAMES = [name for name in jobs() if name not in {*NEED_A_PERIOD, *NEED_AN_ARGUMENT, "planner_sheets"}]
 
 
