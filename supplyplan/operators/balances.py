@@ -113,11 +113,11 @@ def running_balance(scenario: Scenario, scope: Sequence[str] = ()) -> Column:
 
 
 def forecast_series(
-    export: DataFrame, master: DataFrame, ledger: DataFrame, horizon: Horizon
+    export: DataFrame, master: DataFrame, ledger: DataFrame, horizon: Horizon, scope: Sequence[str] = ()
 ) -> DataFrame:
     """The weekly flows and ``balance`` of each group under forecast demand and confirmed supply."""
-    flows = weekly_flows(export, master, ledger, horizon, [FORECAST.demand])
-    return flows.withColumn("balance", running_balance(FORECAST))
+    flows = weekly_flows(export, master, ledger, horizon, [FORECAST.demand], scope)
+    return flows.withColumn("balance", running_balance(FORECAST, scope))
 
 
 def scenario_columns(flows: DataFrame, alert: Horizon, scope: Sequence[str] = ()) -> DataFrame:

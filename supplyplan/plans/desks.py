@@ -14,17 +14,19 @@ from pyspark.sql import functions as F
 
 from supplyplan.operators.dispo import rejected_cells
 from supplyplan.operators.joins import equi_join, union_all
+from supplyplan.operators.transfers import desk_positions, plan_transfers
 from supplyplan.plans.inputs import Inputs
-from supplyplan.plans.reports import LEDGER_TABLES, REPORTS, Report
+from supplyplan.plans.reports import BALANCES, LEDGER_TABLES, REPORTS, Report
 from supplyplan.plans.weekly_run import check_report_names, publish_each
+from supplyplan.plans.workbooks import publish_from_inbox
 from supplyplan.schemas import LEDGER_LINE, TRACKING
 from supplyplan.session import run_concurrently
 from supplyplan.settings import DEFAULTS, Settings
-from supplyplan.sinks.reports import is_up_to_date, origin_of, publish, write_tables
+from supplyplan.sinks.reports import Tables, is_up_to_date, origin_of, publish, write_tables
 from supplyplan.sources.intake import CurrentFiles, DeskTables
 from supplyplan.sources.layouts import folder_of
 from supplyplan.sources.workbooks import inbox_revision, read_inbox
-from supplyplan.storage import Folder, output_folder
+from supplyplan.storage import Folder, checkpoint, output_folder
 
 # What a desk's reports deliver besides their usual results, with the tables that hold it.
 FURTHER_RESULTS = {
@@ -130,6 +132,27 @@ def desk_group_overview(
     return _publish_one(spark, data_dir, output_dir, settings, "overview").read_table("Groups")
 
 
+def desk_stock_transfers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Publish how each desk's shortages can be covered from stock of the same group that other desks never need."""
+    folders = _inbox_folders(BALANCES)
+
+    def tables(inbox: DataFrame) -> Tables:
+        desks = DeskTables(CurrentFiles(inbox, folders, settings), folders)
+        series = DeskInputs(spark, data_dir, desks).series(settings.horizon)
+        positions = checkpoint(desk_positions(series, settings.alert_horizon))
+        return {
+            "Transfers": plan_transfers(positions),
+            "Positions": positions,
+            "Faulty_files": desks.faulty_files,
+            "Missing_inputs": desks.missing_inputs,
+        }
+
+    report = output_folder(spark, output_dir) / "desks" / f"Stock_transfers_{settings.minute_stamp}"
+    return publish_from_inbox(data_dir, report, tables, settings).read_table("Transfers")
+
+
 def _publish_one(spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings, name: str) -> Folder:
     return _publisher(spark, data_dir, output_dir, settings, [name])(name)
 

@@ -90,7 +90,7 @@ class Inputs:
 
     def series(self, horizon: Horizon) -> DataFrame:
         """Each group's weekly balance under forecast demand and confirmed supply."""
-        return forecast_series(self.export, self.master, self.ledger, horizon)
+        return forecast_series(self.export, self.master, self.ledger, horizon, self.scope)
 
     def short_groups(self) -> DataFrame:
         """The groups whose ``series`` falls below 0 within the alert horizon."""
