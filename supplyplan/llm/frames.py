@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from supplyplan.llm.words import pieces
 from supplyplan.operators.joins import equi_join
+from supplyplan.operators.ordering import top_rows
+from supplyplan.storage import checkpoint
 
 # Up to this many rows of a few numbers each are broadcast: a few tens of megabytes.
 BROADCAST_ROWS = 500_000
@@ -71,6 +73,19 @@ def bounded_sample(rows: DataFrame, max_rows: int, key: str) -> DataFrame:
     return likely if found <= max_rows else rows.where(draw < cut)
 
 
+def sample_per_label(rows: DataFrame, label: str, max_rows: int, key: str) -> DataFrame:
+    """A ``bounded_sample`` of every label, so that a rare one keeps all its rows. Equal keys are drawn together."""
+    draw = F.xxhash64(F.lit("sample"), key) / 2.0**64 + 0.5
+    frequent = checkpoint(rows.groupBy(label).count().where(F.col("count") > max_rows))
+    if frequent.isEmpty():
+        return rows
+    draws = join_narrow(rows.select(label, draw.alias("draw")), frequent, [label])
+    likely = draws.where(F.col("draw") < 2 * (max_rows + 20) / F.col("count")).distinct()
+    cuts = top_rows(likely, [label], ["draw"], max_rows, "rank").groupBy(label).agg(F.max("draw").alias("_cut"))
+    drawn = join_narrow(rows, checkpoint(cuts), [label], "left").where(draw <= F.coalesce("_cut", F.lit(1.0)))
+    return drawn.drop("_cut")
+
+
 def join_narrow(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a stored table of a few numbers a row: by broadcast if it is counted to be small, else by shuffle."""
     return equi_join(rows, F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored, keys, how)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplyplan.llm.addresses import host_of, host_suffix
-from supplyplan.llm.frames import bounded_sample, fields, limit_batches, packed, per_text, unpacked
+from supplyplan.llm.frames import fields, limit_batches, packed, per_text, sample_per_label, unpacked
 from supplyplan.llm.spans import bind
 from supplyplan.llm.words import LETTERS, Ragged, pieces, translated
 from supplyplan.operators.joins import equi_join
@@ -33,6 +33,9 @@ UNDETERMINED = "und"
 BUCKET_BITS = 16
 NO_TRIGRAM = 2**BUCKET_BITS
 
+# The model is broadcast. So many labels that it would outgrow this are refused, never cut down.
+MAX_MODEL_BYTES = 2**29
+
 # The share of a language's probability that is spread evenly, for trigrams that it was not seen with.
 SMOOTHING = 0.05
 
@@ -51,12 +54,11 @@ class LanguageModel:
     log_probabilities: np.ndarray
 
 
-def fit_language_model(labelled: DataFrame, max_documents: int = 20_000, max_languages: int = 200) -> LanguageModel:
-    """Count the trigrams in the whole ``text`` of at most ``max_documents`` rows with a ``lang``.
+def fit_language_model(labelled: DataFrame, max_documents: int = 20_000) -> LanguageModel:
+    """Count the trigrams in the whole ``text`` of at most ``max_documents`` ids of each ``lang``.
 
-    Rows are sampled by ``doc_id``. The model is broadcast and takes 256 KB for each of the
-    ``max_languages`` most frequent labels. A language without any text is left out; with none at
-    all, every text is undetermined.
+    Every label becomes a language, however rare it is, and takes 256 KB of the model. Null and ``und``
+    are no labels, and one without any text is left out; with none at all, every text is undetermined.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,10 +73,11 @@ def fit_language_model(labelled: DataFrame, max_documents: int = 20_000, max_lan
             yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "trigram": seen, "count": own[seen]})
 
     limit_batches(labelled.sparkSession)
-    sample = bounded_sample(labelled.where(F.col("lang") != UNDETERMINED), max_documents, "doc_id")
-    frequent = sample.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages)
-    known = sample.where(F.col("lang").isin([row.lang for row in frequent]))
-    partial = known.select("lang", "text").mapInArrow(count, "lang string, trigram long, count long")
+    known = labelled.select("doc_id", "lang", "text").where(F.col("lang") != UNDETERMINED)
+    if (labels := known.select("lang").distinct().count()) * 4 * NO_TRIGRAM > MAX_MODEL_BYTES:
+        raise ValueError(f"lang has {labels} different labels, whose model would take over {MAX_MODEL_BYTES} bytes")
+    sample = sample_per_label(known, "lang", max_documents, "doc_id")
+    partial = sample.select("lang", "text").mapInArrow(count, "lang string, trigram long, count long")
     totals = partial.groupBy("lang", "trigram").agg(F.sum("count").alias("count")).toArrow()
     languages = totals["lang"].unique().sort()
     counts = np.zeros((len(languages) + 1, NO_TRIGRAM))
@@ -86,7 +89,12 @@ def fit_language_model(labelled: DataFrame, max_documents: int = 20_000, max_lan
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
-    """Add the visible ``text``, the ``host`` and the ``declared`` language of each ``url`` and ``html``."""
+    """Add the visible ``text``, the ``host`` and the ``declared`` language of each ``url`` and ``html``.
+
+    A null URL has an empty host. Null markup has a null text and declaration, and markup without a
+    declaration an empty one. Pages of any length are read whole, and repeated rows stay. Input
+    columns are kept, but for those named like a result.
+    """
     evidence = packed(
         pages,
         text=F.regexp_replace("html", MARKUP, " "),

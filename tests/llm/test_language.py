@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,6 +61,44 @@ def test_odd_rows_are_rejected_and_long_ones_are_read_to_the_end(spark, model):
     assert {row.language for row in rows if row.name == "foreign"} == {"und"}
 
 
+def test_posteriors_equal_a_plain_version(spark, model):
+    rng, hosts = random.Random(7), ["a.site.one", "b.site.one", "shop.one", "c.two", ""]
+    texts = (prose(rng, 1, rng.choice(["abk", "xyk", "k", "1"])) for _ in range(60))
+    listed = [(None, text, rng.choice(hosts), rng.choice(["aa", "xx", ""])) for text in texts]
+    rows = identify(spark.createDataFrame(listed, EVIDENCE), model)
+
+    def normalised(weights):
+        return weights / weights.sum()
+
+    votes = [normalised(np.exp(row.likelihoods)) * (row.n_trigrams > 0) for row in rows]
+    overall = normalised(sum(votes) + 1 / 3)
+
+    def smoothed(own, group_of, parent):
+        peers = (vote for row, vote in zip(rows, votes) if row is not own and group_of(row) == group_of(own))
+        return normalised(sum(peers) + 5 * parent)
+
+    for row in rows:
+        prior = overall
+        for labels in (1, 2, 3) if row.host else ():
+            prior = smoothed(row, lambda one, labels=labels: one.host.split(".")[-labels:], prior)
+        tag = smoothed(row, lambda one: one.declared, overall) / overall if row.declared else 1
+        posterior = normalised(np.exp(row.likelihoods) * prior * tag)
+        assert (row.language, row.confidence) == (model.languages[posterior.argmax()], pytest.approx(posterior.max()))
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark, model):
+    tied = spark.sql("SELECT 2 AS n_trigrams, array(-1D, -1D, -9D) AS likelihoods, '' AS host, '' AS declared")
+    assert fuse_evidence(tied, model).first().language == "aa"
+
+
+def test_every_label_becomes_a_language_or_the_fit_is_refused(spark, monkeypatch):
+    labelled = spark.range(5000).selectExpr("id AS doc_id", "'l' || least(id, 249) AS lang", "'some text' AS text")
+    assert len(fit_language_model(labelled.coalesce(2), max_documents=10).languages) == 251
+    monkeypatch.setattr("supplyplan.llm.language.MAX_MODEL_BYTES", 2**20)
+    with pytest.raises(ValueError, match="250 different labels"):
+        fit_language_model(labelled)
+
+
 def test_empty_tables(spark):
     nothing = spark.createDataFrame([], f"doc_id long, lang string, {EVIDENCE}")
     assert identify(nothing, fit_language_model(nothing)) == []
