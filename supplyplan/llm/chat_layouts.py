@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 from supplyplan.llm.frames import packed, unpacked
 
+# ``parse_json`` takes a text of more characters for a syntax error. ``from_json`` can be told to read it.
+LONGEST_PLAIN_RECORD = 20_000_000
+LONG_JSON = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def turn(role: Column, text: Column) -> Column:
     """A canonical turn. A missing role or text is empty."""
@@ -117,6 +121,10 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     layout keeps its row with null for layout and turns; grouping those by fingerprint shows which
     layouts are still missing. Repeated rows stay. Input columns are kept, but for those named like
     a result.
+
+    Texts of any length are read whole, up to Spark's limit of 128 MiB for a parsed record. A record of
+    over 20 MB that cannot be parsed is never passed off as invalid: it stops the job with an error that
+    shows the row's other columns.
     """
     selected: dict[str, str] = {}
     for layout in layouts:
@@ -132,11 +140,18 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
         F.when(F.col("layout") == layout.name, F.concat(*(part.turns(F.col("parsed")) for part in layout.parts)))
         for layout in layouts
     )
-    rows = packed(records, parsed=F.try_parse_json("record")).withColumn("fingerprint", fingerprint)
+    rows = packed(records, parsed=_parsed(records)).withColumn("fingerprint", fingerprint)
     rows = rows.withColumn("layout", F.try_element_at(names, "fingerprint"))
     return unpacked(rows.withColumn("turns", F.coalesce(*conversions)), "fingerprint", "layout", "turns")
 
 
+def _parsed(records: DataFrame) -> Column:
+    others = F.struct("*").dropFields("record") if len(records.columns) > 1 else F.struct("record")
+    refusal = F.raise_error(F.concat(F.lit("cannot parse the long record of "), F.left(F.to_json(others), F.lit(300))))
+    long = F.coalesce(F.to_variant_object(F.from_json("record", "map<string, variant>", LONG_JSON)), refusal)
+    return F.when(F.octet_length("record") > LONGEST_PLAIN_RECORD, long).otherwise(F.try_parse_json("record"))
+
+
 def _fingerprint(paths: Iterable[str]) -> str:
     return md5(" ".join(sorted(paths)).encode(), usedforsecurity=False).hexdigest()
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyplan.llm import language, mixing, secrets, toxicity, urls
-from supplyplan.llm.chat_layouts import canonical_turns
+from supplyplan.llm.chat_layouts import canonical_turns, gather_turns
 from supplyplan.llm.chat_template import ChatTemplate, format_chats
 from supplyplan.llm.collocations import mine_collocations
 from supplyplan.llm.decontamination import find_contamination
@@ -166,6 +166,12 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def conversation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``chat_report`` of every conversation, from its rows of turns."""
+    chats = gather_turns(read(spark, data_dir, "conversations"))
+    return chat_report(chats.select("conv_id", F.to_json(F.struct("turns")).alias("record")))
+
+
 def chat_report(records: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Format each ``conv_id``'s JSON ``record``, and digest what can be read back from the result alone."""
     chats = format_chats(canonical_turns(records), template)

@@ -3,14 +3,16 @@
 import hashlib
 import json
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from supplyplan.llm.chat_layouts import LAYOUTS, canonical_turns, exchange, gather_turns
 from supplyplan.llm.chat_template import ChatTemplate, format_chats
-from supplyplan.llm.queries import chat_report
+from supplyplan.llm.queries import chat_report, conversation_report
 from tests.llm.corpus import keeps_extras, with_clashes
+from tests.support.compare import database
 
 TURNS = "turns array<struct<role string, text string>>"
 EXCHANGE = [("user", "q"), ("assistant", "a")]
@@ -92,3 +94,30 @@ def test_the_report_digests_what_is_read_back(spark):
     digests = [hashlib.sha256(text.encode()).hexdigest() for text in ("user\nq\nassistant\né</turn>\n", "é</turn>")]
     assert chat_report(records).collect() == [(1, 2, digests[0], 8, digests[1], 63, "prompt and completion")]
     assert chat_report(records.limit(0)).isEmpty()
+
+
+def plain_report(conv_id: int, turns: list[tuple]) -> tuple:
+    lines = "".join(f"{role}\n{text}\n" for role, text in turns)
+    trained = "".join(text for role, text in turns if role == "assistant")
+    lines_digest, trained_digest = (hashlib.sha256(text.encode()).hexdigest() for text in (lines, trained))
+    return conv_id, len(turns), lines_digest, len(trained), trained_digest
+
+
+def test_all_sample_conversations_match_the_plain_version(spark, sample_data):
+    folder, chats = sample_data / "sf0.01", defaultdict(list)
+    ordered = "SELECT conv_id, coalesce(role, ''), coalesce(text, '') FROM conversations ORDER BY turn, 2, 3"
+    for conv_id, *turn in database(folder).sql(ordered).fetchall():
+        chats[conv_id].append(turn)
+    found = sorted(row[:5] for row in conversation_report(spark, folder).collect())
+    assert found == [plain_report(*chat) for chat in sorted(chats.items())]
+
+
+def test_a_turn_of_21_million_characters_is_read_back_whole_and_a_broken_one_is_named(spark):
+    def report(ending: str) -> list:
+        record = F.concat(F.lit('{"prompt": "q", "completion": "'), F.repeat("letter", 21_000_000), F.lit(ending))
+        chat = spark.range(7, 8, 1, 1).selectExpr("id AS conv_id", "char(id + 90) AS letter")
+        return chat_report(chat.select("conv_id", record.alias("record"))).collect()
+
+    assert report('"}')[0][:5] == plain_report(7, [("user", "q"), ("assistant", "a" * 21_000_000)])
+    with pytest.raises(Exception, match='cannot parse the long record of {"conv_id":7}'):
+        report("")
