@@ -214,9 +214,9 @@ def top_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity. The labels of a quarter of the ids are held out, to judge the model by."""
+    """Each document's toxicity. A quarter of the ids, but never a null one, is held out to judge the model by."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     model = toxicity.fit_toxicity_model(docs, read(spark, data_dir, "labels").where(~held_out))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id",

@@ -1,13 +1,20 @@
-"""Toxicity scores from two Kneser-Ney trigram models, one of toxic and one of ordinary documents.
-
-A toxic document is mostly ordinary words, and chance differences in their counts would drown the
-few that matter. So the models tell apart only the words whose continuation counts differ between
-the classes beyond chance. A word too rare to show that counts as its stem, if the stem's forms
-together do. All others are one token, within which both classes share the same distribution, so
-that it cancels in their ratio. Both models back off from trigrams to bigrams to words, and last to
-continuation counts that they share, which smooths the rare expressions.
+"""Toxicity scores from two interpolated Kneser-Ney trigram models over all words, one per class.
+
+For either class, after a context ``h`` whose shorter form is ``h'``::
+
+    P(w | h) = (own(h w) + types(h) * P(w | h')) / (own(h *) + types(h))
+
+``own`` is the class's part of an n-gram's count, less a discount of one. As in Kneser-Ney, a shorter
+n-gram counts the different words that it follows. ``types``, the number of different words after the
+context, is the backoff count, and both classes share it.
+
+A toxic document is mostly ordinary words, and chance differences in their counts would drown the few
+that matter. So each n-gram's count is divided between the classes as that of its shorter form is, and
+moves towards its own division only as the evidence for that grows. A rare expression is thus about
+as likely in both models, while an insult stands out, be it a word or a fixed phrase.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -17,195 +24,208 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplyplan.llm.frames import BATCH_BYTES, bounded_sample, fields, limit_batches, packed, per_text, unpacked
+from supplyplan.llm.frames import fields, join_narrow, limit_batches, packed, per_text, sample_per_label, unpacked
 from supplyplan.llm.words import ALPHANUMERIC, Ragged, hash_words, pieces, scramble
-from supplyplan.storage import checkpoint
+from supplyplan.operators.joins import equi_join, union_all
+from supplyplan.storage import checkpoint, scratch_tables
+
+Save = Callable[[DataFrame], DataFrame]
 
-ORDER = 3
-DISCOUNT = 0.75
+# A trigram's words, as 64-bit hashes. START stands before a text, and ANY where an entry has no word.
+WORDS = ("first", "second", "third")
+START, ANY = 0, 1
 
-# A word's id is a 32-bit hash of its stem, followed by the number of its form. Form 0 stands for them all.
-STEM_BYTES = 6
-FORMS = 2**12
-WORD_IDS = 2**32 * FORMS
+# The probability of any one word below the shortest n-grams, in both classes.
+UNSEEN = 2.0**-24
 
-# An n-gram is its token numbers side by side in one integer. Token 0 is any word outside the vocabulary.
-TOKEN_BITS = 21
+# The prior odds that an n-gram is more toxic than its shorter form, and how many counts that form weighs if so.
+MARKED_ODDS = 1e-3
+BACKOFF_WEIGHT = 2
 
-# A word is telling if a G-test gives p < 0.00003 and one class uses it this many times as freely.
-MIN_G = 17.5
-MIN_ODDS = 3
+# A model of up to this many entries of 32 bytes is broadcast. A larger one is joined to the texts.
+BROADCAST_ENTRIES = 2_000_000
 
-# One labelled document in this many is kept out of the counts, to calibrate the scores on.
+# One labelled text in this many is kept out of the counts, to calibrate the scores on.
 CALIBRATION_ONE_IN = 5
 
 
 @dataclass(frozen=True)
-class KneserNeyPair:
-    """Both classes' interpolated models. Tables have a column for ordinary and one for toxic text.
+class ToxicityModel:
+    """Both language models, and the line that turns their log ratio into the log-odds of a toxic label.
 
-    Each of the ``levels``, from words up, holds discounted probabilities per n-gram and backoff
-    weights per context. ``shared`` is the distribution below them all.
+    ``entries`` has the ``ordinary`` and ``toxic`` own count of each n-gram's ``key``, and for each
+    context their sums and its ``types``. What is not listed has own counts of exactly 0.
     """
 
-    vocabulary: pd.Index
-    shared: np.ndarray
-    levels: tuple[tuple[pd.DataFrame, pd.DataFrame], ...]
-
-    @classmethod
-    def estimate(cls, vocabulary: pd.Index, counts: pd.DataFrame) -> "KneserNeyPair":
-        """From trigram counts. Lower orders count the distinct tokens that an n-gram follows."""
-        levels = []
-        for order in range(ORDER, 0, -1):
-            grams = counts.index.to_numpy()
-            totals = counts.groupby(grams >> TOKEN_BITS).transform("sum").clip(lower=1)
-            probabilities = (counts - DISCOUNT).clip(lower=0) / totals
-            levels.insert(0, (probabilities, 1 - probabilities.groupby(grams >> TOKEN_BITS).sum()))
-            if order > 1:
-                counts = (counts > 0).groupby(_last_tokens(grams, order - 1)).sum()
-        shared = counts.sum(axis=1).reindex(range(len(vocabulary) + 1), fill_value=0).to_numpy() + 1
-        return cls(vocabulary, shared / shared.sum(), tuple(levels))
-
-    def probabilities(self, trigrams: np.ndarray) -> np.ndarray:
-        """The probability of each trigram's last token after the other two, in either class."""
-        result = self.shared[_last_tokens(trigrams, 1), None]
-        for order, (discounted, backoff) in enumerate(self.levels, 1):
-            grams = _last_tokens(trigrams, order)
-            weights = backoff.reindex(grams >> TOKEN_BITS, fill_value=1.0).to_numpy()
-            result = discounted.reindex(grams, fill_value=0.0).to_numpy() + weights * result
-        return result
-
-    def log_ratios(self, texts: pa.Array) -> pa.Array:
-        """The toxic minus the ordinary log-likelihood per word of each text; null without words."""
-        words = _word_ids(texts)
-        places, trigrams = pd.factorize(_trigrams(words, self.vocabulary))
-        ordinary, toxic = np.log(self.probabilities(trigrams)).T
-        sums = words.reduce(np.add, (toxic - ordinary)[places])
-        # Rounding keeps texts with the same evidence per word from being ranked by their length.
-        return pa.array(np.round(sums / np.maximum(words.sizes, 1), 9), mask=words.sizes == 0)
-
-
-@dataclass(frozen=True)
-class ToxicityModel:
-    """The language models, and the line that turns their log ratio into the log-odds of a toxic label."""
-
-    pair: KneserNeyPair
+    entries: DataFrame
     slope: float
     intercept: float
 
 
-def fit_toxicity_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_documents: int = 200_000,
-    max_words: int = 50_000,
-    max_trigrams: int = 500_000,
-) -> ToxicityModel:
-    """Learn from the whole ``text`` of at most ``max_documents`` ids that ``labels`` marks as ``toxic`` or not.
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_per_class: int = 5_000) -> ToxicityModel:
+    """Learn from the whole ``text`` of at most ``max_per_class`` ids that ``labels`` marks ``toxic``, and as many not.
 
-    The model is broadcast, so it keeps the ``max_words`` most telling words and the ``max_trigrams``
-    most frequent trigrams of them; others back off. Null ids and labels are ignored, and an id with
-    both labels is toxic. Without telling words, every text gets the labels' share of toxic ones.
+    No word or n-gram of these texts is left out. Null ids and labels are ignored, and an id with both
+    labels is toxic. Copies of a text count once, and so does a trigram that a text repeats. With labels
+    of one kind only, every text gets about their share of toxic ones; with none, 0.12.
     """
-    if max_words >= 2**TOKEN_BITS:
-        raise ValueError(f"the vocabulary must have fewer than {2**TOKEN_BITS} words")
-    limit_batches(docs.sparkSession)
-    known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
-    sample = bounded_sample(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), max_documents, "doc_id")
-    labelled = docs.select("doc_id", "text").join(F.broadcast(checkpoint(sample)), "doc_id")
-    calibrates = F.xxhash64("doc_id") % CALIBRATION_ONE_IN == 0
-    training = labelled.where(~calibrates)
-
-    vocabulary = _telling_words(training, max_words)
-    counted = _class_counts(training, lambda words: _trigrams(words, vocabulary))
-    frequent = counted.orderBy((F.col("ordinary") + F.col("toxic")).desc(), "gram").limit(max_trigrams)
-    pair = KneserNeyPair.estimate(vocabulary, frequent.toArrow().to_pandas().set_index("gram"))
-
-    held_out = labelled.where(calibrates).select(_log_ratio(docs, pair).alias("ratio"), "toxic")
-    points = held_out.groupBy("ratio", "toxic").count().toArrow().to_pandas().dropna()
-    return ToxicityModel(pair, *_calibrate(*(points[name].to_numpy(float) for name in ("ratio", "toxic", "count"))))
+    spark = docs.sparkSession
+    limit_batches(spark)
+    with scratch_tables(spark) as save:
+        given = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
+        known = save(given.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+        sample = F.broadcast(sample_per_label(known, "toxic", max_per_class, "doc_id"))
+        labelled = save(docs.select("doc_id", "text").join(sample, "doc_id").select("text", "toxic").distinct())
+        calibrates = F.crc32("text") % CALIBRATION_ONE_IN == 0
+        entries = checkpoint(_estimate(labelled.where(~calibrates), save))
+
+        # A sampled text stands for all labels of its class.
+        weights = {toxic: max(count / max_per_class, 1) for toxic, count in known.groupBy("toxic").count().collect()}
+        held_out = _with_log_ratios(labelled.where(calibrates), entries).select("log_ratio", "toxic")
+        ratios, toxic = held_out.toArrow().drop_null().to_pandas().to_numpy(float).T
+    return ToxicityModel(entries, *_calibrate(ratios, toxic, np.array([weights[label] for label in toxic])))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the ``log_ratio`` per word of each whole ``text``, and its ``toxicity`` from 0 to 1.
 
     A text that is null or has no words has a null ratio and a toxicity of 0. Each row is scored on
-    its own, repeated ones too. Input columns are kept, but for those named like a result.
+    its own, very long and repeated ones too. Input columns are kept, but for those named like a result.
     """
     limit_batches(docs.sparkSession)
-    ratio = F.struct(_log_ratio(docs, model.pair).alias("log_ratio"))
-    rows = packed(docs, text=F.col("text")).select("row", fields(ratio))
+    rows = _with_log_ratios(packed(docs, text=F.col("text")), model.entries)
     probability = 1 / (1 + F.exp(-(model.slope * F.col("log_ratio") + model.intercept)))
     return unpacked(rows.withColumn("toxicity", F.coalesce(probability, F.lit(0.0))), "log_ratio", "toxicity")
 
 
-def _log_ratio(docs: DataFrame, pair: KneserNeyPair) -> Column:
-    tables = docs.sparkSession.sparkContext.broadcast(vars(pair))
-    return per_text(lambda texts: KneserNeyPair(**tables.value).log_ratios(texts), "double")("text")
-
-
-def _telling_words(training: DataFrame, max_words: int) -> pd.Index:
-    """The words and stems that follow far more different words in one class than in the other.
-
-    Each distinct word pair has one vote, split between the classes by its counts, so that copies of
-    a document and a word repeated many times prove nothing.
-    """
-    pairs = _class_counts(training, lambda words: scramble(_earlier(words, words.values, 1)) * WORD_IDS | words.values)
-    votes = pairs.selectExpr(f"gram & {WORD_IDS - 1} AS word", "toxic / (toxic + ordinary) AS share")
-    words = checkpoint(votes.groupBy("word").agg(F.expr("sum(share) AS toxic"), F.expr("sum(1 - share) AS ordinary")))
-    toxic, ordinary = words.agg(F.sum("toxic"), F.sum("ordinary")).first()
-    if not toxic or not ordinary:
-        return pd.Index([], dtype=np.int64)
-
-    def surprise(name: str, total: float) -> Column:
-        expected = (F.col("toxic") + F.col("ordinary")) * total / (toxic + ordinary)
-        return F.coalesce(2 * F.col(name) * F.log(F.col(name) / expected), F.lit(0.0))
+def _estimate(training: DataFrame, save: Save) -> DataFrame:
+    """The model's entries. Every step sums before it shuffles, so a frequent word costs a row per task."""
+    counts = {3: save(_trigram_counts(training))}
+    for order in (2, 1):
+        followed = counts[order + 1].groupBy(*WORDS[-order:])
+        counts[order] = save(followed.agg(F.count("*").alias("n"), F.expr("sum(toxic / n) AS toxic")))
+    overall = counts[1].agg(F.expr("coalesce((sum(toxic) + 0.5D) / (sum(n) + 1), 0.5D)")).first()[0]
 
-    rates = (F.col("toxic") / toxic, F.col("ordinary") / ordinary)
-    with_stems = words.withColumn("word", F.expr(f"explode(array(word, word - word % {FORMS}))"))
-    pooled = with_stems.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-    tested = pooled.withColumn("g", surprise("toxic", toxic) + surprise("ordinary", ordinary))
-    telling = tested.where((F.col("g") >= MIN_G) & (F.greatest(*rates) >= MIN_ODDS * F.least(*rates)))
-    return pd.Index(np.sort(telling.orderBy(F.desc("g"), "word").limit(max_words).toArrow()["word"].to_numpy()))
+    shares, entries = {}, []
+    for order in (1, 2, 3):
+        repeated = counts[order].where("n > 1").withColumn("backoff", F.lit(overall))
+        for shorter, known in shares.items():
+            joined = equi_join(repeated, known.select(*WORDS[-shorter:], "share"), WORDS[-shorter:], "left")
+            repeated = joined.withColumn("backoff", F.coalesce("share", "backoff")).drop("share")
+        shares[order] = save(repeated.withColumn("share", _toxic_share(F.col("n"), F.col("toxic"), F.col("backoff"))))
+        lifts = {"ordinary": (1 - F.col("share")) / (1 - overall), "toxic": F.col("share") / overall}
+        own = shares[order].withColumns({name: (F.col("n") - 1) * lift for name, lift in lifts.items()})
+        entries += [own.select(*WORDS[-order:], *lifts), _contexts(own, counts[order], WORDS[-order:-1])]
 
+    @F.arrow_udf("long")
+    def key(first: pa.Array, second: pa.Array, third: pa.Array) -> pa.Array:
+        return pa.array(_key(first.to_numpy(), second.to_numpy(), third.to_numpy()))
 
-def _class_counts(labelled: DataFrame, grams_of: Callable[[Ragged], np.ndarray]) -> DataFrame:
-    """How often each ``gram`` occurs in ``ordinary`` and in ``toxic`` text. Tasks count before the shuffle."""
+    listed = union_all(*entries).fillna(ANY, WORDS).fillna(1, "types")
+    return listed.select(key(*WORDS).alias("key"), "ordinary", "toxic", "types")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch["text"], BATCH_BYTES):
-                words = _word_ids(batch["text"][piece])
-                places, grams = pd.factorize(grams_of(words))
-                is_toxic = np.repeat(batch["toxic"][piece].to_numpy(zero_copy_only=False), words.sizes)
-                ordinary, toxic = np.bincount(2 * places + is_toxic, minlength=2 * len(grams)).reshape(-1, 2).T
-                yield pa.record_batch({"gram": grams, "ordinary": ordinary, "toxic": toxic})
 
-    partial = labelled.select("text", "toxic").mapInArrow(count, "gram long, ordinary long, toxic long")
-    return partial.groupBy("gram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+def _contexts(own: DataFrame, counts: DataFrame, context: tuple[str, ...]) -> DataFrame:
+    """The sums of the own counts after each context that has any, and the ``types`` of all words after it."""
+    sums = own.groupBy(*context).agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+    if not context:
+        return sums.dropna().withColumn("types", F.lit(counts.count()))
+    following = join_narrow(counts.select(*context), checkpoint(sums), context)
+    return following.groupBy(*sums.columns).agg(F.count("*").alias("types"))
 
 
-def _word_ids(texts: pa.Array) -> Ragged:
-    words, stems = hash_words(texts, ALPHANUMERIC), hash_words(texts, ALPHANUMERIC, STEM_BYTES)
-    return Ragged(stems.values * FORMS % WORD_IDS + 1 + words.values % (FORMS - 1), words.bounds)
+def _toxic_share(n: Column, toxic: Column, backoff: Column) -> Column:
+    """The expected toxic share of an n-gram with ``toxic`` of ``n`` counts, whose shorter form has ``backoff``.
 
+    Either it is like that form or it is marked; Schwarz's criterion gives the odds. It is never taken
+    for less toxic, since harmless phrases do not make up for an insult.
+    """
 
-def _earlier(words: Ragged, tokens: np.ndarray, distance: int) -> np.ndarray:
-    """The token some places before each one; 0 before the start of its text."""
-    earlier = np.roll(tokens, distance)
-    for place in range(distance):
-        earlier[words.bounds[:-1][words.sizes > place] + place] = 0
-    return earlier
+    def surprise(count: Column, share: Column) -> Column:
+        return F.when(count > 0, count * F.log(count / (n * share))).otherwise(0.0)
 
+    log_odds = surprise(toxic, backoff) + surprise(n - toxic, 1 - backoff) - F.log1p(n) / 2 + math.log(MARKED_ODDS)
+    if_marked = F.greatest((toxic + BACKOFF_WEIGHT * backoff) / (n + BACKOFF_WEIGHT), backoff)
+    return F.least(backoff + (if_marked - backoff) / (1 + F.exp(-log_odds)), F.lit(1 - 1e-9))
 
-def _trigrams(words: Ragged, vocabulary: pd.Index) -> np.ndarray:
-    own, stem = (vocabulary.get_indexer(ids) for ids in (words.values, words.values - words.values % FORMS))
-    tokens = np.where(own >= 0, own, stem) + 1
-    return sum(_earlier(words, tokens, distance) << distance * TOKEN_BITS for distance in range(ORDER))
 
+def _trigram_counts(labelled: DataFrame) -> DataFrame:
+    """In how many texts ``n`` each trigram occurs, and in how many ``toxic`` ones."""
 
-def _last_tokens(grams: np.ndarray, count: int) -> np.ndarray:
-    return grams & 2 ** (count * TOKEN_BITS) - 1
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch["text"]):
+                words = hash_words(batch["text"][piece], ALPHANUMERIC)
+                trigrams = pa.table([words.rows, *_trigrams(words)], ["text", *WORDS])
+                distinct = trigrams.group_by(trigrams.column_names, use_threads=False).aggregate([])
+                labels = batch["toxic"][piece].take(distinct["text"])
+                yield from distinct.select(WORDS).append_column("toxic", labels).to_batches()
+
+    found = labelled.mapInArrow(count, "first long, second long, third long, toxic boolean")
+    return found.groupBy(*WORDS).agg(F.count("*").alias("n"), F.count_if("toxic").cast("double").alias("toxic"))
+
+
+def _with_log_ratios(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add the ``log_ratio`` of each ``text``. A model too large to broadcast brings each text its own entries."""
+    if entries.count() <= BROADCAST_ENTRIES:
+        table = rows.sparkSession.sparkContext.broadcast(_indexed(entries.toArrow()))
+        ratio = per_text(lambda texts: _log_ratios(texts, table.value), "double")("text")
+        return rows.select("*", fields(F.struct(ratio.alias("log_ratio"))))
+
+    def needed_keys(texts: pa.Array) -> pa.Array:
+        words = hash_words(texts, ALPHANUMERIC)
+        keys = np.column_stack([key for pair in _context_and_gram_keys(words) for key in pair])
+        return Ragged(keys.ravel(), words.bounds * keys.shape[1]).to_arrow()
+
+    @F.arrow_udf("double")
+    def ratio_by(texts: pa.Array, brought: pa.Array) -> pa.Array:
+        return _log_ratios(texts, _indexed(pa.Table.from_struct_array(brought.flatten())))
+
+    numbered = checkpoint(rows.withColumn("place", F.monotonically_increasing_id()))
+    keys = F.array_distinct(per_text(needed_keys, "array<long>")("text"))
+    found = equi_join(numbered.select("place", F.explode(keys).alias("key")), entries, ["key"])
+    brought = found.groupBy("place").agg(F.collect_list(F.struct(*entries.columns)).alias("entries"))
+    return numbered.join(brought, "place", "left").select(*rows.columns, ratio_by("text", "entries").alias("log_ratio"))
+
+
+def _indexed(entries: pa.Table) -> tuple[pd.Index, np.ndarray]:
+    """The entries' keys and their numbers, with a last row for all keys that are not listed."""
+    keys, firsts = np.unique(entries["key"], return_index=True)
+    numbers = np.column_stack([entries[name].to_numpy()[firsts] for name in ("ordinary", "toxic", "types")])
+    return pd.Index(keys), np.vstack((numbers, [0, 0, 1]))
+
+
+def _log_ratios(texts: pa.Array, table: tuple[pd.Index, np.ndarray]) -> pa.Array:
+    """The toxic minus the ordinary log-likelihood per word of each text; null without words."""
+    (keys, numbers), words, probabilities = table, hash_words(texts, ALPHANUMERIC), UNSEEN
+    for pair in _context_and_gram_keys(words):
+        context, gram = (numbers.take(keys.get_indexer(wanted), axis=0) for wanted in pair)
+        probabilities = (gram[:, :2] + context[:, 2:] * probabilities) / (context[:, :2] + context[:, 2:])
+    sums = words.reduce(np.add, np.log(probabilities[:, 1] / probabilities[:, 0]))
+    # Rounding keeps texts with the same evidence per word from being ranked by their length.
+    return pa.array(np.round(sums / np.maximum(words.sizes, 1), 9), mask=words.sizes == 0)
+
+
+def _context_and_gram_keys(words: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each order from 1 up, the key of every word's context and of the n-gram that it ends."""
+    first, second, third = _trigrams(words)
+    unused = np.full_like(third, ANY)
+    for context in ((unused, unused), (unused, second), (first, second)):
+        before = _key(*context, 0)
+        yield before + ANY, before + third
+
+
+def _key(first: np.ndarray, second: np.ndarray, third: np.ndarray | int) -> np.ndarray:
+    return scramble(scramble(first) + second) + third
+
+
+def _trigrams(words: Ragged) -> list[np.ndarray]:
+    """For every word, the two before it and itself."""
+    columns = [words.values]
+    for _ in WORDS[1:]:
+        columns.insert(0, np.roll(columns[0], 1))
+        columns[0][words.bounds[:-1][words.sizes > 0]] = START
+    return columns
 
 
 def _calibrate(ratios: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
