@@ -117,10 +117,10 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page: by the rules, or else by trees that learn from hosts with abusive names."""
+def url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame) -> DataFrame:
+    """Allow or block each page: by the rules, or else by trees that learn from labelled URLs."""
     pages = read(spark, data_dir, "pages").select("page_id", "url")
-    return urls.judge_urls(pages, urls.fit_url_model(urls.label_by_host_words(pages)), URL_RULES).drop("url")
+    return urls.judge_urls(pages, urls.fit_url_model(labelled), URL_RULES).drop("url")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,10 @@ SUFFIX_DEPTHS = (1, 2, 3)
 # A suffix's rate counts this many URLs at the overall rate besides its own.
 PRIOR_URLS = 2
 
+# A word of host names is suspect if this many hosts have it, and this share of them is blocked.
+SUSPECT_HOSTS = 2
+SUSPECT_SHARE = 0.9
+
 # Words in host names that mark gambling, adult, pharmacy, spam and tracking sites.
 ABUSE_WORDS = (
     "ads", "adult", "bet", "bets", "betting", "casino", "escort", "malware", "payday", "phishing", "pills",
@@ -41,43 +45,62 @@ class Rule(NamedTuple):
 
 
 @dataclass(frozen=True)
-class UrlModel:
-    """Block rates per host suffix, their overall rate, and the trees as SQL for the log-odds of blocking."""
+class HostStatistics:
+    """Block rates per host suffix, the overall rate, and the hashes of the suspect words of host names."""
 
     suffix_rates: DataFrame
     overall_rate: float
+    suspect_words: Sequence[int]
+
+
+@dataclass(frozen=True)
+class UrlModel:
+    """What is known of hosts, the fitted ``trees`` if there are any, and SQL for their log-odds of blocking."""
+
+    hosts: HostStatistics
+    trees: GBTClassificationModel | None
     log_odds: str
 
 
 def label_by_host_words(pages: DataFrame, words: Sequence[str] = ABUSE_WORDS) -> DataFrame:
     """Weak labels where no reviewed ones exist: ``blocked`` if the host has one of the words."""
-    host_words = F.split(host_of(F.col("url")), "[^a-z]+")
+    host_words = _words_of(host_of(F.col("url")))
     return pages.select("url", F.arrays_overlap(host_words, F.lit(list(words))).alias("blocked"))
 
 
 def fit_url_model(labelled: DataFrame, max_urls: int = 100_000, trees: int = 15, depth: int = 3) -> UrlModel:
     """Learn from at most ``max_urls`` rows of ``url`` and ``blocked``; rows with a null are ignored.
 
-    Half of the sample gives the suffix rates and the other half fits the trees, so that they do not
-    trust a rate made from a URL's own label. The rates have at most three rows per sampled URL.
-    Without examples of both kinds, every URL gets the overall rate, which is 0.25 with no labels.
+    One part of the sample gives the host statistics and the other fits the trees, so that they do not
+    trust a rate made from a URL's own label. A third of the hosts is kept out of the first part
+    altogether, which teaches the trees to judge unknown hosts too. The statistics are broadcast, and
+    are bounded by the sample's suffixes and words. Without examples of both kinds, as for an empty
+    table, every URL gets the overall rate, which is 0.25 with no labels.
     """
     known = labelled.select("url", F.col("blocked").cast("double").alias("label")).dropna()
     sample = checkpoint(bounded_sample(known, max_urls, "url").repartition(max_urls // 25_000 + 1))
     count, blocked = sample.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
     overall = (blocked + 0.25) / (count + 1)
-    gives_rates = F.xxhash64("url") % 2 == 0
-    rates = checkpoint(_suffix_rates(sample.where(gives_rates), overall).coalesce(1))
-    examples, names = _with_features(sample.where(~gives_rates), rates, overall)
+    gives_statistics = (F.xxhash64("url") % 4 != 0) & (F.xxhash64(host_of(F.col("url"))) % 3 != 0)
+    rates = checkpoint(_suffix_rates(sample.where(gives_statistics), overall).coalesce(1))
+    hosts = HostStatistics(rates, overall, _suspect_words(sample.where(gives_statistics)))
+    examples, names = with_features(sample.where(~gives_statistics), hosts)
     examples = checkpoint(VectorAssembler(inputCols=names, outputCol="features").transform(examples))
     if examples.select("label").distinct().count() < 2:
-        return UrlModel(rates, overall, f"{math.log(overall / (1 - overall))}D")
+        return UrlModel(hosts, None, f"{math.log(overall / (1 - overall))}D")
     fitted = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=3, seed=0).fit(examples)
     terms = (
         f"{weight}D * {_as_case(iter(tree.toDebugString.splitlines()[1:]), names)}"
         for weight, tree in zip(fitted.treeWeights, fitted.trees)
     )
-    return UrlModel(rates, overall, f"2 * ({' + '.join(terms)})")
+    return UrlModel(hosts, fitted, f"2 * ({' + '.join(terms)})")
+
+
+def held_out_verdicts(labelled: DataFrame, one_in: int = 5) -> DataFrame:
+    """The ``count`` of URLs per label ``blocked`` and ``verdict``, on hosts that the model was fitted without."""
+    held_out = F.crc32(host_of(F.col("url"))) % one_in == 0
+    judged = judge_urls(labelled.where(held_out), fit_url_model(labelled.where(~held_out)))
+    return judged.groupBy("blocked", "verdict").count()
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), threshold: float = 0.5) -> DataFrame:
@@ -91,7 +114,7 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), th
     like a result.
     """
     urls = packed(pages, url=F.coalesce("url", F.lit("")))
-    rows, _ = _with_features(urls, model.suffix_rates, model.overall_rate)
+    rows, _ = with_features(urls, model.hosts)
     fitting = [
         F.when(
             F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
@@ -119,6 +142,28 @@ def entropy(text: Column) -> Column:
     return F.log2(length) - F.aggregate(F.sort_array(F.split(text, "")), nothing, step)["total"] / length
 
 
+def with_features(urls: DataFrame, hosts: HostStatistics) -> tuple[DataFrame, list[str]]:
+    """The rows with ``host``, ``path`` and all features of their ``url``, and the features' names.
+
+    A suffix that was never seen takes the rate of the next shorter one.
+    """
+    rows = urls.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
+    features = _lexical_features(F.col("url"), F.col("host"), F.col("path"))
+    suspect = F.filter(_words_of(F.col("host")), lambda word: F.xxhash64(word).isin(*hosts.suspect_words))
+    features["suspect_words"] = F.size(suspect)
+    shorter = F.lit(hosts.overall_rate)
+    for depth in SUFFIX_DEPTHS:
+        name = f"suffix_rate_{depth}"
+        rows = rows.withColumn("suffix", F.xxhash64(host_suffix(F.col("host"), depth)))
+        rows = rows.join(F.broadcast(hosts.suffix_rates.withColumnRenamed("rate", name)), "suffix", "left")
+        features[name] = shorter = F.coalesce(name, shorter)
+    return rows.withColumns({name: value.cast("double") for name, value in features.items()}), list(features)
+
+
+def _words_of(host: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(host, F.lit("[a-z]{3,}"), 0))
+
+
 def _lexical_features(url: Column, host: Column, path: Column) -> dict[str, Column]:
     def count(text: Column, characters: str) -> Column:
         return F.length(text) - F.length(F.translate(text, characters, ""))
@@ -151,20 +196,12 @@ def _suffix_rates(sample: DataFrame, overall: float) -> DataFrame:
     return listed.groupBy("suffix").agg(rate.alias("rate"))
 
 
-def _with_features(urls: DataFrame, rates: DataFrame, overall: float) -> tuple[DataFrame, list[str]]:
-    """The rows with ``host``, ``path`` and all features, and the features' names.
-
-    A suffix that was never seen takes the rate of the next shorter one.
-    """
-    rows = urls.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
-    features = _lexical_features(F.col("url"), F.col("host"), F.col("path"))
-    shorter = F.lit(overall)
-    for depth in SUFFIX_DEPTHS:
-        name = f"suffix_rate_{depth}"
-        rows = rows.withColumn("suffix", F.xxhash64(host_suffix(F.col("host"), depth)))
-        rows = rows.join(F.broadcast(rates.withColumnRenamed("rate", name)), "suffix", "left")
-        features[name] = shorter = F.coalesce(name, shorter)
-    return rows.withColumns({name: value.cast("double") for name, value in features.items()}), list(features)
+def _suspect_words(sample: DataFrame) -> list[int]:
+    """Each host has one vote, so a single large site cannot make its words suspect."""
+    hosts = sample.groupBy(host_of(F.col("url")).alias("host")).agg(F.avg("label").alias("label"))
+    words = hosts.select(F.explode(_words_of(F.col("host"))).alias("word"), "label").groupBy("word")
+    judged = words.agg(((F.count("*") >= SUSPECT_HOSTS) & (F.avg("label") >= SUSPECT_SHARE)).alias("is_suspect"))
+    return judged.where("is_suspect").agg(F.sort_array(F.collect_list(F.xxhash64("word")))).first()[0]
 
 
 def _as_case(lines: Iterator[str], names: Sequence[str]) -> str:

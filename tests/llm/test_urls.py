@@ -2,13 +2,17 @@
 
 import math
 import random
+import re
 from collections import Counter
+from urllib.parse import urlsplit
 
 import pytest
+import xxhash
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from supplyplan.llm.queries import URL_RULES
-from supplyplan.llm.urls import entropy, fit_url_model, judge_urls, label_by_host_words
+from supplyplan.llm.queries import URL_RULES, read, url_verdicts
+from supplyplan.llm.urls import Rule, entropy, fit_url_model, held_out_verdicts, judge_urls, label_by_host_words
 from tests.llm.corpus import keeps_extras, prose, with_clashes
 
 LABELLED = "url string, blocked boolean"
@@ -39,6 +43,61 @@ def test_the_trees_tell_unseen_urls_apart(spark):
     assert all(0 < row.block_score < 1 for row in rows)
 
 
+def named_hosts(count):
+    """Hosts that differ only in their words: hyphens, lengths and suffixes are alike in both classes."""
+    rng = random.Random(3)
+    for word in rng.choices(["casino", "pills", "bakery", "bonn"], k=count):
+        host = rng.choice(["{}-{}.net", "{}.{}.de", "www.{}-{}.de"]).format(prose(rng, 1), word)
+        yield f"https://{host}/{prose(rng, 1)}", word in ("casino", "pills")
+
+
+def test_hosts_that_were_held_out_whole_are_judged_by_their_words_and_not_their_hyphens(spark):
+    labelled = spark.createDataFrame(named_hosts(600), LABELLED).coalesce(1)
+    assert {row[:2] for row in held_out_verdicts(labelled).collect()} == {(True, "block"), (False, "allow")}
+
+
+def test_the_query_equals_plain_rules_and_the_fitted_trees_on_plain_features(spark, sample_data, monkeypatch):
+    pages = read(spark, sample_data / "sf0.01", "pages")
+    labelled = spark.createDataFrame([*labelled_urls(4, 300), *named_hosts(300)], LABELLED).coalesce(1)
+    model = fit_url_model(labelled.union(label_by_host_words(pages)), trees=6)
+    monkeypatch.setattr("supplyplan.llm.urls.fit_url_model", lambda _: model)
+    rates, urls = dict(model.hosts.suffix_rates.collect()), dict(pages.select("page_id", "url").collect())
+
+    def hashed(text: str) -> int:
+        return int.from_bytes(xxhash.xxh64_digest(text.encode(), seed=42), signed=True)
+
+    def features(url: str, host: str, path: str, query: str) -> list[float]:
+        digits = [sum(map(str.isdigit, text)) / len(text) for text in (url, host)]
+        bits = -sum(n / len(url) * math.log2(n / len(url)) for n in Counter(url).values())
+        extension = re.search(r"\.([^./]*)$|$", path)[1] or ""
+        suspect = sum(hashed(word) in model.hosts.suspect_words for word in set(re.findall("[a-z]{3,}", host)))
+        known = [model.hosts.overall_rate]
+        for depth in (1, 2, 3):
+            known.append(rates.get(hashed(".".join(host.split(".")[-depth:])), known[-1]))
+        return [
+            *(len(url), len(host), len(query), host.count("."), path.count("/"), *digits, host.count("-")),
+            *(url.count("%") + url.count("@"), bits, len(re.findall("[^&;]+", query)), len(host.split(".")[-1])),
+            *(len(extension), suspect, *known[1:]),
+        ]
+
+    judged = url_verdicts(spark, sample_data / "sf0.01", labelled).collect()
+    assert len(judged) == len(urls)
+    for row in judged:
+        _, host, path, query, _ = urlsplit(urls[row.page_id])
+        fitting = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        rule = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
+        score = model.trees.predictProbability(Vectors.dense(features(urls[row.page_id], host, path, query)))[1]
+        verdict = rule.verdict if rule else "block" if score >= 0.5 else "allow"
+        assert row[1:] == (host, path, rule and rule.host + rule.path, verdict, pytest.approx(score))
+
+
+def test_of_equally_long_rules_the_first_decides_and_no_labels_allow_the_rest(spark):
+    pages = spark.createDataFrame([("http://a.org/xy", None), ("http://a.net/", None)], LABELLED).coalesce(1)
+    rules, model = [Rule("block", "a.org"), Rule("allow", "org", "/xy")], fit_url_model(pages.limit(0))
+    for listed in (rules, rules[::-1]):
+        assert [row.verdict for row in judge_urls(pages, model, listed).collect()] == [listed[0].verdict, "allow"]
+
+
 def test_the_longest_fitting_rule_decides(spark, untrained):
     expected = {
         "https://WWW.Example.org/es/1?q=/x#y": ("www.example.org", "/es/1", "example.org/es/", "block"),
