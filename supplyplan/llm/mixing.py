@@ -54,14 +54,13 @@ def mix_sources(
     that share an id, null included, are drawn together. The result depends on the seed and not on
     partitioning. Input columns are kept, but for those named like a result.
     """
-    rows = packed(
-        docs,
-        source=F.col("source"),
-        size=F.greatest(F.col("size").cast("long"), F.lit(0)),
-        draw=F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(DRAW_BASE**DRAW_DIGITS)),
-    )
+    return apply_mix(docs, plan_mix(docs, weights, budget, max_epochs, seed), seed, whole_documents)
+
+
+def plan_mix(docs: DataFrame, weights: DataFrame, budget: float, max_epochs: float, seed: int = 0) -> DataFrame:
+    """The first half of ``mix_sources``: a stored row per source with its target, whole passes and cut-off."""
     with scratch_tables(docs.sparkSession) as save:
-        draws = save(rows.drop("row"))
+        draws = save(_with_draws(docs, seed).drop("row"))
         listed = draws.unionByName(weights.select("source", "weight"), allowMissingColumns=True)
         totals = (F.expr("coalesce(sum(size), 0) AS source_size"), F.expr("greatest(sum(weight), 0D) AS weight"))
         targets = fill_targets(save(listed.groupBy("source").agg(*totals)), budget, max_epochs)
@@ -73,10 +72,14 @@ def mix_sources(
             "bigint(round(target)) % greatest(source_size, 1) AS rest",
         )
         cuts = _cut_offs(draws, passes.select("source", "rest"))
-        plan = measured(equi_join(passes, cuts, ["source"], "left", match_nulls=True))
+        return measured(equi_join(passes, cuts, ["source"], "left", match_nulls=True))
+
+
+def apply_mix(docs: DataFrame, plan: DataFrame, seed: int = 0, whole_documents: bool = True) -> DataFrame:
+    """The second half of ``mix_sources``. How often a whole document is taken does not depend on its ``size``."""
     last_share = "round(share)" if whole_documents else "share"
     extra = f"CASE WHEN draw < cut THEN size WHEN draw = cut THEN bigint(round(size * {last_share})) ELSE 0 END"
-    planned = equi_join(rows, plan, ["source"], match_nulls=True)
+    planned = equi_join(_with_draws(docs, seed), plan, ["source"], match_nulls=True)
     return unpacked(planned.withColumn("taken", F.expr(f"passes * size + {extra}")), "source_size", "target", "taken")
 
 
@@ -114,6 +117,15 @@ def repeat_documents(mix: DataFrame) -> DataFrame:
     return unpacked(repeated.withColumn("row", F.col("row").withField("text", text)), "epoch")
 
 
+def _with_draws(docs: DataFrame, seed: int) -> DataFrame:
+    return packed(
+        docs,
+        source=F.col("source"),
+        size=F.greatest(F.col("size").cast("long"), F.lit(0)),
+        draw=F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(DRAW_BASE**DRAW_DIGITS)),
+    )
+
+
 def _cut_offs(draws: DataFrame, rests: DataFrame) -> DataFrame:
     """Per source, the draw ``cut`` at which ``rest`` words are reached, and the ``share`` needed of it.
 
