@@ -1,12 +1,14 @@
 """From raw documents to a training mix, in five stages that each work on all that the last one kept.
 
 A stage takes the session, the documents and the data folder. It needs the columns in ``COLUMNS``
-and ignores any others. Nulls, repeated rows and empty tables are allowed throughout.
+and ignores any others. Nulls, repeated rows and empty tables are allowed throughout, and texts of any
+length are judged whole.
 
 Run it as ``spark-submit corpus_pipeline.py <data folder> <output folder>``.
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,33 +18,48 @@ from supplyplan.llm.decontamination import find_contamination
 from supplyplan.llm.frames import join_narrow, row_key
 from supplyplan.llm.near_duplicates import group_near_duplicates
 from supplyplan.llm.queries import MIX_BUDGET, MIX_EPOCHS, SOURCE_WEIGHTS, read
+from supplyplan.llm.set_links import Similarity
 from supplyplan.operators.joins import union_all
 from supplyplan.session import build_session, fit_shuffles
 from supplyplan.storage import checkpoint, output_folder
 
+log = logging.getLogger(__name__)
+
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+NEAR_COPIES = Similarity(percent=80, width=5)
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are in a known language, and set ``lang`` to it.
 
-    The languages are those that ``lang`` names anywhere; a document's source gives its prior. A text
-    goes if it is null, has no letters or fits no language. So without any label, nothing stays.
+    The languages are all that ``lang`` names anywhere, however rarely; a document's source gives its
+    prior. A text goes if it is null, has no letters or fits no language. Without any labelled text
+    nothing can be judged, so all documents stay, as ``und``.
+
+    Each text is scored once, and only the verdicts that change something are joined back to the texts.
     """
     docs = docs.select(*COLUMNS)
     model = language.fit_language_model(docs)
-    evidence = docs.withColumns({"host": F.col("source"), "declared": F.lit("")})
-    fused = language.fuse_evidence(language.with_text_likelihoods(evidence, model), model)
-    return fused.where("accepted").withColumn("lang", F.col("language")).select(*COLUMNS)
+    if model.languages == (language.UNDETERMINED,):
+        log.warning("no text has a language label, so all documents stay as %s", language.UNDETERMINED)
+        return docs.withColumn("lang", F.lit(language.UNDETERMINED))
+    keyed = docs.withColumn("key", F.struct(row_key().alias("document"), F.xxhash64("source").alias("source")))
+    scored = language.with_text_likelihoods(keyed.selectExpr("key", "text", "lang", "source AS host"), model)
+    fused = language.fuse_evidence(checkpoint(scored.drop("text")).withColumn("declared", F.lit("")), model)
+    changes = fused.where("NOT accepted OR NOT language <=> lang").select("key", "language", "accepted").distinct()
+    kept = join_narrow(keyed, checkpoint(changes), ["key"], "left").where("accepted IS NOT FALSE")
+    return kept.withColumn("lang", F.coalesce("language", "lang")).select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest id, null last.
 
-    Texts without words belong to no group. Of rows equal in id and text, the smallest stays.
+    Near copies share 80% or more of all their five-word shingles. Texts without words belong to no
+    group. Of rows equal in id and text, the smallest stays.
     """
     keyed = docs.select(*COLUMNS, row_key().alias("row_key"))
-    fates = group_near_duplicates(keyed).groupBy("row_key", "kept").count()
+    fates = group_near_duplicates(keyed, NEAR_COPIES).groupBy("row_key", "kept").count()
     listed = checkpoint(fates.where("NOT kept OR count > 1"))
     single = join_narrow(keyed, listed, ["row_key"], "left_anti").select(*COLUMNS)
     if listed.where("kept").isEmpty():
@@ -76,8 +93,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null is a source of its own. A text without words adds nothing and is left out.
     """
     sized = docs.select(*COLUMNS, mixing.word_count(F.col("text")).alias("size"))
-    mix = mixing.mix_sources(sized, mixing.cyclic_weights(docs, SOURCE_WEIGHTS), MIX_BUDGET, MIX_EPOCHS)
-    return mixing.repeat_documents(mix).select(*COLUMNS, "epoch")
+    plan = mixing.plan_mix(sized, mixing.cyclic_weights(docs, SOURCE_WEIGHTS), MIX_BUDGET, MIX_EPOCHS)
+    # Repeating whole documents needs no second count, only whether they have any word.
+    units = sized.withColumn("size", F.col("text").rlike(mixing.WORD).cast("int"))
+    return mixing.repeat_documents(mixing.apply_mix(units, plan)).select(*COLUMNS, "epoch")
 
 
 STAGES = [
