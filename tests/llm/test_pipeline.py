@@ -1,6 +1,7 @@
 """The corpus pipeline on sample documents with planted cases."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -59,9 +60,33 @@ def test_the_mix_repeats_whole_documents_at_most_twice(stages):
     assert {row.epoch for row in stages["mixing"]} == {0, 1}
 
 
-def test_all_stages_but_the_last_return_documents_also_from_none(spark, sample_data):
-    folder = sample_data / "sf0.001"
-    nothing = read(spark, folder, "documents").limit(0)
-    for name, stage in corpus_pipeline.STAGES:
-        result = stage(spark, with_clashes(nothing, "row_key", "size"), folder)
-        assert result.drop("epoch" if name == "mixing" else "").dtypes == nothing.dtypes and result.isEmpty()
+def test_the_mix_meets_every_sources_target_within_half_a_document(spark):
+    sources = {"a": 20, "b": 50, "c": 30}
+    rows = [(i, "one two three four", "aa", source, 18) for i, source in enumerate(Counter(sources).elements())]
+    docs = spark.createDataFrame([*rows, (100, " ", "aa", "a", 1), (101, None, "aa", "a", 0)], DOCUMENTS).coalesce(2)
+    taken = Counter(row.source for row in corpus_pipeline.mix_sources(spark, docs, "").collect())
+    assert taken == {"a": 40, "b": 50, "c": 60}
+
+
+def test_five_documents_of_a_rare_language_survive_among_300_000(spark):
+    text = "IF(id < 5, 'это совсем короткий текст на русском языке', 'this is a very short text') AS text"
+    columns = ("id AS doc_id", text, "IF(id < 5, 'ru', 'en') AS lang", "'web' AS source", "0L AS n_chars")
+    kept = corpus_pipeline.identify_language(spark, spark.range(0, 300_000, 1, 3).selectExpr(*columns), "")
+    assert dict(kept.groupBy("lang").count().collect()) == {"ru": 5, "en": 299_995}
+
+
+def test_a_corpus_without_language_labels_is_kept(spark, caplog):
+    docs = spark.createDataFrame([(1, "some text", None, "web", 9), (2, None, None, None, None)], DOCUMENTS)
+    kept = corpus_pipeline.identify_language(spark, docs.coalesce(1), "").collect()
+    assert [(row.doc_id, row.lang) for row in kept] == [(1, "und"), (2, "und")] and "language label" in caplog.text
+
+
+def test_all_stages_but_the_last_return_documents_also_from_none(spark, sample_data, tmp_path):
+    for table in ("documents", "benchmark"):
+        nothing = with_clashes(read(spark, sample_data / "sf0.001", table).limit(0), "row_key", "size")
+        nothing.write.parquet(f"{tmp_path}/{table}.parquet")
+    corpus_pipeline.run(spark, str(tmp_path), str(tmp_path))
+    columns = read(spark, sample_data / "sf0.001", "documents").dtypes
+    for name, _ in corpus_pipeline.STAGES:
+        result = spark.read.parquet(f"{tmp_path}/{name}")
+        assert result.drop("epoch" if name == "mixing" else "").dtypes == columns and result.isEmpty()
