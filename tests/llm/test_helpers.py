@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from supplyplan.llm import spans
-from supplyplan.llm.frames import BATCH_BYTES, BATCH_SETTING, bounded_sample, limit_batches
+from supplyplan.llm.frames import BATCH_BYTES, BATCH_SETTING, bounded_sample, limit_batches, sample_per_label
 from supplyplan.llm.words import ALPHANUMERIC, NON_SPACE, hash_words, pieces
 from tests.llm.corpus import plain_words, spaced_words
 
@@ -49,6 +49,11 @@ def test_a_sample_is_bounded_and_does_not_depend_on_partitioning(spark):
     assert len(one) == 40 and one == other
 
 
+def test_a_sample_per_label_keeps_a_rare_label_whole(spark):
+    sample = sample_per_label(spark.range(999).selectExpr("id", "id < 5 AS rare"), "rare", 40, "id")
+    assert dict(sample.groupBy("rare").count().collect()) == {True: 5, False: 40}
+
+
 def test_texts_reach_python_in_small_batches_unless_the_session_says_otherwise(spark):
     def batch_bytes(session):
         limit_batches(session)
