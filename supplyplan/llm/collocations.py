@@ -6,13 +6,10 @@ from pyspark.sql import functions as F
 from supplyplan.llm.frames import join_narrow
 from supplyplan.llm.phrases import SHARD_BYTES, count_frequent_phrases
 from supplyplan.operators.joins import equi_join
-from supplyplan.operators.ordering import top_rows
+from supplyplan.operators.ordering import number_rows, top_rows
 
 FULL_SCORE = 1_000_000
 
-# Rankings of parts of a language are merged this many at a time.
-MERGED_RANKINGS = 256
-
 
 def mine_collocations(
     docs: DataFrame,
@@ -63,10 +60,7 @@ def _weakest_cuts(candidates: DataFrame, phrases: DataFrame) -> DataFrame:
 
 
 def _best_per_language(scored: DataFrame, top: int) -> DataFrame:
-    """Rank ever larger parts of a language, so that no task sorts more than the best of a few."""
+    """Each task passes on only its own best, and those are ranked in even slices rather than per language."""
     order = [F.desc("score"), F.desc("a"), "phrase"]
-    parts = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    while parts > 1:
-        dealt = scored.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(parts)))
-        scored, parts = top_rows(dealt, ["lang", "part"], order, top, "rank"), parts // MERGED_RANKINGS
-    return top_rows(scored, ["lang"], order, top, "rank")
+    contenders = top_rows(scored.withColumn("task", F.spark_partition_id()), ["lang", "task"], order, top, "rank")
+    return number_rows(contenders.drop("rank"), ["lang"], order, "rank").where(F.col("rank") <= top)

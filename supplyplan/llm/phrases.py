@@ -7,9 +7,10 @@
 4. The candidates are counted exactly in every shard that may hold them.
 
 A small support and many shards lower the local support to 1, and then the union is huge. So it is
-formed in buckets, on fingerprints of four bytes, and keeps only those whose local counts can still
-add up to the support. Fingerprints that collide can add a candidate but never lose one, and the last
-step counts words, not fingerprints. No set of candidates is collected or broadcast.
+formed in buckets, on short fingerprints that travel as the gaps between them, and keeps only those
+whose local counts can still add up to the support. Fingerprints that collide can add a candidate but
+never lose one, and the last step counts words, not fingerprints. No set of candidates is collected
+or broadcast.
 """
 
 from collections import defaultdict
@@ -19,10 +20,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from supplyplan.llm.frames import join_narrow, limit_batches
+from supplyplan.llm.packing import pack, pack_sorted, unpack, unpack_sorted
 from supplyplan.llm.words import NON_SPACE, Ragged, hash_words, scramble, translated
 from supplyplan.operators.joins import spread
 from supplyplan.storage import checkpoint
@@ -38,9 +41,13 @@ SHARD_BYTES = 8 * 2**20
 # A task holds unfinished shards of several languages, up to the bytes of this many full ones.
 OPEN_SHARDS = 3
 
-SHARD = "lang string, n_words long, vocabulary string, tokens binary"
-REPORT = "lang string, bucket long, shard long, slack long, prints array<int>, counts array<int>"
-REQUEST = "shard long, bucket long, prints array<int>"
+# A bucket has this many fingerprints: about three for each phrase that it gets from shards of prose.
+PRINTS = 2**22
+
+SHARD = "lang string, n_words long, vocabulary binary, tokens binary"
+REPORT = "lang string, bucket long, shard long, slack long, prints binary"
+REQUEST = "shard long, bucket long, prints binary"
+TALLY = "lang string, bucket long, phrases string, counts binary"
 
 
 @dataclass(frozen=True)
@@ -72,13 +79,16 @@ class Shard:
 
     @classmethod
     def of_row(cls, rows: pa.RecordBatch | pa.Table, row: int) -> "Shard":
-        tokens = np.frombuffer(rows["tokens"][row].as_buffer(), np.int32)
-        return cls(pc.split_pattern(rows["vocabulary"][row], " ").values, tokens >> 1, tokens & 1 == 1)
+        listed, planes = (zstandard.decompress(rows[name][row].as_buffer()) for name in ("vocabulary", "tokens"))
+        tokens = np.frombuffer(planes, np.uint8).reshape(4, -1).T.ravel().view(np.int32)
+        return cls(pc.split_pattern(listed, " ").values.view(pa.string()), tokens >> 1, tokens & 1 == 1)
 
     def as_row(self, lang: str) -> pa.RecordBatch:
+        """The tokens compress best with their bytes of equal rank side by side."""
         listed = pc.binary_join(pa.ListArray.from_arrays([0, len(self.vocabulary)], self.vocabulary), " ")
-        tokens = (self.words << 1 | self.opens).tobytes()
-        return pa.record_batch({"lang": [lang], "n_words": [len(self.words)], "vocabulary": listed, "tokens": [tokens]})
+        planes = (self.words << 1 | self.opens).view(np.uint8).reshape(-1, 4).T.tobytes()
+        contents = ([zstandard.compress(content)] for content in (listed[0].as_buffer(), planes))
+        return pa.record_batch([[lang], [len(self.words)], *contents], ["lang", "n_words", "vocabulary", "tokens"])
 
     def phrases(self, max_words: int, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each length from 1 on, where phrases start and their keys: a bucket above a fingerprint."""
@@ -108,12 +118,10 @@ def count_frequent_phrases(
     limit_batches(docs.sparkSession)
     shards = checkpoint(_cut_shards(docs, shard_bytes).withColumn("shard", F.monotonically_increasing_id()))
     languages = checkpoint(shards.groupBy("lang").agg(F.sum("n_words").alias("n"), F.count("*").alias("buckets")))
-    local_support = F.expr(f"({min_count} * n_words + n - 1) div n")
-    reports = _mine_shards(join_narrow(shards, languages, ["lang"]).withColumn("support", local_support), max_words)
-    requests = _unite(reports, min_count)
-    counts = _count_candidates(join_narrow(shards, languages, ["lang"]), requests, max_words)
-    totals = counts.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
-    return PhraseCounts(checkpoint(totals.where(F.col("count") >= min_count)), languages.drop("buckets"))
+    shards = join_narrow(shards, languages, ["lang"])
+    requests = _unite(_mine_shards(shards, min_count, max_words), min_count)
+    totals = _add_up(_count_candidates(shards, requests, max_words), min_count)
+    return PhraseCounts(checkpoint(totals), languages.drop("buckets"))
 
 
 def _cut_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
@@ -143,80 +151,100 @@ def _cut_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
     return docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text").mapInArrow(cut, SHARD)
 
 
-def _mine_shards(shards: DataFrame, max_words: int) -> DataFrame:
-    """Per shard and bucket, the fingerprints that reach the shard's ``support``, with their counts.
+def _mine_shards(shards: DataFrame, min_count: int, max_words: int) -> DataFrame:
+    """Per shard and bucket, the fingerprints that reach the shard's support.
 
-    The ``slack`` is how often an unreported phrase may still occur. A shard that has any reports
-    to every bucket, even nothing; fewer shards than the overall support can have any.
+    The ``slack`` is how often an unreported phrase may still occur, and a fingerprint is listed once
+    for each occurrence beyond that, until it alone proves the overall support. A shard that has any
+    slack reports to every bucket, even nothing; fewer shards than the overall support can have any.
     """
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, about in enumerate(batch.select(["lang", "shard", "support", "buckets"]).to_pylist()):
+            for row, about in enumerate(batch.select(["lang", "shard", "slack", "buckets"]).to_pylist()):
                 found = Shard.of_row(batch, row).phrases(max_words, about["buckets"])
                 keys, counts = np.unique(np.concatenate([keys for _, keys in found]), return_counts=True)
-                frequent = counts >= about["support"]
-                keys, counts = keys[frequent], counts[frequent].astype(np.int32)
-                buckets = np.arange(about["buckets"]) if about["support"] > 1 else pc.unique(keys >> 32).to_numpy()
-                bounds = np.append(np.searchsorted(keys, buckets << 32), len(keys))
+                keys = np.repeat(keys, (counts - about["slack"]).clip(0, min_count))
+                buckets = np.arange(about["buckets"]) if about["slack"] else pc.unique(keys // PRINTS).to_numpy()
+                bounds = np.append(np.searchsorted(keys, buckets * PRINTS), len(keys))
                 yield pa.record_batch(
                     {
                         "lang": pa.repeat(about["lang"], len(buckets)),
                         "bucket": buckets,
                         "shard": pa.repeat(about["shard"], len(buckets)),
-                        "slack": pa.repeat(about["support"] - 1, len(buckets)),
-                        "prints": Ragged(keys.astype(np.int32), bounds).to_arrow(),
-                        "counts": Ragged(counts, bounds).to_arrow(),
+                        "slack": pa.repeat(about["slack"], len(buckets)),
+                        "prints": pack_sorted(Ragged(keys % PRINTS, bounds)),
                     }
                 )
 
-    return shards.mapInArrow(mine, REPORT)
+    local_support = F.expr(f"({min_count} * n_words + n - 1) div n")
+    return shards.withColumn("slack", local_support - 1).mapInArrow(mine, REPORT)
 
 
 def _unite(reports: DataFrame, min_count: int) -> DataFrame:
     """The candidates that each shard must count: those that it reported or, if it has slack, all.
 
-    A language has as many buckets as shards and a shard reports a phrase once, so a bucket is about
-    as large as a shard, however frequent some phrases are.
+    A language has as many buckets as shards and a shard reports a phrase a few times at most, so a
+    bucket is about as large as a shard, however frequent some phrases are.
     """
 
     def unite(bucket: pa.Table) -> pa.Table:
-        prints, slack = bucket["prints"].combine_chunks(), bucket["slack"].to_numpy()
-        union = prints.flatten().dictionary_encode()
-        reported = Ragged.of_sizes(union.indices.to_numpy(), prints.value_lengths().to_numpy())
-        above_slack = pc.list_flatten(bucket["counts"]).to_numpy() - np.repeat(slack, reported.sizes)
-        may_reach = np.bincount(reported.values, above_slack) + slack.sum() >= min_count
-        distinct = union.dictionary.to_numpy()
-        wanted = [
-            distinct[may_reach] if slack[row] else distinct[reported[row][may_reach[reported[row]]]]
-            for row in range(len(bucket))
-        ]
-        return bucket.select(["shard", "bucket"]).append_column("prints", pa.array(wanted, pa.list_(pa.int32())))
-
-    in_buckets = spread(reports, "lang", "bucket").groupBy("lang", "bucket")
-    return in_buckets.applyInArrow(unite, REQUEST).where("size(prints) > 0")
+        reported, slack = unpack_sorted(bucket["prints"].combine_chunks()), bucket["slack"].to_numpy()
+        may_reach = np.bincount(reported.values) >= min_count - slack.sum()
+        own = pack_sorted(reported.where(may_reach[reported.values]))
+        every = pack_sorted(Ragged.of_sizes(np.flatnonzero(may_reach), [may_reach.sum()]))[0]
+        return bucket.select(["shard", "bucket"]).append_column("prints", pc.if_else(slack > 0, every, own))
+
+    return _by_bucket(reports).applyInArrow(unite, REQUEST).where("length(prints) > 0")
 
 
 def _count_candidates(shards: DataFrame, requests: DataFrame, max_words: int) -> DataFrame:
-    """Each shard's exact ``count`` of every ``phrase`` that has a requested fingerprint."""
+    """Per shard and bucket, the ``phrases`` with a requested fingerprint, one per line, and their exact ``counts``."""
 
     def count(stored: pa.Table, asked: pa.Table) -> pa.Table:
-        shard, prints = Shard.of_row(stored, 0), asked["prints"].combine_chunks()
-        buckets = np.repeat(asked["bucket"].to_numpy(), prints.value_lengths().to_numpy())
-        candidates = pa.array(_keys(buckets, prints.flatten().to_numpy()))
+        shard, prints = Shard.of_row(stored, 0), unpack_sorted(asked["prints"].combine_chunks())
+        candidates = pa.array(_keys(asked["bucket"].to_numpy()[prints.rows], prints.values))
         counted = []
         for length, (starts, keys) in enumerate(shard.phrases(max_words, stored["buckets"][0].as_py()), 1):
-            starts = starts[pc.is_in(keys, candidates).to_numpy(zero_copy_only=False)]
-            words = pa.table({str(place): shard.words[starts + place] for place in range(length)})
-            groups = words.group_by(words.column_names, use_threads=False).aggregate([([], "count_all")])
-            phrases = pc.binary_join_element_wise(*(shard.vocabulary.take(groups[i]) for i in words.column_names), " ")
-            lang = pa.repeat(stored["lang"][0], len(groups))
-            counted.append(pa.table({"lang": lang, "phrase": phrases, "count": groups["count_all"]}))
-        return pa.concat_tables(counted)
+            wanted = np.flatnonzero(pc.is_in(keys, candidates))
+            words = {str(place): shard.words[starts[wanted] + place] for place in range(length)}
+            found = pa.table({"bucket": keys[wanted] // PRINTS, **words})
+            groups = found.group_by(found.column_names, use_threads=False).aggregate([([], "count_all")])
+            phrases = pc.binary_join_element_wise(*(shard.vocabulary.take(groups[place]) for place in words), " ")
+            counted.append(pa.table({"bucket": groups["bucket"], "phrase": phrases, "count": groups["count_all"]}))
+        tally = pa.concat_tables(counted).sort_by("bucket")
+        buckets, firsts = np.unique(tally["bucket"], return_index=True)
+        bounds = np.append(firsts, len(tally)).astype(np.int32)
+        return pa.table(
+            {
+                "lang": pa.repeat(stored["lang"][0], len(buckets)),
+                "bucket": buckets,
+                "phrases": pc.binary_join(pa.ListArray.from_arrays(bounds, tally["phrase"].combine_chunks()), "\n"),
+                "counts": pack(Ragged(tally["count"].to_numpy(), bounds)),
+            }
+        )
 
     by_shard = (spread(rows, "shard").groupBy("shard") for rows in (shards, requests))
-    return next(by_shard).cogroup(next(by_shard)).applyInArrow(count, "lang string, phrase string, count long")
+    return next(by_shard).cogroup(next(by_shard)).applyInArrow(count, TALLY)
+
+
+def _add_up(tallies: DataFrame, min_count: int) -> DataFrame:
+    """Each ``phrase`` whose ``count`` over all shards reaches the support."""
+
+    def add(bucket: pa.Table) -> pa.Table:
+        phrases = pc.list_flatten(pc.split_pattern(bucket["phrases"], "\n"))
+        tally = pa.table({"phrase": phrases, "count": unpack(bucket["counts"].combine_chunks()).values})
+        totals = tally.group_by("phrase", use_threads=False).aggregate([("count", "sum")])
+        frequent = totals.filter(pc.greater_equal(totals["count_sum"], min_count))
+        lang = pa.repeat(bucket["lang"][0], len(frequent))
+        return pa.table({"lang": lang, "phrase": frequent["phrase"], "count": frequent["count_sum"]})
+
+    return _by_bucket(tallies).applyInArrow(add, "lang string, phrase string, count long")
+
+
+def _by_bucket(rows: DataFrame) -> GroupedData:
+    return spread(rows, "lang", "bucket").groupBy("lang", "bucket")
 
 
 def _keys(buckets: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    return buckets << 32 | hashes.astype(np.uint32)
+    return buckets * PRINTS + (hashes & PRINTS - 1)

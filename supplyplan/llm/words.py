@@ -66,6 +66,11 @@ class Ragged:
         result[filled] = operation.reduceat(values, self.bounds[filled])
         return result
 
+    def where(self, wanted: np.ndarray) -> "Ragged":
+        """The same rows with only the wanted values."""
+        kept = np.flatnonzero(wanted)
+        return Ragged(self.values[kept], np.searchsorted(kept, self.bounds))
+
     def to_arrow(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(self.bounds.astype(np.int32), self.values)
 

@@ -4,7 +4,6 @@ import random
 import re
 from collections import Counter, defaultdict
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -79,7 +78,7 @@ def test_a_candidate_is_also_counted_where_it_is_locally_rare(spark):
 
 
 def test_colliding_fingerprints_change_no_count(spark, docs, monkeypatch):
-    monkeypatch.setattr(phrases, "_keys", lambda buckets, hashes: buckets << 32 | hashes.astype(np.uint8))
+    monkeypatch.setattr(phrases, "PRINTS", 256)
     assert rows(count_frequent_phrases(table(spark, docs), 7, shard_bytes=3000).phrases) == plain_frequent(docs, 7)
 
 

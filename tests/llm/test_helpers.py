@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from supplyplan.llm import spans
 from supplyplan.llm.frames import BATCH_BYTES, BATCH_SETTING, bounded_sample, limit_batches, sample_per_label
-from supplyplan.llm.words import ALPHANUMERIC, NON_SPACE, hash_words, pieces
+from supplyplan.llm.packing import pack, pack_sorted, unpack, unpack_sorted
+from supplyplan.llm.words import ALPHANUMERIC, NON_SPACE, Ragged, hash_words, pieces
 from tests.llm.corpus import plain_words, spaced_words
 
 TEXTS = st.lists(st.none() | st.text("aAb0 _\t\n\x00\x1cÉé😀", max_size=40) | st.text("ab", max_size=30), max_size=8)
@@ -30,6 +32,14 @@ def test_pieces_hold_every_text_once(texts):
     assert [text for piece in pieces(pa.array(texts, pa.string()), 20) for text in texts[piece]] == texts
 
 
+@given(st.lists(st.lists(st.integers(0, 300) | st.integers(0, 2**63 - 1), max_size=6), min_size=1, max_size=5))
+def test_packed_numbers_come_back(rows):
+    for there, back, order in ((pack, unpack, list), (pack_sorted, unpack_sorted, sorted)):
+        listed = pa.array(map(order, rows), pa.list_(pa.int64()))
+        packed = there(Ragged(listed.values.to_numpy(), listed.offsets.to_numpy()))
+        assert back(packed).to_arrow() == listed and back(packed[1:]).to_arrow() == listed[1:]
+
+
 def test_merged_spans_and_their_gaps_cut_a_text_apart(spark):
     rng = random.Random(1)
     text = "﻿a😀﻿é" * 12
