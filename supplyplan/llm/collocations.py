@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from supplyplan.llm.frames import join_narrow
 from supplyplan.llm.phrases import SHARD_BYTES, count_frequent_phrases
-from supplyplan.operators.joins import equi_join
+from supplyplan.operators.joins import equi_join, union_all
 from supplyplan.operators.ordering import number_rows, top_rows
 
 FULL_SCORE = 1_000_000
@@ -41,9 +41,8 @@ def _without_nested(candidates: DataFrame, percent: int) -> DataFrame:
     inner_phrases = """flatten(transform(sequence(2, size(words) - 1), length ->
         transform(sequence(1, size(words) - length + 1), start -> array_join(slice(words, start, length), ' '))))"""
     longer = candidates.withColumn("words", F.split("phrase", " ")).where("size(words) > 2")
-    held = longer.selectExpr("lang", f"explode({inner_phrases}) AS phrase", "a")
-    holders = held.groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
-    judged = equi_join(candidates, holders, ["lang", "phrase"], "left")
+    held = longer.selectExpr("lang", f"explode({inner_phrases}) AS phrase", "a AS longer")
+    judged = union_all(candidates, held).groupBy("lang", "phrase").agg(*(F.max(n).alias(n) for n in ("a", "longer")))
     return judged.where(f"longer IS NULL OR 100 * longer < {percent} * a").drop("longer")
 
 

@@ -2,9 +2,14 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 
 from supplyplan.llm.words import Ragged
 
+# Compressing a shorter value gains less than its call and its frame cost.
+SHORTEST_COMPRESSED = 256
+
 
 def pack(numbers: Ragged) -> pa.BinaryArray:
     """Numbers that are not negative, seven bits to a byte and lowest first; the eighth says that more follow."""
@@ -42,3 +47,16 @@ def unpack_sorted(rows: pa.BinaryArray) -> Ragged:
     gaps = unpack(rows)
     sums = np.pad(np.cumsum(gaps.values), (1, 0))
     return Ragged(sums[1:] - np.repeat(sums[gaps.bounds[:-1]], gaps.sizes), gaps.bounds)
+
+
+def compress(rows: pa.BinaryArray) -> pa.BinaryArray:
+    """Entropy-code the long values, which Spark's own shuffle codec does not. A first byte says which they are."""
+    long = pc.greater_equal(pc.binary_length(rows), SHORTEST_COMPRESSED)
+    coded = pa.array([b"z" + zstandard.compress(row) for row in rows.filter(long).to_pylist()], pa.binary())
+    return pc.replace_with_mask(pc.binary_join_element_wise(b"-", rows, b""), long, coded)
+
+
+def decompress(rows: pa.BinaryArray) -> pa.BinaryArray:
+    long, contents = pc.starts_with(rows, "z"), pc.binary_replace_slice(rows, 0, 1, "")
+    decoded = pa.array(map(zstandard.decompress, contents.filter(long).to_pylist()), pa.binary())
+    return pc.replace_with_mask(contents, long, decoded)

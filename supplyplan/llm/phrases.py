@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from supplyplan.llm.frames import join_narrow, limit_batches
-from supplyplan.llm.packing import pack, pack_sorted, unpack, unpack_sorted
+from supplyplan.llm.packing import compress, decompress, pack, pack_sorted, unpack, unpack_sorted
 from supplyplan.llm.words import NON_SPACE, Ragged, hash_words, scramble, translated
 from supplyplan.operators.joins import spread
 from supplyplan.storage import checkpoint
@@ -47,7 +47,7 @@ PRINTS = 2**22
 SHARD = "lang string, n_words long, vocabulary binary, tokens binary"
 REPORT = "lang string, bucket long, shard long, slack long, prints binary"
 REQUEST = "shard long, bucket long, prints binary"
-TALLY = "lang string, bucket long, phrases string, counts binary"
+TALLY = "lang string, bucket long, phrases binary, counts binary"
 
 
 @dataclass(frozen=True)
@@ -173,7 +173,7 @@ def _mine_shards(shards: DataFrame, min_count: int, max_words: int) -> DataFrame
                         "bucket": buckets,
                         "shard": pa.repeat(about["shard"], len(buckets)),
                         "slack": pa.repeat(about["slack"], len(buckets)),
-                        "prints": pack_sorted(Ragged(keys % PRINTS, bounds)),
+                        "prints": compress(pack_sorted(Ragged(keys % PRINTS, bounds))),
                     }
                 )
 
@@ -189,9 +189,10 @@ def _unite(reports: DataFrame, min_count: int) -> DataFrame:
     """
 
     def unite(bucket: pa.Table) -> pa.Table:
-        reported, slack = unpack_sorted(bucket["prints"].combine_chunks()), bucket["slack"].to_numpy()
+        reported, slack = unpack_sorted(decompress(bucket["prints"].combine_chunks())), bucket["slack"].to_numpy()
         may_reach = np.bincount(reported.values) >= min_count - slack.sum()
-        own = pack_sorted(reported.where(may_reach[reported.values]))
+        wanted = reported.where(may_reach[reported.values])
+        own = pack_sorted(wanted.where(np.diff(_keys(wanted.rows, wanted.values), prepend=-1)))
         every = pack_sorted(Ragged.of_sizes(np.flatnonzero(may_reach), [may_reach.sum()]))[0]
         return bucket.select(["shard", "bucket"]).append_column("prints", pc.if_else(slack > 0, every, own))
 
@@ -212,15 +213,16 @@ def _count_candidates(shards: DataFrame, requests: DataFrame, max_words: int) ->
             groups = found.group_by(found.column_names, use_threads=False).aggregate([([], "count_all")])
             phrases = pc.binary_join_element_wise(*(shard.vocabulary.take(groups[place]) for place in words), " ")
             counted.append(pa.table({"bucket": groups["bucket"], "phrase": phrases, "count": groups["count_all"]}))
-        tally = pa.concat_tables(counted).sort_by("bucket")
+        tally = pa.concat_tables(counted).sort_by([("bucket", "ascending"), ("phrase", "ascending")])
         buckets, firsts = np.unique(tally["bucket"], return_index=True)
         bounds = np.append(firsts, len(tally)).astype(np.int32)
+        lines = pc.binary_join(pa.ListArray.from_arrays(bounds, tally["phrase"].combine_chunks()), "\n")
         return pa.table(
             {
                 "lang": pa.repeat(stored["lang"][0], len(buckets)),
                 "bucket": buckets,
-                "phrases": pc.binary_join(pa.ListArray.from_arrays(bounds, tally["phrase"].combine_chunks()), "\n"),
-                "counts": pack(Ragged(tally["count"].to_numpy(), bounds)),
+                "phrases": compress(lines.view(pa.binary())),
+                "counts": compress(pack(Ragged(tally["count"].to_numpy(), bounds))),
             }
         )
 
@@ -232,8 +234,9 @@ def _add_up(tallies: DataFrame, min_count: int) -> DataFrame:
     """Each ``phrase`` whose ``count`` over all shards reaches the support."""
 
     def add(bucket: pa.Table) -> pa.Table:
-        phrases = pc.list_flatten(pc.split_pattern(bucket["phrases"], "\n"))
-        tally = pa.table({"phrase": phrases, "count": unpack(bucket["counts"].combine_chunks()).values})
+        lines, counts = (decompress(bucket[name].combine_chunks()) for name in ("phrases", "counts"))
+        phrases = pc.split_pattern(lines.view(pa.string()), "\n").flatten()
+        tally = pa.table({"phrase": phrases, "count": unpack(counts).values})
         totals = tally.group_by("phrase", use_threads=False).aggregate([("count", "sum")])
         frequent = totals.filter(pc.greater_equal(totals["count_sum"], min_count))
         lang = pa.repeat(bucket["lang"][0], len(frequent))

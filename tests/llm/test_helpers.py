@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from supplyplan.llm import spans
 from supplyplan.llm.frames import BATCH_BYTES, BATCH_SETTING, bounded_sample, limit_batches, sample_per_label
-from supplyplan.llm.packing import pack, pack_sorted, unpack, unpack_sorted
+from supplyplan.llm.packing import compress, decompress, pack, pack_sorted, unpack, unpack_sorted
 from supplyplan.llm.words import ALPHANUMERIC, NON_SPACE, Ragged, hash_words, pieces
 from tests.llm.corpus import plain_words, spaced_words
 
@@ -40,6 +40,12 @@ def test_packed_numbers_come_back(rows):
         assert back(packed).to_arrow() == listed and back(packed[1:]).to_arrow() == listed[1:]
 
 
+@given(st.lists(st.binary(max_size=9) | st.sampled_from([b"z", b"-", b"z" * 900])))
+def test_compressed_values_come_back(values):
+    compressed = compress(pa.array(values, pa.binary()))
+    assert decompress(compressed).to_pylist() == values and all(len(value) < 30 for value in compressed.to_pylist())
+
+
 def test_merged_spans_and_their_gaps_cut_a_text_apart(spark):
     rng = random.Random(1)
     text = "﻿a😀﻿é" * 12
