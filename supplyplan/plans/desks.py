@@ -139,7 +139,7 @@ def desk_stock_transfers(
     folders = _inbox_folders(BALANCES)
 
     def tables(inbox: DataFrame) -> Tables:
-        desks = DeskTables(CurrentFiles(inbox, folders, settings), folders)
+        desks = DeskTables(CurrentFiles(inbox, folders, settings, _header_store(spark, output_dir)), folders)
         series = DeskInputs(spark, data_dir, desks).series(settings.horizon)
         positions = checkpoint(desk_positions(series, settings.alert_horizon))
         return {
@@ -167,7 +167,8 @@ def _publisher(
     output, origin = output_folder(spark, output_dir) / "desks", origin_of(settings, inbox_revision(spark, data_dir))
     folders = {name: REPORTS[name].folder(output, settings) for name in names}
     due = [REPORTS[name] for name in names if not is_up_to_date(folders[name], origin)]
-    files = CurrentFiles(read_inbox(spark, data_dir), _inbox_folders(*due), settings) if due else None
+    store = _header_store(spark, output_dir)
+    files = CurrentFiles(read_inbox(spark, data_dir), _inbox_folders(*due), settings, store) if due else None
 
     def write(report: Report, draft: Folder) -> None:
         tables = DeskTables(files, _inbox_folders(report))
@@ -182,5 +183,10 @@ def _publisher(
     return lambda name: publish(folders[name], partial(write, REPORTS[name]), origin)
 
 
+def _header_store(spark: SparkSession, output_dir: str | None) -> Folder | None:
+    """Where the runs into one output folder keep the workbooks' headers. A run without one has no successor."""
+    return None if output_dir is None else Folder(spark, output_dir) / "desks" / "_headers"
+
+
 def _inbox_folders(*reports: Report) -> list[str]:
     return sorted({folder_of(table) for report in reports for table in report.reads})

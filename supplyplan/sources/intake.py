@@ -10,6 +10,7 @@ from supplyplan.operators.attach_rates import HISTORY_MONTHS
 from supplyplan.operators.joins import equi_join, not_null
 from supplyplan.schemas import TABLES
 from supplyplan.settings import Settings, months_until
+from supplyplan.sources.known_headers import known_headers, listed_files
 from supplyplan.sources.layouts import LAYOUTS, Sheet
 from supplyplan.sources.workbooks import (
     FILE_COLUMNS,
@@ -21,7 +22,7 @@ from supplyplan.sources.workbooks import (
     sheet_rows,
     text_array,
 )
-from supplyplan.storage import checkpoint, measured
+from supplyplan.storage import Folder, checkpoint, measured
 
 # A file gets the first verdict that applies to any of its sheets.
 VERDICTS = ("unknown_folder", "unreadable", "missing_sheet", "missing_column", "missing_period", "ok")
@@ -111,17 +112,23 @@ def mark_current(assessed: DataFrame) -> DataFrame:
 class CurrentFiles:
     """Each desk's current workbook in some inbox folders.
 
-    All files are judged by their headers, and the rows of the current ones alone are decoded.
+    All files are judged by their headers, and the rows of the current ones alone are decoded. With
+    a ``header_store``, the headers that an earlier run has read are taken from there.
     """
 
-    def __init__(self, inbox: DataFrame, folders: Sequence[str], settings: Settings):
+    def __init__(
+        self, inbox: DataFrame, folders: Sequence[str], settings: Settings, header_store: Folder | None = None
+    ):
         handed_in = inbox.where(F.col("folder").isin(*folders))
+        headers = decode_headers(handed_in) if header_store is None else known_headers(inbox, folders, header_store)
         self.settings = settings
         self.desks = inbox.select("desk_id").distinct()
-        self.assessed = checkpoint(assess_files(decode_headers(handed_in), settings))
+        self.assessed = checkpoint(assess_files(headers, settings))
         register = not_null(register_files(self.assessed), "current_file_id")
-        self.current = measured(register.selectExpr(*REGISTER_KEYS, "current_file_id AS file_id"))
-        self.parts = checkpoint(decode_layouts(handed_in.join(self.current, "file_id", "left_semi"), folders))
+        self.current = measured(
+            register.selectExpr(*REGISTER_KEYS, "current_file_id AS file_id", "current_received_at AS received_at")
+        )
+        self.parts = checkpoint(decode_layouts(listed_files(handed_in, self.current), folders))
 
 
 class DeskTables:

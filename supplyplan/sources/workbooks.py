@@ -42,9 +42,13 @@ XLSX_FILES = "*.[xX][lL][sS][xX]"
 
 
 def read_inbox(spark: SparkSession, location: str) -> DataFrame:
-    """The table ``workbook_inbox`` of a folder or, if it has none, the XLSX files below it."""
+    """The table ``workbook_inbox`` of a folder or, if it has none, the XLSX files below it.
+
+    ``stored_as`` is a hash of the path, size and time of the file that holds each workbook.
+    """
     if _has_inbox_table(spark, location):
-        return read_table(spark, location, "workbook_inbox")
+        stored_as = F.xxhash64(*(f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")))
+        return read_table(spark, location, "workbook_inbox").withColumn("stored_as", stored_as)
     return read_xlsx_files(spark, location)
 
 
@@ -54,7 +58,7 @@ def read_xlsx_files(spark: SparkSession, location: str) -> DataFrame:
     A desk whose folder is not named by a number gets a hash of the name as its id.
     """
     root = Folder(spark, location)
-    found = all_files(root, XLSX_FILES).select(_steps_from(root.uri), "modificationTime", "content")
+    found = all_files(root, XLSX_FILES).select("*", _steps_from(root.uri))
     desk = "element_at(steps, -3)"
     return found.selectExpr(
         "xxhash64(steps) AS file_id",
@@ -63,6 +67,7 @@ def read_xlsx_files(spark: SparkSession, location: str) -> DataFrame:
         "element_at(steps, -1) AS file_name",
         "CAST(modificationTime AS TIMESTAMP_NTZ) AS received_at",
         "content AS file_bytes",
+        "xxhash64(path, length, modificationTime) AS stored_as",
     )
 
 
