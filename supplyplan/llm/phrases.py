@@ -4,7 +4,8 @@
 2. Each shard is mined completely, at the support lowered in proportion to its share of the words.
    A phrase that is frequent in no shard cannot be frequent overall.
 3. The locally frequent phrases are united into the candidates.
-4. The candidates are counted exactly in every shard that may hold them.
+4. The candidates are counted exactly in every shard that may hold them. A few shards at a time form
+   a team, which gets each candidate once and adds up its counts before they are shuffled.
 
 A small support and many shards lower the local support to 1, and then the union is huge. So it is
 formed in buckets, on short fingerprints that travel as the gaps between them, and keeps only those
@@ -13,7 +14,7 @@ never lose one, and the last step counts words, not fingerprints. No set of cand
 or broadcast.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -41,12 +42,15 @@ SHARD_BYTES = 8 * 2**20
 # A task holds unfinished shards of several languages, up to the bytes of this many full ones.
 OPEN_SHARDS = 3
 
+# A team has at most this many shards of one language, from as many neighbouring tasks.
+TEAM_SHARDS = 4
+
 # A bucket has this many fingerprints: about three for each phrase that it gets from shards of prose.
 PRINTS = 2**22
 
-SHARD = "lang string, n_words long, vocabulary binary, tokens binary"
-REPORT = "lang string, bucket long, shard long, slack long, prints binary"
-REQUEST = "shard long, bucket long, prints binary"
+SHARD = "lang string, number long, n_words long, vocabulary binary, tokens binary"
+REPORT = "lang string, bucket long, team long, slack long, prints binary"
+REQUEST = "lang string, team long, bucket long, prints binary"
 TALLY = "lang string, bucket long, phrases binary, counts binary"
 
 
@@ -83,12 +87,13 @@ class Shard:
         tokens = np.frombuffer(planes, np.uint8).reshape(4, -1).T.ravel().view(np.int32)
         return cls(pc.split_pattern(listed, " ").values.view(pa.string()), tokens >> 1, tokens & 1 == 1)
 
-    def as_row(self, lang: str) -> pa.RecordBatch:
+    def as_row(self, lang: str, number: int) -> pa.RecordBatch:
         """The tokens compress best with their bytes of equal rank side by side."""
         listed = pc.binary_join(pa.ListArray.from_arrays([0, len(self.vocabulary)], self.vocabulary), " ")
         planes = (self.words << 1 | self.opens).view(np.uint8).reshape(-1, 4).T.tobytes()
         contents = ([zstandard.compress(content)] for content in (listed[0].as_buffer(), planes))
-        return pa.record_batch([[lang], [len(self.words)], *contents], ["lang", "n_words", "vocabulary", "tokens"])
+        names = ["lang", "number", "n_words", "vocabulary", "tokens"]
+        return pa.record_batch([[lang], [number], [len(self.words)], *contents], names)
 
     def phrases(self, max_words: int, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each length from 1 on, where phrases start and their keys: a bucket above a fingerprint."""
@@ -102,6 +107,18 @@ class Shard:
                 starts = starts[longer]
                 hashes = scramble(hashes[longer]) + word_hashes[starts + length]
 
+    def tally(self, candidates: pa.Array, max_words: int, buckets: int) -> pa.Table:
+        """Each ``phrase`` whose key is among the candidates, with its ``bucket`` and exact ``count``."""
+        counted = []
+        for length, (starts, keys) in enumerate(self.phrases(max_words, buckets), 1):
+            wanted = np.flatnonzero(pc.is_in(keys, candidates))
+            words = {str(place): self.words[starts[wanted] + place] for place in range(length)}
+            found = pa.table({"bucket": keys[wanted] // PRINTS, **words})
+            groups = found.group_by(found.column_names, use_threads=False).aggregate([([], "count_all")])
+            phrases = pc.binary_join_element_wise(*(self.vocabulary.take(groups[place]) for place in words), " ")
+            counted.append(pa.table({"bucket": groups["bucket"], "phrase": phrases, "count": groups["count_all"]}))
+        return pa.concat_tables(counted)
+
 
 def count_frequent_phrases(
     docs: DataFrame, min_count: int = 10, max_words: int = 3, shard_bytes: int = SHARD_BYTES
@@ -116,7 +133,7 @@ def count_frequent_phrases(
     if min(min_count, max_words, shard_bytes) < 1:
         raise ValueError("min_count, max_words and shard_bytes must be 1 or more")
     limit_batches(docs.sparkSession)
-    shards = checkpoint(_cut_shards(docs, shard_bytes).withColumn("shard", F.monotonically_increasing_id()))
+    shards = checkpoint(_cut_shards(docs, shard_bytes))
     languages = checkpoint(shards.groupBy("lang").agg(F.sum("n_words").alias("n"), F.count("*").alias("buckets")))
     shards = join_narrow(shards, languages, ["lang"])
     requests = _unite(_mine_shards(shards, min_count, max_words), min_count)
@@ -125,7 +142,7 @@ def count_frequent_phrases(
 
 
 def _cut_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
-    """Each task's texts as shards of one language each, which end where a piece ends."""
+    """Each task's texts as shards of one language each, which end where a piece ends, and their ``team``."""
 
     def texts_of_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
         unfinished = defaultdict(bytearray)
@@ -144,11 +161,14 @@ def _cut_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
         yield from unfinished.items()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = Counter()
         for lang, text in texts_of_shards(batches):
             if text.strip():
-                yield Shard.of_text(text).as_row(lang)
+                made[lang] += 1
+                yield Shard.of_text(text).as_row(lang, made[lang])
 
-    return docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text").mapInArrow(cut, SHARD)
+    shards = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text").mapInArrow(cut, SHARD)
+    return shards.selectExpr("* EXCEPT (number)", f"((spark_partition_id() div {TEAM_SHARDS}) << 32) + number AS team")
 
 
 def _mine_shards(shards: DataFrame, min_count: int, max_words: int) -> DataFrame:
@@ -161,7 +181,7 @@ def _mine_shards(shards: DataFrame, min_count: int, max_words: int) -> DataFrame
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, about in enumerate(batch.select(["lang", "shard", "slack", "buckets"]).to_pylist()):
+            for row, about in enumerate(batch.select(["lang", "team", "slack", "buckets"]).to_pylist()):
                 found = Shard.of_row(batch, row).phrases(max_words, about["buckets"])
                 keys, counts = np.unique(np.concatenate([keys for _, keys in found]), return_counts=True)
                 keys = np.repeat(keys, (counts - about["slack"]).clip(0, min_count))
@@ -171,7 +191,7 @@ def _mine_shards(shards: DataFrame, min_count: int, max_words: int) -> DataFrame
                     {
                         "lang": pa.repeat(about["lang"], len(buckets)),
                         "bucket": buckets,
-                        "shard": pa.repeat(about["shard"], len(buckets)),
+                        "team": pa.repeat(about["team"], len(buckets)),
                         "slack": pa.repeat(about["slack"], len(buckets)),
                         "prints": compress(pack_sorted(Ragged(keys % PRINTS, bounds))),
                     }
@@ -182,7 +202,7 @@ def _mine_shards(shards: DataFrame, min_count: int, max_words: int) -> DataFrame
 
 
 def _unite(reports: DataFrame, min_count: int) -> DataFrame:
-    """The candidates that each shard must count: those that it reported or, if it has slack, all.
+    """The candidates that each team must count: those that its shards reported or, if one has slack, all.
 
     A language has as many buckets as shards and a shard reports a phrase a few times at most, so a
     bucket is about as large as a shard, however frequent some phrases are.
@@ -192,28 +212,27 @@ def _unite(reports: DataFrame, min_count: int) -> DataFrame:
         reported, slack = unpack_sorted(decompress(bucket["prints"].combine_chunks())), bucket["slack"].to_numpy()
         may_reach = np.bincount(reported.values) >= min_count - slack.sum()
         wanted = reported.where(may_reach[reported.values])
-        own = pack_sorted(wanted.where(np.diff(_keys(wanted.rows, wanted.values), prepend=-1)))
+        _, firsts, team = np.unique(bucket["team"], return_index=True, return_inverse=True)
+        keys = np.sort(_keys(team[wanted.rows], wanted.values))
+        by_team = Ragged(keys % PRINTS, np.searchsorted(keys, np.arange(len(firsts) + 1) * PRINTS))
+        own = pack_sorted(by_team.where(np.diff(keys, prepend=-1)))
         every = pack_sorted(Ragged.of_sizes(np.flatnonzero(may_reach), [may_reach.sum()]))[0]
-        return bucket.select(["shard", "bucket"]).append_column("prints", pc.if_else(slack > 0, every, own))
+        prints = pc.if_else(np.bincount(team, slack) > 0, every, own)
+        return bucket.select(["lang", "team", "bucket"]).take(firsts).append_column("prints", prints)
 
     return _by_bucket(reports).applyInArrow(unite, REQUEST).where("length(prints) > 0")
 
 
 def _count_candidates(shards: DataFrame, requests: DataFrame, max_words: int) -> DataFrame:
-    """Per shard and bucket, the ``phrases`` with a requested fingerprint, one per line, and their exact ``counts``."""
+    """Per team and bucket, the ``phrases`` with a requested fingerprint, one per line, and their exact ``counts``."""
 
     def count(stored: pa.Table, asked: pa.Table) -> pa.Table:
-        shard, prints = Shard.of_row(stored, 0), unpack_sorted(asked["prints"].combine_chunks())
+        prints = unpack_sorted(asked["prints"].combine_chunks())
         candidates = pa.array(_keys(asked["bucket"].to_numpy()[prints.rows], prints.values))
-        counted = []
-        for length, (starts, keys) in enumerate(shard.phrases(max_words, stored["buckets"][0].as_py()), 1):
-            wanted = np.flatnonzero(pc.is_in(keys, candidates))
-            words = {str(place): shard.words[starts[wanted] + place] for place in range(length)}
-            found = pa.table({"bucket": keys[wanted] // PRINTS, **words})
-            groups = found.group_by(found.column_names, use_threads=False).aggregate([([], "count_all")])
-            phrases = pc.binary_join_element_wise(*(shard.vocabulary.take(groups[place]) for place in words), " ")
-            counted.append(pa.table({"bucket": groups["bucket"], "phrase": phrases, "count": groups["count_all"]}))
-        tally = pa.concat_tables(counted).sort_by([("bucket", "ascending"), ("phrase", "ascending")])
+        team = (Shard.of_row(stored, row) for row in range(len(stored)))
+        counted = pa.concat_tables(shard.tally(candidates, max_words, stored["buckets"][0].as_py()) for shard in team)
+        summed = counted.group_by(["bucket", "phrase"], use_threads=False).aggregate([("count", "sum")])
+        tally = summed.sort_by([("bucket", "ascending"), ("phrase", "ascending")])
         buckets, firsts = np.unique(tally["bucket"], return_index=True)
         bounds = np.append(firsts, len(tally)).astype(np.int32)
         lines = pc.binary_join(pa.ListArray.from_arrays(bounds, tally["phrase"].combine_chunks()), "\n")
@@ -222,12 +241,12 @@ def _count_candidates(shards: DataFrame, requests: DataFrame, max_words: int) ->
                 "lang": pa.repeat(stored["lang"][0], len(buckets)),
                 "bucket": buckets,
                 "phrases": compress(lines.view(pa.binary())),
-                "counts": compress(pack(Ragged(tally["count"].to_numpy(), bounds))),
+                "counts": compress(pack(Ragged(tally["count_sum"].to_numpy(), bounds))),
             }
         )
 
-    by_shard = (spread(rows, "shard").groupBy("shard") for rows in (shards, requests))
-    return next(by_shard).cogroup(next(by_shard)).applyInArrow(count, TALLY)
+    by_team = (spread(rows, "lang", "team").groupBy("lang", "team") for rows in (shards, requests))
+    return next(by_team).cogroup(next(by_team)).applyInArrow(count, TALLY)
 
 
 def _add_up(tallies: DataFrame, min_count: int) -> DataFrame:

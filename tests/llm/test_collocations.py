@@ -77,6 +77,15 @@ def test_a_candidate_is_also_counted_where_it_is_locally_rare(spark):
     assert rows(counts.phrases, "phrase count") == [("pair", 10), ("rare", 10), ("rare pair", 10)]
 
 
+@pytest.mark.parametrize("shard_bytes", [300, phrases.SHARD_BYTES])
+def test_teams_of_shards_with_and_without_slack_count_exactly(spark, docs, shard_bytes):
+    docs = [*docs, ("en", " ".join(text or "" for _, text in docs[:40]))]
+    dealt = table(spark, docs).repartition(9)
+    teams = phrases._cut_shards(dealt, shard_bytes).groupBy("lang", "team").count()
+    assert max(row["count"] for row in teams.collect()) == phrases.TEAM_SHARDS
+    assert rows(count_frequent_phrases(dealt, 7, shard_bytes=shard_bytes).phrases) == plain_frequent(docs, 7)
+
+
 def test_colliding_fingerprints_change_no_count(spark, docs, monkeypatch):
     monkeypatch.setattr(phrases, "PRINTS", 256)
     assert rows(count_frequent_phrases(table(spark, docs), 7, shard_bytes=3000).phrases) == plain_frequent(docs, 7)
