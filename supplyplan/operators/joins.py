@@ -11,6 +11,9 @@ from supplyplan.storage import checkpoint, measured
 # A key's pairs are made in tiles of about this many rows of either side.
 TILE_ROWS = 512
 
+# Beyond this many tiles per shuffle partition, a key's tiles grow instead: more would only copy more rows.
+TILES_PER_PARTITION = 16
+
 
 def not_null(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows with a value in all the columns. Unlike ``dropna``, this reaches the file scan."""
@@ -60,7 +63,8 @@ def pair_rows(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     Adaptive execution goes by input bytes, so it leaves a small key with millions of pairs in one
     task. Here the keys are counted first, which reads no other column. Both sides of a key with more
     pairs than a tile holds are cut into parts by a hash of the row, and each two parts meet in a task
-    of their own. Any other key is a single tile, so the rows are read and joined only once.
+    of their own. Any other key is a single tile, so the rows are read and joined only once. How often a
+    row is copied is bounded by the number of shuffle partitions, however large its key.
     """
     right = not_null(right, *keys)
     parts = checkpoint(_parts_of_large_keys(left, right, keys))
@@ -89,11 +93,13 @@ def _parts_of_large_keys(left: DataFrame, right: DataFrame, keys: Sequence[str])
     """In how many parts to cut either side of each key that outgrows a tile, null and unmatched ones included."""
     sides = union_all(left.selectExpr(*keys, "1 AS _left"), right.selectExpr(*keys, "1 AS _right"))
     counts = sides.groupBy(*keys).agg(F.expr("count(_left) AS l"), F.expr("greatest(count(_right), 1) AS r"))
-    pairs = TILE_ROWS**2
-    return counts.where(f"double(l) * r > {pairs}").selectExpr(
+    most_tiles = TILES_PER_PARTITION * shuffle_partitions(left)
+    tile_pairs = F.expr(f"greatest({TILE_ROWS**2}, double(l) * r / {most_tiles})")
+    large = counts.where(f"double(l) * r > {TILE_ROWS**2}").withColumn("_pairs", tile_pairs)
+    return large.selectExpr(
         *keys,
-        f"ceil(l / greatest({TILE_ROWS}, {pairs} / r)) AS _left_parts",
-        f"ceil(r / greatest({TILE_ROWS}, {pairs} / l)) AS _right_parts",
+        "ceil(l / greatest(sqrt(_pairs), _pairs / r)) AS _left_parts",
+        "ceil(r / greatest(sqrt(_pairs), _pairs / l)) AS _right_parts",
     )
 
 
@@ -107,4 +113,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Stating the number keeps adaptive execution from merging the partitions by size.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplyplan.operators.dos import month_cells
+from supplyplan.operators.joins import shuffle_partitions
 from supplyplan.operators.overview import MATRIX_ROW, MATRIX_TILE, sparse_matrix
 from supplyplan.schemas import InputError
 
@@ -53,7 +54,7 @@ def bom_sheets(bom: DataFrame, tile: int = MATRIX_TILE) -> tuple[DataFrame, Data
     strips, columns, _ = sparse_matrix(bom, tile)
     order = ("group_id", "row_no", "column_tile")
     # Stating the number keeps adaptive execution from merging partitions that are small only while sparse.
-    partitions = int(bom.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(bom)
     first, last = f"column_tile * {tile} + 1", f"least((column_tile + 1) * {tile}, column_count)"
     filled = f"transform(sequence({first}, {last}), column_no -> coalesce(usages[column_no], 0))"
     laid_out = strips.repartitionByRange(partitions, *order).sortWithinPartitions(*order)

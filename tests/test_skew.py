@@ -7,7 +7,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from supplyplan.operators import allocation, attach_rates, balances, dos, overview, supply
+from supplyplan.operators import allocation, attach_rates, balances, dos, joins, overview, supply
 from supplyplan.operators.backtest import backtest_predictors
 from supplyplan.operators.joins import equi_join, fan_out, pair_rows
 from supplyplan.operators.ordering import latest, number_rows, scan_in_order, top_rows
@@ -128,6 +128,18 @@ def test_tiled_pairs_are_those_of_a_plain_join(split_spark, monkeypatch, how):
     assert rows(pair_rows(left, right, ["key"], how)) == rows(left.join(right, "key", how))
 
 
+@pytest.mark.parametrize(("sizes", "parts"), [((10**6, 10**6), (26, 26)), ((2**22, 1024), (640, 1))])
+def test_the_copies_of_a_huge_key_are_bounded_by_the_partitions(skewed_spark, sizes, parts):
+    left, right = (skewed_spark.range(size).selectExpr("0 AS key") for size in sizes)
+    assert rows(joins._parts_of_large_keys(left, right, ["key"])) == [(0, *parts)]
+
+
+def test_grown_tiles_are_still_spread_and_hold_every_pair(skewed_spark, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_ROWS", 4)
+    left, right = (skewed_spark.range(2000).selectExpr("0 AS key", f"id AS {name}") for name in "ab")
+    assert largest_share_of_a_task(pair_rows(left, right, ["key"], "left"), 4_000_000) < 0.06
+
+
 def test_empty_parts_and_large_unmatched_keys_change_no_left_join(spark, monkeypatch):
     monkeypatch.setattr("supplyplan.operators.joins.TILE_ROWS", 2)
     left = spark.range(30).selectExpr("nullif(id % 3, 2) AS key", "id AS a")
