@@ -27,13 +27,21 @@ def publish(report: Folder, write: Callable[[Folder], object], origin: str) -> F
     """Have ``write`` fill a new edition of a report, unless the current one has this origin. Returns the edition.
 
     So a run that is repeated after a stop skips what is finished, while a later run or corrected
-    input makes the report anew. Wherever a run stops, readers find the old edition or the new one.
+    input makes the report anew and logs what has changed. Wherever a run stops, readers find the old
+    edition or the new one.
     """
     editions = Editions(report)
-    if is_up_to_date(report, origin):
-        log.info("%s is up to date", report)
-        return editions.last()
-    number = max(map(int, editions.published()), default=0) + 1
+    # The editions are listed once, so that one which another run adds meanwhile is never taken for this run's.
+    published = editions.published()
+    if published:
+        current = published[max(published)]
+        made_from = current.read_text(ORIGIN_FILE)
+        if made_from == origin:
+            log.info("%s is up to date", report)
+            return current
+        changes = (line for line in origin.splitlines() if line not in made_from.splitlines())
+        log.info("remaking %s for %s", report, "; ".join(changes))
+    number = max(map(int, published), default=0) + 1
     with editions.add(f"{number:06d}") as edition:
         write(edition)
         edition.write_text(ORIGIN_FILE, origin)

@@ -89,6 +89,25 @@ def test_of_two_runs_that_make_the_same_edition_the_slower_one_fails(report):
     assert report.children() == [faster.name] and sizes(report) == [1, 1]
 
 
+def test_a_resumed_run_gets_its_own_edition_even_if_another_appears_while_it_looks(report, monkeypatch):
+    own, read_text = make(report, 1), Folder.read_text
+
+    def read_while_another_run_publishes(folder, name):
+        monkeypatch.undo()
+        make(report, 2)
+        return read_text(folder, name)
+
+    monkeypatch.setattr(Folder, "read_text", read_while_another_run_publishes)
+    assert make(report, 1).path == own.path and sizes(report) == [2, 2]
+
+
+def test_a_remake_names_only_what_has_changed(report, caplog):
+    with caplog.at_level("INFO", "supplyplan"):
+        for forecast in ("1 file", "2 files"):
+            publish(report, lambda draft: None, f"master: 1 file\nforecast: {forecast}")
+    assert [line for line in caplog.messages if "remaking" in line] == [f"remaking {report} for forecast: 2 files"]
+
+
 def test_a_file_of_equal_size_replaced_inside_a_partition_folder_remakes_the_report(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", group_master=records("soi group_id", ("S1", "G1")))
     file, lengths = tmp_path / "in/soi_forecast.parquet/part=1/a.parquet", set()
