@@ -147,7 +147,7 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document has secrets. The finds of the known patterns are its base."""
+    """Where each document has secrets. The whole matches of the known patterns are its base."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     scanned = secrets.scan_secrets(docs, secrets.fit_randomness_model(secrets.bootstrap_samples(docs)))
     kinds = [pattern.kind for pattern in secrets.PATTERNS]
@@ -155,8 +155,13 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kind(*wanted: str) -> Column:
         return F.filter("secrets", lambda find: find["kind"].isin(*wanted))
 
+    def whole_match(find: Column) -> Column:
+        rank = F.array_position(F.lit([*kinds, "random"]), find["kind"])
+        label = F.concat_ws(":", find["kind"], find["match_start"], find["end"])
+        return F.struct(find["match_start"].alias("start"), rank.alias("rank"), label.alias("label"))
+
     def listed(finds: Column) -> Column:
-        return F.array_join(F.transform(finds, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+        return F.array_join(F.sort_array(F.transform(finds, whole_match))["label"], ",")
 
     return scanned.select(
         "doc_id",

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplyplan.llm.frames import bounded_sample, fields, packed, unpacked
-from supplyplan.llm.spans import between, bind, cut, merged, running
+from supplyplan.llm.spans import between, bind, cut, merged, running, span
 
 # The characters of keys and identifiers. State 0 is the start of a token, or any other character.
 ALPHABET = ascii_letters + digits + "+/_=-"
@@ -128,7 +128,8 @@ def scan_secrets(
 
     Each pattern is matched leftmost and without overlaps. Besides, a token of ``min_length`` or more
     characters that scores ``min_bits`` or more is of the kind ``random``. Finds of different kinds
-    may overlap; they are ordered by start, then as the patterns are, with ``random`` last.
+    may overlap; they are ordered by start, then as the patterns are, with ``random`` last. A find's
+    ``match_start`` is where its whole match begins: at the name, for a secret that is assigned to one.
 
     Each row is scanned on its own, repeated ones too; a null or empty text has no finds. Input
     columns are kept, but for one named like the result.
@@ -151,17 +152,23 @@ def redacted(text: Column, secrets: Column, placeholder: str = "[SECRET]") -> Co
 def _finds(text: Column, pattern: Pattern, rank: int) -> Column:
     """A pattern's secrets. A match ends where the lengths of all gaps and matches up to it add up to."""
 
-    def describe(secret: Column, end: Column) -> Column:
-        start = (end - F.length(secret)).alias("start")
-        kind = F.lit(pattern.kind).alias("kind")
-        return F.struct(start, F.lit(rank).alias("rank"), end.alias("end"), kind, secret.alias("secret"))
+    def describe(secret: Column, match: Column) -> Column:
+        return F.struct(
+            (match["end"] - F.length(secret)).alias("start"),
+            F.lit(rank).alias("rank"),
+            match["end"].alias("end"),
+            F.lit(pattern.kind).alias("kind"),
+            match["start"].alias("match_start"),
+            secret.alias("secret"),
+        )
 
     def locate(matches: Column) -> Column:
         # Most texts have no match, and are then not searched again.
         searched = F.when(F.size(matches) > 0, text).otherwise("")
         gaps = F.slice(F.split(searched, pattern.regex), 1, F.size(matches))
         ends = running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), operator.add)
-        return F.zip_with(F.regexp_extract_all(searched, F.lit(pattern.regex), pattern.group), ends, describe)
+        places = F.zip_with(matches, ends, lambda match, end: span(end - F.length(match), end))
+        return F.zip_with(F.regexp_extract_all(searched, F.lit(pattern.regex), pattern.group), places, describe)
 
     finds = bind(F.regexp_extract_all(text, F.lit(pattern.regex), 0), locate)
     return F.filter(finds, lambda find: find["end"] - find["start"] >= pattern.min_length)

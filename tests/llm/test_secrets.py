@@ -21,7 +21,7 @@ RULES = (
 
 def plain_finds(text):
     finds = sorted(
-        (match.start(group), rank, match.end(group), kind)
+        (match.start(), rank, match.end(), kind)
         for rank, (kind, regex, group, shortest) in enumerate(RULES)
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= shortest
@@ -49,6 +49,14 @@ def test_the_report_has_the_finds_of_plain_matching(spark, tmp_path):
         assert list(row[1:4]) == [sum(find.startswith(kind) for find in finds) for kind, *_ in RULES]
 
 
+def test_the_report_places_an_assignment_at_its_name(spark, tmp_path):
+    documents(spark, [f"😀 Token = '{'a' * 32}' passwd:short"]).write.parquet(str(tmp_path / "documents.parquet"))
+    row = secret_report(spark, str(tmp_path)).first()
+    base = "assign:2:43,hex:11:43"
+    assert [find for find in row.spans.split(",") if not find.startswith("random")] == base.split(",")
+    assert row[1:5] == (1, 0, 1, hashlib.sha256(base.encode()).hexdigest())
+
+
 def test_the_chains_tell_keys_from_identifiers(spark, model):
     rng = random.Random(8)
     alphabets = (string.ascii_letters + string.digits, string.ascii_uppercase + "234567", "0123456789abcdef")
