@@ -17,7 +17,7 @@ from supplyplan.editions import Editions
 from supplyplan.operators.joins import equi_join, union_all
 from supplyplan.operators.ordering import latest
 from supplyplan.schemas import ddl
-from supplyplan.session import run_concurrently
+from supplyplan.session import run_concurrently, setting
 from supplyplan.storage import Folder, checkpoint
 
 NOTE_FILE = "_note.json"
@@ -26,6 +26,10 @@ NOTE_FILE = "_note.json"
 BUCKETS = 4096
 BUCKETED_FILES = {"parquet.block.size": 8 * 2**20, "parquet.page.row.count.limit": 2000}
 
+# A task keeps a file open for each export that it meets, up to over a year of them, and buffers a row group of each.
+OPEN_EXPORTS = 64
+EXPORT_FILES = {"parquet.block.size": 8 * 2**20, "compression": "zstd"}
+
 
 class KeyedTable:
     """A table with one row per key, stored as a full version followed by versions of changes.
@@ -152,14 +156,19 @@ class ExportTables:
         self.folder = folder
 
     def load(self, dates: Sequence[date], tables: Mapping[str, DataFrame]) -> None:
-        """Store the tables' rows as the whole content of these exports."""
+        """Store the tables' rows as the whole content of these exports.
+
+        Rows go straight to their export's file. By default Spark would first sort them by date, and
+        spill many times the size of the files. Only a task that meets ``OPEN_EXPORTS`` sorts its rest.
+        """
         loads = Editions(self.folder)
         with loads.add(_name(_next_number(loads.published()))) as draft:
 
             def write(name: str) -> None:
-                tables[name].write.partitionBy("export_date").parquet((draft / name).path)
+                tables[name].write.options(**EXPORT_FILES).partitionBy("export_date").parquet((draft / name).path)
 
-            run_concurrently(self.folder.spark, write, tables)
+            with setting(self.folder.spark, "spark.sql.maxConcurrentOutputFileWriters", OPEN_EXPORTS):
+                run_concurrently(self.folder.spark, write, tables)
             schemas = {name: ddl(dict(rows.dtypes)) for name, rows in tables.items()}
             draft.write_text(NOTE_FILE, json.dumps({"exports": list(map(str, dates)), "tables": schemas}))
 
