@@ -5,13 +5,13 @@ again, with the same outcome.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplyplan.operators.dispo import clean_cells, clean_rows, exports_of
-from supplyplan.operators.joins import not_null
+from supplyplan.operators.joins import not_null, spread
 from supplyplan.operators.ordering import latest
 
 PLAN_KEYS = ("codenumber", "figure", "week_start")
@@ -22,6 +22,10 @@ PLAN = {
     "quantities": "array<struct<export_date: date, qty: bigint>>",
 }
 
+# A strip holds one figure of one material over this many consecutive weeks.
+STRIP_WEEKS = 32
+STRIP_KEYS = ("codenumber", "figure", "first_week")
+
 ENTITY = ("codenumber", "frame_contract")
 ATTRIBUTES = ("vendor_name", "planned_deliv_days", "strat_buyer")
 ATTRIBUTE_HISTORY = {
@@ -37,18 +41,27 @@ ATTRIBUTE_HISTORY = {
 }
 
 
-def plan_entries(exports: DataFrame, dates: Sequence[date]) -> DataFrame:
+def plan_entries(exports: DataFrame, dates: Sequence[date], order: Column | None = None) -> DataFrame:
     """The ``quantities`` that the exports of a few dates hold for each key.
 
-    Each export is summed into a column of its own, which takes one hash aggregate for them all.
+    Only strips of weeks are shuffled and sorted; they become a row per week at the very end. Each
+    partition is sorted by ``order``, a function of the material, or else by the material itself.
     """
     days = {f"qty_{place}": f"DATE'{day}'" for place, day in enumerate(dates)}
-    sums = (F.expr(f"sum(qty) FILTER (WHERE export_date = {day}) AS {qty}") for qty, day in days.items())
-    entries = ", ".join(f"struct({day} AS export_date, {qty} AS qty)" for qty, day in days.items())
+    by_export = (
+        F.expr(f"coalesce(first(qty) FILTER (WHERE export_date = {day}), array()) AS {qty}")
+        for qty, day in days.items()
+    )
+    entries = ", ".join(f"struct({day} AS export_date, week.{qty} AS qty)" for qty, day in days.items())
     return (
-        not_null(clean_cells(exports_of(exports, *dates)), "codenumber", "figure")
-        .groupBy(*PLAN_KEYS)
-        .agg(*sums)
+        spread(_strips(exports, dates), *STRIP_KEYS)
+        .withColumn("_order", F.col("codenumber") if order is None else order)
+        .groupBy("_order", *STRIP_KEYS)
+        .agg(*by_export)
+        .sortWithinPartitions("_order")
+        .selectExpr(*STRIP_KEYS, f"posexplode(arrays_zip({', '.join(days)})) AS (place, week)")
+        .where(" OR ".join(f"week.{qty} IS NOT NULL" for qty in days))
+        .selectExpr("*", "first_week + 7 * place AS week_start")
         .selectExpr(*PLAN_KEYS, f"filter(array({entries}), entry -> entry.qty IS NOT NULL) AS quantities")
     )
 
@@ -81,6 +94,22 @@ def merge_attributes(history: DataFrame, exports: DataFrame, dates: Sequence[dat
     return _versions(latest(rows, sighting, ["row_id"]).drop("row_id").unionByName(others))
 
 
+def _strips(exports: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """For each export and strip, the list ``qty`` of its weekly sums, with null for a week without a cell.
+
+    Each week is summed on its own, so a material with very many contracts is added up before the shuffle.
+    """
+    monday = min(dates) - timedelta(days=min(dates).weekday())
+    sums = ", ".join(f"sum(qty) FILTER (WHERE place = {place})" for place in range(STRIP_WEEKS))
+    return (
+        not_null(clean_cells(exports_of(exports, *dates)), "codenumber", "figure")
+        .selectExpr("*", f"int(pmod(datediff(week_start, DATE'{monday}') DIV 7, {STRIP_WEEKS})) AS place")
+        .selectExpr("*", "week_start - 7 * place AS first_week")
+        .groupBy(*STRIP_KEYS, "export_date")
+        .agg(F.expr(f"array({sums}) AS qty"))
+    )
+
+
 def _versions(sightings: DataFrame) -> DataFrame:
     """Join an entity's consecutive sightings with equal attributes; it has one per export."""
     entity = f"PARTITION BY {', '.join(ENTITY)}"

@@ -59,14 +59,15 @@ def dispo_plan_upsert(
     exports = Inputs(spark, data_dir).exports
     table = KeyedTable(output_folder(spark, output_dir) / "plan", history.PLAN, history.PLAN_KEYS)
     for dates, loaded in _pending_loads(exports, table, exports_per_load):
-        entries = history.plan_entries(exports, dates)
-        if table.next_version() > 0:
+        entries = history.plan_entries(exports, dates, table.bucket())
+        is_new = table.next_version() == 0
+        if not is_new:
             entries = checkpoint(entries)
             touched = entries.select(*history.PLAN_KEYS)
             if table.note().keys() & set(map(str, dates)):
                 touched = touched.union(history.keys_of_exports(table.read(), dates))
             entries = history.replace_exports(table.matching(touched), entries, dates)
-        table.upsert(entries, table.next_version(), loaded)
+        table.upsert(entries, table.next_version(), loaded, in_order=is_new)
     return history.rolling_plan(table.read())
 
 

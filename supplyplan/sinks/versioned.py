@@ -58,6 +58,11 @@ class KeyedTable:
         newest = next(reversed(self._versions.values()), None)
         return json.loads(newest.read_text(NOTE_FILE)) if newest and (newest / NOTE_FILE).exists() else {}
 
+    def bucket(self) -> Column:
+        """What the rows of a file are sorted by. It depends on the first key alone."""
+        first = self.keys[0]
+        return F.pmod(F.xxhash64(F.col(first).cast(self.columns[first])), F.lit(BUCKETS)).cast("int")
+
     def read(self, before: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were before a version was written."""
         return self._rows(self._in_effect(before), "true")
@@ -65,7 +70,7 @@ class KeyedTable:
     def matching(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """The stored rows that agree with one of these rows in the keys that those have, the first among them."""
         keys = [key for key in self.keys if key in rows.columns]
-        buckets = rows.agg(F.collect_set(self._bucket())).first()[0]
+        buckets = rows.agg(F.collect_set(self.bucket())).first()[0]
         touched = "true" if len(buckets) > BUCKETS / 2 else f"_bucket IN ({', '.join(map(str, buckets or [-1]))})"
         stored = self._rows(self._in_effect(before), touched)
         return equi_join(stored, rows.select(*keys), keys, "left_semi", match_nulls=True)
@@ -75,13 +80,16 @@ class KeyedTable:
         if version >= self.next_version():
             self._write(rows, version, "full", note)
 
-    def upsert(self, rows: DataFrame, version: int, note: Mapping | None = None) -> None:
-        """Add these rows, one per key, in place of the stored rows with their keys."""
+    def upsert(self, rows: DataFrame, version: int, note: Mapping | None = None, in_order: bool = False) -> None:
+        """Add these rows, one per key, in place of the stored rows with their keys.
+
+        Rows whose partitions come ``in_order`` of their ``bucket`` are not sorted again.
+        """
         if version < self.next_version():
             return
         names = self._in_effect()
         if len(names) <= self.max_changes:
-            self._write(rows, version, "changes", note)
+            self._write(rows, version, "changes", note, in_order)
             return
         base, *changes = (self._versions[name].size() for name in names)
         kind, absorbed = ("full", names) if 4 * sum(changes) >= base else ("merged", names[1:])
@@ -116,10 +124,6 @@ class KeyedTable:
         merged = max((place for place, name in enumerate(names) if name.endswith("merged")), default=0)
         return names[start : start + 1] + names[max(start + 1, merged) :]
 
-    def _bucket(self) -> Column:
-        first = self.keys[0]
-        return F.pmod(F.xxhash64(F.col(first).cast(self.columns[first])), F.lit(BUCKETS)).cast("int")
-
     def _rows(self, names: Sequence[str], condition: str) -> DataFrame:
         """The rows that consecutive versions come to, read only where the condition on ``_bucket`` holds."""
 
@@ -136,11 +140,12 @@ class KeyedTable:
         kept = equi_join(stored, changes.select(*self.keys), self.keys, "left_anti", match_nulls=True)
         return kept.unionByName(changes)
 
-    def _write(self, rows: DataFrame, version: int, kind: str, note: Mapping | None) -> None:
+    def _write(self, rows: DataFrame, version: int, kind: str, note: Mapping | None, in_order: bool = False) -> None:
         name = f"{_name(version)}-{kind}"
-        marked = rows.selectExpr(*self.columns, f"{version}L AS _version").withColumn("_bucket", self._bucket())
+        marked = rows.selectExpr(*self.columns, f"{version}L AS _version").withColumn("_bucket", self.bucket())
+        ordered = marked if in_order else marked.sortWithinPartitions("_bucket")
         with Editions(self.folder).add(name) as draft:
-            marked.sortWithinPartitions("_bucket").write.options(**BUCKETED_FILES).parquet(draft.path)
+            ordered.write.options(**BUCKETED_FILES).parquet(draft.path)
             if note is not None:
                 draft.write_text(NOTE_FILE, json.dumps(note))
         self._versions[name] = draft
