@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplyplan.functions.calendar import date_array, week_start, within
 from supplyplan.operators.attach_rates import PLANNED, clean_rates
 from supplyplan.operators.balances import FORECAST, Scenario, running_balance, supply_flows, weekly_flows
-from supplyplan.operators.dispo import clean_cells, exports_of, material_weeks
+from supplyplan.operators.dispo import MEASURES, clean_cells, exports_of, with_figures
 from supplyplan.operators.dos import item_demand
-from supplyplan.operators.joins import equi_join, not_null
+from supplyplan.operators.joins import equi_join, not_null, spread
 from supplyplan.operators.ledger import expected_arrivals
 from supplyplan.operators.master import listed, listings
 from supplyplan.operators.reshape import fill_grid
@@ -128,32 +128,43 @@ def shortage_history(
 ) -> DataFrame:
     """The forecast low points as each of these exports saw them, and their ``trend``.
 
-    All exports are projected in one pass. A group has one row per export and week, so a single
-    shuffle by group serves the running balance, its minimum and the comparison of exports.
+    All exports are projected in one pass. While flows are summed and joined, the weeks lie side by side,
+    so a material or group takes one row per export. Groups are spread over all partitions before they
+    are repeated per export or week: by their bytes, adaptive execution would leave them to a few tasks.
     """
     keys = ["export_date", "group_id"]
     every_export = F.explode(date_array(dates)).alias("export_date")
-    in_horizon = F.datediff("week_start", week_start("export_date")).between(0, 7 * weeks - 1)
-    cells = clean_cells(exports_of(exports, *dates)).where("qty <> 0").where(in_horizon)
-    figures = equi_join(
-        material_weeks(cells, ["stock", FORECAST.demand], ["export_date"]),
-        listings(master).select("codenumber", "group_id"),
-        ["codenumber"],
+    week, is_stock = F.col("week"), F.col("figure").isin(*MEASURES["stock"])
+
+    def in_horizon(rows: DataFrame) -> DataFrame:
+        days = F.datediff("week_start", week_start("export_date"))
+        return rows.where(days.between(0, 7 * weeks - 1)).withColumn("week", (days / 7).cast("int"))
+
+    def weekly_sums(amount: str) -> list[Column]:
+        return [F.expr(f"sum({amount}) FILTER (WHERE week = {n}) AS {amount}_{n}") for n in range(weeks)]
+
+    cells = with_figures(clean_cells(exports_of(exports, *dates)), MEASURES["stock"] + MEASURES[FORECAST.demand])
+    materials = (
+        in_horizon(not_null(cells, "codenumber").where("qty <> 0"))
+        .withColumns({"stock": F.when(is_stock & (week == 0), cells.qty), "demand": F.when(~is_stock, cells.qty)})
+        .groupBy("export_date", "codenumber")
+        .agg(F.sum("stock").alias("stock"), *weekly_sums("demand"))
     )
-    supply = (
+    figures = equi_join(materials, listings(master).select("codenumber", "group_id"), ["codenumber"])
+    departures = (
         supply_flows(ledger.where("kind = 'confirmed'"))
         .groupBy("group_id", "week_start")
-        .agg(F.sum("confirmed").alias("confirmed"))
-        .select("*", every_export)
-        .where(in_horizon)
+        .agg(F.sum("confirmed").alias("supply"))
     )
-    calendar = (
-        listed(master, "group_id")
-        .select(every_export, "group_id")
-        .select(*keys, F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))).alias("week"))
-        .select(*keys, F.date_add(week_start("export_date"), F.col("week") * 7).alias("week_start"))
+    seen = in_horizon(spread(departures, "group_id").select("*", every_export))
+    supply = seen.groupBy(*keys).agg(*weekly_sums("supply"))
+    grid = spread(listed(master, "group_id")).select(every_export, "group_id")
+    by_week = ", ".join(f"{n}, demand_{n}, supply_{n}" for n in range(weeks))
+    flows = (
+        spread(fill_grid(grid, figures.drop("codenumber"), supply), "group_id")
+        .selectExpr(*keys, "stock", f"stack({weeks}, {by_week}) AS (week, {FORECAST.demand}, {FORECAST.supply})")
+        .withColumn("week_start", F.date_add(week_start("export_date"), week * 7))
     )
-    flows = fill_grid(calendar, figures.drop("codenumber"), supply).repartition("group_id")
     series = flows.withColumn("balance", running_balance(FORECAST, ["export_date"]))
     trend = """CASE lag(first_short_week IS NOT NULL) OVER (PARTITION BY group_id ORDER BY export_date)
                WHEN true THEN IF(first_short_week IS NULL, 'resolved', 'lasting')
